@@ -1,5 +1,9 @@
 """Find and measure heat waves and other spells in daily gridded climate data, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from spellgrid.config import Mode, RunConfig, Sweep
 from spellgrid.functions.dates import Period, Step
 from spellgrid.operators.detection import Detection, detect
@@ -35,3 +39,7 @@ __all__ = [
     "detect",
     "run",
 ]
+
+# The few Python functions that run in tasks travel with the job, so executors need no copy of
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

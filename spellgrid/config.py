@@ -11,12 +11,11 @@ from typing import Any, TypeVar
 from spellgrid.functions.dates import ALL_TIME, Period
 from spellgrid.functions.labels import labelled_probabilities
 from spellgrid.functions.ranges import RangeSpec, expand, expand_floats, expand_integers, to_integer
+from spellgrid.keys import NO_MEMBER
 from spellgrid.operators.observations import STANDARD_BINDING, Binding
 from spellgrid.operators.runs import MIN_DURATION
 from spellgrid.sources.warehouse import check_name
 
-NO_MEMBER = 0
-
 T = TypeVar("T")
 
 
@@ -26,6 +25,8 @@ class Mode(Enum):
     # Each listed member alone, in a partition of its own. Without a member, all are analysed
     # against one threshold per cell that pools them.
     SINGLE_MEMBER = "single_member"
+    # Each member alone, in a partition of its own, whether or not members are listed.
+    EACH_MEMBER = "each_member"
     # All members in one partition, each series against its own percentile.
     ALL_MEMBERS = "all_members"
     # Each series against its threshold in a stored baseline table.
@@ -37,9 +38,12 @@ class Sweep:
     """The variables, thresholds and members whose combinations a run covers."""
 
     variables: tuple[str, ...]
-    probabilities: tuple[float, ...]
-    levels: tuple[float, ...]
-    members: tuple[int, ...]
+    probabilities: tuple[float, ...] = ()
+    levels: tuple[float, ...] = ()
+    members: tuple[int, ...] = (NO_MEMBER,)
+
+    def __post_init__(self) -> None:
+        labelled_probabilities(self.probabilities)
 
     @classmethod
     def of(

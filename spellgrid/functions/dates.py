@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 365
+# Any year without a 29 February.
+COMMON_YEAR = 2001
 
 _DATE_WITH_OPTIONAL_TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
-_COMMON_YEAR = 2001
 
 
 def parse_time(text: Column) -> Column:
@@ -38,7 +39,7 @@ def noleap_day_of_year(day: Column) -> Column:
 def noleap_date(offset: Column, epoch_year: int) -> Column:
     """The date ``offset`` days after 1 January of ``epoch_year``, in years of 365 days."""
     year = (F.floor(offset / DAYS_PER_YEAR) + epoch_year).cast("int")
-    new_year = F.lit(datetime.date(_COMMON_YEAR, 1, 1))
+    new_year = F.lit(datetime.date(COMMON_YEAR, 1, 1))
     in_common_year = F.date_add(new_year, F.pmod(offset, F.lit(DAYS_PER_YEAR)).cast("int"))
     return F.make_date(year, F.month(in_common_year), F.dayofmonth(in_common_year))
 

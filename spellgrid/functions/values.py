@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SMALLEST_EXPONENT = -1075
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -45,6 +46,12 @@ def array_mean(values: Column) -> Column:
     return F.try_divide(F.aggregate(present, F.lit(0.0), lambda a, b: a + b), F.size(present))
 
 
+def magnitude_bin(value: Column, bins_per_doubling: int) -> Column:
+    """An order-preserving bin that needs no knowledge of the variable's unit or range."""
+    magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * bins_per_doubling)
+    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+
+
 def exceedance_flag(value: Column, threshold: Column) -> Column:
     """1 where the value reaches the threshold, else 0, also where either is missing."""
     return F.when(nan_to_null(value) >= nan_to_null(threshold), 1).otherwise(0)

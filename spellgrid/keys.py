@@ -3,6 +3,12 @@
 CELL = ("lat", "lon")
 SERIES = ("member_id", *CELL)
 
+# The member id of a run that belongs to no ensemble.
+NO_MEMBER = 0
+
+# In a wide table, every column but these is a model.
+WIDE_KEYS = (*CELL, "time")
+
 # Daily maximum temperature in kelvin, and precipitation in metres per second.
 TEMPERATURE = "trefhtmx"
 PRECIPITATION = "prect"

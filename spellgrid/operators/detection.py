@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,23 +18,36 @@ from spellgrid.operators.runs import (
 )
 from spellgrid.operators.series import DailySeries
 from spellgrid.operators.thresholds import Threshold
+from spellgrid.scratch import stage
 
 
 def detect(
     series: DailySeries, threshold: Threshold, min_duration: int = MIN_DURATION
 ) -> Detection:
     """Find events: maximal runs of ``min_duration`` or more days at or above the threshold."""
-    if min_duration < 1:
-        raise ValueError("an event lasts at least one day")
-    return Detection(threshold.attach(series), min_duration)
+    return Detection.of(threshold.attach(series), min_duration)
 
 
 @dataclass(frozen=True)
 class Detection:
-    """Views of one detection, from single days to one row per series."""
+    """Views of one detection, from single days to one row per series.
+
+    ``run_days`` holds the days at or above their threshold, labelled with their runs of any
+    length.
+    """
 
     series: DailySeries
+    run_days: DataFrame
     min_duration: int
+    is_staged: bool = False
+
+    @classmethod
+    def of(cls, series: DailySeries, min_duration: int = MIN_DURATION) -> Detection:
+        """Detect in series that already carry their ``quant``."""
+        if min_duration < 1:
+            raise ValueError("an event lasts at least one day")
+        exceedances = series.days().where(F.col("value") >= F.col("quant"))
+        return cls(series, label_runs(exceedances, series.keys, series.step), min_duration)
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -44,17 +57,19 @@ class Detection:
     def in_event(self) -> Column:
         return F.col("duration") >= self.min_duration
 
-    def exceedances(self) -> DataFrame:
-        """The days at or above their threshold."""
-        return self.series.days().where(F.col("value") >= F.col("quant"))
+    def staged(self) -> Detection:
+        """Run the detection now, so that several views share one pass over the input."""
+        if self.is_staged:
+            return self
+        return replace(self, run_days=stage(self.run_days), is_staged=True)
 
-    def run_days(self) -> DataFrame:
-        """The exceedances, labelled with their runs of any length."""
-        return label_runs(self.exceedances(), self.keys, self.series.step)
+    def thresholds(self) -> DataFrame:
+        """The ``quant`` of each series that reaches it, as any series does its own percentile."""
+        return self.run_days.where(F.col("day_no") == 1).select(*self._per_series_columns())
 
     def runs(self) -> DataFrame:
         """One row per run of any length."""
-        return summarise_runs(self.run_days(), self._per_series_columns())
+        return summarise_runs(self.run_days, self._per_series_columns())
 
     def events(self) -> DataFrame:
         """One row per event."""
@@ -68,7 +83,7 @@ class Detection:
             "event_days": F.count("*").over(series),
             "intensity": F.avg("value").over(series),
         }
-        return self.run_days().where(self.in_event).withColumns(metrics)
+        return self.run_days.where(self.in_event).withColumns(metrics)
 
     def numbered_event_days(self, restart_per_member: bool = False) -> DataFrame:
         """:meth:`event_days` with ``group_id`` and ``row_num``; the detection runs at once.
@@ -76,16 +91,20 @@ class Detection:
         The numbers start afresh for each variable and threshold level, and if asked for each
         member.
         """
-        across = CELL if restart_per_member else SERIES
-        scope = [key for key in self.keys if key not in across]
-        return number_event_days(self.run_days(), self.keys, scope, self.min_duration)
+        scope = self.series.keys_without(*(CELL if restart_per_member else SERIES))
+        return number_event_days(self.staged().run_days, self.keys, scope, self.min_duration)
 
     def metrics(self, keep_eventless: bool = False) -> DataFrame:
         """Event metrics per series; ``keep_eventless`` keeps series with only short runs."""
-        per_series = self.run_days().groupBy(*self._per_series_columns())
+        per_series = self.run_days.groupBy(*self._per_series_columns())
         metrics = per_series.agg(*event_metrics(self.in_event))
         return metrics if keep_eventless else metrics.where(F.col("events") > 0)
 
+    def totals(self) -> dict[str, int]:
+        """Count all ``events`` and ``event_days``."""
+        totals = self.run_days.agg(*event_metrics(self.in_event))
+        return totals.select("events", "event_days").first().asDict()
+
     def tally(self, by: Sequence[str | Column], weight: Column | None = None) -> DataFrame:
         """Event metrics beside ``observed_days`` for any grouping, groups without events included.
 
@@ -96,7 +115,7 @@ class Detection:
         days = (
             self.series.days()
             .withColumn("observed", F.lit(True))
-            .unionByName(self.run_days().where(self.in_event), allowMissingColumns=True)
+            .unionByName(self.run_days.where(self.in_event), allowMissingColumns=True)
         )
         aggregates = [F.count(observed).alias("observed_days"), *event_metrics(observed.isNull())]
         if weight is not None:

@@ -13,13 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spellgrid.functions.values import magnitude_bin
 from spellgrid.scratch import stage
 
 MAX_BRACKET_SIZE = 200_000
 
 _BINS_PER_DOUBLING = 256
 _BINS_PER_SPLIT = 1024
-_SMALLEST_EXPONENT = -1075
 
 
 def quantile_of_ranked(ranked: Column, probability: float | Column) -> Column:
@@ -85,9 +85,8 @@ def order_statistics(
     max_bracket_size: int = MAX_BRACKET_SIZE,
 ) -> DataFrame:
     """Give ``keys``, the group size ``n`` and ``picks``, the values at zero-based ``ranks(n)``."""
-    values = (
-        rows.select(*keys, "value").dropna().withColumn("bin", _magnitude_bin(F.col("value")))
-    )
+    present = rows.select(*keys, "value").dropna()
+    values = present.withColumn("bin", magnitude_bin(F.col("value"), _BINS_PER_DOUBLING))
     histogram = (
         _histogram(values, [*keys, "bin"])
         .withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
@@ -121,12 +120,6 @@ def _interpolate(lower: Column, upper: Column, position: Column) -> Column:
     return F.when(lower == upper, lower).otherwise(between)
 
 
-def _magnitude_bin(value: Column) -> Column:
-    """An order-preserving bin that needs no knowledge of the variable's unit or range."""
-    magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BINS_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
-
-
 def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by).agg(
         F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from spellgrid.functions.dates import Step
 from spellgrid.keys import CELL, GRID_STEP
 from spellgrid.operators.running import running_totals
-from spellgrid.scratch import stage
 
 MIN_DURATION = 3
 
@@ -32,7 +31,7 @@ def label_runs(days: DataFrame, keys: Sequence[str], step: Step = Step.CALENDAR_
     )
 
 
-def summarise_runs(run_days: DataFrame, by: Sequence[str]) -> DataFrame:
+def summarise_runs(run_days: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """One row per run: ``start_day``, ``end_day``, ``duration``, ``peak`` and ``mean_value``."""
     return run_days.groupBy(*by, "run_no").agg(
         F.min("day").alias("start_day"),
@@ -40,6 +39,7 @@ def summarise_runs(run_days: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count("*").alias("duration"),
         F.max("value").alias("peak"),
         F.avg("value").alias("mean_value"),
+        *more,
     )
 
 
@@ -73,23 +73,20 @@ def number_event_days(
     ``group_id`` numbers runs and ``row_num`` their days. Both start at 1 in each ``scope``,
     follow the remaining keys and then time, and count short runs too. No step orders all days:
     each series is numbered alone and shifted by the counts of the series before it.
+    ``run_days`` is read more than once, so it should be a stored table.
     """
     in_event = F.col("duration") >= min_duration
-    # A short run's first day is all that the numbering needs of it.
-    staged = stage(run_days.where(in_event | (F.col("is_start") == 1)))
-    per_series = staged.groupBy(*keys).agg(
-        F.sum("is_start").alias("runs"),
-        F.sum(F.col("is_start") * F.col("duration")).alias("days"),
-        *event_metrics(in_event),
+    per_series = run_days.groupBy(*keys).agg(
+        F.sum("is_start").alias("runs"), F.count("*").alias("days"), *event_metrics(in_event)
     )
     leading = [key for key in keys if key not in (*scope, *CELL)]
     latitude_band = F.struct(*leading, F.floor(F.col("lat") / GRID_STEP).alias("band"))
     shifted = running_totals(per_series, scope, latitude_band, CELL, ["runs", "days"])
     return (
-        staged.where(in_event)
+        run_days.where(in_event)
         .join(shifted.hint("shuffle_hash"), list(keys))
         .select(
-            *staged.columns,
+            *run_days.columns,
             "events",
             "event_days",
             "intensity",

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.functions.dates import ALL_TIME, Period, Step, is_leap_day
-from spellgrid.keys import TEMPERATURE
+from spellgrid.keys import SERIES, TEMPERATURE
 from spellgrid.operators.observations import (
     STANDARD_BINDING,
     Binding,
@@ -74,6 +76,22 @@ class DailySeries:
         rows = usable_values(selected, variables, (*binding.series_keys, "time"), positive_only)
         return cls.from_values(rows, ("event_kind", *binding.series_keys), step)
 
+    @classmethod
+    def from_periods(
+        cls,
+        observations: DataFrame,
+        periods: Mapping[str, Period],
+        variables: Sequence[str] = (TEMPERATURE,),
+    ) -> DailySeries:
+        """Form separate series for each named ``period``, in one scan. Periods may overlap."""
+        inside = {name: period.contains(F.col("time")) for name, period in periods.items()}
+        names = F.array(*[F.when(condition, name) for name, condition in inside.items()])
+        labelled = observations.where(reduce(or_, inside.values())).withColumn(
+            "period", F.explode(names)
+        )
+        rows = usable_values(labelled, variables, ("period", *SERIES, "time"))
+        return cls.from_values(rows, ("period", "event_kind", *SERIES))
+
     def days(self) -> DataFrame:
         """One row per daily value: the keys and attached columns, ``day`` and ``value``."""
         return (
@@ -92,6 +110,9 @@ class DailySeries:
         ranked = F.sort_array(F.array_compact(F.flatten(weeks["values"])))
         return self.weeks.groupBy(*self.keys).agg(weeks.alias("weeks"), ranked.alias("ranked"))
 
+    def keys_without(self, *dropped: str) -> list[str]:
+        return [key for key in self.keys if key not in dropped]
+
     def with_weeks(self, weeks: DataFrame, *more_keys: str) -> DailySeries:
         return replace(self, weeks=weeks, keys=(*self.keys, *more_keys))
 

@@ -64,17 +64,13 @@ class PooledPercentile(Percentile):
     """Exact quantiles of a cell's daily values over all members. Runs stay within a member."""
 
     def table(self, series: DailySeries) -> DataFrame:
-        return exact_quantiles(series.days(), self._pool(series), self.probabilities)
+        return exact_quantiles(series.days(), series.keys_without("member_id"), self.probabilities)
 
     def attach(self, series: DailySeries) -> DailySeries:
         series = series.staged()
-        weeks = series.weeks.join(stage(self.table(series)), self._pool(series))
+        weeks = series.weeks.join(stage(self.table(series)), series.keys_without("member_id"))
         return series.with_weeks(weeks, "probability")
 
-    @staticmethod
-    def _pool(series: DailySeries) -> list[str]:
-        return [key for key in series.keys if key != "member_id"]
-
 
 class ApproximatePercentile(Percentile):
     """Each series' quantiles from a sketch, off by at most ``n / accuracy`` ranks."""

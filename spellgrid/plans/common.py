@@ -22,6 +22,21 @@ AFTER_BASE_PERIOD = Period(2016, 2100)
 FIRST_FIFTY_YEARS = Period(2006, 2055)
 MID_CENTURY = Period(2051, 2060)
 
+# A year with fewer daily values says too little about its maximum or its event days.
+MIN_DAYS_PER_YEAR = 300
+
+# Annual metrics are divided by this many years unless a job is told otherwise.
+DECADE = 10
+ANNUAL_METRICS = {
+    "frequency": "Events per year",
+    "total_dur": "Event days per year",
+    "intensity": "Mean value over the event days",
+}
+
+# The usual sweep, as [start, stop, step] ranges that leave out their stop.
+SWEEP_MEMBERS = ((1, 35, 1), (101, 105, 1))
+SWEEP_PROBABILITIES = (0.8, 0.91, 0.05)
+
 
 def run_in_folder(
     config: RunConfig, spark: SparkSession, data_dir: str, warehouse: Warehouse | None

@@ -21,9 +21,15 @@ USABLE = """usable AS (
 
 HAS_KEYS = "member_id IS NOT NULL AND time IS NOT NULL AND NOT (isnan(lat) OR isnan(lon))"
 
+
+def number(column: str) -> str:
+    """A column with NaN turned to null."""
+    return f"if(isnan({column}), NULL, {column})"
+
+
 LATEST_DELIVERIES = f"""latest AS (
     SELECT {SERIES}, time::DATE AS day, delivery_id, received_at,
-           nullif(trefhtmx, 'NaN') AS trefhtmx, nullif(prect, 'NaN') AS prect
+           {number("trefhtmx")} AS trefhtmx, {number("prect")} AS prect
     FROM observation_feed WHERE {HAS_KEYS}
     QUALIFY row_number() OVER (PARTITION BY {SERIES}, time::DATE ORDER BY delivery_id DESC) = 1
 )"""

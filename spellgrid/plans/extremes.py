@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from spellgrid import files
 from spellgrid.config import Mode, RunConfig, Sweep
 from spellgrid.functions.dates import Period
-from spellgrid.keys import PRECIPITATION, SERIES, TEMPERATURE
+from spellgrid.keys import PRECIPITATION, TEMPERATURE
 from spellgrid.operators.detection import detect
-from spellgrid.operators.observations import Binding, usable_values
+from spellgrid.operators.observations import Binding
 from spellgrid.operators.series import DailySeries
 from spellgrid.operators.thresholds import Percentile
 from spellgrid.plans.common import FIRST_FIFTY_YEARS, STANDARD_PROBABILITY, run_in_folder
@@ -105,10 +105,8 @@ def extremes_by_season(
     probability: float = STANDARD_PROBABILITY,
 ) -> DataFrame:
     """Find warm spells against each season's own percentile, all seasons in one scan."""
-    names = [F.when(season.contains(F.col("time")), name) for name, season in seasons.items()]
-    observations = read_table(spark, data_dir, "observations")
-    by_season = observations.withColumn("season", F.explode(F.array(*names)))
-    keys = ("season", *SERIES)
-    series = DailySeries.from_values(usable_values(by_season, [TEMPERATURE], (*keys, "time")), keys)
+    series = DailySeries.from_periods(read_table(spark, data_dir, "observations"), seasons)
     event_days = detect(series, Percentile(probability)).numbered_event_days()
-    return with_result_columns(event_days).select("season", "member_id", *EVENT_DAY_COLUMNS)
+    return with_result_columns(event_days).select(
+        F.col("period").alias("season"), "member_id", *EVENT_DAY_COLUMNS
+    )

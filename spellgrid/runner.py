@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spellgrid.config import Mode, RunConfig
 from spellgrid.functions.labels import member_label, percentile_label
-from spellgrid.operators.detection import detect
+from spellgrid.operators.detection import Detection, detect
 from spellgrid.operators.observations import STANDARD_BINDING, Binding
 from spellgrid.operators.series import DailySeries
 from spellgrid.operators.thresholds import (
@@ -26,6 +27,8 @@ from spellgrid.scratch import staging_scope
 from spellgrid.sources import results
 from spellgrid.sources.warehouse import Layout, Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 TableReader = Callable[[str], DataFrame]
 
 
@@ -37,8 +40,7 @@ def run(config: RunConfig, read: TableReader, warehouse: Warehouse) -> Table:
     """
     prepared = Run.prepare(config, read)
     table = warehouse.table(config.target, prepared.layout)
-    with staging_scope(warehouse.spark):
-        table.append(prepared.event_days())
+    prepared.append_to(table)
     return table
 
 
@@ -60,10 +62,17 @@ class Run:
         layout = _layout(config, "member_id" in series.keys)
         return cls(config, series, _threshold(config, layout, read), layout)
 
-    def event_days(self) -> DataFrame:
-        """Run the detection and return rows with the columns of the result table."""
+    def append_to(self, table: Table) -> dict[str, int]:
+        """Run the detection and store it; return the number of ``events`` and ``event_days``."""
+        with staging_scope(table.spark):
+            detection = detect(self.series, self.threshold, self.config.min_duration).staged()
+            table.append(self._result_rows(detection))
+            counts = detection.totals()
+        log.info("appended to %s: %s", table.name, counts)
+        return counts
+
+    def _result_rows(self, detection: Detection) -> DataFrame:
         config = self.config
-        detection = detect(self.series, self.threshold, config.min_duration)
         numbered = detection.numbered_event_days(
             restart_per_member=self.layout is not results.ALL_MEMBERS
         )
@@ -115,9 +124,8 @@ def _layout(config: RunConfig, has_members: bool) -> Layout:
         return results.AGAINST_BASELINE
     if not has_members:
         return results.WITHOUT_MEMBERS
-    if config.mode is Mode.SINGLE_MEMBER and config.sweep.member_filter:
-        return results.BY_MEMBER
-    return results.ALL_MEMBERS
+    pooled = config.mode is Mode.SINGLE_MEMBER and config.sweep.member_filter is None
+    return results.ALL_MEMBERS if pooled or config.mode is Mode.ALL_MEMBERS else results.BY_MEMBER
 
 
 def _threshold(config: RunConfig, layout: Layout, read: TableReader) -> Threshold:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellgrid.keys import CELL, SERIES
+from spellgrid.keys import CELL, PRECIPITATION, SERIES, TEMPERATURE
 from spellgrid.sources.warehouse import Layout
 
 CELL_COLUMNS = {
@@ -14,8 +14,15 @@ CELL_COLUMNS = {
 }
 MEMBER_COLUMN = {"member_id": ("BIGINT", "Ensemble member")}
 SERIES_COLUMNS = MEMBER_COLUMN | CELL_COLUMNS
+DAY_KEY_COLUMNS = SERIES_COLUMNS | {"day": ("DATE", "Calendar day")}
+REASON_COLUMN = {"reason": ("STRING", "The first fault found")}
 KIND_COLUMN = {"event_kind": ("STRING", "Name of the variable")}
 QUANT_COLUMN = {"quant": ("DOUBLE", "Threshold in the unit of the variable")}
+VARIABLE_COLUMNS = {
+    TEMPERATURE: ("DOUBLE", "Maximum temperature of the day in kelvin"),
+    PRECIPITATION: ("DOUBLE", "Precipitation in metres per second"),
+}
+OBSERVATION_COLUMNS = SERIES_COLUMNS | {"time": ("TIMESTAMP_NTZ", "Model day")} | VARIABLE_COLUMNS
 
 EVENT_DAY_COLUMNS = {
     **CELL_COLUMNS,

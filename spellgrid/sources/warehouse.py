@@ -6,17 +6,24 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellgrid import files
-from spellgrid.scratch import new_path
+from spellgrid.functions.values import named
+from spellgrid.scratch import new_path, staging_scope
 
 log = logging.getLogger(__name__)
 
+# The values of a table's partition columns, as text.
+Partition = dict[str, str | None]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOADED = "spellgrid.loaded"
 _PENDING_REWRITE = "spellgrid.pending_rewrite"
 
 
@@ -27,14 +34,43 @@ def check_name(name: object) -> str:
     return name
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few bookkeeping rows as a DataFrame. Sent as Arrow, they need no Python in any task."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows))).coalesce(1)
+
+
 @dataclass(frozen=True)
 class Layout:
-    """A table's ``columns`` (name to SQL type and comment), partitions and row order."""
+    """A table's ``columns`` (name to SQL type and comment), partitions and row order.
+
+    ``derived`` columns are computed from the others on writing, and hidden on reading.
+    """
 
     comment: str
     columns: Mapping[str, tuple[str, str]]
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+    def partitioned_by(self, name: str, sql_type: str, expression: str) -> Layout:
+        """Add a derived partition column."""
+        return replace(
+            self,
+            columns={**self.columns, name: (sql_type, f"Partition: {expression}")},
+            partition_by=(name,),
+            derived={name: expression},
+        )
+
+    def partitioned_by_date(self, column: str, grain: str) -> Layout:
+        """Partition by the ``year``, ``month`` or ``day`` of a date column.
+
+        An update rewrites the partitions that it touches, so choose a grain that keeps them at a
+        few gigabytes.
+        """
+        if grain not in ("year", "month", "day"):
+            raise ValueError(f"the grain must be year, month or day, not {grain!r}")
+        first_day = column if grain == "day" else f"trunc({column}, '{grain}')"
+        return self.partitioned_by(f"partition_{grain}", "DATE", first_day)
 
 
 @dataclass(frozen=True)
@@ -110,16 +146,48 @@ class Table:
         if stored != self._stored_order():
             raise ValueError(f"table {self.name} exists with other columns: {', '.join(stored)}")
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The current rows of the table, or of some partitions."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*self.layout.columns)
+        stored = self.spark.table(self.name)
+        if partitions is not None:
+            stored = stored.where(self.in_partitions(partitions))
+        visible = [name for name in self.layout.columns if name not in self.layout.derived]
+        return stored.select(*map(named, visible))
 
     def append(self, rows: DataFrame) -> None:
         self._arranged(rows).write.insertInto(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that occur in ``rows``, or all of a table without any."""
+    def replace(self, rows: DataFrame, cleared: Sequence[Partition] = ()) -> None:
+        """Overwrite the partitions that occur in ``rows``, or all of a table without any.
+
+        Partitions listed in ``cleared`` end up empty if ``rows`` has nothing for them.
+        """
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        filled = self.partitions_of(rows) if cleared else []
+        for partition in cleared:
+            if partition not in filled:
+                self.empty_partition(**partition)
+
+    def load_once(self, rows: Callable[[], DataFrame]) -> None:
+        """Give the table its first content, unless an earlier run finished doing so."""
+        if _LOADED not in self._properties():
+            with staging_scope(self.spark):
+                self.replace(rows())
+            self._set_property(_LOADED, "true")
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions of this table that ``rows`` fall into."""
+        distinct = self._with_derived(rows).select(*self.layout.partition_by).distinct()
+        as_text = distinct.select(*[F.col(name).cast("string") for name in distinct.columns])
+        return [row.asDict() for row in as_text.collect()]
+
+    def in_partitions(self, partitions: Sequence[Partition]) -> Column:
+        """A filter for rows of the given partitions, which prunes a scan of the table."""
+        names = self.layout.partition_by
+        texts = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in names]
+        paths = ["/".join(p[name] or _NULL_PARTITION for name in names) for p in partitions]
+        return F.concat_ws("/", *texts).isin(paths)
 
     def empty_partition(self, **partition: object) -> None:
         """Remove the rows of one partition, named by all of its columns."""
@@ -132,49 +200,47 @@ class Table:
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def rewrite(self, rows: DataFrame, cleared: Sequence[Mapping[str, object]] = ()) -> None:
+    def rewrite(self, rows: DataFrame, cleared: Sequence[Partition] = ()) -> None:
         """Like :meth:`replace`, for rows that were computed from this table itself.
 
         An overwrite that dies while it commits can lose the old rows before the new ones are in
         place. So the new rows are saved first and noted in a table property, and whoever opens
-        the table next completes the overwrite. Partitions listed in ``cleared`` end up empty if
-        ``rows`` has nothing for them.
+        the table next completes the overwrite.
         """
         journal = new_path(self.spark, "rewrite")
         self._conformed(rows).write.parquet(journal)
-        note = json.dumps({"journal": journal, "cleared": list(cleared)}, default=str)
-        self.spark.sql(
-            f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PENDING_REWRITE}' = {_literal(note)})"
-        )
-        self._publish(**json.loads(note))
+        self._set_property(_PENDING_REWRITE, json.dumps({"journal": journal, "cleared": cleared}))
+        self._publish(journal, cleared)
         filesystem, location = files.locate(self.spark, journal)
         filesystem.delete(location, True)
 
     def finish_rewrite(self) -> None:
         """Complete a :meth:`rewrite` that was interrupted, if there is one."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _PENDING_REWRITE in properties:
+        if note := self._properties().get(_PENDING_REWRITE):
             log.warning("completing an interrupted rewrite of %s", self.name)
-            self._publish(**json.loads(properties[_PENDING_REWRITE]))
+            self._publish(**json.loads(note))
 
-    def _publish(self, journal: str, cleared: Sequence[Mapping[str, object]]) -> None:
+    def _publish(self, journal: str, cleared: Sequence[Partition]) -> None:
         rows = self.spark.read.schema(self.spark.table(self.name).schema).parquet(journal)
-        self.replace(rows)
-        if cleared:
-            columns = self.layout.partition_by
-            filled = {tuple(map(str, row)) for row in rows.select(*columns).distinct().collect()}
-            for partition in cleared:
-                if tuple(str(partition[name]) for name in columns) not in filled:
-                    self.empty_partition(**partition)
+        self.replace(rows, cleared)
         self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
 
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def _set_property(self, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{key}' = {_literal(value)})")
+
     def _stored_order(self) -> list[str]:
         partitions = self.layout.partition_by
         return [*(name for name in self.layout.columns if name not in partitions), *partitions]
 
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.layout.derived.items()})
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        columns = self.layout.columns
-        return rows.select(*[F.col(name).cast(columns[name][0]) for name in self._stored_order()])
+        casts = [named(name).cast(self.layout.columns[name][0]) for name in self._stored_order()]
+        return self._with_derived(rows).select(*casts)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Order rows by range, which gives few files per partition and splits a large one."""
