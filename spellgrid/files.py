@@ -27,6 +27,11 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    filesystem, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
 def zero_length_files(spark: SparkSession, folder: str) -> list[str]:
     """Name the visible files of a folder that hold no byte; Spark's readers never show them."""
     filesystem, location = locate(spark, folder)

@@ -17,11 +17,6 @@ _SMALLEST_EXPONENT = -1075
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def named(name: str) -> Column:
-    """Refer to a user's column, whose name may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def nan_to_null(value: Column) -> Column:
     return F.nanvl(value.cast("double"), F.lit(None).cast("double"))
 

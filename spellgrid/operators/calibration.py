@@ -24,23 +24,20 @@ def calibrate(series: DailySeries, one_day_in: int, min_duration: int = MIN_DURA
     """
     series = series.staged()
     cell = series.keys_without("member_id")
-    levels = stage(_event_levels(series, min_duration).select(*cell, "value"))
-    picked = order_statistics(levels, cell, lambda n: [n - F.ceil(n / one_day_in)])
+    levels = stage(_event_levels(series.gathered(), min_duration).select(*cell, "value"))
+    picked = order_statistics(levels, cell, [f"n - ceil(n / {one_day_in})"])
     quant = F.nullif(F.col("picks")[0], F.lit(_NEVER))
     chosen = stage(picked.select(*cell, F.col("n").alias("observed_days"), quant.alias("quant")))
     detection = detect(series, Given(chosen, cell), min_duration)
-    counts = detection.run_days.groupBy(*cell).agg(*event_metrics(detection.in_event))
+    counts = detection.run_days.groupBy(*cell).agg(*event_metrics(min_duration))
     return chosen.join(counts.select(*cell, "events", "event_days"), cell, "left")
 
 
 def _event_levels(series: DailySeries, min_duration: int) -> DataFrame:
     """Replace each value by the best minimum of the unbroken stretches that contain its day."""
     in_order = Window.partitionBy(*series.keys).orderBy("day")
-    span = min_duration - 1
-    unbroken = F.datediff(F.lead("day", span).over(in_order), "day") == span
-    stretch_low = F.when(unbroken, F.min("value").over(in_order.rowsBetween(0, span)))
-    return (
-        series.days()
-        .withColumn("stretch_low", stretch_low.otherwise(_NEVER))
-        .withColumn("value", F.max("stretch_low").over(in_order.rowsBetween(-span, 0)))
-    )
+    shifts = range(min_duration)
+    unbroken = F.datediff(F.lead("day", shifts[-1]).over(in_order), "day") == shifts[-1]
+    lowest = F.least("value", *[F.lead("value", shift).over(in_order) for shift in shifts])
+    level = F.greatest(F.lit(_NEVER), *[F.lag("lowest", shift).over(in_order) for shift in shifts])
+    return series.days().withColumn("lowest", F.when(unbroken, lowest)).withColumn("value", level)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellgrid.functions.dates import DAYS_PER_YEAR, Step, noleap_day_of_year
-from spellgrid.operators.quantiles import per_probability, quantile_of_ranked
+from spellgrid.operators.quantiles import quantiles_of_ranked
 from spellgrid.operators.series import DailySeries
+from spellgrid.operators.shards import SHARD, shard_by
 
 # The year is handled in five arcs of this many dates.
 _ARC = 73
@@ -26,22 +27,20 @@ def with_calendar_day_threshold(
         raise ValueError(f"needs the 365-day calendar and a half window of at most {_ARC} days")
     cell = series.keys_without("member_id")
     place = F.pmod(F.col("date_no") - F.col("arc") + half_window, F.lit(DAYS_PER_YEAR))
-    by_date = (
+    arc = [*cell, "arc"]
+    placed = (
         series.days()
         .withColumn("date_no", noleap_day_of_year(F.col("day")))
         .withColumn("arc", F.explode(F.lit(list(range(1, DAYS_PER_YEAR, _ARC)))))
         .withColumn("place", place - half_window)
         .where(F.col("place") < _ARC + half_window)
-        .repartition(*cell, "arc")
-        .groupBy(*cell, "arc", "place")
+    )
+    by_date = (
+        shard_by(placed, arc)
+        .groupBy(SHARD, *arc, "place")
         .agg(F.collect_list(F.struct("member_id", "day", "value")).alias("days"))
     )
-    near = Window.partitionBy(*cell, "arc").orderBy("place").rangeBetween(-half_window, half_window)
+    near = Window.partitionBy(SHARD, *arc).orderBy("place").rangeBetween(-half_window, half_window)
     ranked = F.sort_array(F.flatten(F.collect_list("days.value").over(near)))
-    quantile = quantile_of_ranked(F.col("ranked"), probability)
-    return (
-        by_date.withColumn("ranked", ranked)
-        .where(F.col("place").between(0, _ARC - 1))
-        .select(*cell, "days", per_probability([probability], [quantile]))
-        .select(*cell, "quant", F.inline("days"))
-    )
+    own_dates = by_date.withColumn("ranked", ranked).where(F.col("place").between(0, _ARC - 1))
+    return quantiles_of_ranked(own_dates, [probability]).select(*cell, "quant", F.inline("days"))

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.keys import CELL, SERIES
 from spellgrid.operators.runs import (
     MIN_DURATION,
+    PER_DAY_COLUMNS,
     event_metrics,
     label_runs,
     number_event_days,
     summarise_runs,
 )
 from spellgrid.operators.series import DailySeries
+from spellgrid.operators.shards import SHARD
 from spellgrid.operators.thresholds import Threshold
 from spellgrid.scratch import stage
 
@@ -46,26 +48,19 @@ class Detection:
         """Detect in series that already carry their ``quant``."""
         if min_duration < 1:
             raise ValueError("an event lasts at least one day")
-        exceedances = series.days().where(F.col("value") >= F.col("quant"))
-        return cls(series, label_runs(exceedances, series.keys, series.step), min_duration)
-
-    @property
-    def keys(self) -> tuple[str, ...]:
-        return self.series.keys
-
-    @property
-    def in_event(self) -> Column:
-        return F.col("duration") >= self.min_duration
+        hot = series.with_weeks(series.weeks.where("array_max(values) >= quant")).gathered()
+        exceedances = hot.days().where("value >= quant")
+        return cls(series, label_runs(exceedances, hot.keys, hot.step), min_duration)
 
     def staged(self) -> Detection:
         """Run the detection now, so that several views share one pass over the input."""
         if self.is_staged:
             return self
-        return replace(self, run_days=stage(self.run_days), is_staged=True)
+        return replace(self, run_days=stage(self.run_days.drop(SHARD)), is_staged=True)
 
     def thresholds(self) -> DataFrame:
         """The ``quant`` of each series that reaches it, as any series does its own percentile."""
-        return self.run_days.where(F.col("day_no") == 1).select(*self._per_series_columns())
+        return self.run_days.where("day_no = 1").select(*self._per_series_columns()).drop(SHARD)
 
     def runs(self) -> DataFrame:
         """One row per run of any length."""
@@ -73,17 +68,17 @@ class Detection:
 
     def events(self) -> DataFrame:
         """One row per event."""
-        return self.runs().where(self.in_event)
+        return self.runs().where(self._in_event)
 
     def event_days(self) -> DataFrame:
         """One row per event day, with its series' ``events``, ``event_days`` and ``intensity``."""
-        series = Window.partitionBy(*self.keys)
-        metrics = {
-            "events": F.sum("is_start").over(series),
-            "event_days": F.count("*").over(series),
-            "intensity": F.avg("value").over(series),
-        }
-        return self.run_days.where(self.in_event).withColumns(metrics)
+        series = f"OVER (PARTITION BY {', '.join(self._per_series_columns())})"
+        return self.run_days.where(self._in_event).selectExpr(
+            "*",
+            f"sum(is_start) {series} AS events",
+            f"count(*) {series} AS event_days",
+            f"avg(value) {series} AS intensity",
+        )
 
     def numbered_event_days(self, restart_per_member: bool = False) -> DataFrame:
         """:meth:`event_days` with ``group_id`` and ``row_num``; the detection runs at once.
@@ -92,17 +87,18 @@ class Detection:
         member.
         """
         scope = self.series.keys_without(*(CELL if restart_per_member else SERIES))
-        return number_event_days(self.staged().run_days, self.keys, scope, self.min_duration)
+        keys = self.series.keys_without()
+        return number_event_days(self.staged().run_days, keys, scope, self.min_duration)
 
     def metrics(self, keep_eventless: bool = False) -> DataFrame:
         """Event metrics per series; ``keep_eventless`` keeps series with only short runs."""
         per_series = self.run_days.groupBy(*self._per_series_columns())
-        metrics = per_series.agg(*event_metrics(self.in_event))
-        return metrics if keep_eventless else metrics.where(F.col("events") > 0)
+        metrics = per_series.agg(*event_metrics(self.min_duration))
+        return metrics if keep_eventless else metrics.where("events > 0")
 
     def totals(self) -> dict[str, int]:
         """Count all ``events`` and ``event_days``."""
-        totals = self.run_days.agg(*event_metrics(self.in_event))
+        totals = self.run_days.agg(*event_metrics(self.min_duration))
         return totals.select("events", "event_days").first().asDict()
 
     def tally(self, by: Sequence[str | Column], weight: Column | None = None) -> DataFrame:
@@ -111,19 +107,21 @@ class Detection:
         An event counts in the group of its first day. With a ``weight``, ``event_share`` is the
         event days' part of the observed days' weight.
         """
-        observed = F.col("observed")
-        days = (
-            self.series.days()
-            .withColumn("observed", F.lit(True))
-            .unionByName(self.run_days.where(self.in_event), allowMissingColumns=True)
-        )
-        aggregates = [F.count(observed).alias("observed_days"), *event_metrics(observed.isNull())]
+        all_days, event_days = self.series.days(), self.run_days.where(self._in_event)
+        # Renaming on top keeps the two sides identical below, so they share one scan and shuffle.
+        days = all_days.toDF(*all_days.columns).unionByName(event_days, allowMissingColumns=True)
+        observed = F.col("duration").isNull()
+        aggregates = event_metrics(self.min_duration)
         if weight is not None:
             in_events = F.sum(F.when(observed, 0.0).otherwise(weight))
             share = F.try_divide(in_events, F.sum(F.when(observed, weight)))
             # The two sums add up in different orders, which can leave the ratio just above 1.
             aggregates.append(F.least(share, F.lit(1.0)).alias("event_share"))
-        return days.groupBy(*by).agg(*aggregates)
+        return days.groupBy(*by).agg(F.count_if(observed).alias("observed_days"), *aggregates)
+
+    @property
+    def _in_event(self) -> str:
+        return f"duration >= {self.min_duration}"
 
     def _per_series_columns(self) -> list[str]:
-        return [name for name in self.series.weeks.columns if name not in ("week", "values")]
+        return [name for name in self.run_days.columns if name not in PER_DAY_COLUMNS]

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spellgrid.functions.dates import Step
-from spellgrid.functions.values import named, row_mean
+from spellgrid.functions.sql import named, sql_columns
+from spellgrid.functions.values import row_mean
 from spellgrid.keys import CELL, WIDE_KEYS
 from spellgrid.operators.detection import Detection, detect
 from spellgrid.operators.observations import require_columns, stack_values, time_column
 from spellgrid.operators.quantiles import exact_quantiles
 from spellgrid.operators.runs import MIN_DURATION
 from spellgrid.operators.series import DailySeries
+from spellgrid.operators.shards import SHARD, shard_by
 from spellgrid.operators.thresholds import Given, Percentile
 
 
@@ -83,17 +85,14 @@ def member_statistics(value: str) -> list[Column]:
 
 def daily_spread(series: DailySeries) -> DataFrame:
     """Per cell and day, the count, mean and range of the members' daily values."""
-    return _across_members(series).agg(*member_statistics("value")).drop("batch")
+    return _across_members(series).agg(*member_statistics("value")).drop(SHARD)
 
 
 def members_to_columns(series: DailySeries, members: Sequence[int]) -> DataFrame:
     """The wide form: ``time`` as text, and a column ``m<id>`` for each of the members."""
-    pivoted = _across_members(series).pivot("member_id", list(members)).max("value")
-    return pivoted.select(
-        *CELL,
-        F.col("day").cast("string").alias("time"),
-        *[F.col(str(member)).alias(f"m{member}") for member in members],
-    )
+    columns = {f"m{m}": f"max(value) FILTER (WHERE member_id = {m})" for m in members}
+    wide = _across_members(series).agg(*sql_columns(**columns))
+    return wide.selectExpr(*CELL, "string(day) AS time", *columns)
 
 
 def _timestamp(wide: DataFrame) -> Column:
@@ -102,6 +101,6 @@ def _timestamp(wide: DataFrame) -> Column:
 
 def _across_members(series: DailySeries) -> GroupedData:
     """Group by cell and day, shuffling whole weeks instead of single days."""
-    keys = [*series.keys_without("member_id"), "batch"]
-    weeks = series.weeks.withColumn("batch", F.col("week")).repartition(*keys)
-    return series.with_weeks(weeks).days().groupBy(*keys, "day")
+    cell = series.keys_without("member_id")
+    weeks = shard_by(series.weeks, [*cell, "week"])
+    return series.with_weeks(weeks).days().groupBy(SHARD, *cell, "day")

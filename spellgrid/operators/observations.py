@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType
 
 from spellgrid.functions.dates import ALL_TIME, Period, parse_time
-from spellgrid.functions.values import named, nan_to_null
+from spellgrid.functions.sql import is_one_of, named
+from spellgrid.functions.values import nan_to_null
 from spellgrid.keys import CELL, PRECIPITATION, SERIES, TEMPERATURE, VARIABLES
 
 # Variables whose sign filter is fixed: precipitation percentiles describe wet days only, and
@@ -66,7 +67,7 @@ def select_observations(
         time_column(table, binding.time).alias("time"),
         *[named(variable) for variable in variables],
     ).where(period.contains(F.col("time")))
-    return bound if members is None else bound.where(F.col("member_id").isin(list(members)))
+    return bound if members is None else bound.where(is_one_of("member_id", members))
 
 
 def stack_values(

@@ -42,6 +42,7 @@ def gaps(measured: DailySeries) -> DataFrame:
     A lone 29 February is no gap, since the models have no such day. ``splits_run`` is true if
     the values on both sides reach the threshold.
     """
+    measured = measured.gathered()
     in_order = Window.partitionBy(*measured.keys).orderBy("day")
     reaches = F.col("value") >= F.col("quant")
     neighbours = measured.days().withColumns(
@@ -51,7 +52,7 @@ def gaps(measured: DailySeries) -> DataFrame:
         }
     )
     return neighbours.where(~Step.NOLEAP_DAY.follows(F.col("day"), F.col("before"))).select(
-        *measured.keys,
+        *measured.keys_without(),
         F.date_add("before", 1).alias("gap_start"),
         F.date_sub("day", 1).alias("gap_end"),
         (F.datediff("day", "before") - 1).cast("bigint").alias("gap_days"),

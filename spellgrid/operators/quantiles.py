@@ -8,9 +8,9 @@ around each rank is ever brought together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellgrid.functions.values import magnitude_bin
@@ -20,22 +20,18 @@ MAX_BRACKET_SIZE = 200_000
 
 _BINS_PER_DOUBLING = 256
 _BINS_PER_SPLIT = 1024
+_POSITION = "((n - 1) * probability)"
 
 
-def quantile_of_ranked(ranked: Column, probability: float | Column) -> Column:
-    """Quantile of an ascending array, interpolated at zero-based rank ``probability * (n - 1)``."""
-    position = (F.size(ranked) - 1) * probability
-    lower, upper = (F.get(ranked, edge(position).cast("int")) for edge in (F.floor, F.ceil))
-    return _interpolate(lower, upper, position)
+def quantiles_of_ranked(rows: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """Replace the ascending array ``ranked`` by ``n``, and a row per ``probability``.
 
-
-def per_probability(probabilities: Sequence[float], quantiles: Sequence[Column]) -> Column:
-    """Generate one row of ``probability`` and ``quant`` for each pair."""
-    pairs = [
-        F.struct(F.lit(float(probability)).alias("probability"), quantile.alias("quant"))
-        for probability, quantile in zip(probabilities, quantiles, strict=True)
-    ]
-    return F.inline(F.array(*pairs))
+    ``quant`` is interpolated linearly at the zero-based rank ``probability * (n - 1)``.
+    """
+    quant = _interpolated(f"ranked[int(floor({_POSITION}))]", f"ranked[int(ceil({_POSITION}))]")
+    return rows.selectExpr(
+        "*", "bigint(size(ranked)) AS n", f"explode({_doubles(probabilities)}) AS probability"
+    ).selectExpr("* EXCEPT (ranked)", f"{quant} AS quant")
 
 
 def exact_quantiles(
@@ -48,49 +44,43 @@ def exact_quantiles(
 
     Rows with a missing key or value are ignored. ``rows`` is read at least twice.
     """
-
-    def positions(n: Column) -> list[Column]:
-        return [(n - 1) * float(probability) for probability in probabilities]
-
-    def neighbours(n: Column) -> list[Column]:
-        return [edge(position) for position in positions(n) for edge in (F.floor, F.ceil)]
-
-    picks = F.col("picks")
-    quantiles = [
-        _interpolate(picks[2 * i], picks[2 * i + 1], position)
-        for i, position in enumerate(positions(F.col("n")))
+    neighbours = [
+        f"{edge}((n - 1) * {float(p)!r}D)" for p in probabilities for edge in ("floor", "ceil")
     ]
     picked = order_statistics(rows, keys, neighbours, max_bracket_size)
-    return picked.select(*keys, "n", per_probability(probabilities, quantiles))
+    quant = _interpolated("picks[2 * i]", "picks[2 * i + 1]")
+    return _per_probability(picked, keys, probabilities, quant)
 
 
 def approximate_quantiles(
     rows: DataFrame, keys: Sequence[str], probabilities: Sequence[float], accuracy: int
 ) -> DataFrame:
     """Like :func:`exact_quantiles` in one pass, with a rank error of at most ``n / accuracy``."""
-    estimates = F.percentile_approx("value", [float(p) for p in probabilities], accuracy)
+    estimates = F.expr(f"percentile_approx(value, {_doubles(probabilities)}, {int(accuracy)})")
     sketched = (
         rows.dropna(subset=[*keys, "value"])
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), estimates.alias("estimates"))
     )
-    quantiles = [F.col("estimates")[i] for i in range(len(probabilities))]
-    return sketched.select(*keys, "n", per_probability(probabilities, quantiles))
+    return _per_probability(sketched, keys, probabilities, "estimates[i]")
 
 
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
-    ranks: Callable[[Column], Sequence[Column]],
+    ranks: Sequence[str],
     max_bracket_size: int = MAX_BRACKET_SIZE,
 ) -> DataFrame:
-    """Give ``keys``, the group size ``n`` and ``picks``, the values at zero-based ``ranks(n)``."""
+    """Give ``keys``, the group size ``n`` and ``picks``, the values at zero-based ``ranks``.
+
+    Each rank is a SQL expression of ``n``.
+    """
     present = rows.select(*keys, "value").dropna()
     values = present.withColumn("bin", magnitude_bin(F.col("value"), _BINS_PER_DOUBLING))
     histogram = (
         _histogram(values, [*keys, "bin"])
         .withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
-        .select("*", F.posexplode(F.array(*ranks(F.col("n")))).alias("pick", "rank"))
+        .selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (pick, rank)")
     )
     brackets = stage(_bins_holding_rank(histogram, keys))
 
@@ -115,9 +105,21 @@ def order_statistics(
     return looked_up.unionByName(tied).groupBy(*keys, "n").agg(picks.alias("picks"))
 
 
-def _interpolate(lower: Column, upper: Column, position: Column) -> Column:
-    between = lower + (upper - lower) * (position - F.floor(position))
-    return F.when(lower == upper, lower).otherwise(between)
+def _doubles(numbers: Sequence[float]) -> str:
+    return f"array({', '.join(f'{float(number)!r}D' for number in numbers)})"
+
+
+def _interpolated(lower: str, upper: str) -> str:
+    fraction = f"({_POSITION} - floor({_POSITION}))"
+    return f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {fraction})"
+
+
+def _per_probability(
+    groups: DataFrame, keys: Sequence[str], probabilities: Sequence[float], quant: str
+) -> DataFrame:
+    """One row per group and probability; ``quant`` may use the probability's index ``i``."""
+    exploded = groups.selectExpr("*", f"posexplode({_doubles(probabilities)}) AS (i, probability)")
+    return exploded.selectExpr(*keys, "n", "probability", f"{quant} AS quant")
 
 
 def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -128,15 +130,11 @@ def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _bins_holding_rank(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep each pick's bin, with the rank now counted from that bin's lowest value."""
-    ascending = Window.partitionBy(*keys, "pick").orderBy("low")
-    below = F.sum("size").over(ascending) - F.col("size")
-    return (
-        histogram.withColumn("rank", F.col("rank") - below)
-        .where(F.col("rank").between(0, F.col("size") - 1))
-        .select(*keys, "n", "pick", "rank", "bin", "size", "low", "high")
-    )
+    below = f"sum(size) OVER (PARTITION BY {', '.join(keys)}, pick ORDER BY low) - size"
+    return histogram.selectExpr(
+        *keys, "n", "pick", f"rank - ({below}) AS rank", "bin", "size", "low", "high"
+    ).where("rank >= 0 AND rank < size")
 
 
 def _values_inside(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    joined = values.join(brackets, [*keys, "bin"])
-    return joined.where(F.col("value").between(F.col("low"), F.col("high")))
+    return values.join(brackets, [*keys, "bin"]).where("value BETWEEN low AND high")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
+
+from spellgrid.functions.sql import sql_columns
 
 
 def running_totals(
@@ -21,28 +22,26 @@ def running_totals(
     within their block, and only one row per block is summed across the group.
     """
     blocked = rows.withColumn("block", block)
-    group = Window.partitionBy(*keys)
-    earlier_blocks = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    in_block = f"PARTITION BY {', '.join([*keys, 'block'])} ORDER BY {', '.join(order)}"
     offsets = (
         blocked.groupBy(*keys, "block")
-        .agg(*[F.sum(weight).alias(weight) for weight in weights])
-        .select(
+        .agg(*sql_columns(**{weight: f"sum({weight})" for weight in weights}))
+        .selectExpr(
             *keys,
             "block",
-            *[F.sum(weight).over(earlier_blocks).alias(f"{weight}_before") for weight in weights],
-            *[F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights],
+            *[f"{_sum_before(w, f'{group} ORDER BY block')} AS {w}_offset" for w in weights],
+            *[f"sum({w}) OVER ({group}) AS {w}_total" for w in weights],
         )
     )
-    earlier_rows = (
-        Window.partitionBy(*keys, "block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    before = {
-        f"{weight}_before": F.coalesce(f"{weight}_before", F.lit(0))
-        + F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0))
-        for weight in weights
-    }
     # The window needs the rows shuffled by block anyway, so the join shares that shuffle.
-    joined = blocked.join(offsets.hint("shuffle_hash"), [*keys, "block"])
-    return joined.withColumns(before).drop("block")
+    return blocked.join(offsets.hint("shuffle_hash"), [*keys, "block"]).selectExpr(
+        *rows.columns,
+        *[f"{w}_offset + {_sum_before(w, in_block)} AS {w}_before" for w in weights],
+        *[f"{w}_total" for w in weights],
+    )
+
+
+def _sum_before(weight: str, window: str) -> str:
+    earlier_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"coalesce(sum({weight}) OVER ({window} {earlier_rows}), 0)"

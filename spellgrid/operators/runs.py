@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.functions.dates import Step
+from spellgrid.functions.sql import sql_columns
 from spellgrid.keys import CELL, GRID_STEP
 from spellgrid.operators.running import running_totals
 
 MIN_DURATION = 3
 
+# The columns of labelled runs that vary within a series.
+PER_DAY_COLUMNS = ("day", "value", "is_start", "day_no", "run_no", "duration")
+
 
 def label_runs(days: DataFrame, keys: Sequence[str], step: Step = Step.CALENDAR_DAY) -> DataFrame:
     """Group the given days of each series into maximal runs of consecutive days.
@@ -20,40 +24,46 @@ def label_runs(days: DataFrame, keys: Sequence[str], step: Step = Step.CALENDAR_
     ``days`` has one row per series and ``day``. Adds ``day_no`` and ``run_no`` (both from 1
     within the series), ``is_start`` (1 on a run's first day) and the run's ``duration``.
     """
-    in_order = Window.partitionBy(*keys).orderBy("day")
-    continues = step.follows(F.col("day"), F.lag("day").over(in_order))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = f"PARTITION BY {', '.join(keys)}"
+    in_order = f"{series} ORDER BY day"
+    continues = step.follows(F.col("day"), F.expr(f"lag(day) OVER ({in_order})"))
     return (
-        days.withColumn("day_no", F.row_number().over(in_order))
-        .withColumn("is_start", F.when(continues, 0).otherwise(1))
-        .withColumn("run_no", F.sum("is_start").over(so_far))
-        .withColumn("duration", F.count("*").over(Window.partitionBy(*keys, "run_no")))
+        days.withColumn("is_start", F.when(continues, 0).otherwise(1))
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({in_order}) AS day_no",
+            f"sum(is_start) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run_no",
+        )
+        .selectExpr("*", f"count(*) OVER ({series}, run_no) AS duration")
     )
 
 
-def summarise_runs(run_days: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """One row per run: ``start_day``, ``end_day``, ``duration``, ``peak`` and ``mean_value``."""
+def summarise_runs(run_days: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
+    """One row per run, with its dates, length, peak and mean, and ``more`` SQL aggregates."""
     return run_days.groupBy(*by, "run_no").agg(
-        F.min("day").alias("start_day"),
-        F.max("day").alias("end_day"),
-        F.count("*").alias("duration"),
-        F.max("value").alias("peak"),
-        F.avg("value").alias("mean_value"),
-        *more,
+        *sql_columns(
+            start_day="min(day)",
+            end_day="max(day)",
+            duration="count(*)",
+            peak="max(value)",
+            mean_value="avg(value)",
+            **more,
+        )
     )
 
 
-def event_metrics(in_event: Column) -> list[Column]:
-    """Aggregates over those labelled days for which ``in_event`` holds.
+def event_metrics(min_duration: int) -> list[Column]:
+    """Aggregates over those labelled days whose run is long enough to be an event.
 
     ``intensity`` is the mean over days, which weighs a long event more than a short one.
     """
-    return [
-        F.count_if(in_event & (F.col("is_start") == 1)).alias("events"),
-        F.count_if(in_event).alias("event_days"),
-        F.max(F.when(in_event, F.col("duration"))).alias("longest_duration"),
-        F.avg(F.when(in_event, F.col("value"))).alias("intensity"),
-    ]
+    in_event = f"duration >= {min_duration}"
+    return sql_columns(
+        events=f"count(*) FILTER (WHERE {in_event} AND is_start = 1)",
+        event_days=f"count(*) FILTER (WHERE {in_event})",
+        longest_duration=f"max(duration) FILTER (WHERE {in_event})",
+        intensity=f"avg(value) FILTER (WHERE {in_event})",
+    )
 
 
 def per_year(metrics: DataFrame, years: float) -> DataFrame:
@@ -75,22 +85,21 @@ def number_event_days(
     each series is numbered alone and shifted by the counts of the series before it.
     ``run_days`` is read more than once, so it should be a stored table.
     """
-    in_event = F.col("duration") >= min_duration
     per_series = run_days.groupBy(*keys).agg(
-        F.sum("is_start").alias("runs"), F.count("*").alias("days"), *event_metrics(in_event)
+        *sql_columns(runs="sum(is_start)", days="count(*)"), *event_metrics(min_duration)
     )
     leading = [key for key in keys if key not in (*scope, *CELL)]
     latitude_band = F.struct(*leading, F.floor(F.col("lat") / GRID_STEP).alias("band"))
     shifted = running_totals(per_series, scope, latitude_band, CELL, ["runs", "days"])
     return (
-        run_days.where(in_event)
+        run_days.where(f"duration >= {min_duration}")
         .join(shifted.hint("shuffle_hash"), list(keys))
-        .select(
+        .selectExpr(
             *run_days.columns,
             "events",
             "event_days",
             "intensity",
-            (F.col("runs_before") + F.col("run_no")).alias("group_id"),
-            (F.col("days_before") + F.col("day_no")).alias("row_num"),
+            "runs_before + run_no AS group_id",
+            "days_before + day_no AS row_num",
         )
     )

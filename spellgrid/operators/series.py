@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.functions.dates import ALL_TIME, Period, Step, is_leap_day
@@ -18,6 +18,7 @@ from spellgrid.operators.observations import (
     select_observations,
     usable_values,
 )
+from spellgrid.operators.shards import SHARD, shard_by
 from spellgrid.scratch import stage
 
 _WEEK = 7
@@ -48,15 +49,16 @@ class DailySeries:
         Under the 24-hour rule rows are averaged by their exact time instead. The 365-day
         calendar has no 29 February, so it drops rows of that date.
         """
-        time = F.col("time") if step is Step.EXACT_24_HOURS else F.to_date("time")
         if step is Step.NOLEAP_DAY:
-            rows = rows.where(~is_leap_day(time))
-        weekday = F.pmod(F.unix_date(F.to_date("time")), F.lit(_WEEK))
-        placed = rows.select(
-            *keys, _add_days(time, -weekday, step).alias("week"), weekday.alias("weekday"), "value"
+            rows = rows.where(~is_leap_day(F.col("time")))
+        weekday = f"pmod(unix_date(date(time)), {_WEEK})"
+        week = _add_days("time", f"-{weekday}", step)
+        means = ", ".join(f"avg(value) FILTER (WHERE weekday = {day})" for day in range(_WEEK))
+        weeks = (
+            rows.selectExpr(*keys, f"{week} AS week", f"{weekday} AS weekday", "value")
+            .groupBy(*keys, "week")
+            .agg(F.expr(f"array({means}) AS values"))
         )
-        means = [F.avg(F.when(F.col("weekday") == day, F.col("value"))) for day in range(_WEEK)]
-        weeks = placed.groupBy(*keys, "week").agg(F.array(*means).alias("values"))
         return cls(weeks, tuple(keys), step)
 
     @classmethod
@@ -95,23 +97,33 @@ class DailySeries:
     def days(self) -> DataFrame:
         """One row per daily value: the keys and attached columns, ``day`` and ``value``."""
         return (
-            self.weeks.select("*", F.posexplode("values").alias("weekday", "value"))
-            .where(F.col("value").isNotNull())
-            .withColumn("day", _add_days(F.col("week"), F.col("weekday"), self.step))
-            .drop("week", "weekday", "values")
+            self.weeks.selectExpr("* EXCEPT (values)", "posexplode(values) AS (weekday, value)")
+            .where("value IS NOT NULL")
+            .selectExpr(
+                "* EXCEPT (week, weekday)", f"{_add_days('week', 'weekday', self.step)} AS day"
+            )
         )
 
+    def gathered(self) -> DailySeries:
+        """Bring each series into one partition, so that steps by ``keys`` need no shuffle."""
+        if SHARD in self.keys:
+            return self
+        return replace(self, weeks=shard_by(self.weeks, self.keys), keys=(SHARD, *self.keys))
+
     def ranked(self) -> DataFrame:
         """One row per series: its ``weeks`` as an array, and its values ``ranked`` ascending.
 
         A century of days takes under a megabyte.
         """
-        weeks = F.collect_list(F.struct("week", "values"))
-        ranked = F.sort_array(F.array_compact(F.flatten(weeks["values"])))
-        return self.weeks.groupBy(*self.keys).agg(weeks.alias("weeks"), ranked.alias("ranked"))
+        weeks = "collect_list(struct(week, values))"
+        return self.weeks.groupBy(*self.keys).agg(
+            F.expr(f"{weeks} AS weeks"),
+            F.expr(f"sort_array(array_compact(flatten({weeks}.values))) AS ranked"),
+        )
 
     def keys_without(self, *dropped: str) -> list[str]:
-        return [key for key in self.keys if key not in dropped]
+        """The keys of a coarser grouping."""
+        return [key for key in self.keys if key not in (SHARD, *dropped)]
 
     def with_weeks(self, weeks: DataFrame, *more_keys: str) -> DailySeries:
         return replace(self, weeks=weeks, keys=(*self.keys, *more_keys))
@@ -124,7 +136,7 @@ class DailySeries:
         return self.with_weeks(stage(self.weeks.repartition(*self.keys)))
 
 
-def _add_days(time: Column, days: Column, step: Step) -> Column:
+def _add_days(time: str, days: str, step: Step) -> str:
     if step is Step.EXACT_24_HOURS:
-        return time + F.make_dt_interval(days)
-    return F.date_add(time, days)
+        return f"{time} + {days} * INTERVAL 24 HOURS"
+    return f"date_add(date({time}), {days})"

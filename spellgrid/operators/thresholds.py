@@ -18,10 +18,10 @@ from spellgrid.keys import CELL, SERIES
 from spellgrid.operators.quantiles import (
     approximate_quantiles,
     exact_quantiles,
-    per_probability,
-    quantile_of_ranked,
+    quantiles_of_ranked,
 )
 from spellgrid.operators.series import DailySeries
+from spellgrid.operators.shards import SHARD
 from spellgrid.scratch import stage
 
 SKETCH_ACCURACY = 2000
@@ -43,22 +43,15 @@ class Percentile(Threshold):
 
     def table(self, series: DailySeries) -> DataFrame:
         """The thresholds alone: their keys, ``n`` daily values, ``probability`` and ``quant``."""
-        return self._per_series(series).drop("weeks")
+        ranked = series.gathered().ranked().drop(SHARD, "weeks")
+        return quantiles_of_ranked(ranked, self.probabilities)
 
     def attach(self, series: DailySeries) -> DailySeries:
-        per_series = self._per_series(series)
-        weeks = per_series.select(*series.keys, "n", "probability", "quant", F.inline("weeks"))
+        series = series.gathered()
+        per_series = quantiles_of_ranked(series.ranked(), self.probabilities)
+        weeks = per_series.selectExpr("* EXCEPT (weeks)", "inline(weeks)")
         return series.with_weeks(weeks, "probability")
 
-    def _per_series(self, series: DailySeries) -> DataFrame:
-        quantiles = [quantile_of_ranked(F.col("ranked"), p) for p in self.probabilities]
-        return series.ranked().select(
-            *series.keys,
-            "weeks",
-            F.size("ranked").cast("bigint").alias("n"),
-            per_probability(self.probabilities, quantiles),
-        )
-
 
 class PooledPercentile(Percentile):
     """Exact quantiles of a cell's daily values over all members. Runs stay within a member."""
@@ -80,12 +73,12 @@ class ApproximatePercentile(Percentile):
         self.accuracy = accuracy
 
     def table(self, series: DailySeries) -> DataFrame:
-        return approximate_quantiles(series.days(), series.keys, self.probabilities, self.accuracy)
+        series = series.gathered()
+        table = approximate_quantiles(series.days(), series.keys, self.probabilities, self.accuracy)
+        return table.drop(SHARD)
 
     def attach(self, series: DailySeries) -> DailySeries:
-        # One shuffle by series feeds both the sketches and the join.
-        series = series.with_weeks(series.weeks.repartition(*series.keys))
-        weeks = series.weeks.join(self.table(series).hint("shuffle_hash"), list(series.keys))
+        weeks = series.weeks.join(self.table(series).hint("shuffle_hash"), series.keys_without())
         return series.with_weeks(weeks, "probability")
 
 

@@ -12,6 +12,7 @@ from spellgrid.operators.detection import detect
 from spellgrid.operators.episodes import episodes
 from spellgrid.operators.runs import MIN_DURATION, label_runs, summarise_runs
 from spellgrid.operators.series import DailySeries
+from spellgrid.operators.shards import SHARD, shard_by
 from spellgrid.operators.thresholds import Percentile
 from spellgrid.plans.common import STANDARD_PROBABILITY, heat_waves, temperature_series
 from spellgrid.sources.inputs import read_table
@@ -43,7 +44,7 @@ def event_catalog(
     """List every heat and heavy-precipitation event once, with its dates, peak and mean."""
     series = DailySeries.from_observations(read_table(spark, data_dir, "observations"), VARIABLES)
     events = detect(series, Percentile(probability)).events()
-    per_series = Window.partitionBy(*series.keys)
+    per_series = Window.partitionBy(SHARD, *series.keys)
     return events.select(
         *series.keys,
         *_SPAN,
@@ -87,8 +88,9 @@ def extremes_calendar_day_threshold(
 ) -> DataFrame:
     """List warm spells of any season, against a threshold that follows the time of year."""
     days = with_calendar_day_threshold(_noleap_series(spark, data_dir), probability, half_window)
-    run_days = label_runs(days.where(F.col("value") >= F.col("quant")), SERIES, Step.NOLEAP_DAY)
-    runs = summarise_runs(run_days, SERIES, F.avg("quant").alias("mean_quant"))
+    keys = (SHARD, *SERIES)
+    run_days = label_runs(shard_by(days.where("value >= quant"), SERIES), keys, Step.NOLEAP_DAY)
+    runs = summarise_runs(run_days, keys, mean_quant="avg(quant)")
     events = runs.where(F.col("duration") >= MIN_DURATION)
     return events.select(*SERIES, *_SPAN, "mean_value", "mean_quant")
 

@@ -81,7 +81,7 @@ def sweep_per_variable_tables(
     """Sweep all members where each variable has its own table, and summarise what was stored."""
     sweep = Sweep.of(VARIABLES, probabilities)
     config = RunConfig(sweep, "variable_sweep_extremes", source=source, mode=Mode.EACH_MEMBER)
-    return summarise_combinations(run_in_folder(config, spark, data_dir, warehouse))
+    return _summarise_combinations(run_in_folder(config, spark, data_dir, warehouse))
 
 
 def sweep_resume(
@@ -100,7 +100,7 @@ def sweep_resume(
         RESUMABLE_TARGET,
     )
     resumable.run(members_per_step)
-    return summarise_combinations(resumable.table.read()).select(
+    return _summarise_combinations(resumable.table.read()).select(
         "percentile",
         "member_id",
         F.col("event_days").alias("stored_rows"),
@@ -110,7 +110,7 @@ def sweep_resume(
     )
 
 
-def summarise_combinations(stored: DataFrame) -> DataFrame:
+def _summarise_combinations(stored: DataFrame) -> DataFrame:
     """Count the cells, events and days in each partition of a result table."""
     combination = ("event_kind", "percentile", "member_id")
     events = stored.groupBy(*combination, *CELL, "group_id").agg(

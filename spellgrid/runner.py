@@ -85,8 +85,7 @@ class Run:
             }
         else:
             labels = {"percentile": percentile_label(probability)}
-        labelled = results.with_result_columns(numbered).withColumns(labels)
-        return labelled.select(*self.layout.columns)
+        return results.with_result_columns(numbered).withColumns(labels)
 
 
 def _series(config: RunConfig, read: TableReader) -> DailySeries:

@@ -16,9 +16,18 @@ _COMMON = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Sweeps and streams repeat the same operators, so generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_THROUGHPUT_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:ReservedCodeCacheSize=512m"
+)
 
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,10 +43,13 @@ def local_session(
     single_machine = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Parquet has checksums of its own; Hadoop's would double the number of files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }

@@ -31,7 +31,11 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; ``<name>.parquet`` may be a file or a folder of files."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))

@@ -84,7 +84,7 @@ def with_result_columns(numbered_event_days: DataFrame) -> DataFrame:
     """Add the detector's columns under the names and types of the result tables."""
     return numbered_event_days.withColumns(
         {
-            stored: F.col(detected).cast(EVENT_DAY_COLUMNS[stored][0])
+            stored: F.expr(f"CAST({detected} AS {EVENT_DAY_COLUMNS[stored][0]})")
             for stored, detected in _DETECTOR_NAMES.items()
         }
     )

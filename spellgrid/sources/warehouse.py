@@ -11,10 +11,9 @@ from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spellgrid import files
-from spellgrid.functions.values import named
+from spellgrid.functions.sql import is_one_of, literal, quoted
 from spellgrid.scratch import new_path, staging_scope
 
 log = logging.getLogger(__name__)
@@ -84,7 +83,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, database: str, folder: str | None = None) -> Warehouse:
         """Open a database. A new one is created in ``folder``, or where the catalog chooses."""
-        location = f"LOCATION {_literal(folder)}" if folder else ""
+        location = f"LOCATION {literal(folder)}" if folder else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{check_name(database)}` {location}")
         return cls(spark, database, folder or spark.catalog.getDatabase(database).locationUri)
 
@@ -125,15 +124,15 @@ class Table:
     def create(self, existing_files: str | None = None) -> None:
         """Create the table if it is absent, optionally over a folder of existing files."""
         columns = ", ".join(
-            f"`{name}` {sql_type} COMMENT {_literal(comment)}"
+            f"{quoted(name)} {sql_type} COMMENT {literal(comment)}"
             for name, (sql_type, comment) in self.layout.columns.items()
         )
-        clauses = [f"COMMENT {_literal(self.layout.comment)}"]
+        clauses = [f"COMMENT {literal(self.layout.comment)}"]
         if self.layout.partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             clauses.append(f"PARTITIONED BY ({', '.join(self.layout.partition_by)})")
         if existing_files:
-            clauses.append(f"LOCATION {_literal(existing_files)}")
+            clauses.append(f"LOCATION {literal(existing_files)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {' '.join(clauses)}"
         )
@@ -153,7 +152,7 @@ class Table:
         if partitions is not None:
             stored = stored.where(self.in_partitions(partitions))
         visible = [name for name in self.layout.columns if name not in self.layout.derived]
-        return stored.select(*map(named, visible))
+        return stored.selectExpr(*map(quoted, visible))
 
     def append(self, rows: DataFrame) -> None:
         self._arranged(rows).write.insertInto(self.name)
@@ -178,22 +177,25 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions of this table that ``rows`` fall into."""
-        distinct = self._with_derived(rows).select(*self.layout.partition_by).distinct()
-        as_text = distinct.select(*[F.col(name).cast("string") for name in distinct.columns])
-        return [row.asDict() for row in as_text.collect()]
+        as_text = [f"string({self._source(name)}) AS {name}" for name in self.layout.partition_by]
+        return [row.asDict() for row in rows.selectExpr(*as_text).distinct().collect()]
 
     def in_partitions(self, partitions: Sequence[Partition]) -> Column:
         """A filter for rows of the given partitions, which prunes a scan of the table."""
         names = self.layout.partition_by
-        texts = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in names]
+        texts = ", ".join(f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in names)
         paths = ["/".join(p[name] or _NULL_PARTITION for name in names) for p in partitions]
-        return F.concat_ws("/", *texts).isin(paths)
+        return is_one_of(f"concat_ws('/', {texts})", paths)
 
     def empty_partition(self, **partition: object) -> None:
         """Remove the rows of one partition, named by all of its columns."""
         if not partition or set(partition) != set(self.layout.partition_by):
             raise ValueError(f"name a partition by exactly {self.layout.partition_by}")
-        spec = ", ".join(f"{name} = {_literal(value)}" for name, value in partition.items())
+        spec = ", ".join(f"{name} = {literal(value)}" for name, value in partition.items())
+        if None in partition.values():
+            # An insert cannot name a null partition, and a truncation needs a managed table.
+            self.spark.sql(f"TRUNCATE TABLE {self.name} PARTITION ({spec})")
+            return
         nulls = ", ".join(["NULL"] * (len(self.layout.columns) - len(partition)))
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} LIMIT 0")
 
@@ -229,27 +231,22 @@ class Table:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
     def _set_property(self, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{key}' = {_literal(value)})")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{key}' = {literal(value)})")
 
     def _stored_order(self) -> list[str]:
         partitions = self.layout.partition_by
         return [*(name for name in self.layout.columns if name not in partitions), *partitions]
 
-    def _with_derived(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.expr(sql) for name, sql in self.layout.derived.items()})
+    def _source(self, name: str) -> str:
+        """The expression that fills a column from the rows to be written."""
+        sql_type, _ = self.layout.columns[name]
+        return f"CAST({self.layout.derived.get(name, quoted(name))} AS {sql_type})"
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        casts = [named(name).cast(self.layout.columns[name][0]) for name in self._stored_order()]
-        return self._with_derived(rows).select(*casts)
+        return rows.selectExpr(*[f"{self._source(c)} AS {quoted(c)}" for c in self._stored_order()])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Order rows by range, which gives few files per partition and splits a large one."""
         order = (*self.layout.partition_by, *self.layout.order_by)
         conformed = self._conformed(rows)
         return conformed.orderBy(*order) if self.layout.order_by else conformed
-
-
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

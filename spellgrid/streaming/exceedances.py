@@ -47,7 +47,7 @@ SERIES_MONTHS = Layout(
         **_PEAK,
     },
     order_by=SERIES,
-).partitioned_by_date("month_start", "month")
+)
 CELL_MONTHS = Layout(
     "Running monthly counts of each cell",
     {
@@ -58,7 +58,7 @@ CELL_MONTHS = Layout(
         **_PEAK,
     },
     order_by=CELL,
-).partitioned_by_date("month_start", "month")
+)
 
 
 class ExceedanceAlerts(StreamJob):
@@ -91,11 +91,15 @@ class MonthlyExceedance(StreamJob):
 
     name = "monthly_exceedance"
 
-    def __init__(self, warehouse: Warehouse, threshold: Baseline) -> None:
+    def __init__(
+        self, warehouse: Warehouse, threshold: Baseline, grain: str = DEFAULT_GRAIN
+    ) -> None:
         super().__init__(warehouse)
         self.threshold = threshold
-        self.series_months = warehouse.table(f"{self.name}_series", SERIES_MONTHS)
-        self.counts = warehouse.table(self.name, CELL_MONTHS)
+        self.series_months, self.counts = (
+            warehouse.table(name, layout.partitioned_by_date("month_start", grain))
+            for name, layout in ((f"{self.name}_series", SERIES_MONTHS), (self.name, CELL_MONTHS))
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         day_bit = F.expr("shiftleft(1L, dayofmonth(time))")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 NAN = float("nan")
 ABSENT = object()
@@ -39,8 +43,46 @@ def series_rows(
     ]
 
 
+def frame_of(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """Build a DataFrame through Arrow, so that scanning it starts no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table, ddl)
+
+
 def observations(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, OBSERVATIONS)
+    return frame_of(spark, rows, OBSERVATIONS)
+
+
+def is_missing(value: object) -> bool:
+    return value is None or value != value
+
+
+def brute_force_runs(daily: Mapping[datetime.date, float], threshold: float) -> list[list]:
+    """The maximal runs of consecutive days at or above a threshold, as lists of days."""
+    runs: list[list] = []
+    for day in sorted(day for day, value in daily.items() if value >= threshold):
+        if runs and (day - runs[-1][-1]).days == 1:
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    return runs
+
+
+def brute_force_daily(rows: Iterable[tuple]) -> dict[tuple, dict[datetime.date, float]]:
+    """Each series' daily mean temperatures, from rows of observations."""
+    readings = defaultdict(lambda: defaultdict(list))
+    for member, lat, lon, time, value, *_ in rows:
+        if not any(map(is_missing, (member, lat, lon, time, value))):
+            readings[member, lat, lon][time.date()].append(value)
+    return {
+        key: {day: sum(values) / len(values) for day, values in days.items()}
+        for key, days in readings.items()
+    }
+
+
+def stored_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
 def data_folder(path: Path, **tables: DataFrame) -> str:
