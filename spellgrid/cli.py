@@ -27,6 +27,7 @@ from spellgrid.plans import (
     ensembles,
     events,
     extremes,
+    indices,
     job_log,
     result_tables,
     saved_configs,
@@ -52,6 +53,7 @@ _JOB_MODULES = (
     events,
     compound,
     change,
+    indices,
     statistics,
     ensembles,
     csv_folders,

@@ -150,7 +150,7 @@ def read_settings(text: str | None, **overrides: Any) -> dict[str, Any]:
     """Return a JSON object's entries, with numbers as written and without the unset ones."""
     try:
         document = json.loads(text or "", parse_int=str, parse_float=str)
-    except json.JSONDecodeError as error:
+    except (json.JSONDecodeError, RecursionError) as error:
         raise ValueError(f"not valid JSON: {error}") from None
     if not isinstance(document, dict):
         raise ValueError("not a JSON object")

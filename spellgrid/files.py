@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,12 +34,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def zero_length_files(spark: SparkSession, folder: str) -> list[str]:
-    """Name the visible files of a folder that hold no byte; Spark's readers never show them."""
+def empty_text_files(spark: SparkSession, folder: str) -> list[str]:
+    """Name a folder's visible files that hold at most a byte-order mark. No reader shows them."""
     filesystem, location = locate(spark, folder)
-    names = (
-        status.getPath().getName()
+    tiny = (
+        status.getPath()
         for status in filesystem.listStatus(location)
-        if status.getLen() == 0 and status.isFile()
+        if status.getLen() <= len(codecs.BOM_UTF8) and status.isFile()
     )
-    return [name for name in names if not name.startswith(("_", "."))]
+    return [
+        path.getName()
+        for path in tiny
+        if not path.getName().startswith(("_", "."))
+        and read_bytes(spark, path.toString()) in (b"", codecs.BOM_UTF8)
+    ]

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from decimal import Decimal, InvalidOperation
+from decimal import MAX_PREC, Context, Decimal, InvalidOperation
 from itertools import chain, count, takewhile
 
 Number = int | float | str | Decimal
 RangeSpec = Number | Sequence[Number] | Sequence[Sequence[Number]]
 
+_EXACT = Context(prec=MAX_PREC)
+
 
 def to_decimal(number: object) -> Decimal:
     """Read a finite number, which may be given as text, without binary rounding."""
@@ -59,4 +61,4 @@ def _expand_range(bounds: Sequence[Number]) -> Iterator[Decimal]:
     start, stop, step = (to_decimal(bound) for bound in bounds)
     if step <= 0:
         raise ValueError(f"a range needs a positive step, not {step}")
-    return takewhile(lambda value: value < stop, (start + i * step for i in count()))
+    return takewhile(lambda value: value < stop, (_EXACT.fma(i, step, start) for i in count()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from spellgrid.operators.quantiles import quantiles_of_ranked
 from spellgrid.operators.series import DailySeries
 from spellgrid.operators.shards import SHARD, shard_by
 
-# The year is handled in five arcs of this many dates.
-_ARC = 73
+# The year is handled in arcs of this many dates.
+_ARC = 31
+_PLACES_TYPE = "ARRAY<ARRAY<STRUCT<arc: INT, place: INT>>>"
 
 
 def with_calendar_day_threshold(
@@ -26,21 +29,25 @@ def with_calendar_day_threshold(
     if series.step is not Step.NOLEAP_DAY or not 0 <= half_window <= _ARC:
         raise ValueError(f"needs the 365-day calendar and a half window of at most {_ARC} days")
     cell = series.keys_without("member_id")
-    place = F.pmod(F.col("date_no") - F.col("arc") + half_window, F.lit(DAYS_PER_YEAR))
     arc = [*cell, "arc"]
-    placed = (
-        series.days()
-        .withColumn("date_no", noleap_day_of_year(F.col("day")))
-        .withColumn("arc", F.explode(F.lit(list(range(1, DAYS_PER_YEAR, _ARC)))))
-        .withColumn("place", place - half_window)
-        .where(F.col("place") < _ARC + half_window)
-    )
+    places = F.from_json(F.lit(json.dumps(_places(half_window))), _PLACES_TYPE)
+    placed = series.days().select("*", F.inline(places[noleap_day_of_year(F.col("day")) - 1]))
     by_date = (
         shard_by(placed, arc)
-        .groupBy(SHARD, *arc, "place")
+        .groupBy(SHARD, "place", *arc)
         .agg(F.collect_list(F.struct("member_id", "day", "value")).alias("days"))
     )
     near = Window.partitionBy(SHARD, *arc).orderBy("place").rangeBetween(-half_window, half_window)
     ranked = F.sort_array(F.flatten(F.collect_list("days.value").over(near)))
-    own_dates = by_date.withColumn("ranked", ranked).where(F.col("place").between(0, _ARC - 1))
-    return quantiles_of_ranked(own_dates, [probability]).select(*cell, "quant", F.inline("days"))
+    own = f"place >= arc AND place < least(arc + {_ARC}, {DAYS_PER_YEAR})"
+    thresholds = quantiles_of_ranked(by_date.withColumn("ranked", ranked).where(own), [probability])
+    return thresholds.select(*cell, "quant", F.inline("days"))
+
+
+def _places(margin: int) -> list[list[dict[str, int]]]:
+    """For each date, the arcs that need it and its place there, continued past the year's ends."""
+    places: list[list[dict[str, int]]] = [[] for _ in range(DAYS_PER_YEAR)]
+    for arc in range(0, DAYS_PER_YEAR, _ARC):
+        for place in range(arc - margin, min(arc + _ARC, DAYS_PER_YEAR) + margin):
+            places[place % DAYS_PER_YEAR].append({"arc": arc, "place": place})
+    return places

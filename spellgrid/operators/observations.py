@@ -77,12 +77,12 @@ def stack_values(
 
     Rows with a null or NaN in ``keep`` or in the value are left out.
     """
-    pairs = [[F.lit(name).alias(label), value.alias("value")] for name, value in values.items()]
-    if len(pairs) == 1:
-        # A constant label costs nothing: the optimizer takes it out of every later shuffle key.
-        stacked = rows.select(*keep, *pairs[0])
+    if len(values) == 1:
+        # A constant label becomes a filter on the scan of any table that is joined by it.
+        ((name, value),) = values.items()
+        stacked = rows.select(*keep, F.lit(name).alias(label), value.alias("value"))
     else:
-        stacked = rows.select(*keep, F.inline(F.array(*[F.struct(*pair) for pair in pairs])))
+        stacked = rows.unpivot(list(keep), [v.alias(k) for k, v in values.items()], label, "value")
     return stacked.dropna(subset=[*keep, "value"])
 
 

@@ -78,6 +78,14 @@ class DailySeries:
         rows = usable_values(selected, variables, (*binding.series_keys, "time"), positive_only)
         return cls.from_values(rows, ("event_kind", *binding.series_keys), step)
 
+    @classmethod
+    def from_column(
+        cls, observations: DataFrame, value: Column, step: Step = Step.CALENDAR_DAY
+    ) -> DailySeries:
+        """Form each member's and cell's series of any expression, with no filter on its sign."""
+        rows = observations.select(*SERIES, "time", value.alias("value"))
+        return cls.from_values(rows.dropna(), SERIES, step)
+
     @classmethod
     def from_periods(
         cls,

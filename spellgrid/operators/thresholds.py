@@ -135,11 +135,18 @@ def highest_thresholds(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return usable.groupBy(*keys).agg(F.max("quant").alias("quant"))
 
 
-def flag_against_quantile(
-    rows: DataFrame, keys: Sequence[str], quantiles: DataFrame, prefix: str
-) -> DataFrame:
-    """Add ``<prefix>_quant`` and the 0/1 flag ``<prefix>_hw`` to every row, dropping none."""
-    quant = f"{prefix}_quant"
-    thresholds = stage(quantiles.select(*keys, F.col("quant").alias(quant)))
-    flag = exceedance_flag(F.col("value"), F.col(quant))
-    return rows.join(thresholds, list(keys), "left").withColumn(f"{prefix}_hw", flag)
+def flag_against_quantiles(rows: DataFrame, probability: float) -> DataFrame:
+    """Compare each raw ``value`` with its series' quantile and its cell's, dropping no row.
+
+    Adds ``member_quant`` and ``cell_quant``, and the 0/1 flags ``member_hw`` and ``cell_hw``.
+    """
+    # Each value counts in two groups, so that both kinds of quantile share their scans.
+    groups = "inline(array(('member' AS scope, member_id), ('cell' AS scope, 0L AS member_id)))"
+    counted = rows.selectExpr(*CELL, "value", groups)
+    quantiles = stage(exact_quantiles(counted, ["scope", *SERIES], [probability]))
+    for scope, keys in (("member", SERIES), ("cell", CELL)):
+        quant = f"{scope}_quant"
+        thresholds = quantiles.where(F.col("scope") == scope).selectExpr(*keys, f"quant AS {quant}")
+        flag = exceedance_flag(F.col("value"), F.col(quant))
+        rows = rows.join(stage(thresholds), list(keys), "left").withColumn(f"{scope}_hw", flag)
+    return rows

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spellgrid.keys import PRECIPITATION, SERIES, TEMPERATURE, VARIABLES
 from spellgrid.operators.compound import coinciding, followed_by
 from spellgrid.operators.detection import Detection, detect
-from spellgrid.operators.observations import stack_values
 from spellgrid.operators.series import DailySeries
 from spellgrid.operators.thresholds import Percentile
 from spellgrid.plans.common import STANDARD_PROBABILITY
@@ -43,10 +42,8 @@ def compound_hot_dry(spark: SparkSession, data_dir: str, probability: float = 0.
     """Measure each series' spells of days that are hot and have no precipitation."""
     observations = read_table(spark, data_dir, "observations")
     heat = Percentile(probability).attach(DailySeries.from_observations(observations))
-    # Dry days are the point here, so the usual filter for wet days must not apply.
-    amounts = {PRECIPITATION: F.col(PRECIPITATION)}
-    rows = stack_values(observations, (*SERIES, "time"), "event_kind", amounts)
-    hot_dry = coinciding(heat, DailySeries.from_values(rows, SERIES), lambda rain: rain <= 0)
+    precipitation = DailySeries.from_column(observations, F.col(PRECIPITATION))
+    hot_dry = coinciding(heat, precipitation, lambda amount: amount <= 0)
     return (
         Detection.of(hot_dry)
         .metrics()

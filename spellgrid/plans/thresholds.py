@@ -12,12 +12,12 @@ from spellgrid.keys import CELL, SERIES, TEMPERATURE, VARIABLES
 from spellgrid.operators.calibration import calibrate
 from spellgrid.operators.detection import detect
 from spellgrid.operators.observations import usable_values
-from spellgrid.operators.quantiles import approximate_quantiles, exact_quantiles
+from spellgrid.operators.quantiles import approximate_quantiles
 from spellgrid.operators.summaries import period_quantiles, yearly_summaries
 from spellgrid.operators.thresholds import (
     SKETCH_ACCURACY,
     ApproximatePercentile,
-    flag_against_quantile,
+    flag_against_quantiles,
 )
 from spellgrid.plans.common import STANDARD_PROBABILITY, temperature_series
 from spellgrid.sources.inputs import read_table
@@ -44,10 +44,7 @@ def flag_exceedance(
         .dropna(subset=[*SERIES, "time"])
         .select(*SERIES, "time", nan_to_null(F.col(TEMPERATURE)).alias("value"))
     )
-    flagged = rows
-    for prefix, keys in (("member", SERIES), ("cell", CELL)):
-        quantiles = exact_quantiles(rows, keys, [probability])
-        flagged = flag_against_quantile(flagged, keys, quantiles, prefix)
+    flagged = flag_against_quantiles(rows, probability)
     return flagged.withColumnRenamed("value", "climate_index").select(
         *SERIES, "time", "climate_index", "member_quant", "cell_quant", "member_hw", "cell_hw"
     )

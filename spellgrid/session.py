@@ -16,6 +16,8 @@ _COMMON = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The daily means have far more groups than the first-level hash map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Sweeps and streams repeat the same operators, so generated code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spellgrid.sources.warehouse import Partition, Table
+from spellgrid.sources.warehouse import BATCH, Partition, Table
 
 
 def upsert(
@@ -25,8 +26,14 @@ def upsert(
     return touched
 
 
-def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append, once each, the rows whose key is not stored. Rows that share a key must be equal."""
-    partitions = table.partitions_of(rows) if table.layout.partition_by else None
-    stored = table.read(partitions)
-    table.append(rows.select(*stored.columns).join(stored, list(key), "left_anti").distinct())
+def append_batch(table: Table, rows: DataFrame, batch_id: int, key: Sequence[str] = ()) -> None:
+    """Add a stream's batch as partitions of its own, which a replay of the batch overwrites.
+
+    With a ``key``, each key is added once, and only if no other batch has stored it.
+    """
+    if key:
+        subdivided = table.layout.partition_by != (BATCH,)
+        stored = table.read(table.partitions_of(rows) if subdivided else None)
+        others = stored.where(F.col(BATCH) != batch_id)
+        rows = rows.dropDuplicates(list(key)).join(others, list(key), "left_anti")
+    table.replace(rows.withColumn(BATCH, F.lit(batch_id)))

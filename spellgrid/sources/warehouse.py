@@ -11,6 +11,7 @@ from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spellgrid import files
 from spellgrid.functions.sql import is_one_of, literal, quoted
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 # The values of a table's partition columns, as text.
 Partition = dict[str, str | None]
 
+BATCH = "batch_id"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOADED = "spellgrid.loaded"
 _PENDING_REWRITE = "spellgrid.pending_rewrite"
@@ -71,6 +74,11 @@ class Layout:
         first_day = column if grain == "day" else f"trunc({column}, '{grain}')"
         return self.partitioned_by(f"partition_{grain}", "DATE", first_day)
 
+    def partitioned_by_batch(self) -> Layout:
+        """Give each batch of a stream partitions of its own, below any others."""
+        columns = {**self.columns, BATCH: ("BIGINT", "The batch that added the row")}
+        return replace(self, columns=columns, partition_by=(*self.partition_by, BATCH))
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -176,13 +184,16 @@ class Table:
             self._set_property(_LOADED, "true")
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions of this table that ``rows`` fall into."""
-        as_text = [f"string({self._source(name)}) AS {name}" for name in self.layout.partition_by]
+        """The partitions of this table that ``rows`` fall into, whatever their batch."""
+        names = [name for name in self.layout.partition_by if name != BATCH]
+        as_text = [f"string({self._source(name)}) AS {name}" for name in names]
         return [row.asDict() for row in rows.selectExpr(*as_text).distinct().collect()]
 
     def in_partitions(self, partitions: Sequence[Partition]) -> Column:
-        """A filter for rows of the given partitions, which prunes a scan of the table."""
-        names = self.layout.partition_by
+        """A filter that prunes a scan to some partitions, all named by the same columns."""
+        if not partitions:
+            return F.lit(False)
+        names = list(partitions[0])
         texts = ", ".join(f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in names)
         paths = ["/".join(p[name] or _NULL_PARTITION for name in names) for p in partitions]
         return is_one_of(f"concat_ws('/', {texts})", paths)

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spellgrid import files
 from spellgrid.sources.csv_files import REJECTED_LINES, WideCsv, read_lines
 from spellgrid.sources.results import CELL_COLUMNS
-from spellgrid.sources.upsert import append_new
-from spellgrid.sources.warehouse import Layout, Warehouse, literal_rows
+from spellgrid.sources.upsert import append_batch
+from spellgrid.sources.warehouse import BATCH, Layout, Warehouse, literal_rows
 from spellgrid.streaming.job import StreamJob
 
 LINE_MEANS = Layout(
@@ -35,6 +32,8 @@ LEDGER = Layout(
     },
 )
 
+_NO_BATCH = -1
+
 
 class CsvIngest(StreamJob):
     """Store the means of good lines, the bad lines, and a ledger of the files.
@@ -47,9 +46,9 @@ class CsvIngest(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.means = warehouse.table("csv_means", _per_batch(LINE_MEANS))
-        self.rejected = warehouse.table("csv_rejected_lines", _per_batch(REJECTED_LINES))
-        self.ledger = warehouse.table("csv_ledger", _per_batch(LEDGER))
+        self.means = warehouse.table("csv_means", LINE_MEANS.partitioned_by_batch())
+        self.rejected = warehouse.table("csv_rejected_lines", REJECTED_LINES.partitioned_by_batch())
+        self.ledger = warehouse.table("csv_ledger", LEDGER.partitioned_by_batch())
 
     def source(self, reader: DataStreamReader, folder: str) -> DataFrame:
         return read_lines(reader, folder)
@@ -57,26 +56,23 @@ class CsvIngest(StreamJob):
     def start(
         self, folder: str, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
-        """Start the stream, first entering the files of no bytes, which no batch would show."""
-        if names := files.zero_length_files(self.warehouse.spark, folder):
-            blank = dict.fromkeys(self.ledger.layout.columns) | {"good_lines": 0, "bad_lines": 0}
-            entries = [blank | {"file_name": name} for name in names]
-            append_new(self.ledger, literal_rows(self.warehouse.spark, entries), ["file_name"])
+        """Start the stream, first entering the empty files, which no batch would show."""
+        self._enter_empty_files(folder)
         return super().start(folder, files_per_batch, every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         loaded = WideCsv(batch)
-        for table, rows in (
-            (self.means, loaded.means()),
-            (self.rejected, loaded.rejected()),
-            (self.ledger, loaded.ledger()),
-        ):
-            table.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+        append_batch(self.means, loaded.means(), batch_id)
+        append_batch(self.rejected, loaded.rejected(), batch_id)
+        append_batch(self.ledger, loaded.ledger(), batch_id)
 
     def result(self) -> DataFrame:
-        return self.ledger.read().drop("batch_id")
-
-
-def _per_batch(layout: Layout) -> Layout:
-    columns = {**layout.columns, "batch_id": ("BIGINT", "The batch that loaded the row")}
-    return replace(layout, columns=columns, partition_by=("batch_id",))
+        return self.ledger.read().drop(BATCH)
+
+    def _enter_empty_files(self, folder: str) -> None:
+        spark = self.warehouse.spark
+        if names := files.empty_text_files(spark, folder):
+            entry = {"good_lines": 0, "bad_lines": 0, BATCH: _NO_BATCH}
+            entries = literal_rows(spark, [entry | {"file_name": name} for name in names])
+            entered = self.ledger.read([{BATCH: str(_NO_BATCH)}])
+            self.ledger.rewrite(entered.unionByName(entries, allowMissingColumns=True).distinct())

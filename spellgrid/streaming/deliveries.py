@@ -20,7 +20,7 @@ from spellgrid.sources.results import (
     REASON_COLUMN,
     VARIABLE_COLUMNS,
 )
-from spellgrid.sources.upsert import append_new, upsert
+from spellgrid.sources.upsert import append_batch, upsert
 from spellgrid.sources.warehouse import Layout, Partition, Warehouse
 from spellgrid.streaming.job import DEFAULT_GRAIN, StreamJob
 
@@ -35,7 +35,7 @@ DELIVERED_DAYS = Layout(
 )
 SKIPPED_DELIVERIES = Layout(
     "Deliveries that name no series or day", _DELIVERY_COLUMNS | OBSERVATION_COLUMNS | REASON_COLUMN
-)
+).partitioned_by_batch()
 ENSEMBLE_MEANS = Layout(
     "Each cell's daily temperature over the members that have reported",
     {
@@ -74,7 +74,7 @@ class DeliveryIngest(_LatestDeliveries):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         _, skipped = split_unkeyed(batch)
-        append_new(self.skipped, skipped, ["delivery_id"])
+        append_batch(self.skipped, skipped, batch_id, key=["delivery_id"])
         self._store(batch)
 
     def result(self) -> DataFrame:

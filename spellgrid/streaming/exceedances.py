@@ -18,8 +18,8 @@ from spellgrid.sources.results import (
     QUANT_COLUMN,
     SERIES_COLUMNS,
 )
-from spellgrid.sources.upsert import append_new, upsert
-from spellgrid.sources.warehouse import Layout, Warehouse
+from spellgrid.sources.upsert import append_batch, upsert
+from spellgrid.sources.warehouse import BATCH, Layout, Warehouse
 from spellgrid.streaming.job import DEFAULT_GRAIN, StreamJob
 
 ALERTS = Layout(
@@ -71,16 +71,17 @@ class ExceedanceAlerts(StreamJob):
     ) -> None:
         super().__init__(warehouse)
         self.threshold = threshold
-        self.alerts = warehouse.table(self.name, ALERTS.partitioned_by_date("date(time)", grain))
+        layout = ALERTS.partitioned_by_date("date(time)", grain).partitioned_by_batch()
+        self.alerts = warehouse.table(self.name, layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         measured = _measured(batch, VARIABLES, self.threshold)
         alerts = measured.where(F.col("value") >= F.col("quant"))
         alerts = stage(alerts.withColumnRenamed("value", "climate_index"))
-        append_new(self.alerts, alerts, ["delivery_id", "event_kind"])
+        append_batch(self.alerts, alerts, batch_id, key=["delivery_id", "event_kind"])
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop(BATCH)
 
 
 class MonthlyExceedance(StreamJob):

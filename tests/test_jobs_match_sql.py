@@ -19,6 +19,8 @@ from spellgrid.plans import (
     events_sql,
     extremes,
     extremes_sql,
+    indices,
+    indices_sql,
     job_log,
     job_log_sql,
     result_tables,
@@ -76,6 +78,9 @@ STATEMENTS = {
     change.period_change: change_sql.METRICS_PER_PERIOD,
     change.threshold_shift: change_sql.THRESHOLD_SHIFT,
     change.ensemble_metric_spread: change_sql.MEMBER_RATE_SPREAD,
+    indices.precipitation_indices: indices_sql.PRECIPITATION_INDICES,
+    indices.dry_spells: indices_sql.DRY_SPELLS,
+    indices.heat_wave_season: indices_sql.HEAT_WAVE_SEASONS,
     thresholds.flag_exceedance: thresholds_sql.FLAGGED_OBSERVATIONS,
     thresholds.calibrate_threshold: thresholds_sql.CALIBRATED_THRESHOLDS,
     archive.observation_quality_report: archive_sql.SERIES_QUALITY,

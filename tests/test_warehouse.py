@@ -7,7 +7,7 @@ import pytest
 
 from spellgrid.operators.versions import latest
 from spellgrid.scratch import shared_folder, stage, staging_scope
-from spellgrid.sources.upsert import append_new, upsert
+from spellgrid.sources.upsert import append_batch, upsert
 from spellgrid.sources.warehouse import Layout, Table, Warehouse
 from tests.support import frame_of, tuples
 
@@ -94,10 +94,12 @@ def test_an_upsert_that_dies_while_committing_loses_nothing(table, rows, monkeyp
     assert tuples(table.read()) == [(1, 1, 1), (1, 2, 5), (2, 3, 1), (3, 4, 1)]
 
 
-def test_append_new_skips_stored_keys_also_in_the_null_partition(table, rows):
-    append_new(table, rows((1, 1, 1), (1, 1, 1), (None, 2, 1)), ["key"])
-    append_new(table, rows((1, 1, 1), (None, 2, 1), (1, 3, 1)), ["key"])
-    assert tuples(table.read(), "key") == [(1,), (2,), (3,)]
+def test_batches_add_each_key_once_also_when_replayed(warehouse, rows):
+    table = warehouse.table("batches", LAYOUT.partitioned_by_batch())
+    append_batch(table, rows((1, 1, 1), (1, 1, 1), (None, 2, 1)), 0, ["key"])
+    for _ in range(2):
+        append_batch(table, rows((1, 1, 1), (None, 2, 1), (1, 3, 1)), 1, ["key"])
+    assert tuples(table.read(), "key", "batch_id") == [(1, 0), (2, 0), (3, 1)]
 
 
 def test_a_first_load_happens_once(table, rows):
