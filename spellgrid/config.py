@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from typing import Any, TypeVar
@@ -48,7 +48,7 @@ class Sweep:
     @classmethod
     def of(
         cls,
-        variables: str | Collection[str],
+        variables: str | Sequence[str],
         probabilities: RangeSpec | None = None,
         levels: RangeSpec | None = None,
         members: RangeSpec | None = None,

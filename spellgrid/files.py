@@ -1,4 +1,4 @@
-"""File metadata through Hadoop, so that every path Spark can read works here too."""
+"""Small files and listings through Hadoop, so that every path Spark can read works here too."""
 
 from __future__ import annotations
 
@@ -10,10 +10,16 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = locate(spark, path)
     return filesystem.exists(location)
@@ -29,6 +35,15 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    filesystem, location = locate(spark, path)
+    stream = filesystem.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = locate(spark, folder)
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))

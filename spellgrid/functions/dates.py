@@ -13,7 +13,7 @@ DAYS_PER_YEAR = 365
 # Any year without a 29 February.
 COMMON_YEAR = 2001
 
-_DATE_WITH_OPTIONAL_TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+_DATE_WITH_OPTIONAL_TIME = r"^(?!0000)\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def parse_time(text: Column) -> Column:

@@ -35,6 +35,12 @@ def row_means(wide: DataFrame) -> DataFrame:
     return wide.select(*CELL, _timestamp(wide).alias("datetime"), mean.alias("mean"))
 
 
+def mean_series(means: DataFrame) -> DailySeries:
+    """Each cell's series of :func:`row_means`, under the 24-hour rule."""
+    rows = means.selectExpr(*CELL, "datetime AS time", "mean AS value")
+    return DailySeries.from_values(rows.dropna(), CELL, Step.EXACT_24_HOURS)
+
+
 def heat_waves_in_means(
     means: DataFrame,
     probability: float | None = None,
@@ -47,10 +53,8 @@ def heat_waves_in_means(
     """
     if (probability is None) == (thresholds is None):
         raise ValueError("give exactly one threshold source: a probability or a table")
-    rows = means.select(*CELL, F.col("datetime").alias("time"), F.col("mean").alias("value"))
-    series = DailySeries.from_values(rows.dropna(), CELL, Step.EXACT_24_HOURS)
     threshold = Percentile(probability) if thresholds is None else Given(thresholds)
-    return detect(series, threshold, min_duration)
+    return detect(mean_series(means), threshold, min_duration)
 
 
 def model_series(wide: DataFrame) -> DailySeries:

@@ -15,6 +15,7 @@ from spellgrid.operators.versions import DAY_KEY, archive_versions, feed_version
 from spellgrid.plans.common import STANDARD_PROBABILITY, temperature_series
 from spellgrid.refresh import EventTable
 from spellgrid.sources.inputs import read_table
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import (
     DAY_KEY_COLUMNS,
     OBSERVATION_COLUMNS,
@@ -22,7 +23,7 @@ from spellgrid.sources.results import (
     VARIABLE_COLUMNS,
 )
 from spellgrid.sources.upsert import upsert
-from spellgrid.sources.warehouse import Layout, Partition, Warehouse
+from spellgrid.sources.warehouse import Partition, Warehouse
 
 DAILY_OBSERVATIONS = Layout(
     "One row per member, cell and day",

@@ -23,8 +23,9 @@ from spellgrid.plans.common import (
 from spellgrid.runner import run
 from spellgrid.scratch import stage, staging_scope
 from spellgrid.sources.inputs import read_table
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import KIND_COLUMN, QUANT_COLUMN, SERIES_COLUMNS
-from spellgrid.sources.warehouse import Layout, Warehouse
+from spellgrid.sources.warehouse import Warehouse
 
 BASELINE = Layout(
     "Thresholds of each series over a base period",

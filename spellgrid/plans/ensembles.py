@@ -12,6 +12,7 @@ from spellgrid.operators.detection import Detection, detect
 from spellgrid.operators.ensemble import (
     daily_spread,
     heat_waves_in_means,
+    mean_series,
     members_to_columns,
     model_series,
     quantile_per_model,
@@ -24,8 +25,9 @@ from spellgrid.plans.common import ANNUAL_METRICS, DECADE, STANDARD_PROBABILITY,
 from spellgrid.scratch import stage
 from spellgrid.sources.csv_files import export_csv
 from spellgrid.sources.inputs import read_table
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import CELL_COLUMNS, QUANT_COLUMN
-from spellgrid.sources.warehouse import Layout, Warehouse
+from spellgrid.sources.warehouse import Warehouse
 
 ENSEMBLE_MEMBERS = (*range(1, 36), *range(101, 106))
 
@@ -34,7 +36,7 @@ CELL_THRESHOLDS = Layout("Thresholds of the ensemble mean", CELL_COLUMNS | QUANT
 
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the models of each wide row and parse its time, keeping every row, in order."""
-    return _means(spark, data_dir).orderBy(*CELL, "datetime")
+    return _means(spark, data_dir).orderBy(*map(F.asc_nulls_last, (*CELL, "datetime")))
 
 
 def ensemble_heat_waves(
@@ -122,7 +124,7 @@ def save_thresholds(
 ) -> DataFrame:
     """Save each cell's percentile of the ensemble mean as CSV, for later runs to measure by."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    thresholds = heat_waves_in_means(_means(spark, data_dir), probability).thresholds()
+    thresholds = Percentile(probability).table(mean_series(_means(spark, data_dir)))
     return export_csv(thresholds.select(*CELL, "quant"), warehouse.path("cell_thresholds.csv"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spellgrid.functions.dates import DAYS_PER_YEAR, Step, noleap_day_of_year
+from spellgrid.functions.dates import Step, noleap_day_of_year
 from spellgrid.functions.sql import sql_columns
 from spellgrid.keys import PRECIPITATION, SERIES
 from spellgrid.operators.runs import label_runs, summarise_runs

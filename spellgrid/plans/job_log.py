@@ -9,7 +9,8 @@ from spellgrid.functions.dates import elapsed_seconds
 from spellgrid.operators.jobs import TERMINATED, job_states
 from spellgrid.scratch import stage
 from spellgrid.sources.inputs import read_table
-from spellgrid.sources.warehouse import Layout, Warehouse
+from spellgrid.sources.layout import Layout
+from spellgrid.sources.warehouse import Warehouse
 
 _SECONDS_PER_MINUTE = 60
 _SECONDS_PER_HOUR = 3600

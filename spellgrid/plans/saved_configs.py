@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import cache, partial
 from typing import Any
 
@@ -16,9 +17,11 @@ from pyspark.util import inheritable_thread_target
 from spellgrid.config import RunConfig, Sweep, read_settings, written_period
 from spellgrid.functions.labels import member_label, percentile_label
 from spellgrid.keys import VARIABLES
-from spellgrid.runner import Run
+from spellgrid.runner import Run, TableReader
+from spellgrid.scratch import staging_scope
 from spellgrid.sources.inputs import read_table
-from spellgrid.sources.warehouse import Layout, Table, Warehouse
+from spellgrid.sources.layout import Layout
+from spellgrid.sources.warehouse import Table, Warehouse
 
 REJECTED_CONFIGS = Layout(
     "Saved configurations that cannot run",
@@ -81,55 +84,74 @@ def config_batch_run(
     combination) or ``repeat``: an earlier configuration is the same, so a second run would only
     double its rows. Up to ``concurrency`` output tables are written at the same time.
     """
-    warehouse = warehouse or Warehouse.fresh(spark)
-    read = cache(partial(read_table, spark, data_dir))
-    reports: list[tuple[dict[str, Any], RunConfig | None]] = []
-    first_ids: dict[RunConfig, int] = {}
-    queues: dict[str, list[tuple[Run, Table]]] = {}
-    for config_id, text in read("run_configs").orderBy("config_id").toLocalIterator():
-        config, status, reason = None, "done", None
+    batch = _Batch(cache(partial(read_table, spark, data_dir)), warehouse or Warehouse.fresh(spark))
+    saved = read_table(spark, data_dir, "run_configs").orderBy("config_id")
+    entries = [batch.admit(config_id, text) for config_id, text in saved.toLocalIterator()]
+    totals = batch.run(concurrency)
+    report = [entry.report(totals) for entry in entries]
+    return spark.createDataFrame(report, _REPORT_TYPE).coalesce(1)
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """What became of one saved configuration."""
+
+    config_id: int
+    status: str
+    reason: str | None = None
+    config: RunConfig | None = None
+
+    def report(self, totals: dict[RunConfig, dict[str, int]]) -> dict[str, Any]:
+        row = {"config_id": self.config_id, "status": self.status, "reason": self.reason}
+        if self.config is None:
+            return row
+        return row | {
+            "mode": self.config.mode.value,
+            "output_table": self.config.target,
+            "combinations": self.config.sweep.combinations,
+            **totals.get(self.config, {"events": 0, "event_days": 0}),
+        }
+
+
+class _Batch:
+    """Runs queued by output table: two appends to one table would share its commit folder."""
+
+    def __init__(self, read: TableReader, warehouse: Warehouse) -> None:
+        self.read = read
+        self.warehouse = warehouse
+        self.admitted: dict[RunConfig, int] = {}
+        self.queues: dict[str, list[tuple[Run, Table]]] = defaultdict(list)
+
+    def admit(self, config_id: int, text: str | None) -> _Entry:
         try:
             config = RunConfig.from_json(text)
             _check_variables(config.sweep)
             if not config.sweep.combinations:
-                status = "empty"
-            elif config in first_ids:
-                status, reason = "repeat", f"same as configuration {first_ids[config]}"
-            else:
-                run = Run.prepare(config, read)
-                table = warehouse.table(config.target, run.layout)
-                queues.setdefault(config.target.lower(), []).append((run, table))
-                first_ids[config] = config_id
+                return _Entry(config_id, "empty", config=config)
+            if config in self.admitted:
+                reason = f"same as configuration {self.admitted[config]}"
+                return _Entry(config_id, "repeat", reason, config)
+            run = Run.prepare(config, self.read)
+            table = self.warehouse.table(config.target, run.layout)
         except (ValueError, AnalysisException) as error:
-            config, status, reason = None, "rejected", str(error).splitlines()[0]
-        reports.append(({"config_id": config_id, "status": status, "reason": reason}, config))
-
-    counts: dict[RunConfig, dict[str, int]] = {}
-    with ThreadPoolExecutor(concurrency) as pool:
-        jobs = [
-            pool.submit(inheritable_thread_target(spark)(_run_in_turn), queue)
-            for queue in queues.values()
-        ]
-        for job in jobs:
-            counts |= job.result()
-    rows = [report | _outcome(config, counts) for report, config in reports]
-    return spark.createDataFrame(rows, _REPORT_TYPE).coalesce(1)
-
-
-def _run_in_turn(queue: list[tuple[Run, Table]]) -> dict[RunConfig, dict[str, int]]:
-    """Two appends to one table must not overlap, since they would share its commit folder."""
-    return {run.config: run.append_to(table) for run, table in queue}
-
-
-def _outcome(config: RunConfig | None, counts: dict[RunConfig, dict[str, int]]) -> dict[str, Any]:
-    if config is None:
-        return {}
-    return {
-        "mode": config.mode.value,
-        "output_table": config.target,
-        "combinations": config.sweep.combinations,
-        **counts.get(config, {"events": 0, "event_days": 0}),
-    }
+            return _Entry(config_id, "rejected", str(error).splitlines()[0])
+        self.admitted[config] = config_id
+        self.queues[config.target.lower()].append((run, table))
+        return _Entry(config_id, "done", config=config)
+
+    def run(self, concurrency: int) -> dict[RunConfig, dict[str, int]]:
+        """Run all queues, and return each configuration's numbers of events and event days."""
+        spark = self.warehouse.spark
+        with ThreadPoolExecutor(concurrency) as pool:
+            futures = [
+                pool.submit(inheritable_thread_target(spark)(self._run_in_turn), queue)
+                for queue in self.queues.values()
+            ]
+        return {config: totals for future in futures for config, totals in future.result().items()}
+
+    def _run_in_turn(self, queue: list[tuple[Run, Table]]) -> dict[RunConfig, dict[str, int]]:
+        with staging_scope(self.warehouse.spark):
+            return {run.config: run.append_to(table).totals() for run, table in queue}
 
 
 def _check_variables(sweep: Sweep) -> None:

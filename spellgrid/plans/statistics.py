@@ -26,7 +26,8 @@ from spellgrid.plans.common import (
 )
 from spellgrid.scratch import stage
 from spellgrid.sources.inputs import read_table
-from spellgrid.sources.warehouse import Layout, Warehouse
+from spellgrid.sources.layout import Layout
+from spellgrid.sources.warehouse import Warehouse
 
 REGIME_FEATURES = {"p02": 0.02, "p50": 0.5, "p98": 0.98}
 

@@ -21,8 +21,9 @@ from spellgrid.operators.thresholds import (
 )
 from spellgrid.plans.common import STANDARD_PROBABILITY, temperature_series
 from spellgrid.sources.inputs import read_table
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import CELL_COLUMNS
-from spellgrid.sources.warehouse import Layout, Warehouse
+from spellgrid.sources.warehouse import Warehouse
 
 YEARLY_SUMMARIES = Layout(
     "The distribution of each cell's temperatures in each year",

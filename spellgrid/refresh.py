@@ -15,8 +15,9 @@ from spellgrid.operators.series import DailySeries
 from spellgrid.operators.thresholds import Threshold
 from spellgrid.operators.versions import DAY_KEY
 from spellgrid.scratch import stage, staging_scope
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import QUANT_COLUMN, SERIES_COLUMNS
-from spellgrid.sources.warehouse import Layout, Partition, Warehouse
+from spellgrid.sources.warehouse import Partition, Warehouse
 
 EVENTS = Layout(
     "One row per heat wave",

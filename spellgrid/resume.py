@@ -16,8 +16,9 @@ from spellgrid.operators.runs import MIN_DURATION
 from spellgrid.operators.series import DailySeries
 from spellgrid.operators.thresholds import Percentile
 from spellgrid.scratch import staging_scope
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import BY_MEMBER, with_result_columns
-from spellgrid.sources.warehouse import Layout, Partition, Warehouse, literal_rows
+from spellgrid.sources.warehouse import Partition, Warehouse, literal_rows
 
 PROGRESS = Layout(
     "Combinations of a sweep that are finished, with or without events",

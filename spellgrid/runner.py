@@ -25,7 +25,8 @@ from spellgrid.operators.thresholds import (
 )
 from spellgrid.scratch import staging_scope
 from spellgrid.sources import results
-from spellgrid.sources.warehouse import Layout, Table, Warehouse
+from spellgrid.sources.layout import Layout
+from spellgrid.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,8 @@ def run(config: RunConfig, read: TableReader, warehouse: Warehouse) -> Table:
     """
     prepared = Run.prepare(config, read)
     table = warehouse.table(config.target, prepared.layout)
-    prepared.append_to(table)
+    with staging_scope(warehouse.spark):
+        prepared.append_to(table)
     return table
 
 
@@ -62,14 +64,12 @@ class Run:
         layout = _layout(config, "member_id" in series.keys)
         return cls(config, series, _threshold(config, layout, read), layout)
 
-    def append_to(self, table: Table) -> dict[str, int]:
-        """Run the detection and store it; return the number of ``events`` and ``event_days``."""
-        with staging_scope(table.spark):
-            detection = detect(self.series, self.threshold, self.config.min_duration).staged()
-            table.append(self._result_rows(detection))
-            counts = detection.totals()
-        log.info("appended to %s: %s", table.name, counts)
-        return counts
+    def append_to(self, table: Table) -> Detection:
+        """Run the detection, store its event days, and return it staged."""
+        detection = detect(self.series, self.threshold, self.config.min_duration).staged()
+        table.append(self._result_rows(detection))
+        log.info("appended %d combinations to %s", self.config.sweep.combinations, table.name)
+        return detection
 
     def _result_rows(self, detection: Detection) -> DataFrame:
         config = self.config

@@ -11,9 +11,11 @@ from spellgrid.functions.dates import parse_time
 from spellgrid.functions.values import array_mean, finite_number
 from spellgrid.keys import CELL, WIDE_KEYS
 from spellgrid.scratch import stage
-from spellgrid.sources.warehouse import Layout
+from spellgrid.sources.layout import Layout
 
 _FORMAT = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_EMPTY = "empty"
+_HEADER = "repeated header"
 
 REJECTED_LINES = Layout(
     "Lines of wide CSV files that could not be loaded",
@@ -58,9 +60,7 @@ class WideCsv:
 
     def __init__(self, lines: DataFrame) -> None:
         """Parse the output of :func:`read_lines`."""
-        self._lines = lines
-        filled = lines.where(F.col("line") != "")
-        self._parsed = stage(_parse(filled.join(stage(_headers(filled)), "file_path", "left")))
+        self._parsed = stage(_parse(lines.join(stage(_headers(lines)), "file_path", "left")))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> WideCsv:
@@ -79,9 +79,9 @@ class WideCsv:
     def rejected(self) -> DataFrame:
         """The bad lines, in the layout of :data:`REJECTED_LINES`."""
         # One of a file's header lines is the real one; only its repeats are faults.
-        real_header = (F.col("reason") == "repeated header").cast("int")
+        real_header = (F.col("reason") == _HEADER).cast("int")
         return (
-            self._parsed.where(F.col("reason").isNotNull())
+            self._parsed.where(F.col("reason") != _EMPTY)
             .groupBy("file_name", "line", "reason")
             .agg((F.count("*") - real_header).alias("occurrences"))
             .where(F.col("occurrences") > 0)
@@ -89,9 +89,8 @@ class WideCsv:
 
     def ledger(self) -> DataFrame:
         """Per file: its good and bad lines, and the time range and highest mean of the good."""
-        all_files = self._lines.select("file_path").distinct()
         entries = (
-            all_files.select(_file_name(F.col("file_path")).alias("file_name"))
+            self._parsed.select("file_name")
             .unionByName(self.means(), allowMissingColumns=True)
             .unionByName(self.rejected(), allowMissingColumns=True)
         )
@@ -149,8 +148,9 @@ def _parse(lines_with_header: DataFrame) -> DataFrame:
         }
     )
     reason = (
-        F.when(F.col("header").isNull(), "no header")
-        .when(F.col("line") == F.col("header"), "repeated header")
+        F.when(F.col("line") == "", _EMPTY)
+        .when(F.col("header").isNull(), "no header")
+        .when(F.col("line") == F.col("header"), _HEADER)
         .when(F.size(fields) != F.col("width"), "wrong number of fields")
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "bad coordinates")
         .when(F.col("datetime").isNull(), "bad time")

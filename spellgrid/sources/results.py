@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.keys import CELL, PRECIPITATION, SERIES, TEMPERATURE
-from spellgrid.sources.warehouse import Layout
+from spellgrid.sources.layout import Layout
 
 CELL_COLUMNS = {
     "lat": ("DOUBLE", "Latitude of the cell in degrees"),

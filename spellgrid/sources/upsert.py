@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellgrid.sources.warehouse import BATCH, Partition, Table
+from spellgrid.sources.layout import BATCH
+from spellgrid.sources.warehouse import Partition, Table
 
 
 def upsert(

@@ -7,7 +7,9 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
+from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,17 +18,14 @@ from pyspark.sql import functions as F
 from spellgrid import files
 from spellgrid.functions.sql import is_one_of, literal, quoted
 from spellgrid.scratch import new_path, staging_scope
+from spellgrid.sources.layout import BATCH, Layout
 
 log = logging.getLogger(__name__)
 
 # The values of a table's partition columns, as text.
 Partition = dict[str, str | None]
 
-BATCH = "batch_id"
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LOADED = "spellgrid.loaded"
-_PENDING_REWRITE = "spellgrid.pending_rewrite"
 
 
 def check_name(name: object) -> str:
@@ -41,45 +40,6 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> D
     return spark.createDataFrame(pa.Table.from_pylist(list(rows))).coalesce(1)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's ``columns`` (name to SQL type and comment), partitions and row order.
-
-    ``derived`` columns are computed from the others on writing, and hidden on reading.
-    """
-
-    comment: str
-    columns: Mapping[str, tuple[str, str]]
-    partition_by: tuple[str, ...] = ()
-    order_by: tuple[str, ...] = ()
-    derived: Mapping[str, str] = field(default_factory=dict)
-
-    def partitioned_by(self, name: str, sql_type: str, expression: str) -> Layout:
-        """Add a derived partition column."""
-        return replace(
-            self,
-            columns={**self.columns, name: (sql_type, f"Partition: {expression}")},
-            partition_by=(name,),
-            derived={name: expression},
-        )
-
-    def partitioned_by_date(self, column: str, grain: str) -> Layout:
-        """Partition by the ``year``, ``month`` or ``day`` of a date column.
-
-        An update rewrites the partitions that it touches, so choose a grain that keeps them at a
-        few gigabytes.
-        """
-        if grain not in ("year", "month", "day"):
-            raise ValueError(f"the grain must be year, month or day, not {grain!r}")
-        first_day = column if grain == "day" else f"trunc({column}, '{grain}')"
-        return self.partitioned_by(f"partition_{grain}", "DATE", first_day)
-
-    def partitioned_by_batch(self) -> Layout:
-        """Give each batch of a stream partitions of its own, below any others."""
-        columns = {**self.columns, BATCH: ("BIGINT", "The batch that added the row")}
-        return replace(self, columns=columns, partition_by=(*self.partition_by, BATCH))
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Where a job's results go: a catalog database, and a folder for its files."""
@@ -91,9 +51,14 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, database: str, folder: str | None = None) -> Warehouse:
         """Open a database. A new one is created in ``folder``, or where the catalog chooses."""
-        location = f"LOCATION {literal(folder)}" if folder else ""
+        wanted = files.qualified(spark, folder) if folder else None
+        location = f"LOCATION {literal(wanted)}" if wanted else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{check_name(database)}` {location}")
-        return cls(spark, database, folder or spark.catalog.getDatabase(database).locationUri)
+        uri = spark.catalog.getDatabase(f"`{database}`").locationUri
+        actual = files.qualified(spark, unquote(uri))
+        if wanted not in (None, actual):
+            raise ValueError(f"database {database} already lies in {actual}")
+        return cls(spark, database, actual)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -108,50 +73,46 @@ class Warehouse:
     def table(self, name: str, layout: Layout) -> Table:
         """Return a table, creating it if it is absent.
 
-        A catalog without a metastore forgets its tables between sessions. Files that an earlier
-        session left in the table's folder are then attached again, as an external table.
+        A catalog without a metastore forgets its tables between sessions. So each table leaves a
+        note of its columns, by which a later session attaches its files again. Any other folder
+        of that name is refused rather than taken over.
         """
-        table = Table(self.spark, f"`{self.database}`.`{check_name(name)}`", layout)
-        if self.spark.catalog.tableExists(table.name):
-            table.check_columns()
-            table.finish_rewrite()
-        else:
-            folder = self.path(name.lower())
-            table.create(folder if files.exists(self.spark, folder) else None)
+        qualified = f"`{self.database}`.`{check_name(name)}`"
+        table = Table(self.spark, qualified, layout, self.path(f"_notes/{name.lower()}"))
+        table.open(self.path(name.lower()))
         return table
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Written columns are matched by name and cast to the layout's types."""
+    """A stored table. Written columns are matched by name and cast to the layout's types.
+
+    The folder ``notes`` holds what a later run must know to continue this one's work.
+    """
 
     spark: SparkSession
     name: str
     layout: Layout
+    notes: str
+
+    def open(self, folder: str) -> None:
+        """Find the table in the catalog or else in ``folder``, or create it."""
+        if self.spark.catalog.tableExists(self.name):
+            self._check_columns(self.spark.table(self.name).columns)
+        elif files.exists(self.spark, folder) and (columns := self._note("columns")):
+            self._check_columns(columns)
+            self._attach(folder)
+        else:
+            self.create()
+        self.finish_rewrite()
 
-    def create(self, existing_files: str | None = None) -> None:
-        """Create the table if it is absent, optionally over a folder of existing files."""
-        columns = ", ".join(
-            f"{quoted(name)} {sql_type} COMMENT {literal(comment)}"
-            for name, (sql_type, comment) in self.layout.columns.items()
-        )
-        clauses = [f"COMMENT {literal(self.layout.comment)}"]
-        if self.layout.partition_by:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({', '.join(self.layout.partition_by)})")
-        if existing_files:
-            clauses.append(f"LOCATION {literal(existing_files)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {' '.join(clauses)}"
-        )
-        if existing_files and self.layout.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def check_columns(self) -> None:
-        """Refuse an existing table that was made for another layout."""
-        stored = self.spark.table(self.name).columns
-        if stored != self._stored_order():
-            raise ValueError(f"table {self.name} exists with other columns: {', '.join(stored)}")
+    def create(self) -> None:
+        """Create the table if it is absent."""
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {self.layout.definition}")
+            for left_by_a_dropped_table in filter(self._note, ("loaded", "rewrite")):
+                self._write_note(left_by_a_dropped_table, None)
+            self._write_note("columns", self.layout.stored_order)
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The current rows of the table, or of some partitions."""
@@ -178,15 +139,15 @@ class Table:
 
     def load_once(self, rows: Callable[[], DataFrame]) -> None:
         """Give the table its first content, unless an earlier run finished doing so."""
-        if _LOADED not in self._properties():
+        if not self._note("loaded"):
             with staging_scope(self.spark):
                 self.replace(rows())
-            self._set_property(_LOADED, "true")
+            self._write_note("loaded", True)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions of this table that ``rows`` fall into, whatever their batch."""
         names = [name for name in self.layout.partition_by if name != BATCH]
-        as_text = [f"string({self._source(name)}) AS {name}" for name in names]
+        as_text = [f"string({self.layout.source_of(name)}) AS {name}" for name in names]
         return [row.asDict() for row in rows.selectExpr(*as_text).distinct().collect()]
 
     def in_partitions(self, partitions: Sequence[Partition]) -> Column:
@@ -217,44 +178,50 @@ class Table:
         """Like :meth:`replace`, for rows that were computed from this table itself.
 
         An overwrite that dies while it commits can lose the old rows before the new ones are in
-        place. So the new rows are saved first and noted in a table property, and whoever opens
-        the table next completes the overwrite.
+        place. So the new rows are saved and noted first, and whoever opens the table next
+        completes the overwrite.
         """
         journal = new_path(self.spark, "rewrite")
         self._conformed(rows).write.parquet(journal)
-        self._set_property(_PENDING_REWRITE, json.dumps({"journal": journal, "cleared": cleared}))
+        self._write_note("rewrite", {"journal": journal, "cleared": cleared})
         self._publish(journal, cleared)
         filesystem, location = files.locate(self.spark, journal)
         filesystem.delete(location, True)
 
     def finish_rewrite(self) -> None:
         """Complete a :meth:`rewrite` that was interrupted, if there is one."""
-        if note := self._properties().get(_PENDING_REWRITE):
+        if note := self._note("rewrite"):
             log.warning("completing an interrupted rewrite of %s", self.name)
-            self._publish(**json.loads(note))
+            self._publish(**note)
 
     def _publish(self, journal: str, cleared: Sequence[Partition]) -> None:
         rows = self.spark.read.schema(self.spark.table(self.name).schema).parquet(journal)
         self.replace(rows, cleared)
-        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
+        self._write_note("rewrite", None)
 
-    def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+    def _attach(self, folder: str) -> None:
+        """Create the table over existing files. It is external, so dropping it keeps them."""
+        definition = f"{self.layout.definition} LOCATION {literal(folder)}"
+        self.spark.sql(f"CREATE TABLE {self.name} {definition}")
+        if self.layout.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
 
-    def _set_property(self, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{key}' = {literal(value)})")
+    def _check_columns(self, stored: list[str]) -> None:
+        if stored != self.layout.stored_order:
+            raise ValueError(f"table {self.name} exists with other columns: {', '.join(stored)}")
 
-    def _stored_order(self) -> list[str]:
-        partitions = self.layout.partition_by
-        return [*(name for name in self.layout.columns if name not in partitions), *partitions]
+    def _note(self, subject: str) -> Any:
+        """A note's content; ``None`` if it is absent, or empty because its writer died."""
+        path = f"{self.notes}/{subject}.json"
+        text = files.read_bytes(self.spark, path) if files.exists(self.spark, path) else None
+        return json.loads(text) if text else None
 
-    def _source(self, name: str) -> str:
-        """The expression that fills a column from the rows to be written."""
-        sql_type, _ = self.layout.columns[name]
-        return f"CAST({self.layout.derived.get(name, quoted(name))} AS {sql_type})"
+    def _write_note(self, subject: str, content: Any) -> None:
+        files.write_bytes(self.spark, f"{self.notes}/{subject}.json", json.dumps(content).encode())
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"{self._source(c)} AS {quoted(c)}" for c in self._stored_order()])
+        names = self.layout.stored_order
+        return rows.selectExpr(*[f"{self.layout.source_of(n)} AS {quoted(n)}" for n in names])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Order rows by range, which gives few files per partition and splits a large one."""

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spellgrid import files
 from spellgrid.sources.csv_files import REJECTED_LINES, WideCsv, read_lines
+from spellgrid.sources.layout import BATCH, Layout
 from spellgrid.sources.results import CELL_COLUMNS
 from spellgrid.sources.upsert import append_batch
-from spellgrid.sources.warehouse import BATCH, Layout, Warehouse, literal_rows
+from spellgrid.sources.warehouse import Warehouse, literal_rows
 from spellgrid.streaming.job import StreamJob
 
 LINE_MEANS = Layout(

@@ -13,6 +13,7 @@ from spellgrid.operators.runs import MIN_DURATION
 from spellgrid.operators.thresholds import Threshold
 from spellgrid.operators.versions import DAY_KEY, delivered_days, latest
 from spellgrid.refresh import EventTable
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import (
     CELL_COLUMNS,
     DAY_KEY_COLUMNS,
@@ -21,7 +22,7 @@ from spellgrid.sources.results import (
     VARIABLE_COLUMNS,
 )
 from spellgrid.sources.upsert import append_batch, upsert
-from spellgrid.sources.warehouse import Layout, Partition, Warehouse
+from spellgrid.sources.warehouse import Partition, Warehouse
 from spellgrid.streaming.job import DEFAULT_GRAIN, StreamJob
 
 _DELIVERY_COLUMNS = {

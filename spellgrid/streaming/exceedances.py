@@ -11,6 +11,7 @@ from spellgrid.keys import CELL, SERIES, TEMPERATURE, VARIABLES
 from spellgrid.operators.observations import usable_values
 from spellgrid.operators.thresholds import Baseline
 from spellgrid.scratch import stage
+from spellgrid.sources.layout import BATCH, Layout
 from spellgrid.sources.results import (
     CELL_COLUMNS,
     KIND_COLUMN,
@@ -19,7 +20,7 @@ from spellgrid.sources.results import (
     SERIES_COLUMNS,
 )
 from spellgrid.sources.upsert import append_batch, upsert
-from spellgrid.sources.warehouse import BATCH, Layout, Warehouse
+from spellgrid.sources.warehouse import Warehouse
 from spellgrid.streaming.job import DEFAULT_GRAIN, StreamJob
 
 ALERTS = Layout(

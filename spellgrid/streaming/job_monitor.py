@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from spellgrid.operators.jobs import hourly_progress, job_states
 from spellgrid.sources.inputs import SCHEMAS
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.upsert import upsert
-from spellgrid.sources.warehouse import Layout, Warehouse
+from spellgrid.sources.warehouse import Warehouse
 from spellgrid.streaming.job import StreamJob
 
 _COSTS = {

@@ -85,6 +85,10 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def data_folder(path: Path, **tables: DataFrame) -> str:
     for name, table in tables.items():
         table.write.parquet(str(path / f"{name}.parquet"))

@@ -16,7 +16,7 @@ WIDE = "lat DOUBLE, lon DOUBLE, time STRING, `run 1.a` DOUBLE, `模式` DOUBLE"
 # These files are made up for the test, and their faults are deliberate.
 FILES = {
     "a +1%.csv": (
-        '﻿\r\n"time","Run Ó",lon,lat,b\r\n'
+        '\ufeff\r\n"time","Run Ó",lon,lat,b\r\n'
         '2006-01-01,"300.5",2,1,NA\r\n'
         "\r\n"
         '"time","Run Ó",lon,lat,b\r\n'
@@ -96,7 +96,8 @@ def test_an_exported_wide_table_reads_back_exactly_and_feeds_the_mean(spark, tmp
 
 
 def test_any_column_name_can_be_a_model_and_a_cell_without_values_keeps_its_row(spark):
-    rows = [(0, 0, "junk", 1, None), (0, 0, None, 3, NAN), (0, 1, "", None, None), (None, 0, "", 5, 5)]
+    rows = [(0, 0, "junk", 1, None), (0, 0, None, 3, NAN)]
+    rows += [(0, 1, "", None, None), (None, 0, "", 5, 5)]
     quantiles = quantile_per_model(frame_of(spark, rows, WIDE), 0.5)
     assert quantiles.columns == ["lat", "lon", "run 1.a", "模式"]
     assert tuples(quantiles) == [(0, 0, 2, None), (0, 1, None, None)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spellgrid import DailySeries, Percentile, Period, detect
 from spellgrid.plans import change, ensembles, events
 from spellgrid.sources.inputs import read_table
-from spellgrid.sources.warehouse import Layout
+from spellgrid.sources.layout import Layout
 
 
 def final_plan(frame):

@@ -1,6 +1,5 @@
 import json
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
@@ -9,7 +8,7 @@ from spellgrid.plans import result_tables, saved_configs
 from spellgrid.resume import ResumableSweep
 from spellgrid.sources.inputs import SCHEMAS
 from spellgrid.sources.warehouse import Table
-from tests.support import data_folder, frame_of, observations, series_rows, tuples
+from tests.support import data_folder, frame_of, local_path, observations, series_rows, tuples
 
 WEATHER = [1, 9, 0, 7, 8, 9, 2, 3, 6, 6, 6, 1]
 
@@ -69,7 +68,7 @@ def test_a_stopped_sweep_resumes_to_the_result_of_an_unbroken_one(archive, wareh
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "replace", die_halfway_through_member_2)
         stopped.run(members_per_step=2)
-    finished_files = set(Path(warehouse.folder).glob("stopped/*/*/member_id=1/*.parquet"))
+    finished_files = set(local_path(warehouse.folder).glob("stopped/*/*/member_id=1/*.parquet"))
 
     assert stopped.run() == 2
     assert stopped.run() == 0
@@ -128,7 +127,7 @@ def test_a_batch_runs_each_distinct_valid_configuration_once(spark, folder, ware
 
 def test_the_preview_is_one_ordered_file_with_a_header(spark, folder, warehouse):
     result_tables.result_preview_export(spark, folder, warehouse, probability=0.7, rows=4)
-    (path,) = Path(warehouse.path("preview.csv")).glob("*.csv")
+    (path,) = local_path(warehouse.path("preview.csv")).glob("*.csv")
     header, *lines = path.read_text().splitlines()
     assert header.startswith("member_id,lat,lon,time_list,")
     assert [line[:29] for line in lines] == [

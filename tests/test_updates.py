@@ -2,7 +2,6 @@
 
 import datetime
 import random
-from pathlib import Path
 
 import pytest
 
@@ -17,6 +16,7 @@ from tests.support import (
     brute_force_runs,
     data_folder,
     frame_of,
+    local_path,
     observations,
     on,
     series_rows,
@@ -71,7 +71,7 @@ def folder(spark, tmp_path_factory):
 
 def test_merging_the_feed_again_changes_nothing_and_spares_other_years(spark, folder, warehouse):
     archive.observations_upsert(spark, folder, warehouse)
-    (untouched,) = Path(warehouse.folder).glob("daily_archive/*=2006-01-01/*.parquet")
+    (untouched,) = local_path(warehouse.folder).glob("daily_archive/*=2006-01-01/*.parquet")
     merged = archive.observations_upsert(spark, folder, warehouse)
     assert untouched.exists()
     assert tuples(merged, "day", "trefhtmx", "prect", "delivery_id", "origin") == [

@@ -1,15 +1,17 @@
+import os
 from functools import partial
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from spellgrid.operators.versions import latest
 from spellgrid.scratch import shared_folder, stage, staging_scope
+from spellgrid.sources.layout import Layout
 from spellgrid.sources.upsert import append_batch, upsert
-from spellgrid.sources.warehouse import Layout, Table, Warehouse
-from tests.support import frame_of, tuples
+from spellgrid.sources.warehouse import Table, Warehouse
+from tests.support import frame_of, local_path, tuples
 
 LAYOUT = Layout(
     "Readings, for the tests' use",
@@ -32,7 +34,8 @@ def table(warehouse):
 
 def test_a_table_is_created_with_comments_and_partitions(spark, table):
     assert spark.catalog.getTable(table.name).description == LAYOUT.comment
-    columns = {c.name: (c.description, c.isPartition) for c in spark.catalog.listColumns(table.name)}
+    listed = spark.catalog.listColumns(table.name)
+    columns = {column.name: (column.description, column.isPartition) for column in listed}
     assert columns["key"] == ("The row's key", False)
     assert columns["part"] == ("Partition", True)
 
@@ -41,7 +44,7 @@ def test_columns_are_matched_by_name_and_rows_are_stored_in_order(spark, warehou
     scrambled = spark.range(5000).selectExpr("7 AS version", "hash(id) AS key", "id % 2 AS part")
     table.append(scrambled)
     assert tuples(table.read().select("version").distinct()) == [(7,)]
-    stored_files = list(Path(warehouse.folder).glob("readings/part=*/*.parquet"))
+    stored_files = list(local_path(warehouse.folder).glob("readings/part=*/*.parquet"))
     assert len(stored_files) >= 2
     for path in stored_files:
         keys = pq.ParquetFile(path).read()["key"].to_pylist()
@@ -61,19 +64,42 @@ def test_replacing_and_emptying_touch_only_their_partition(table, rows):
 
 
 def test_a_dropped_table_comes_back_empty(warehouse, table, rows):
-    table.append(rows((1, 1, 1)))
+    table.load_once(lambda: rows((1, 1, 1)))
     table.drop()
-    assert warehouse.table("readings", LAYOUT).read().isEmpty()
+    table = warehouse.table("readings", LAYOUT)
+    assert table.read().isEmpty()
+    table.load_once(lambda: rows((2, 2, 2)))
+    assert tuples(table.read()) == [(2, 2, 2)]
 
 
 def test_files_of_an_earlier_session_are_attached_again(spark, warehouse, table, rows):
-    table.append(rows((1, 1, 1)))
+    table.load_once(lambda: rows((1, 1, 1)))
     forgetful = Warehouse.open(spark, f"{warehouse.database}_again", warehouse.folder)
     reopened = forgetful.table("readings", LAYOUT)
+    reopened.load_once(lambda: rows((1, 9, 9)))
     upsert(reopened, rows((1, 2, 1)), newest)
     assert tuples(reopened.read()) == [(1, 1, 1), (1, 2, 1)]
 
 
+def test_a_relative_folder_is_taken_from_the_working_directory(spark, tmp_path, rows):
+    opened = Warehouse.open(spark, "relative", os.path.relpath(tmp_path / "my results"))
+    assert local_path(opened.folder) == tmp_path / "my results"
+    opened.table("readings", LAYOUT).append(rows((1, 1, 1)))
+    assert (tmp_path / "my results/readings/part=1").is_dir()
+    with pytest.raises(ValueError, match="already lies in"):
+        Warehouse.open(spark, "relative", str(tmp_path / "elsewhere"))
+
+
+def test_a_foreign_folder_is_never_taken_over(warehouse):
+    foreign = local_path(warehouse.path("readings/precious.txt"))
+    foreign.parent.mkdir()
+    foreign.write_text("not ours")
+    for _ in range(2):
+        with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
+            warehouse.table("readings", LAYOUT)
+    assert foreign.exists()
+
+
 def test_a_table_of_another_layout_is_refused(warehouse, table):
     with pytest.raises(ValueError, match="other columns"):
         warehouse.table("readings", Layout("Other", {"key": ("INT", "Key")}))
@@ -110,7 +136,7 @@ def test_a_first_load_happens_once(table, rows):
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     def folder(staged):
-        return Path(staged.inputFiles()[0].removeprefix("file:")).parent
+        return local_path(staged.inputFiles()[0]).parent
 
     outside = folder(stage(spark.range(3)))
     with staging_scope(spark):
