@@ -25,8 +25,8 @@ def run_starts(measured: DailySeries, min_duration: int = MIN_DURATION) -> DataF
     The signals use nothing later than the first day: how far it exceeds the threshold, how close
     the days before came, how many of them were hot, and the local season.
     """
-    keys, measured = measured.keys_without(), measured.gathered()
-    in_order = Window.partitionBy(*measured.keys).orderBy("day")
+    measured = measured.gathered()
+    in_order = Window.partitionBy(*measured.grouping).orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
     hot = F.col("value") >= F.col("quant")
 
@@ -63,7 +63,7 @@ def run_starts(measured: DailySeries, min_duration: int = MIN_DURATION) -> DataF
         days.withColumn("signals", signals)
         .where("is_start")
         .withColumnsRenamed({"day": "start_day", "value": "first_value"})
-        .select(*keys, "start_day", "first_value", "quant", "became_event", "signals")
+        .select(*measured.keys, "start_day", "first_value", "quant", "became_event", "signals")
     )
 
 

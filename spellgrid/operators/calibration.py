@@ -35,7 +35,7 @@ def calibrate(series: DailySeries, one_day_in: int, min_duration: int = MIN_DURA
 
 def _event_levels(series: DailySeries, min_duration: int) -> DataFrame:
     """Replace each value by the best minimum of the unbroken stretches that contain its day."""
-    in_order = Window.partitionBy(*series.keys).orderBy("day")
+    in_order = Window.partitionBy(*series.grouping).orderBy("day")
     shifts = range(min_duration)
     unbroken = F.datediff(F.lead("day", shifts[-1]).over(in_order), "day") == shifts[-1]
     lowest = F.least("value", *[F.lead("value", shift).over(in_order) for shift in shifts])

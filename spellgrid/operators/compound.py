@@ -17,7 +17,7 @@ def coinciding(
     """Keep those exceedances of ``measured`` on whose day the other value meets a condition."""
     candidates = measured.weeks.where(F.array_max("values") >= F.col("quant"))
     others = other.weeks.withColumnRenamed("values", "others")
-    paired = candidates.hint("shuffle_hash").join(others, [*other.keys, "week"])
+    paired = candidates.join(others.hint("merge"), [*other.keys, "week"])
     values = F.zip_with("values", "others", lambda value, beside: F.when(condition(beside), value))
     return measured.with_weeks(paired.withColumn("values", values).drop("others"))
 
@@ -31,4 +31,4 @@ def followed_by(first: DataFrame, second: DataFrame, within_days: int) -> DataFr
     reach = F.sequence("start_day", F.date_add("end_day", within_days))
     earlier = first.select(*SERIES, F.struct("*").alias("first"), F.explode(reach).alias("day"))
     later = second.select(*SERIES, F.struct("*").alias("second"), F.col("start_day").alias("day"))
-    return earlier.join(later, [*SERIES, "day"]).drop("day")
+    return earlier.join(later.hint("merge"), [*SERIES, "day"]).drop("day")

@@ -35,7 +35,8 @@ class Detection:
     """Views of one detection, from single days to one row per series.
 
     ``run_days`` holds the days at or above their threshold, labelled with their runs of any
-    length.
+    length. Unless it is staged, it and the views carry the column ``shard``; group by that too,
+    and further steps per series need no shuffle.
     """
 
     series: DailySeries
@@ -50,7 +51,7 @@ class Detection:
             raise ValueError("an event lasts at least one day")
         hot = series.with_weeks(series.weeks.where("array_max(values) >= quant")).gathered()
         exceedances = hot.days().where("value >= quant")
-        return cls(series, label_runs(exceedances, hot.keys, hot.step), min_duration)
+        return cls(series, label_runs(exceedances, hot.grouping, hot.step), min_duration)
 
     def staged(self) -> Detection:
         """Run the detection now, so that several views share one pass over the input."""
@@ -87,8 +88,7 @@ class Detection:
         member.
         """
         scope = self.series.keys_without(*(CELL if restart_per_member else SERIES))
-        keys = self.series.keys_without()
-        return number_event_days(self.staged().run_days, keys, scope, self.min_duration)
+        return number_event_days(self.staged().run_days, self.series.keys, scope, self.min_duration)
 
     def metrics(self, keep_eventless: bool = False) -> DataFrame:
         """Event metrics per series; ``keep_eventless`` keeps series with only short runs."""

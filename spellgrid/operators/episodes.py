@@ -106,4 +106,6 @@ def _links(events: DataFrame, reach: float) -> DataFrame:
         tile(0, 0).alias("tile"),
     )
     distance = F.greatest(*[F.abs(F.col("cell_a")[axis] - F.col("cell_b")[axis]) for axis in CELL])
-    return starts.join(days, ["member_id", "day", "tile"]).where(distance <= reach).select("a", "b")
+    # Size estimates ignore the exploded rows, so neither side may be left to be broadcast.
+    close = starts.join(days.hint("merge"), ["member_id", "day", "tile"])
+    return close.where(distance <= reach).select("a", "b")

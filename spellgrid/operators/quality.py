@@ -43,7 +43,7 @@ def gaps(measured: DailySeries) -> DataFrame:
     the values on both sides reach the threshold.
     """
     measured = measured.gathered()
-    in_order = Window.partitionBy(*measured.keys).orderBy("day")
+    in_order = Window.partitionBy(*measured.grouping).orderBy("day")
     reaches = F.col("value") >= F.col("quant")
     neighbours = measured.days().withColumns(
         {
@@ -52,7 +52,7 @@ def gaps(measured: DailySeries) -> DataFrame:
         }
     )
     return neighbours.where(~Step.NOLEAP_DAY.follows(F.col("day"), F.col("before"))).select(
-        *measured.keys_without(),
+        *measured.keys,
         F.date_add("before", 1).alias("gap_start"),
         F.date_sub("day", 1).alias("gap_end"),
         (F.datediff("day", "before") - 1).cast("bigint").alias("gap_days"),

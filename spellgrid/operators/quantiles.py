@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spellgrid.functions.sql import sql_columns
 from spellgrid.functions.values import magnitude_bin
 from spellgrid.scratch import stage
 
@@ -38,16 +39,19 @@ def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     probabilities: Sequence[float],
+    *,
+    of: str = "value",
     max_bracket_size: int = MAX_BRACKET_SIZE,
 ) -> DataFrame:
-    """Give ``keys``, ``n``, ``probability`` and the linearly interpolated ``quant`` of ``value``.
+    """Give ``keys``, ``n``, ``probability`` and the linearly interpolated ``quant``.
 
-    Rows with a missing key or value are ignored. ``rows`` is read at least twice.
+    ``of`` is the SQL expression of a row's value, or a generator of several. Missing keys and
+    values are ignored. ``rows`` is read at least twice.
     """
     neighbours = [
         f"{edge}((n - 1) * {float(p)!r}D)" for p in probabilities for edge in ("floor", "ceil")
     ]
-    picked = order_statistics(rows, keys, neighbours, max_bracket_size)
+    picked = order_statistics(rows, keys, neighbours, of=of, max_bracket_size=max_bracket_size)
     quant = _interpolated("picks[2 * i]", "picks[2 * i + 1]")
     return _per_probability(picked, keys, probabilities, quant)
 
@@ -69,40 +73,44 @@ def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
     ranks: Sequence[str],
+    *,
+    of: str = "value",
     max_bracket_size: int = MAX_BRACKET_SIZE,
 ) -> DataFrame:
     """Give ``keys``, the group size ``n`` and ``picks``, the values at zero-based ``ranks``.
 
     Each rank is a SQL expression of ``n``.
     """
-    present = rows.select(*keys, "value").dropna()
-    values = present.withColumn("bin", magnitude_bin(F.col("value"), _BINS_PER_DOUBLING))
+    values = rows.selectExpr(*keys, f"{of} AS x").dropna()
+    bins = values.withColumn("bin", magnitude_bin(F.col("x"), _BINS_PER_DOUBLING))
     histogram = (
-        _histogram(values, [*keys, "bin"])
+        _histogram(bins, keys)
         .withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
         .selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (pick, rank)")
     )
     brackets = stage(_bins_holding_rank(histogram, keys))
 
+    def values_inside(chosen: DataFrame) -> DataFrame:
+        candidates = rows.join(chosen, list(keys)).selectExpr(*chosen.columns, f"{of} AS x")
+        return candidates.where("x BETWEEN low AND high")
+
     identity = [*keys, "n", "pick", "rank"]
-    undecided = F.col("low") < F.col("high")
-    too_full = undecided & (F.col("size") > max_bracket_size)
+    too_full = f"low < high AND size > {max_bracket_size}"
     while not brackets.where(too_full).isEmpty():
-        share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
-        inside = _values_inside(values, brackets.where(too_full), keys)
-        parts = inside.withColumn("part", F.floor(share * _BINS_PER_SPLIT))
-        narrowed = _bins_holding_rank(_histogram(parts, [*identity, "bin", "part"]), keys)
-        brackets = stage(brackets.where(~too_full).unionByName(narrowed))
+        bins = values_inside(brackets.where(too_full)).selectExpr(
+            "*", f"floor((x - low) / (high - low) * {_BINS_PER_SPLIT}) AS bin"
+        )
+        narrowed = _bins_holding_rank(_histogram(bins, identity), keys)
+        brackets = stage(brackets.where(f"NOT ({too_full})").unionByName(narrowed))
 
-    value_at_rank = F.get(F.sort_array(F.collect_list("value")), F.col("rank").cast("int"))
     looked_up = (
-        _values_inside(values, brackets.where(undecided), keys)
+        values_inside(brackets.where("low < high"))
         .groupBy(*identity)
-        .agg(value_at_rank.alias("value"))
+        .agg(F.expr("sort_array(collect_list(x))[int(rank)] AS x"))
     )
-    tied = brackets.where(~undecided).select(*identity, F.col("low").alias("value"))
-    picks = F.sort_array(F.collect_list(F.struct("pick", "value")))["value"]
-    return looked_up.unionByName(tied).groupBy(*keys, "n").agg(picks.alias("picks"))
+    tied = brackets.where("low = high").selectExpr(*identity, "low AS x")
+    picks = F.expr("sort_array(collect_list(struct(pick, x))).x AS picks")
+    return looked_up.unionByName(tied).groupBy(*keys, "n").agg(picks)
 
 
 def _doubles(numbers: Sequence[float]) -> str:
@@ -122,19 +130,13 @@ def _per_probability(
     return exploded.selectExpr(*keys, "n", "probability", f"{quant} AS quant")
 
 
-def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    return values.groupBy(*by).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
+def _histogram(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    return bins.groupBy(*by, "bin").agg(*sql_columns(size="count(*)", low="min(x)", high="max(x)"))
 
 
 def _bins_holding_rank(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep each pick's bin, with the rank now counted from that bin's lowest value."""
     below = f"sum(size) OVER (PARTITION BY {', '.join(keys)}, pick ORDER BY low) - size"
     return histogram.selectExpr(
-        *keys, "n", "pick", f"rank - ({below}) AS rank", "bin", "size", "low", "high"
+        *keys, "n", "pick", f"rank - ({below}) AS rank", "size", "low", "high"
     ).where("rank >= 0 AND rank < size")
-
-
-def _values_inside(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.join(brackets, [*keys, "bin"]).where("value BETWEEN low AND high")

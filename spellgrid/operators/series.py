@@ -31,14 +31,15 @@ class DailySeries:
     ``weeks`` holds the ``keys``, ``week`` (the first of seven days) and ``values`` (seven daily
     means, null for an absent day), and any columns attached since, such as a threshold.
 
-    The daily means are formed before the first shuffle, so a series is never longer than the
-    calendar, however often its rows repeat. Carrying a week in each row makes every shuffle and
-    join seven times shorter, and spares the keys from being repeated for each day.
+    Rows are combined map-side and shuffled by series and week, which spreads even the hottest
+    series. After that it is no longer than the calendar, however often its rows repeated. A week
+    in each row leaves a seventh of the rows to shuffle, sort and join.
     """
 
     weeks: DataFrame
     keys: tuple[str, ...]
     step: Step = Step.CALENDAR_DAY
+    is_gathered: bool = False
 
     @classmethod
     def from_values(
@@ -113,10 +114,15 @@ class DailySeries:
         )
 
     def gathered(self) -> DailySeries:
-        """Bring each series into one partition, so that steps by ``keys`` need no shuffle."""
-        if SHARD in self.keys:
+        """Bring each series into one partition; steps by :attr:`grouping` then need no shuffle."""
+        if self.is_gathered:
             return self
-        return replace(self, weeks=shard_by(self.weeks, self.keys), keys=(SHARD, *self.keys))
+        return replace(self, weeks=shard_by(self.weeks, self.keys), is_gathered=True)
+
+    @property
+    def grouping(self) -> tuple[str, ...]:
+        """The columns by which to aggregate or window per series."""
+        return (SHARD, *self.keys) if self.is_gathered else self.keys
 
     def ranked(self) -> DataFrame:
         """One row per series: its ``weeks`` as an array, and its values ``ranked`` ascending.
@@ -124,14 +130,14 @@ class DailySeries:
         A century of days takes under a megabyte.
         """
         weeks = "collect_list(struct(week, values))"
-        return self.weeks.groupBy(*self.keys).agg(
+        return self.weeks.groupBy(*self.grouping).agg(
             F.expr(f"{weeks} AS weeks"),
             F.expr(f"sort_array(array_compact(flatten({weeks}.values))) AS ranked"),
         )
 
     def keys_without(self, *dropped: str) -> list[str]:
         """The keys of a coarser grouping."""
-        return [key for key in self.keys if key not in (SHARD, *dropped)]
+        return [key for key in self.keys if key not in dropped]
 
     def with_weeks(self, weeks: DataFrame, *more_keys: str) -> DailySeries:
         return replace(self, weeks=weeks, keys=(*self.keys, *more_keys))

@@ -57,7 +57,8 @@ class PooledPercentile(Percentile):
     """Exact quantiles of a cell's daily values over all members. Runs stay within a member."""
 
     def table(self, series: DailySeries) -> DataFrame:
-        return exact_quantiles(series.days(), series.keys_without("member_id"), self.probabilities)
+        cell = series.keys_without("member_id")
+        return exact_quantiles(series.weeks, cell, self.probabilities, of="explode(values)")
 
     def attach(self, series: DailySeries) -> DailySeries:
         series = series.staged()
@@ -74,11 +75,12 @@ class ApproximatePercentile(Percentile):
 
     def table(self, series: DailySeries) -> DataFrame:
         series = series.gathered()
-        table = approximate_quantiles(series.days(), series.keys, self.probabilities, self.accuracy)
-        return table.drop(SHARD)
+        return approximate_quantiles(
+            series.days(), series.grouping, self.probabilities, self.accuracy
+        ).drop(SHARD)
 
     def attach(self, series: DailySeries) -> DailySeries:
-        weeks = series.weeks.join(self.table(series).hint("shuffle_hash"), series.keys_without())
+        weeks = series.weeks.join(self.table(series).hint("shuffle_hash"), list(series.keys))
         return series.with_weeks(weeks, "probability")
 
 

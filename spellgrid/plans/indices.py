@@ -29,7 +29,7 @@ def precipitation_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     days = series.days().withColumns(
         {"year": F.year("day"), "date_no": noleap_day_of_year(F.col("day"))}
     )
-    five_days = Window.partitionBy(*series.keys, "year").orderBy("date_no").rangeBetween(-4, 0)
+    five_days = Window.partitionBy(*series.grouping, "year").orderBy("date_no").rangeBetween(-4, 0)
     total = F.when(F.count("*").over(five_days) == 5, F.sum("value").over(five_days))
     indices = sql_columns(
         observed_days="count(*)",
@@ -38,7 +38,7 @@ def precipitation_indices(spark: SparkSession, data_dir: str) -> DataFrame:
         max_1day_mm="max(value)",
         max_5day_mm="max(five_day_total)",
     )
-    years = days.withColumn("five_day_total", total).groupBy(*series.keys, "year")
+    years = days.withColumn("five_day_total", total).groupBy(*series.grouping, "year")
     return years.agg(*indices).drop(SHARD)
 
 
@@ -46,8 +46,8 @@ def dry_spells(spark: SparkSession, data_dir: str, min_duration: int = 10) -> Da
     """List the long runs of days with under a millimetre of rain; an absent day ends a run."""
     series = _millimetres(spark, data_dir)
     dry_days = series.days().where(F.col("value") < WET_DAY_MM)
-    run_days = label_runs(dry_days, series.keys, series.step)
-    runs = summarise_runs(run_days, series.keys, total_mm="sum(value)")
+    run_days = label_runs(dry_days, series.grouping, series.step)
+    runs = summarise_runs(run_days, series.grouping, total_mm="sum(value)")
     spells = runs.where(F.col("duration") >= min_duration)
     return spells.select(*SERIES, "start_day", "end_day", "duration", "total_mm")
 

@@ -41,7 +41,8 @@ def test_exact_quantiles_match_numpy_and_gather_only_bounded_brackets(
     groups = samples()
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     rows += [("kelvin", NAN), ("kelvin", None), (None, 1.0), ("nothing", None)]
-    found = exact_quantiles(frame_of(spark, rows, DDL), ["name"], PROBABILITIES, max_bracket_size)
+    table = frame_of(spark, rows, DDL)
+    found = exact_quantiles(table, ["name"], PROBABILITIES, max_bracket_size=max_bracket_size)
     assert tuples(found) == [
         (name, len(values), p, pytest.approx(np.quantile(values, p), rel=1e-15, abs=0))
         for name, values in sorted(groups.items())
