@@ -32,16 +32,17 @@ def with_calendar_day_threshold(
     arc = [*cell, "arc"]
     places = F.from_json(F.lit(json.dumps(_places(half_window))), _PLACES_TYPE)
     placed = series.days().select("*", F.inline(places[noleap_day_of_year(F.col("day")) - 1]))
+    per_day = ("member_id", "day", "value")
     by_date = (
         shard_by(placed, arc)
-        .groupBy(SHARD, "place", *arc)
-        .agg(F.collect_list(F.struct("member_id", "day", "value")).alias("days"))
+        .groupBy("place", SHARD, *arc)
+        .agg(*[F.collect_list(name).alias(name) for name in per_day])
     )
     near = Window.partitionBy(SHARD, *arc).orderBy("place").rangeBetween(-half_window, half_window)
-    ranked = F.sort_array(F.flatten(F.collect_list("days.value").over(near)))
+    ranked = F.sort_array(F.flatten(F.collect_list("value").over(near)))
     own = f"place >= arc AND place < least(arc + {_ARC}, {DAYS_PER_YEAR})"
     thresholds = quantiles_of_ranked(by_date.withColumn("ranked", ranked).where(own), [probability])
-    return thresholds.select(*cell, "quant", F.inline("days"))
+    return thresholds.select(*cell, "quant", F.inline(F.arrays_zip(*per_day)))
 
 
 def _places(margin: int) -> list[list[dict[str, int]]]:

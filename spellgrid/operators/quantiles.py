@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.functions.sql import sql_columns
@@ -19,7 +19,7 @@ from spellgrid.scratch import stage
 
 MAX_BRACKET_SIZE = 200_000
 
-_BINS_PER_DOUBLING = 256
+_BINS_PER_DOUBLING = 128
 _BINS_PER_SPLIT = 1024
 _POSITION = "((n - 1) * probability)"
 
@@ -83,12 +83,9 @@ def order_statistics(
     """
     values = rows.selectExpr(*keys, f"{of} AS x").dropna()
     bins = values.withColumn("bin", magnitude_bin(F.col("x"), _BINS_PER_DOUBLING))
-    histogram = (
-        _histogram(bins, keys)
-        .withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
-        .selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (pick, rank)")
-    )
-    brackets = stage(_bins_holding_rank(histogram, keys))
+    histogram = _histogram(bins, keys).selectExpr("*", "total AS n")
+    wanted = histogram.selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (pick, rank)")
+    brackets = stage(_bins_holding_rank(wanted, keys))
 
     def values_inside(chosen: DataFrame) -> DataFrame:
         candidates = rows.join(chosen, list(keys)).selectExpr(*chosen.columns, f"{of} AS x")
@@ -131,12 +128,21 @@ def _per_probability(
 
 
 def _histogram(bins: DataFrame, by: Sequence[str]) -> DataFrame:
-    return bins.groupBy(*by, "bin").agg(*sql_columns(size="count(*)", low="min(x)", high="max(x)"))
+    """Per bin its ``size``, ``low`` and ``high``, and the values ``below`` it and in ``total``."""
+    group = f"PARTITION BY {', '.join(by)}"
+    counts = sql_columns(size="count(*)", low="min(x)", high="max(x)")
+    return (
+        bins.groupBy(*by, "bin")
+        .agg(*counts)
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({group} ORDER BY low) - size AS below",
+            f"sum(size) OVER ({group}) AS total",
+        )
+    )
 
 
 def _bins_holding_rank(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep each pick's bin, with the rank now counted from that bin's lowest value."""
-    below = f"sum(size) OVER (PARTITION BY {', '.join(keys)}, pick ORDER BY low) - size"
-    return histogram.selectExpr(
-        *keys, "n", "pick", f"rank - ({below}) AS rank", "size", "low", "high"
-    ).where("rank >= 0 AND rank < size")
+    holding = histogram.where("rank >= below AND rank < below + size")
+    return holding.selectExpr(*keys, "n", "pick", "rank - below AS rank", "size", "low", "high")

@@ -137,6 +137,7 @@ def _ordered(table: pa.Table) -> pa.Table:
     fractions = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = {name: table[name] for name in table.column_names if name not in fractions}
     keys |= {name: table[name].cast(pa.float32()) for name in fractions}
+    keys |= {f"{name} in full": table[name] for name in fractions}
     positions = pa.table({**keys, "position in table": np.arange(table.num_rows)})
     ordered = positions.sort_by([(name, "ascending") for name in keys])
     return table.take(ordered["position in table"])
