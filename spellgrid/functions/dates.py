@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -82,6 +83,12 @@ class Period:
         if not (1 <= self.first_month <= 12 and 1 <= self.last_month <= 12):
             raise ValueError("months must lie between 1 and 12")
 
+    @classmethod
+    def spanning(cls, periods: Sequence[Period]) -> Period:
+        """The shortest run of whole years that holds all the periods."""
+        firsts, lasts = [p.first_year for p in periods], [p.last_year for p in periods]
+        return cls(None if None in firsts else min(firsts), None if None in lasts else max(lasts))
+
     @property
     def label(self) -> str | None:
         """Text such as ``2006-1-2055-12``; ``None`` if an end is open."""

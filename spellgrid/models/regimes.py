@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEEDS = range(10)
+# Stands in for infinite coordinates, from which no distance can be taken.
+_FAR = 1e100
 
 
 def fit_regimes(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Add a ``regime`` from 0, with ``k`` non-empty regimes or one for each distinct point."""
-    k = points.select(*features).distinct().limit(k).count()
+    clipped = F.array(*[F.least(F.greatest(name, F.lit(-_FAR)), F.lit(_FAR)) for name in features])
+    k = points.select(clipped).distinct().limit(k).count()
     if k < 2:
         return points.withColumn("regime", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector(F.array(*features)))
+    vectors = points.withColumn("features", array_to_vector(clipped))
     kmeans = KMeans(k=k, predictionCol="regime", maxIter=300, tol=1e-9)
     # An unlucky start can leave a cluster without points.
     for seed in _SEEDS:

@@ -86,7 +86,7 @@ def _links(events: DataFrame, reach: float) -> DataFrame:
     """
 
     def tile(north: int, east: int) -> Column:
-        row, column = (F.floor(F.col(axis) / reach) for axis in CELL)
+        row, column = (F.floor(F.col(axis) / reach).cast("double") for axis in CELL)
         return F.struct((row + north).alias("row"), (column + east).alias("column"))
 
     around = F.array(*[tile(*shift) for shift in product((-1, 0, 1), repeat=2)])

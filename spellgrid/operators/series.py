@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.functions.dates import ALL_TIME, Period, Step, is_leap_day
+from spellgrid.functions.sql import is_one_of
 from spellgrid.keys import SERIES, TEMPERATURE
 from spellgrid.operators.observations import (
     STANDARD_BINDING,
@@ -113,6 +114,19 @@ class DailySeries:
             )
         )
 
+    def narrowed(
+        self, variables: Sequence[str], period: Period, members: Sequence[int] | None
+    ) -> DailySeries:
+        """Select from series that were formed already, as :meth:`from_observations` would."""
+        weeks = self.weeks.where(is_one_of("event_kind", variables))
+        if members is not None:
+            weeks = weeks.where(is_one_of("member_id", members))
+        if period != ALL_TIME:
+            days = [F.expr(_add_days("week", str(day), self.step)) for day in range(_WEEK)]
+            kept = [F.when(period.contains(day), F.col("values")[i]) for i, day in enumerate(days)]
+            weeks = weeks.withColumn("values", F.array(*kept)).where("isnotnull(array_max(values))")
+        return self.with_weeks(weeks)
+
     def gathered(self) -> DailySeries:
         """Bring each series into one partition; steps by :attr:`grouping` then need no shuffle."""
         if self.is_gathered:

@@ -23,8 +23,8 @@ from spellgrid.operators.series import DailySeries
 from spellgrid.operators.thresholds import Percentile
 from spellgrid.plans.common import ANNUAL_METRICS, DECADE, STANDARD_PROBABILITY, temperature_series
 from spellgrid.scratch import stage
-from spellgrid.sources.csv_files import export_csv
-from spellgrid.sources.inputs import read_table
+from spellgrid.sources.csv_files import export_csv, read_csv
+from spellgrid.sources.inputs import SCHEMAS, read_table
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import CELL_COLUMNS, QUANT_COLUMN
 from spellgrid.sources.warehouse import Warehouse
@@ -52,9 +52,17 @@ def ensemble_heat_waves(
     return _heat_wave_days(detection)
 
 
-def heat_waves_given_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the heat-wave days of the ensemble mean against the levels in ``cell_thresholds``."""
-    thresholds = read_table(spark, data_dir, "cell_thresholds")
+def heat_waves_given_thresholds(
+    spark: SparkSession, data_dir: str, thresholds_csv: str | None = None
+) -> DataFrame:
+    """List the heat-wave days of the ensemble mean against thresholds that the caller supplies.
+
+    They come from the table ``cell_thresholds``, or from CSV as :func:`save_thresholds` writes it.
+    """
+    if thresholds_csv is None:
+        thresholds = read_table(spark, data_dir, "cell_thresholds")
+    else:
+        thresholds = read_csv(spark, thresholds_csv, SCHEMAS["cell_thresholds"])
     return _heat_wave_days(heat_waves_in_means(_means(spark, data_dir), thresholds=thresholds))
 
 

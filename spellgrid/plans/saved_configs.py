@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import cache, partial
@@ -17,7 +16,7 @@ from pyspark.util import inheritable_thread_target
 from spellgrid.config import RunConfig, Sweep, read_settings, written_period
 from spellgrid.functions.labels import member_label, percentile_label
 from spellgrid.keys import VARIABLES
-from spellgrid.runner import Run, TableReader
+from spellgrid.runner import Run, TableReader, share_scans
 from spellgrid.scratch import staging_scope
 from spellgrid.sources.inputs import read_table
 from spellgrid.sources.layout import Layout
@@ -82,7 +81,8 @@ def config_batch_run(
 
     ``status`` is ``done``, ``rejected`` (with the ``reason``), ``empty`` (its ranges hold no
     combination) or ``repeat``: an earlier configuration is the same, so a second run would only
-    double its rows. Up to ``concurrency`` output tables are written at the same time.
+    double its rows. Configurations with the same source share one scan of it, and up to
+    ``concurrency`` output tables are written at the same time.
     """
     batch = _Batch(cache(partial(read_table, spark, data_dir)), warehouse or Warehouse.fresh(spark))
     saved = read_table(spark, data_dir, "run_configs").orderBy("config_id")
@@ -114,13 +114,14 @@ class _Entry:
 
 
 class _Batch:
-    """Runs queued by output table: two appends to one table would share its commit folder."""
+    """The configurations that were admitted to run."""
 
     def __init__(self, read: TableReader, warehouse: Warehouse) -> None:
         self.read = read
         self.warehouse = warehouse
         self.admitted: dict[RunConfig, int] = {}
-        self.queues: dict[str, list[tuple[Run, Table]]] = defaultdict(list)
+        self.runs: list[Run] = []
+        self.tables: dict[str, Table] = {}
 
     def admit(self, config_id: int, text: str | None) -> _Entry:
         try:
@@ -132,26 +133,29 @@ class _Batch:
                 reason = f"same as configuration {self.admitted[config]}"
                 return _Entry(config_id, "repeat", reason, config)
             run = Run.prepare(config, self.read)
-            table = self.warehouse.table(config.target, run.layout)
+            self.tables[config.target.lower()] = self.warehouse.table(config.target, run.layout)
         except (ValueError, AnalysisException) as error:
             return _Entry(config_id, "rejected", str(error).splitlines()[0])
         self.admitted[config] = config_id
-        self.queues[config.target.lower()].append((run, table))
+        self.runs.append(run)
         return _Entry(config_id, "done", config=config)
 
     def run(self, concurrency: int) -> dict[RunConfig, dict[str, int]]:
-        """Run all queues, and return each configuration's numbers of events and event days."""
+        """Run them, and return each configuration's numbers of events and event days."""
         spark = self.warehouse.spark
-        with ThreadPoolExecutor(concurrency) as pool:
+        with staging_scope(spark), ThreadPoolExecutor(concurrency) as pool:
+            runs = share_scans(self.runs, self.read)
             futures = [
-                pool.submit(inheritable_thread_target(spark)(self._run_in_turn), queue)
-                for queue in self.queues.values()
+                pool.submit(inheritable_thread_target(spark)(self._fill), target, runs)
+                for target in self.tables
             ]
         return {config: totals for future in futures for config, totals in future.result().items()}
 
-    def _run_in_turn(self, queue: list[tuple[Run, Table]]) -> dict[RunConfig, dict[str, int]]:
+    def _fill(self, target: str, runs: list[Run]) -> dict[RunConfig, dict[str, int]]:
+        """One table's runs take turns, since their appends would share its commit folder."""
+        own = [run for run in runs if run.config.target.lower() == target]
         with staging_scope(self.warehouse.spark):
-            return {run.config: run.append_to(table).totals() for run, table in queue}
+            return {run.config: run.append_to(self.tables[target]).totals() for run in own}
 
 
 def _check_variables(sweep: Sweep) -> None:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellgrid.config import Mode, RunConfig
+from spellgrid.config import Mode, RunConfig, Sweep
+from spellgrid.functions.dates import Period
 from spellgrid.functions.labels import member_label, percentile_label
 from spellgrid.operators.detection import Detection, detect
 from spellgrid.operators.observations import STANDARD_BINDING, Binding
@@ -88,6 +89,33 @@ class Run:
         return results.with_result_columns(numbered).withColumns(labels)
 
 
+def share_scans(runs: Sequence[Run], read: TableReader) -> list[Run]:
+    """Let runs that read the same source draw on one staged copy of its daily series."""
+    by_source = defaultdict(list)
+    for each in runs:
+        by_source[each.config.source, each.config.binding, each.config.positive_only].append(each)
+    shared_runs = []
+    for group in by_source.values():
+        if len(group) > 1:
+            shared = _series(_covering([each.config for each in group]), read).staged()
+            group = [replace(each, series=_narrowed(shared, each.config)) for each in group]
+        shared_runs += group
+    return shared_runs
+
+
+def _covering(configs: Sequence[RunConfig]) -> RunConfig:
+    """A configuration that selects everything that any of the given ones does."""
+    sweep = Sweep(
+        variables=tuple(sorted({name for c in configs for name in c.sweep.variables})),
+        members=tuple(sorted({member for c in configs for member in c.sweep.members})),
+    )
+    return replace(configs[0], sweep=sweep, period=Period.spanning([c.period for c in configs]))
+
+
+def _narrowed(series: DailySeries, config: RunConfig) -> DailySeries:
+    return series.narrowed(config.sweep.variables, config.period, config.sweep.member_filter)
+
+
 def _series(config: RunConfig, read: TableReader) -> DailySeries:
     variables_by_source = defaultdict(list)
     for variable in config.sweep.variables:

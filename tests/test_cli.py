@@ -1,4 +1,5 @@
 import json
+import shutil
 
 import pytest
 
@@ -36,3 +37,11 @@ def test_a_job_takes_parameters_and_exports_its_result(spark, tmp_path, options)
     settings = ["--set", "period=[2006, 2006]", "--set", "level=5"]
     main(["job", "extremes_all_members", *options, *settings, "--csv", export])
     assert tuples(read_csv(spark, export), "single_event_dur") == [(3,)] * 3
+
+
+def test_a_stream_reads_its_baseline_from_the_data_folder(spark, data_dir, tmp_path, warehouse):
+    shutil.copy(f"{data_dir}/observation_feed.parquet", tmp_path)
+    options = ["--data", data_dir, "--database", warehouse.database, "--set", "grain=year"]
+    main(["stream", "alerts", str(tmp_path), *options])
+    alerts = spark.table(f"{warehouse.database}.alerts")
+    assert alerts.count() == alerts.where("climate_index >= quant").count() > 0

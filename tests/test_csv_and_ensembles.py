@@ -113,10 +113,14 @@ def test_exactly_one_threshold_source_is_accepted(spark):
 def test_thresholds_and_named_metric_tables_come_with_the_results(spark, tmp_path, warehouse):
     rows = [(0, 0, f"2006-01-0{day}", 4, 6) for day in (3, 1, 2)] + [(0, 1, "2006-01-01", 7, None)]
     folder = data_folder(tmp_path, ensemble_wide=frame_of(spark, rows, WIDE))
-    ensembles.ensemble_heat_waves(spark, folder, warehouse)
+    event_days = tuples(ensembles.ensemble_heat_waves(spark, folder, warehouse))
     thresholds = spark.table(f"{warehouse.database}.ensemble_thresholds")
     assert tuples(thresholds) == [(0, 0, 5), (0, 1, 7)]
 
+    assert tuples(ensembles.save_thresholds(spark, folder, warehouse)) == tuples(thresholds)
+    saved = warehouse.path("cell_thresholds.csv")
+    assert tuples(ensembles.heat_waves_given_thresholds(spark, folder, saved)) == event_days
+
     ensembles.annual_cell_metrics(spark, folder, warehouse, model_name="model v1.2", years=2)
     for metric, value in (("frequency", 0.5), ("total_dur", 1.5), ("intensity", 5)):
         row = spark.table(f"{warehouse.database}.annual_{metric}").first()

@@ -144,6 +144,13 @@ def test_a_winter_event_crosses_new_year(spark):
     assert run_lengths(series_of(spark, rows, period=winter)) == [33]
 
 
+def test_narrowing_formed_series_equals_selecting_from_the_table(spark):
+    rows, period = random_rows(seed=4), Period(1970, 2008, 12, 1)
+    narrowed = series_of(spark, rows, "trefhtmx", "prect").narrowed(["trefhtmx"], period, [7])
+    selected = series_of(spark, rows, period=period, members=[7])
+    assert tuples(narrowed.weeks) == tuples(selected.weeks) != []
+
+
 def test_a_pooled_threshold_is_shared_but_runs_stay_within_a_member(spark):
     rows = series_rows([1, 2, 9]) + series_rows([9, 9, 3], key=(2, 0.0, 0.0))
     runs = detect(series_of(spark, rows), PooledPercentile(0.5)).runs()

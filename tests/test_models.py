@@ -88,7 +88,7 @@ def test_every_cell_is_nearest_to_its_own_stored_regime(spark, data_dir, warehou
     assert tuples(assign_regimes(labelled.drop("regime"), centres, features)) == tuples(labelled)
 
 
-@pytest.mark.parametrize("values", [[], [5.0, 5.0], [1.0, 1.0, 1.001, 900.0]])
+@pytest.mark.parametrize("values", [[], [5.0, 5.0], [1.0, 1.0, 1.001, 900.0], [1.0, math.inf]])
 def test_few_distinct_points_each_get_a_regime(spark, values):
     labelled = fit_regimes(frame_of(spark, [(v,) for v in values], "x DOUBLE"), ["x"], k=4)
     regimes = sorted(regime for _, regime in set(tuples(labelled)))

@@ -64,6 +64,18 @@ def test_the_highest_delivery_counts_whenever_it_arrives(warehouse, land):
     assert tuples(job.skipped.read(), "delivery_id", "reason") == [(9, "missing time")]
 
 
+def test_a_running_stream_picks_up_new_files(warehouse, land):
+    job = streaming.DeliveryIngest(warehouse, grain="day")
+    query = job.start(land(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(delivery(1, "2057-01-01", 5.0))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.result(), "delivery_id") == [(1,)]
+
+
 def test_late_days_and_revisions_unite_split_and_withdraw_events(warehouse, land, baseline):
     def tracker():
         return streaming.EventTracker(warehouse, baseline)
