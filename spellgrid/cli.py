@@ -103,8 +103,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_config(args: argparse.Namespace, warehouse: Warehouse) -> None:
     spark = warehouse.spark
-    text = files.read_bytes(spark, args.config).decode("utf-8")
-    run(RunConfig.from_json(text, **dict(args.set)), _table_reader(args, spark), warehouse)
+    text = files.read_bytes(spark, args.config).decode("utf-8-sig")
+    config = RunConfig.from_json(text, **dict(args.set))
+    run(config, _table_reader(args, spark), warehouse, args.overwrite)
 
 
 def _run_job(args: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -172,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     config = commands.add_parser("run", parents=[shared], help="run a JSON configuration")
     config.add_argument("config", help="path of the configuration")
     config.add_argument("--data", help="folder of input tables; without it, the catalog is used")
+    config.add_argument("--overwrite", action="store_true", help="replace the written partitions")
     config.set_defaults(action=_run_config)
 
     job = commands.add_parser("job", parents=[shared], help="run a ready-made job")

@@ -107,7 +107,7 @@ class RunConfig:
             raise ValueError("an event lasts at least one day")
 
     @classmethod
-    def from_json(cls, text: str | None, **overrides: Any) -> RunConfig:
+    def from_json(cls, text: str | None, /, **overrides: Any) -> RunConfig:
         """Read a JSON configuration, raising ``ValueError`` with the reason if it is invalid."""
         settings = read_settings(text, **overrides)
 
@@ -146,7 +146,7 @@ class RunConfig:
         return self.source.replace("{variable}", variable)
 
 
-def read_settings(text: str | None, **overrides: Any) -> dict[str, Any]:
+def read_settings(text: str | None, /, **overrides: Any) -> dict[str, Any]:
     """Return a JSON object's entries, with numbers as written and without the unset ones."""
     try:
         document = json.loads(text or "", parse_int=str, parse_float=str)

@@ -21,7 +21,7 @@ from spellgrid.plans.common import (
     heat_waves,
     temperature_series,
 )
-from spellgrid.scratch import stage
+from spellgrid.scratch import keeps_only_result, stage
 from spellgrid.sources.inputs import read_table
 
 
@@ -59,6 +59,7 @@ def event_day_trend(
     )
 
 
+@keeps_only_result
 def period_change(
     spark: SparkSession,
     data_dir: str,
@@ -86,6 +87,7 @@ def period_change(
     )
 
 
+@keeps_only_result
 def threshold_shift(
     spark: SparkSession,
     data_dir: str,
@@ -110,6 +112,7 @@ def threshold_shift(
     )
 
 
+@keeps_only_result
 def ensemble_metric_spread(
     spark: SparkSession, data_dir: str, probability: float = STANDARD_PROBABILITY
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from spellgrid.keys import CELL
 from spellgrid.operators.ensemble import heat_waves_in_means
 from spellgrid.operators.runs import per_year
 from spellgrid.plans.common import ANNUAL_METRICS, DECADE, STANDARD_PROBABILITY
+from spellgrid.scratch import keeps_only_result
 from spellgrid.sources.csv_files import REJECTED_LINES, WideCsv
 from spellgrid.sources.warehouse import Warehouse
 
@@ -22,6 +23,7 @@ def scan_csv(spark: SparkSession, folder: str, warehouse: Warehouse | None = Non
     return _load(spark, folder, warehouse).values()
 
 
+@keeps_only_result
 def csv_heat_wave_metrics(
     spark: SparkSession,
     folder: str,
@@ -35,7 +37,7 @@ def csv_heat_wave_metrics(
 
 
 def _load(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> WideCsv:
-    loaded = WideCsv.read(spark, folder)
+    loaded = WideCsv(spark, folder)
     rejected = (warehouse or Warehouse.fresh(spark)).table("rejected_lines", REJECTED_LINES)
     rejected.replace(loaded.rejected())
     if count := rejected.read().agg(F.sum("occurrences")).first()[0]:

@@ -15,6 +15,7 @@ from spellgrid.operators.series import DailySeries
 from spellgrid.operators.shards import SHARD, shard_by
 from spellgrid.operators.thresholds import Percentile
 from spellgrid.plans.common import STANDARD_PROBABILITY, heat_waves, temperature_series
+from spellgrid.scratch import keeps_only_result
 from spellgrid.sources.inputs import read_table
 
 _SPAN = ("start_day", "end_day", "duration")
@@ -143,6 +144,7 @@ def daily_event_extent(
     )
 
 
+@keeps_only_result
 def spacetime_event_clusters(
     spark: SparkSession, data_dir: str, probability: float = STANDARD_PROBABILITY
 ) -> DataFrame:

@@ -79,7 +79,7 @@ def extremes_pooled_from_config(
     if config_path is None:
         text = resources.files(__package__).joinpath("standard_run.json").read_text("utf-8")
     else:
-        text = files.read_bytes(spark, config_path).decode("utf-8")
+        text = files.read_bytes(spark, config_path).decode("utf-8-sig")
     return run_in_folder(RunConfig.from_json(text), spark, data_dir, warehouse)
 
 

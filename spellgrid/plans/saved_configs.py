@@ -155,7 +155,7 @@ class _Batch:
         """One table's runs take turns, since their appends would share its commit folder."""
         own = [run for run in runs if run.config.target.lower() == target]
         with staging_scope(self.warehouse.spark):
-            return {run.config: run.append_to(self.tables[target]).totals() for run in own}
+            return {run.config: run.write_to(self.tables[target]).totals() for run in own}
 
 
 def _check_variables(sweep: Sweep) -> None:

@@ -24,7 +24,7 @@ from spellgrid.plans.common import (
     STANDARD_PROBABILITY,
     temperature_series,
 )
-from spellgrid.scratch import stage
+from spellgrid.scratch import keeps_only_result, stage
 from spellgrid.sources.inputs import read_table
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.warehouse import Warehouse
@@ -66,6 +66,7 @@ def return_levels(
     return fits.withColumns({f"level_{span}": return_level(span) for span in years})
 
 
+@keeps_only_result
 def site_bias_correction(
     spark: SparkSession, data_dir: str, training: Period = BASE_PERIOD, hot_level: float = 35.0
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from spellgrid.operators.detection import detect
 from spellgrid.operators.observations import Binding
 from spellgrid.operators.runs import MIN_DURATION
 from spellgrid.operators.series import DailySeries
-from spellgrid.operators.thresholds import Threshold
+from spellgrid.operators.thresholds import Percentile, Threshold
 from spellgrid.operators.versions import DAY_KEY
 from spellgrid.scratch import stage, staging_scope
 from spellgrid.sources.layout import Layout
@@ -52,6 +52,8 @@ class EventTable:
         grain: str,
         min_duration: int = MIN_DURATION,
     ) -> None:
+        if isinstance(threshold, Percentile):
+            raise ValueError("a percentile moves with the data; store it as a baseline first")
         self.table = warehouse.table(name, EVENTS.partitioned_by_date("start_day", grain))
         self.threshold = threshold
         self.min_duration = min_duration

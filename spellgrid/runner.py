@@ -34,16 +34,19 @@ log = logging.getLogger(__name__)
 TableReader = Callable[[str], DataFrame]
 
 
-def run(config: RunConfig, read: TableReader, warehouse: Warehouse) -> Table:
+def run(
+    config: RunConfig, read: TableReader, warehouse: Warehouse, overwrite: bool = False
+) -> Table:
     """Append a configuration's event days to its result table, which is created if absent.
 
     ``read`` returns an input table by name; ``spark.table`` will do. Nothing is written unless
-    the configuration fits its tables.
+    the configuration fits its tables. With ``overwrite``, the partitions that receive rows lose
+    their earlier ones, so a rerun doubles nothing.
     """
     prepared = Run.prepare(config, read)
     table = warehouse.table(config.target, prepared.layout)
     with staging_scope(warehouse.spark):
-        prepared.append_to(table)
+        prepared.write_to(table, overwrite)
     return table
 
 
@@ -65,11 +68,12 @@ class Run:
         layout = _layout(config, "member_id" in series.keys)
         return cls(config, series, _threshold(config, layout, read), layout)
 
-    def append_to(self, table: Table) -> Detection:
+    def write_to(self, table: Table, overwrite: bool = False) -> Detection:
         """Run the detection, store its event days, and return it staged."""
         detection = detect(self.series, self.threshold, self.config.min_duration).staged()
-        table.append(self._result_rows(detection))
-        log.info("appended %d combinations to %s", self.config.sweep.combinations, table.name)
+        write = table.replace if overwrite else table.append
+        write(self._result_rows(detection))
+        log.info("wrote %d combinations to %s", self.config.sweep.combinations, table.name)
         return detection
 
     def _result_rows(self, detection: Detection) -> DataFrame:

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,12 +40,7 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return the written table."""
-    spark = rows.sparkSession
-    path = new_path(spark, "staged")
-    if (scope := _staged_paths.get()) is not None:
-        scope.append(path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stage(rows, _staged_paths.get())
 
 
 @contextmanager
@@ -61,3 +58,27 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         for path in paths:
             filesystem, location = files.locate(spark, path)
             filesystem.delete(location, True)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job of ``(spark, ...)`` with large intermediate tables and a small result.
+
+    The result is staged at once, so that everything else that the job staged can be removed.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Any, **kwargs: Any) -> DataFrame:
+        callers_scope = _staged_paths.get()
+        with staging_scope(spark):
+            return _stage(job(spark, *args, **kwargs), callers_scope)
+
+    return run
+
+
+def _stage(rows: DataFrame, scope: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_path(spark, "staged")
+    if scope is not None:
+        scope.append(path)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from spellgrid.functions.dates import parse_time
@@ -14,6 +15,7 @@ from spellgrid.scratch import stage
 from spellgrid.sources.layout import Layout
 
 _FORMAT = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _EMPTY = "empty"
 _HEADER = "repeated header"
 
@@ -43,13 +45,6 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """A folder's lines with their file. Large files are split among tasks."""
-    return reader.text(folder).select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line")
-    )
-
-
 class WideCsv:
     """Wide CSV files, parsed once: ``lat``, ``lon``, ``time`` and one column for each model.
 
@@ -58,14 +53,14 @@ class WideCsv:
     comma, quote or line break.
     """
 
-    def __init__(self, lines: DataFrame) -> None:
-        """Parse the output of :func:`read_lines`."""
+    def __init__(self, spark: SparkSession, *paths: str) -> None:
+        """Read files or folders, named literally. Large files are split among tasks."""
+        escaped = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+        lines = spark.read.text(escaped).selectExpr(
+            "_metadata.file_path", "_metadata.file_block_start", "value AS line"
+        )
         self._parsed = stage(_parse(lines.join(stage(_headers(lines)), "file_path", "left")))
 
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> WideCsv:
-        return cls(read_lines(spark.read, folder))
-
     def values(self) -> DataFrame:
         """One row per good line and ``model``; its ``value`` is null unless a finite number."""
         pairs = F.arrays_zip(F.col("models").alias("model"), F.col("values").alias("value"))

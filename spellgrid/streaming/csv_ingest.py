@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spellgrid import files
-from spellgrid.sources.csv_files import REJECTED_LINES, WideCsv, read_lines
+from spellgrid.sources.csv_files import REJECTED_LINES, WideCsv
 from spellgrid.sources.layout import BATCH, Layout
 from spellgrid.sources.results import CELL_COLUMNS
 from spellgrid.sources.upsert import append_batch
@@ -33,6 +33,7 @@ LEDGER = Layout(
     },
 )
 
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _NO_BATCH = -1
 
 
@@ -52,7 +53,7 @@ class CsvIngest(StreamJob):
         self.ledger = warehouse.table("csv_ledger", LEDGER.partitioned_by_batch())
 
     def source(self, reader: DataStreamReader, folder: str) -> DataFrame:
-        return read_lines(reader, folder)
+        return reader.format("binaryFile").schema(_FILE_LISTING).load(folder).select("path")
 
     def start(
         self, folder: str, files_per_batch: int | None = None, every: str | None = None
@@ -62,7 +63,11 @@ class CsvIngest(StreamJob):
         return super().start(folder, files_per_batch, every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        loaded = WideCsv(batch)
+        # Spark lists a batch's files twice if one name has a glob character, as in "run[1].csv".
+        paths = [row.path for row in batch.distinct().collect()]
+        if not paths:
+            return
+        loaded = WideCsv(self.warehouse.spark, *paths)
         append_batch(self.means, loaded.means(), batch_id)
         append_batch(self.rejected, loaded.rejected(), batch_id)
         append_batch(self.ledger, loaded.ledger(), batch_id)

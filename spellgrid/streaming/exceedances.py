@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spellgrid.keys import CELL, SERIES, TEMPERATURE, VARIABLES
 from spellgrid.operators.observations import usable_values
@@ -75,11 +76,12 @@ class ExceedanceAlerts(StreamJob):
         layout = ALERTS.partitioned_by_date("date(time)", grain).partitioned_by_batch()
         self.alerts = warehouse.table(self.name, layout)
 
+    def source(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        measured = _measured(super().source(reader, folder), VARIABLES, self.threshold)
+        return measured.where("value >= quant").withColumnRenamed("value", "climate_index")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        measured = _measured(batch, VARIABLES, self.threshold)
-        alerts = measured.where(F.col("value") >= F.col("quant"))
-        alerts = stage(alerts.withColumnRenamed("value", "climate_index"))
-        append_batch(self.alerts, alerts, batch_id, key=["delivery_id", "event_kind"])
+        append_batch(self.alerts, stage(batch), batch_id, key=["delivery_id", "event_kind"])
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop(BATCH)
@@ -103,16 +105,18 @@ class MonthlyExceedance(StreamJob):
             for name, layout in ((f"{self.name}_series", SERIES_MONTHS), (self.name, CELL_MONTHS))
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def source(self, reader: DataStreamReader, folder: str) -> DataFrame:
         day_bit = F.expr("shiftleft(1L, dayofmonth(time))")
-        changes = _measured(batch, [TEMPERATURE], self.threshold).select(
+        return _measured(super().source(reader, folder), [TEMPERATURE], self.threshold).select(
             *SERIES,
             F.trunc(F.to_date("time"), "month").alias("month_start"),
             day_bit.alias("delivered"),
             F.when(F.col("value") >= F.col("quant"), day_bit).otherwise(0).alias("hot"),
             F.col("value").alias("peak"),
         )
-        touched = upsert(self.series_months, stage(_unite_months(changes)), _unite_months)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        touched = upsert(self.series_months, stage(_unite_months(batch)), _unite_months)
         per_cell = self.series_months.read(touched).groupBy(*CELL, "month_start")
         self.counts.replace(
             per_cell.agg(
@@ -126,8 +130,8 @@ class MonthlyExceedance(StreamJob):
         return self.counts.read()
 
 
-def _measured(batch: DataFrame, variables: Sequence[str], threshold: Baseline) -> DataFrame:
-    return threshold.join(usable_values(batch, variables, ("delivery_id", *SERIES, "time")))
+def _measured(feed: DataFrame, variables: Sequence[str], threshold: Baseline) -> DataFrame:
+    return threshold.join(usable_values(feed, variables, ("delivery_id", *SERIES, "time")))
 
 
 def _unite_months(rows: DataFrame) -> DataFrame:

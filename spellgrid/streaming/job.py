@@ -33,6 +33,7 @@ class StreamJob(ABC):
         """The job's main table as it is now."""
 
     def source(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        """The stream whose batches reach :meth:`apply`."""
         return reader.schema(self.schema).parquet(folder)
 
     def start(

@@ -29,6 +29,7 @@ def test_a_configuration_runs_with_overrides(spark, tmp_path, warehouse, options
         main(["run", str(config), *options])
     assert "outside 0..1" in capsys.readouterr().err
     main(["run", str(config), *options, "--set", "quant=0.95"])
+    main(["run", str(config), *options, "--set", "quant=0.95", "--overwrite"])
     assert tuples(spark.table(f"{warehouse.database}.wet"), "percentile") == [(95,)] * 4
 
 

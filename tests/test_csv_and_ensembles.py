@@ -59,7 +59,7 @@ def test_each_file_is_read_by_its_own_header_and_bad_lines_are_stored(spark, fol
 
 
 def test_the_ledger_has_a_row_for_files_without_data(spark, folder):
-    ledger = WideCsv.read(spark, folder).ledger()
+    ledger = WideCsv(spark, folder).ledger()
     assert tuples(ledger, "file_name", "good_lines", "bad_lines", "max_mean") == [
         ("a +1%.csv", 2, 5, 300.5),
         ("b.csv", 2, 0, 300.5),
@@ -78,7 +78,7 @@ def test_a_large_file_is_split_among_tasks_and_still_has_one_header(spark, tmp_p
     lines = [f"{n},2,2006-01-01,{n}" for n in range(60_000)]
     (tmp_path / "large.csv").write_text("\n".join(["m,lon,time,lat", *lines, "lat,lon,time,x"]))
     assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 1
-    loaded = WideCsv.read(spark, str(tmp_path))
+    loaded = WideCsv(spark, str(tmp_path))
     assert loaded.values().where("model = 'm' AND value = lat").count() == len(lines)
     assert tuples(loaded.rejected(), "line") == [("lat,lon,time,x",)]
 

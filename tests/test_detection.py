@@ -3,6 +3,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from spellgrid import (
     Absolute,
@@ -88,6 +90,26 @@ def test_event_days_match_a_brute_force_search(spark, seed, min_duration):
     assert found and found == expected
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.lists(st.none() | st.floats(-1e6, 1e6), min_size=9), min_size=5, max_size=20),
+    st.integers(1, 7),
+)
+def test_runs_are_maximal_and_a_higher_percentile_adds_no_day(spark, all_values, partitions):
+    rows = [row for n, v in enumerate(all_values) for row in series_rows(v, key=(n, 0.0, 0.0))]
+    series = DailySeries.from_observations(observations(spark, rows).repartition(partitions))
+    runs = detect(series, Percentile(0.3, 0.8)).runs().collect()
+    days = {0.3: set(), 0.8: set()}
+    for run in runs:
+        first = run.start_day.toordinal()
+        with_neighbours = [(run.member_id, first + n) for n in range(-1, run.duration + 1)]
+        assert days[run.probability].isdisjoint(with_neighbours)
+        assert run.end_day.toordinal() == first + run.duration - 1
+        days[run.probability].update(with_neighbours[1:-1])
+    assert days[0.8] <= days[0.3]
+    assert {member for member, _ in days[0.8]} == {key[0] for key in brute_force_daily(rows)}
+
+
 def test_metrics_weigh_days_and_runs_never_cross_series(spark):
     rows = [
         *series_rows([10, 10, 1, 10, 11, 12, 1, 12, 12, 14, 13]),

@@ -16,14 +16,15 @@ LOSSES = 3
 @contextmanager
 def losing_shuffle_output(spark):
     """Make Spark forget all map outputs a few times, as it does when an executor is lost."""
-    environment = spark.sparkContext._jsc.sc().env()
+    context = spark.sparkContext._jsc.sc()
+    host = context.env().blockManager().blockManagerId().host()
     tracker, finished, losses = spark.sparkContext.statusTracker(), threading.Event(), []
 
     def lose():
         while len(losses) < LOSSES and not finished.wait(0.01):
             stages = tracker.getActiveStageIds()
             if stages and max(stages) > max(losses, default=-100) + 8:
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
                 losses.append(max(stages))
 
     thread = threading.Thread(target=lose)

@@ -140,6 +140,8 @@ def test_monthly_counts_see_each_member_and_day_once(warehouse, land, baseline):
 
 def test_each_csv_file_is_loaded_once_and_empty_ones_are_entered(warehouse, tmp_path):
     (tmp_path / "a.csv").write_text("lat,lon,time,x,y\n1,2,2006-01-01,1,2\n1,2,2006-01-01,1,2\n")
+    (tmp_path / "a[1].csv").write_text("lat,lon,time,x\n")
+    (tmp_path / "bom.csv").write_text("", encoding="utf-8-sig")
     (tmp_path / "empty.csv").write_text("")
     job = streaming.CsvIngest(warehouse)
     job.catch_up(str(tmp_path))
@@ -148,7 +150,9 @@ def test_each_csv_file_is_loaded_once_and_empty_ones_are_entered(warehouse, tmp_
     ledger = crash_and_resume(lambda: streaming.CsvIngest(warehouse), str(tmp_path))
     assert tuples(ledger) == [
         ("a.csv", 2, 0, at("2006-01-01"), at("2006-01-01"), 1.5),
+        ("a[1].csv", 0, 0, None, None, None),
         ("b.csv", 1, 1, at("2006-01-02"), at("2006-01-02"), None),
+        ("bom.csv", 0, 0, None, None, None),
         ("empty.csv", 0, 0, None, None, None),
     ]
     assert tuples(job.means.read(), "mean") == [(None,), (1.5,), (1.5,)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from spellgrid.operators.versions import latest
-from spellgrid.scratch import shared_folder, stage, staging_scope
+from spellgrid.scratch import keeps_only_result, shared_folder, stage, staging_scope
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.upsert import append_batch, upsert
 from spellgrid.sources.warehouse import Table, Warehouse
@@ -145,6 +145,19 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_job_can_keep_only_its_result(spark):
+    intermediate = []
+
+    @keeps_only_result
+    def job(session):
+        numbers = stage(session.range(5))
+        intermediate.extend(numbers.inputFiles())
+        return numbers.selectExpr("sum(id) AS total")
+
+    assert tuples(job(spark)) == [(10,)]
+    assert intermediate and not any(local_path(path).exists() for path in intermediate)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
