@@ -56,6 +56,5 @@ def _middle(bracket: Column) -> Column:
 def _halve(bracket: Column, _: Column) -> Column:
     """Bisect the likelihood equation: scale = mean - mean weighted by exp(-x / scale)."""
     scale = _middle(bracket)
-    weighted = _mean(lambda x: x * F.exp(-x / scale)) / _mean(lambda x: F.exp(-x / scale))
-    too_large = scale > F.col("mean_excess") - weighted
+    too_large = _mean(lambda x: (scale - F.col("mean_excess") + x) * F.exp(-x / scale)) > 0
     return F.when(too_large, F.array(bracket[0], scale)).otherwise(F.array(scale, bracket[1]))
