@@ -1,0 +1,20 @@
+"""Files in shared storage, opened from inside a task."""
+
+from __future__ import annotations
+
+import re
+
+from pyarrow import fs
+
+
+def mounted_path(uri: str) -> str | None:
+    """The operating system's path for a location on a mounted file system, else ``None``."""
+    path = re.sub(r"^file:(//)?", "", uri)
+    return path if path.startswith("/") else None
+
+
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of an absolute location, written as Spark writes it."""
+    if path := mounted_path(uri):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
