@@ -22,8 +22,8 @@ from spellgrid.llm.frames import settle
 from spellgrid.llm.texts import text_blocks
 from spellgrid.llm.vectors import offsets_of, opens_run
 
-# From a block to its keys, which are 64-bit hashes in ascending order, and their value columns.
-Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]]
+# From a block's number and rows to its keys, 64-bit hashes in ascending order, and their values.
+Tally = Callable[[int, pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]]
 
 
 def freeze_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
@@ -63,7 +63,7 @@ def total_by_key(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
-                keys, values = tally(thaw(payload))
+                keys, values = tally(block, thaw(payload))
                 key_range = (((keys >> 32) * ranges) >> 32).view(np.int64)
                 starts = np.flatnonzero(opens_run(key_range))
                 packets = [

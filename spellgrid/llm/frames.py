@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce, wraps
 from operator import and_
 from typing import Any
@@ -20,13 +21,8 @@ _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and release the shuffle files that produced them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLES, "false")
-    conf.set(_DROP_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return stage(rows)
-    finally:
-        conf.set(_DROP_SHUFFLES, before)
 
 
 def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -34,11 +30,17 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(operator)
     def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
-        return keeps_only_result(lambda _: operator(rows, *args, **kwargs))(rows.sparkSession)
+        with _releasing_shuffles(rows.sparkSession):
+            return keeps_only_result(lambda _: operator(rows, *args, **kwargs))(rows.sparkSession)
 
     return run
 
 
+def digest(value: Column | str) -> Column:
+    """A 128-bit hash, as a pair of integers."""
+    return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}
@@ -52,31 +54,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 class Lookup:
-    """A written table with at most one row per key, to be joined to rows whose keys may be hot.
+    """A written table with about one row per key, to be joined to rows whose keys may be hot.
 
     The table is broadcast if its measured size allows. Otherwise the rows of each key are dealt
     over as many salts as there are partitions, and the table's row goes to the salts in use.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = settle(table)
-        self.keys = list(keys)
-        # Eight bytes for each character of JSON exceed what any value takes in a binary row.
-        widths = [
-            F.lit(8)
-            if kind in ("bigint", "int", "double", "boolean")
-            else 8 * F.octet_length(F.to_json(F.array(name))).cast("long")
-            for name, kind in table.dtypes
-        ]
-        self.count, size = self.table.agg(F.count("*"), F.sum(sum(widths, F.lit(16)))).first()
+        self.table, self.keys = settle(table), list(keys)
+        row_bytes = sum((_field_bytes(name, kind) for name, kind in table.dtypes), F.lit(16))
+        self.count, size = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
         self.small = (size or 0) <= BROADCAST_BYTES
 
     def attach(
-        self, rows: DataFrame, on: Sequence[Column | str], name: str, spread_by: Column | str
+        self,
+        rows: DataFrame,
+        on: Sequence[Column | str],
+        name: str,
+        spread_by: Column | str | None = None,
     ) -> DataFrame:
         """Add the matching row as a struct ``name``, null if there is none. Null keys match.
 
-        ``spread_by`` must tell the rows of a key apart, as an id does.
+        Where keys may be hot, ``spread_by`` must tell the rows of a key apart, as an id does.
         """
         on = [F.col(key) if isinstance(key, str) else key for key in on]
         entries = self.table.select(F.struct("*").alias(name))
@@ -85,11 +84,40 @@ class Lookup:
             pairs = zip(values, self.keys, strict=True)
             return reduce(and_, [value.eqNullSafe(F.col(name)[key]) for value, key in pairs])
 
-        if self.small:
-            return rows.join(F.broadcast(entries), matches(on), "left")
+        if self.small or spread_by is None:
+            return rows.join(F.broadcast(entries) if self.small else entries, matches(on), "left")
         salt_name = spare_name(rows, f"{name}_salt")
         salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
         names = [f"{name}_key{position}" for position in range(len(on))]
         in_use = rows.select(*on, salt).toDF(*names, salt_name).distinct()
         salted = in_use.join(entries, matches([F.col(key) for key in names])).drop(*names)
         return rows.join(salted, matches(on) & (salt == F.col(salt_name)), "left").drop(salt_name)
+
+    def matching(
+        self,
+        rows: DataFrame,
+        on: Sequence[Column | str],
+        name: str,
+        spread_by: Column | str | None = None,
+    ) -> DataFrame:
+        """Like ``attach``, but only the rows that have a match."""
+        return self.attach(rows, on, name, spread_by).where(F.col(name).isNotNull())
+
+
+def _field_bytes(name: str, kind: str) -> Column:
+    """An upper bound of what a value takes in a binary row."""
+    if kind in ("bigint", "int", "double", "boolean"):
+        return F.lit(8)
+    if kind in ("string", "binary"):
+        return 16 + F.coalesce(F.octet_length(name), F.lit(0)).cast("long")
+    return 32 + 4 * F.octet_length(F.to_json(F.array(name))).cast("long")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)

@@ -62,7 +62,7 @@ def score_documents(
     trained = F.coalesce(train, F.lit(False)).alias("trained")
     blocks = freeze_blocks(id_and_text(documents, trained), block_bytes)
 
-    def tally(block: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    def tally(_: int, block: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
         ngrams = Ngrams.of(block, order)
         by_hash = ngrams.hash_order()
         return ngrams.hashes[by_hash], [ngrams.counts[by_hash]]

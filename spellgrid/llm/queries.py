@@ -8,9 +8,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellgrid.llm.byte_network import ByteNetwork
 from spellgrid.llm.decontamination import benchmark_overlap
+from spellgrid.llm.embedding_dedup import embedding_duplicates
 from spellgrid.llm.language_model import score_documents
+from spellgrid.llm.line_dedup import remove_repeated_lines
+from spellgrid.llm.mixing import draw_mixture, keyword_topic, rake, token_count
+from spellgrid.llm.near_duplicates import near_duplicate_classes
+from spellgrid.llm.quality import fit_quality, score_quality
 from spellgrid.llm.sharding import assign_shards
+from spellgrid.llm.substring_dedup import remove_repeated_substrings
 from spellgrid.llm.texts import id_and_text
 from spellgrid.llm.token_files import read_token_files, write_token_files
 from spellgrid.scratch import new_path
@@ -19,6 +26,16 @@ from spellgrid.sources.inputs import read_table
 SHARDS = 40
 TOKENIZER = "byte_bpe_50k.json"
 
+# The documents carry no topic, so they are sorted by telltale strings.
+TOPIC_KEYWORDS = {
+    "legal": ("Licens", "licens", "Copyright", "rights reserved"),
+    "technical": ("http://", "https://", "_key", "_KEY", "token", "password"),
+    "contact": ("@",),
+}
+# Each value's share of the sample follows this power of its share of the corpus.
+MIXTURE_TARGETS = {"topic": 0.9, "lang": 0.7, "source": 0.7}
+MIXTURE_FRACTION = 0.5
+
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as bit-packed token ids, and describe each document from the files."""
@@ -65,6 +82,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove later occurrences of all 100-byte strings, and describe what is left."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 40 shards whose row counts are at most one apart."""
     described = id_and_text(read_table(spark, data_dir, "documents")).select(
@@ -82,6 +110,50 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings with a cosine of 0.9 or more, and keep one of each connected group."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a network that has not seen a quarter of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_quality(documents, quality_network(spark, data_dir))
+    return scored.select("doc_id", is_held_out(4).alias("held_out"), "score", "predicted")
+
+
+def quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
+    """Fit the quality classifier to the labels that are not held out."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_quality(documents, labels.where(~is_held_out(4)))
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose word edit similarity is 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its chance of entering a balanced sample, and say whether it does."""
+    drawn = balanced_sample(read_table(spark, data_dir, "documents"))
+    tokens = token_count("text").alias("n_tokens")
+    return drawn.select("doc_id", "source", "lang", "topic", tokens, "probability", "sampled")
+
+
+def balanced_sample(documents: DataFrame) -> DataFrame:
+    """Add ``topic``, and draw half of the tokens with flatter shares than the corpus has."""
+    sorted_out = documents.withColumn("topic", keyword_topic("text", TOPIC_KEYWORDS, "general"))
+    cells = rake(sorted_out, MIXTURE_TARGETS, token_count("text"), MIXTURE_FRACTION)
+    return draw_mixture(sorted_out, cells)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete later copies of all runs of three or more lines, and return the remaining texts."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    removed = F.size("removed_lines").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", removed, "removed_lines", "text")
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a row lies in the one of ``folds`` folds that models do not learn from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)

@@ -18,9 +18,6 @@ from spellgrid.llm.vectors import offsets_of
 WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-# What a row weighs besides its text, so that a block of empty texts is bounded too.
-_ROW_BYTES = 64
-
 
 def id_and_text(documents: DataFrame, *others: Column) -> DataFrame:
     """Only ``doc_id`` and the UTF-8 bytes of ``text``, a null text being empty."""
@@ -29,12 +26,17 @@ def id_and_text(documents: DataFrame, *others: Column) -> DataFrame:
     return documents.select(doc_id.alias("doc_id"), text.alias("text"), *others)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into blocks that exceed ``block_bytes`` by less than one ``text``."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, row_bytes: int = 64
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into blocks that exceed ``block_bytes`` by less than one ``text``.
+
+    A row weighs ``row_bytes`` besides its text, so that a block of empty texts is bounded too.
+    """
     held, room = [], block_bytes
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        offsets, start = offsets_of(sizes.astype(np.int64) + _ROW_BYTES), 0
+        offsets, start = offsets_of(sizes.astype(np.int64) + row_bytes), 0
         while start < len(batch):
             stop = min(int(np.searchsorted(offsets, offsets[start] + room)), len(batch))
             held.append(batch.slice(start, stop - start))
