@@ -42,6 +42,7 @@ from spellgrid.session import cluster_session, local_session
 from spellgrid.sources.csv_files import export_csv
 from spellgrid.sources.inputs import read_table
 from spellgrid.sources.warehouse import Warehouse
+from spellgrid.streaming.job import FILES_PER_BATCH
 
 _JOB_MODULES = (
     extremes,
@@ -173,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     config = commands.add_parser("run", parents=[shared], help="run a JSON configuration")
     config.add_argument("config", help="path of the configuration")
     config.add_argument("--data", help="folder of input tables; without it, the catalog is used")
-    config.add_argument("--overwrite", action="store_true", help="replace the written partitions")
+    config.add_argument("--overwrite", action="store_true", help="replace the earlier results")
     config.set_defaults(action=_run_config)
 
     job = commands.add_parser("job", parents=[shared], help="run a ready-made job")
@@ -188,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="NAME")
     stream.add_argument("folder", help="folder in which files arrive")
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--data", help="folder of the baseline; without it, the catalog is used")
     stream.add_argument("--baseline", default="baseline_thresholds")
     stream.add_argument("--probability", type=float, default=STANDARD_PROBABILITY)

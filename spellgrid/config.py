@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -10,20 +11,32 @@ from typing import Any, TypeVar
 
 from spellgrid.functions.dates import ALL_TIME, Period
 from spellgrid.functions.labels import labelled_probabilities
-from spellgrid.functions.ranges import RangeSpec, expand, expand_floats, expand_integers, to_integer
+from spellgrid.functions.ranges import (
+    Integers,
+    RangeSpec,
+    expand,
+    expand_floats,
+    expand_integers,
+    to_integer,
+)
 from spellgrid.keys import NO_MEMBER
 from spellgrid.operators.observations import STANDARD_BINDING, Binding
 from spellgrid.operators.runs import MIN_DURATION
 from spellgrid.sources.warehouse import check_name
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
+SWEEP_KEYS = ("var_col_name", "quant", "set_quantile", "member_id")
+PERIOD_KEYS = ("start_year", "start_month", "end_year", "end_month")
+
 
 class Mode(Enum):
     """How members share thresholds, and how results are laid out."""
 
-    # Each listed member alone, in a partition of its own. Without a member, all are analysed
-    # against one threshold per cell that pools them.
+    # Each listed member alone, in a partition of its own. For member 0, or without a member, all
+    # are analysed against one threshold per cell that pools them.
     SINGLE_MEMBER = "single_member"
     # Each member alone, in a partition of its own, whether or not members are listed.
     EACH_MEMBER = "each_member"
@@ -40,7 +53,7 @@ class Sweep:
     variables: tuple[str, ...]
     probabilities: tuple[float, ...] = ()
     levels: tuple[float, ...] = ()
-    members: tuple[int, ...] = (NO_MEMBER,)
+    members: Integers = Integers.of([NO_MEMBER])
 
     def __post_init__(self) -> None:
         labelled_probabilities(self.probabilities)
@@ -69,11 +82,11 @@ class Sweep:
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Sweep:
-        return cls.of(*map(settings.get, ("var_col_name", "quant", "set_quantile", "member_id")))
+        return cls.of(*map(settings.get, SWEEP_KEYS))
 
     @property
-    def member_filter(self) -> tuple[int, ...] | None:
-        """The members to keep, or ``None`` for all."""
+    def member_filter(self) -> Integers | None:
+        """The members to read, or ``None`` for all."""
         return None if NO_MEMBER in self.members else self.members
 
     @property
@@ -86,7 +99,8 @@ class RunConfig:
     """One detection run.
 
     ``source`` names the input table. It may contain ``{variable}`` if each variable has a table
-    of its own. ``period_label`` overrides the label under which a baseline run is stored.
+    of its own. ``period_label`` overrides the label under which a baseline run is stored. With
+    ``below``, events lie at or below the threshold; give such runs a ``target`` of their own.
     """
 
     sweep: Sweep
@@ -99,19 +113,30 @@ class RunConfig:
     positive_only: bool = False
     baseline: str = "baseline_thresholds"
     period_label: str | None = None
+    below: bool = False
 
     def __post_init__(self) -> None:
-        for name in (self.target, self.baseline, *map(self.source_of, self.sweep.variables)):
-            check_name(name)
+        check_name(self.target)
+        for name in (self.baseline, *map(self.source_of, self.sweep.variables)):
+            for catalog_database_or_table in name.split(".", 2):
+                check_name(catalog_database_or_table)
         if self.min_duration < 1:
             raise ValueError("an event lasts at least one day")
 
     @classmethod
     def from_json(cls, text: str | None, /, **overrides: Any) -> RunConfig:
-        """Read a JSON configuration, raising ``ValueError`` with the reason if it is invalid."""
+        """Read a JSON configuration, raising ``ValueError`` with the reason if it is invalid.
+
+        Unknown keys are ignored with a warning.
+        """
         settings = read_settings(text, **overrides)
+        if "SQL_path" in settings and "mode" not in settings:
+            modes = ", ".join(mode.value for mode in Mode)
+            raise ValueError(f"SQL_path chooses nothing; set mode to one of {modes}")
+        known = {*SWEEP_KEYS, *PERIOD_KEYS, "output_table", "drop_nan"}
 
         def setting(key: str, convert: Callable[[Any], T], default: T) -> T:
+            known.add(key)
             try:
                 return convert(settings[key]) if key in settings else default
             except ValueError as error:
@@ -125,7 +150,7 @@ class RunConfig:
                 setting("start_month", to_integer, 1),
                 setting("end_month", to_integer, 12),
             )
-        return cls(
+        config = cls(
             sweep=Sweep.from_settings(settings),
             target=settings.get("output_table"),
             source=setting("tablename", str, cls.source),
@@ -141,6 +166,9 @@ class RunConfig:
             baseline=setting("baseline_table", str, cls.baseline),
             period_label=setting("percentile_period", str, written_period(settings)),
         )
+        if ignored := sorted(settings.keys() - known):
+            log.warning("ignoring unknown configuration keys: %.200s", ", ".join(ignored))
+        return config
 
     def source_of(self, variable: str) -> str:
         return self.source.replace("{variable}", variable)
@@ -160,7 +188,7 @@ def read_settings(text: str | None, /, **overrides: Any) -> dict[str, Any]:
 
 def written_period(settings: Mapping[str, Any]) -> str | None:
     """The period's bounds as they were written, such as ``2006-1-2055-12``."""
-    bounds = [settings.get(key) for key in ("start_year", "start_month", "end_year", "end_month")]
+    bounds = [settings.get(key) for key in PERIOD_KEYS]
     return None if None in bounds else "-".join(map(str, bounds))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import codecs
+import re
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -49,17 +51,29 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def empty_text_files(spark: SparkSession, folder: str) -> list[str]:
-    """Name a folder's visible files that hold at most a byte-order mark. No reader shows them."""
-    filesystem, location = locate(spark, folder)
-    tiny = (
-        status.getPath()
-        for status in filesystem.listStatus(location)
-        if status.getLen() <= len(codecs.BOM_UTF8) and status.isFile()
-    )
-    return [
-        path.getName()
-        for path in tiny
-        if not path.getName().startswith(("_", "."))
-        and read_bytes(spark, path.toString()) in (b"", codecs.BOM_UTF8)
-    ]
+def mounted_path(uri: str) -> str | None:
+    """The operating system's path for a location on a mounted file system, else ``None``."""
+    path = re.sub(r"^file:(//)?", "", uri)
+    return path if path.startswith("/") else None
+
+
+def locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a :func:`qualified` location; tasks cannot call Hadoop."""
+    if path := mounted_path(uri):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@"))
+
+
+def read_in_task(uri: str) -> bytes | None:
+    """A file's content, or ``None`` if there is no such file."""
+    filesystem, path = locate_in_task(uri)
+    if not filesystem.get_file_info(path).is_file:
+        return None
+    with filesystem.open_input_file(path) as file:
+        return file.read()
+
+
+def subfolders_in_task(uri: str) -> list[str]:
+    filesystem, path = locate_in_task(uri)
+    entries = filesystem.get_file_info(fs.FileSelector(path))
+    return [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -89,6 +89,13 @@ class Period:
         firsts, lasts = [p.first_year for p in periods], [p.last_year for p in periods]
         return cls(None if None in firsts else min(firsts), None if None in lasts else max(lasts))
 
+    @classmethod
+    def of_years(cls, years: Iterable[int]) -> list[Period]:
+        """The fewest periods that hold exactly these years."""
+        years = set(years)
+        firsts, lasts = (sorted(y for y in years if y + side not in years) for side in (-1, 1))
+        return list(map(cls, firsts, lasts))
+
     @property
     def label(self) -> str | None:
         """Text such as ``2006-1-2055-12``; ``None`` if an end is open."""

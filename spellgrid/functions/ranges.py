@@ -2,15 +2,77 @@
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from decimal import MAX_PREC, Context, Decimal, InvalidOperation
-from itertools import chain, count, takewhile
+from itertools import chain, count, groupby, islice, pairwise, takewhile
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Number = int | float | str | Decimal
 RangeSpec = Number | Sequence[Number] | Sequence[Sequence[Number]]
 
 _EXACT = Context(prec=MAX_PREC)
+_LISTED_IN_FILTERS = 3
+
+
+@dataclass(frozen=True)
+class Integers:
+    """A set of whole numbers, kept as ranges so that its size costs no memory."""
+
+    ranges: frozenset[range]
+
+    @classmethod
+    def of(cls, numbers: Iterable[int]) -> Integers:
+        if isinstance(numbers, cls):
+            return numbers
+        return cls(frozenset(range(number, number + 1) for number in numbers))
+
+    def __bool__(self) -> bool:
+        return any(self.ranges)
+
+    def __contains__(self, number: int) -> bool:
+        return any(number in part for part in self.ranges)
+
+    def __iter__(self) -> Iterator[int]:
+        return (number for number, _ in groupby(heapq.merge(*self.ranges)))
+
+    def __len__(self) -> int:
+        edges = sorted({edge for part in self.ranges for edge in (part.start, part.stop)})
+        total = 0
+        # Between two edges the same ranges are active, so their pattern repeats.
+        for start, stop in pairwise(edges):
+            period = math.lcm(*(part.step for part in self._within(start, stop).ranges))
+            repeats, rest = divmod(stop - start, period)
+            for times, width in ((repeats, period), (1, rest)):
+                total += times and times * sum(1 for _ in self._within(start, start + width))
+        return total
+
+    def __or__(self, other: Integers) -> Integers:
+        return Integers(self.ranges | other.ranges)
+
+    def without(self, number: int) -> Integers:
+        return self._within(-(2**63), number) | self._within(number + 1, 2**63)
+
+    def holds(self, column: Column | str) -> Column:
+        """Whether a column's value is in the set, as a filter that reaches the file scan."""
+        value = F.col(column) if isinstance(column, str) else column
+        listed = {part for part in self.ranges if not part[_LISTED_IN_FILTERS:]}
+        condition = value.isin(sorted(set(chain(*listed)))) if listed else F.lit(False)
+        for part in self.ranges - listed:
+            in_step = part.step == 1 or F.pmod(value, F.lit(part.step)) == part.start % part.step
+            condition |= value.between(part[0], part[-1]) & in_step
+        return condition
+
+    def _within(self, start: int, stop: int) -> Integers:
+        def before(part: range, edge: int) -> int:
+            return max(-((part.start - edge) // part.step), 0)
+
+        cut = (part[before(part, start) : before(part, stop)] for part in self.ranges)
+        return Integers(frozenset(filter(None, cut)))
 
 
 def to_decimal(number: object) -> Decimal:
@@ -39,26 +101,43 @@ def expand(spec: RangeSpec) -> Iterator[Decimal]:
     """
     if not _is_list(spec):
         return iter([to_decimal(spec)])
-    ranges = spec if all(_is_list(item) for item in spec) else [spec]
-    return chain(*[_expand_range(item) for item in ranges])
+    return chain(*[_expand_range(*bounds) for bounds in _ranges_of(spec)])
 
 
-def expand_integers(spec: RangeSpec) -> tuple[int, ...]:
-    return tuple(sorted({to_integer(value) for value in expand(spec)}))
+def expand_integers(spec: RangeSpec) -> Integers:
+    if not _is_list(spec):
+        return Integers.of([to_integer(spec)])
+    parts = set()
+    for start, stop, step in _ranges_of(spec):
+        if start < stop:
+            first, end = to_integer(start), to_integer(math.ceil(stop))
+            parts.add(range(first, end, to_integer(step) if start + step < stop else end - first))
+    return Integers(frozenset(parts))
 
 
-def expand_floats(spec: RangeSpec) -> tuple[float, ...]:
-    return tuple(sorted({float(value) for value in expand(spec)}))
+def expand_floats(spec: RangeSpec, most: int = 100_000) -> tuple[float, ...]:
+    """The distinct values in order. More than ``most`` are refused, since they are held at once."""
+    values = list(islice(expand(spec), most + 1))
+    if len(values) > most:
+        raise ValueError(f"one run cannot take more than {most} thresholds; divide the ranges")
+    return tuple(sorted(set(map(float, values))))
 
 
 def _is_list(item: object) -> bool:
     return isinstance(item, (list, tuple))
 
 
-def _expand_range(bounds: Sequence[Number]) -> Iterator[Decimal]:
-    if len(bounds) != 3:
-        raise ValueError(f"a range needs start, stop and step, not {len(bounds)} entries")
-    start, stop, step = (to_decimal(bound) for bound in bounds)
-    if step <= 0:
-        raise ValueError(f"a range needs a positive step, not {step}")
+def _ranges_of(spec: Sequence) -> list[tuple[Decimal, Decimal, Decimal]]:
+    ranges = []
+    for bounds in spec if all(_is_list(item) for item in spec) else [spec]:
+        if len(bounds) != 3:
+            raise ValueError(f"a range needs start, stop and step, not {len(bounds)} entries")
+        start, stop, step = (to_decimal(bound) for bound in bounds)
+        if step <= 0:
+            raise ValueError(f"a range needs a positive step, not {step}")
+        ranges.append((start, stop, step))
+    return ranges
+
+
+def _expand_range(start: Decimal, stop: Decimal, step: Decimal) -> Iterator[Decimal]:
     return takewhile(lambda value: value < stop, (_EXACT.fma(i, step, start) for i in count()))

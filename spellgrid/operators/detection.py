@@ -24,17 +24,20 @@ from spellgrid.scratch import stage
 
 
 def detect(
-    series: DailySeries, threshold: Threshold, min_duration: int = MIN_DURATION
+    series: DailySeries, threshold: Threshold, min_duration: int = MIN_DURATION, below: bool = False
 ) -> Detection:
-    """Find events: maximal runs of ``min_duration`` or more days at or above the threshold."""
-    return Detection.of(threshold.attach(series), min_duration)
+    """Find events: maximal runs of ``min_duration`` or more days at or above the threshold.
+
+    With ``below``, the days at or below it count instead, as for cold spells.
+    """
+    return Detection.of(threshold.attach(series), min_duration, below)
 
 
 @dataclass(frozen=True)
 class Detection:
     """Views of one detection, from single days to one row per series.
 
-    ``run_days`` holds the days at or above their threshold, labelled with their runs of any
+    ``run_days`` holds the days that reach their threshold, labelled with their runs of any
     length. Unless it is staged, it and the views carry the column ``shard``; group by that too,
     and further steps per series need no shuffle.
     """
@@ -42,16 +45,20 @@ class Detection:
     series: DailySeries
     run_days: DataFrame
     min_duration: int
+    below: bool = False
     is_staged: bool = False
 
     @classmethod
-    def of(cls, series: DailySeries, min_duration: int = MIN_DURATION) -> Detection:
+    def of(
+        cls, series: DailySeries, min_duration: int = MIN_DURATION, below: bool = False
+    ) -> Detection:
         """Detect in series that already carry their ``quant``."""
         if min_duration < 1:
             raise ValueError("an event lasts at least one day")
-        hot = series.with_weeks(series.weeks.where("array_max(values) >= quant")).gathered()
-        exceedances = hot.days().where("value >= quant")
-        return cls(series, label_runs(exceedances, hot.grouping, hot.step), min_duration)
+        extreme, reaches = ("array_min", "<= quant") if below else ("array_max", ">= quant")
+        weeks = series.with_weeks(series.weeks.where(f"{extreme}(values) {reaches}")).gathered()
+        days = weeks.days().where(f"value {reaches}")
+        return cls(series, label_runs(days, weeks.grouping, weeks.step), min_duration, below)
 
     def staged(self) -> Detection:
         """Run the detection now, so that several views share one pass over the input."""
@@ -64,8 +71,9 @@ class Detection:
         return self.run_days.where("day_no = 1").select(*self._per_series_columns()).drop(SHARD)
 
     def runs(self) -> DataFrame:
-        """One row per run of any length."""
-        return summarise_runs(self.run_days, self._per_series_columns())
+        """One row per run of any length; its ``peak`` is its most extreme value."""
+        peak = "min(value)" if self.below else "max(value)"
+        return summarise_runs(self.run_days, self._per_series_columns(), peak)
 
     def events(self) -> DataFrame:
         """One row per event."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.operators.versions import latest
@@ -17,14 +17,18 @@ def job_states(polls: DataFrame) -> DataFrame:
     return latest(polls.select("job_id", "polled_at", *_STATE), ["job_id"], "polled_at")
 
 
-def hourly_progress(states: DataFrame) -> DataFrame:
-    """Count the open, successful and failed jobs and sum their cost, by starting hour."""
+def start_hour() -> Column:
     start = F.col("start_time")
     # date_trunc would pass through the session's time zone, which shifts an hour each spring.
     hour = F.to_date(start).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(start))
+    return hour.alias("start_hour")
+
+
+def hourly_progress(states: DataFrame) -> DataFrame:
+    """Count the open, successful and failed jobs and sum their cost, by starting hour."""
     terminated = F.col("status") == TERMINATED
     successful = F.col("successful").eqNullSafe(True)
-    return states.groupBy(hour.alias("start_hour")).agg(
+    return states.groupBy(start_hour()).agg(
         F.count("*").alias("jobs"),
         F.count_if(~terminated).alias("unfinished"),
         F.count_if(terminated & successful).alias("succeeded"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType
 
 from spellgrid.functions.dates import ALL_TIME, Period, parse_time
-from spellgrid.functions.sql import is_one_of, named
+from spellgrid.functions.ranges import Integers
+from spellgrid.functions.sql import named
 from spellgrid.functions.values import nan_to_null
 from spellgrid.keys import CELL, PRECIPITATION, SERIES, TEMPERATURE, VARIABLES
 
@@ -53,7 +54,7 @@ def select_observations(
     variables: Sequence[str],
     binding: Binding = STANDARD_BINDING,
     period: Period = ALL_TIME,
-    members: Sequence[int] | None = None,
+    members: Iterable[int] | None = None,
 ) -> DataFrame:
     """Keep a period and members, under the names ``[member_id,] lat, lon, time, *variables``."""
     if members is not None and not binding.member:
@@ -67,7 +68,7 @@ def select_observations(
         time_column(table, binding.time).alias("time"),
         *[named(variable) for variable in variables],
     ).where(period.contains(F.col("time")))
-    return bound if members is None else bound.where(is_one_of("member_id", members))
+    return bound if members is None else bound.where(Integers.of(members).holds("member_id"))
 
 
 def stack_values(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spellgrid.functions.sql import sql_columns
 from spellgrid.functions.values import magnitude_bin
+from spellgrid.operators.shards import SHARD, shard_by
 from spellgrid.scratch import stage
 
 MAX_BRACKET_SIZE = 200_000
@@ -40,18 +41,20 @@ def exact_quantiles(
     keys: Sequence[str],
     probabilities: Sequence[float],
     *,
-    of: str = "value",
+    packed: str | None = None,
     max_bracket_size: int = MAX_BRACKET_SIZE,
 ) -> DataFrame:
     """Give ``keys``, ``n``, ``probability`` and the linearly interpolated ``quant``.
 
-    ``of`` is the SQL expression of a row's value, or a generator of several. Missing keys and
-    values are ignored. ``rows`` is read at least twice.
+    A row has one ``value``, or an array of values in the column named ``packed``. Missing keys
+    and values are ignored. ``rows`` is read at least twice.
     """
     neighbours = [
         f"{edge}((n - 1) * {float(p)!r}D)" for p in probabilities for edge in ("floor", "ceil")
     ]
-    picked = order_statistics(rows, keys, neighbours, of=of, max_bracket_size=max_bracket_size)
+    picked = order_statistics(
+        rows, keys, neighbours, packed=packed, max_bracket_size=max_bracket_size
+    )
     quant = _interpolated("picks[2 * i]", "picks[2 * i + 1]")
     return _per_probability(picked, keys, probabilities, quant)
 
@@ -74,40 +77,45 @@ def order_statistics(
     keys: Sequence[str],
     ranks: Sequence[str],
     *,
-    of: str = "value",
+    packed: str | None = None,
     max_bracket_size: int = MAX_BRACKET_SIZE,
 ) -> DataFrame:
     """Give ``keys``, the group size ``n`` and ``picks``, the values at zero-based ``ranks``.
 
-    Each rank is a SQL expression of ``n``.
+    Each rank is a SQL expression of ``n``. Ranks that fall into one bin share its bracket.
     """
-    values = rows.selectExpr(*keys, f"{of} AS x").dropna()
+    value, highest = (f"explode({packed})", f"array_max({packed})") if packed else ("value",) * 2
+    values = rows.selectExpr(*keys, f"{value} AS x").dropna()
     bins = values.withColumn("bin", magnitude_bin(F.col("x"), _BINS_PER_DOUBLING))
-    histogram = _histogram(bins, keys).selectExpr("*", "total AS n")
-    wanted = histogram.selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (pick, rank)")
-    brackets = stage(_bins_holding_rank(wanted, keys))
+    wanted = ", ".join(f"({pick} AS pick, bigint({r}) AS rank)" for pick, r in enumerate(ranks))
+    histogram = _histogram(bins, keys).selectExpr("*", "total AS n", f"array({wanted}) AS wanted")
+    brackets = stage(_bins_holding_ranks(histogram, keys))
 
     def values_inside(chosen: DataFrame) -> DataFrame:
-        candidates = rows.join(chosen, list(keys)).selectExpr(*chosen.columns, f"{of} AS x")
-        return candidates.where("x BETWEEN low AND high")
+        reaching = rows.join(chosen, list(keys)).where(f"{highest} >= low")
+        return reaching.selectExpr(*chosen.columns, f"{value} AS x").where("x BETWEEN low AND high")
 
-    identity = [*keys, "n", "pick", "rank"]
+    identity = [*keys, "n", "wanted"]
     too_full = f"low < high AND size > {max_bracket_size}"
     while not brackets.where(too_full).isEmpty():
         bins = values_inside(brackets.where(too_full)).selectExpr(
             "*", f"floor((x - low) / (high - low) * {_BINS_PER_SPLIT}) AS bin"
         )
-        narrowed = _bins_holding_rank(_histogram(bins, identity), keys)
+        narrowed = _bins_holding_ranks(_histogram(bins, identity), keys)
         brackets = stage(brackets.where(f"NOT ({too_full})").unionByName(narrowed))
 
-    looked_up = (
-        values_inside(brackets.where("low < high"))
-        .groupBy(*identity)
-        .agg(F.expr("sort_array(collect_list(x))[int(rank)] AS x"))
+    # A bracket of equal values needs no second look: its one value answers every rank in it.
+    tied = brackets.where("low = high").selectExpr("*", "low AS x")
+    inside = shard_by(values_inside(brackets.where("low < high")).unionByName(tied), keys)
+    at_rank = "ranked[int(least(w.rank, size(ranked) - 1))]"
+    return (
+        inside.groupBy(SHARD, *identity)
+        .agg(F.expr("sort_array(collect_list(x)) AS ranked"))
+        .selectExpr(SHARD, *keys, "n", f"transform(wanted, w -> (w.pick, {at_rank} AS x)) AS found")
+        .groupBy(SHARD, *keys, "n")
+        .agg(F.expr("sort_array(flatten(collect_list(found))).x AS picks"))
+        .drop(SHARD)
     )
-    tied = brackets.where("low = high").selectExpr(*identity, "low AS x")
-    picks = F.expr("sort_array(collect_list(struct(pick, x))).x AS picks")
-    return looked_up.unionByName(tied).groupBy(*keys, "n").agg(picks)
 
 
 def _doubles(numbers: Sequence[float]) -> str:
@@ -142,7 +150,9 @@ def _histogram(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _bins_holding_rank(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep each pick's bin, with the rank now counted from that bin's lowest value."""
-    holding = histogram.where("rank >= below AND rank < below + size")
-    return holding.selectExpr(*keys, "n", "pick", "rank - below AS rank", "size", "low", "high")
+def _bins_holding_ranks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the bins that hold ``wanted`` ranks, which now count from the bin's lowest value."""
+    held = "filter(wanted, w -> w.rank >= below AND w.rank < below + size)"
+    shifted = f"transform({held}, w -> (w.pick AS pick, w.rank - below AS rank)) AS wanted"
+    holding = histogram.where(f"size({held}) > 0")
+    return holding.selectExpr(*keys, "n", shifted, "size", "low", "high")

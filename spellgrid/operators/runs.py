@@ -11,6 +11,8 @@ from spellgrid.functions.dates import Step
 from spellgrid.functions.sql import sql_columns
 from spellgrid.keys import CELL, GRID_STEP
 from spellgrid.operators.running import running_totals
+from spellgrid.scratch import stage
+from spellgrid.sources.layout import ROWS_BEFORE, ROWS_IN_GROUP
 
 MIN_DURATION = 3
 
@@ -38,14 +40,16 @@ def label_runs(days: DataFrame, keys: Sequence[str], step: Step = Step.CALENDAR_
     )
 
 
-def summarise_runs(run_days: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
+def summarise_runs(
+    run_days: DataFrame, by: Sequence[str], peak: str = "max(value)", **more: str
+) -> DataFrame:
     """One row per run, with its dates, length, peak and mean, and ``more`` SQL aggregates."""
     return run_days.groupBy(*by, "run_no").agg(
         *sql_columns(
             start_day="min(day)",
             end_day="max(day)",
             duration="count(*)",
-            peak="max(value)",
+            peak=peak,
             mean_value="avg(value)",
             **more,
         )
@@ -83,17 +87,19 @@ def number_event_days(
     ``group_id`` numbers runs and ``row_num`` their days. Both start at 1 in each ``scope``,
     follow the remaining keys and then time, and count short runs too. No step orders all days:
     each series is numbered alone and shifted by the counts of the series before it.
-    ``run_days`` is read more than once, so it should be a stored table.
+    ``run_days`` is read twice, so it should be a stored table.
+
+    The rows also say where their series lies among the event days of its scope, which lets a
+    table store them in order without sampling them.
     """
-    per_series = run_days.groupBy(*keys).agg(
-        *sql_columns(runs="sum(is_start)", days="count(*)"), *event_metrics(min_duration)
-    )
+    counts = sql_columns(runs="sum(is_start)", days="count(*)")
+    per_series = stage(run_days.groupBy(*keys).agg(*counts, *event_metrics(min_duration)))
     leading = [key for key in keys if key not in (*scope, *CELL)]
     latitude_band = F.struct(*leading, F.floor(F.col("lat") / GRID_STEP).alias("band"))
-    shifted = running_totals(per_series, scope, latitude_band, CELL, ["runs", "days"])
+    shifted = running_totals(per_series, scope, latitude_band, CELL, ["runs", "days", "event_days"])
     return (
         run_days.where(f"duration >= {min_duration}")
-        .join(shifted.hint("shuffle_hash"), list(keys))
+        .join(stage(shifted.where("events > 0")), list(keys))
         .selectExpr(
             *run_days.columns,
             "events",
@@ -101,5 +107,7 @@ def number_event_days(
             "intensity",
             "runs_before + run_no AS group_id",
             "days_before + day_no AS row_num",
+            f"event_days_before AS {ROWS_BEFORE}",
+            f"event_days_total AS {ROWS_IN_GROUP}",
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.functions.dates import ALL_TIME, Period, Step, is_leap_day
+from spellgrid.functions.ranges import Integers
 from spellgrid.functions.sql import is_one_of
 from spellgrid.keys import SERIES, TEMPERATURE
 from spellgrid.operators.observations import (
@@ -33,8 +34,8 @@ class DailySeries:
     means, null for an absent day), and any columns attached since, such as a threshold.
 
     Rows are combined map-side and shuffled by series and week, which spreads even the hottest
-    series. After that it is no longer than the calendar, however often its rows repeated. A week
-    in each row leaves a seventh of the rows to shuffle, sort and join.
+    series. After that a series of calendar days is no longer than the calendar, however often its
+    rows repeated. A week in each row leaves a seventh of the rows to shuffle, sort and join.
     """
 
     weeks: DataFrame
@@ -71,7 +72,7 @@ class DailySeries:
         *,
         binding: Binding = STANDARD_BINDING,
         period: Period = ALL_TIME,
-        members: Sequence[int] | None = None,
+        members: Iterable[int] | None = None,
         positive_only: bool = False,
         step: Step = Step.CALENDAR_DAY,
     ) -> DailySeries:
@@ -106,8 +107,10 @@ class DailySeries:
 
     def days(self) -> DataFrame:
         """One row per daily value: the keys and attached columns, ``day`` and ``value``."""
+        # The outer form keeps Spark from adding a filter that would stop it sharing shuffles.
+        days = "posexplode_outer(values) AS (weekday, value)"
         return (
-            self.weeks.selectExpr("* EXCEPT (values)", "posexplode(values) AS (weekday, value)")
+            self.weeks.selectExpr("* EXCEPT (values)", days)
             .where("value IS NOT NULL")
             .selectExpr(
                 "* EXCEPT (week, weekday)", f"{_add_days('week', 'weekday', self.step)} AS day"
@@ -115,12 +118,12 @@ class DailySeries:
         )
 
     def narrowed(
-        self, variables: Sequence[str], period: Period, members: Sequence[int] | None
+        self, variables: Sequence[str], period: Period, members: Iterable[int] | None
     ) -> DailySeries:
         """Select from series that were formed already, as :meth:`from_observations` would."""
         weeks = self.weeks.where(is_one_of("event_kind", variables))
         if members is not None:
-            weeks = weeks.where(is_one_of("member_id", members))
+            weeks = weeks.where(Integers.of(members).holds("member_id"))
         if period != ALL_TIME:
             days = [F.expr(_add_days("week", str(day), self.step)) for day in range(_WEEK)]
             kept = [F.when(period.contains(day), F.col("values")[i]) for i, day in enumerate(days)]
@@ -138,11 +141,18 @@ class DailySeries:
         """The columns by which to aggregate or window per series."""
         return (SHARD, *self.keys) if self.is_gathered else self.keys
 
+    @property
+    def is_bounded(self) -> bool:
+        """Whether the calendar limits a series, as it does not if exact times count."""
+        return self.step is not Step.EXACT_24_HOURS
+
     def ranked(self) -> DataFrame:
         """One row per series: its ``weeks`` as an array, and its values ``ranked`` ascending.
 
         A century of days takes under a megabyte.
         """
+        if not self.is_bounded:
+            raise ValueError("a series of exact times may be too long for one row")
         weeks = "collect_list(struct(week, values))"
         return self.weeks.groupBy(*self.grouping).agg(
             F.expr(f"{weeks} AS weeks"),
@@ -156,12 +166,13 @@ class DailySeries:
     def with_weeks(self, weeks: DataFrame, *more_keys: str) -> DailySeries:
         return replace(self, weeks=weeks, keys=(*self.keys, *more_keys))
 
-    def staged(self) -> DailySeries:
+    def staged(self, together: Sequence[str] | None = None) -> DailySeries:
         """Store the series for analyses that pass over them several times.
 
-        Each series is kept together, which lets later aggregations combine map-side.
+        Each series, or each group of the keys ``together``, is kept in as few files as its size
+        allows, which lets later aggregations combine map-side.
         """
-        return self.with_weeks(stage(self.weeks.repartition(*self.keys)))
+        return self.with_weeks(stage(self.weeks.hint("rebalance", *(together or self.keys))))
 
 
 def _add_days(time: str, days: str, step: Step) -> str:

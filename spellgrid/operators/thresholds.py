@@ -43,27 +43,31 @@ class Percentile(Threshold):
 
     def table(self, series: DailySeries) -> DataFrame:
         """The thresholds alone: their keys, ``n`` daily values, ``probability`` and ``quant``."""
+        if pool := self._unbounded_pool(series):
+            return exact_quantiles(series.weeks, pool, self.probabilities, packed="values")
         ranked = series.gathered().ranked().drop(SHARD, "weeks")
         return quantiles_of_ranked(ranked, self.probabilities)
 
     def attach(self, series: DailySeries) -> DailySeries:
-        series = series.gathered()
-        per_series = quantiles_of_ranked(series.ranked(), self.probabilities)
-        weeks = per_series.selectExpr("* EXCEPT (weeks)", "inline(weeks)")
+        if pool := self._unbounded_pool(series):
+            series = series.staged(together=pool)
+            weeks = series.weeks.join(stage(self.table(series)), pool)
+        else:
+            series = series.gathered()
+            per_series = quantiles_of_ranked(series.ranked(), self.probabilities)
+            weeks = per_series.selectExpr("* EXCEPT (weeks)", "inline(weeks)")
         return series.with_weeks(weeks, "probability")
 
+    def _unbounded_pool(self, series: DailySeries) -> list[str] | None:
+        """The keys of the values that share a quantile, unless the calendar limits their number."""
+        return None if series.is_bounded else list(series.keys)
+
 
 class PooledPercentile(Percentile):
     """Exact quantiles of a cell's daily values over all members. Runs stay within a member."""
 
-    def table(self, series: DailySeries) -> DataFrame:
-        cell = series.keys_without("member_id")
-        return exact_quantiles(series.weeks, cell, self.probabilities, of="explode(values)")
-
-    def attach(self, series: DailySeries) -> DailySeries:
-        series = series.staged()
-        weeks = series.weeks.join(stage(self.table(series)), series.keys_without("member_id"))
-        return series.with_weeks(weeks, "probability")
+    def _unbounded_pool(self, series: DailySeries) -> list[str]:
+        return series.keys_without("member_id")
 
 
 class ApproximatePercentile(Percentile):
@@ -74,13 +78,18 @@ class ApproximatePercentile(Percentile):
         self.accuracy = accuracy
 
     def table(self, series: DailySeries) -> DataFrame:
-        series = series.gathered()
-        return approximate_quantiles(
-            series.days(), series.grouping, self.probabilities, self.accuracy
-        ).drop(SHARD)
+        """The thresholds alone. Sketches combine map-side, so no series is brought together."""
+        # Looking at every column keeps this branch's shuffles equal to those of the weeks.
+        days = series.days().dropna()
+        return approximate_quantiles(days, series.grouping, self.probabilities, self.accuracy)
 
     def attach(self, series: DailySeries) -> DailySeries:
-        weeks = series.weeks.join(self.table(series).hint("shuffle_hash"), list(series.keys))
+        # Finding runs needs each series in one place anyway, so the sketches and their join use
+        # that shuffle. An equality on the keys themselves would make the join shuffle again.
+        series, keys = series.gathered(), F.struct(*series.keys)
+        estimates = self.table(series).withColumn("owners", F.array(keys)).drop(*series.keys)
+        weeks = series.weeks.join(estimates.hint("shuffle_hash"), SHARD)
+        weeks = weeks.where(F.array_contains("owners", keys)).drop("owners")
         return series.with_weeks(weeks, "probability")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.functions.values import nan_to_null
@@ -16,7 +16,7 @@ DAY_KEY = (*SERIES, "day")
 _BEFORE_ALL_DELIVERIES = -(2**63)
 
 
-def latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+def latest(rows: DataFrame, key: Sequence[str], version: Column | str) -> DataFrame:
     """Keep each key's row with the highest version. Rows that share a version must be equal."""
     others = [name for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*[F.max_by(name, version).alias(name) for name in others])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellgrid.functions.dates import Period
 from spellgrid.keys import SERIES
 from spellgrid.operators.observations import daily_means, split_unkeyed
 from spellgrid.operators.quality import gaps, quality_report
@@ -22,8 +24,8 @@ from spellgrid.sources.results import (
     REASON_COLUMN,
     VARIABLE_COLUMNS,
 )
-from spellgrid.sources.upsert import upsert
-from spellgrid.sources.warehouse import Partition, Warehouse
+from spellgrid.sources.upsert import KeyedTable
+from spellgrid.sources.warehouse import Warehouse
 
 DAILY_OBSERVATIONS = Layout(
     "One row per member, cell and day",
@@ -74,12 +76,13 @@ def observations_upsert(
 ) -> DataFrame:
     """Merge the feed's new days and corrections into the stored daily archive.
 
-    The first run stores the archive. Only the partitions that the feed touches are rewritten.
+    The first run stores the archive. A merge writes only the days that the feed names.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    table = warehouse.table("daily_archive", DAILY_ARCHIVE.partitioned_by_date("day", grain))
-    table.load_once(lambda: archive_versions(read_table(spark, data_dir, "observations")))
-    upsert(table, feed_versions(read_table(spark, data_dir, "observation_feed")), settle_days)
+    layout = DAILY_ARCHIVE.partitioned_by_date("day", grain)
+    table = KeyedTable(warehouse, "daily_archive", layout, DAY_KEY)
+    table.base.load_once(lambda: archive_versions(read_table(spark, data_dir, "observations")))
+    table.upsert(feed_versions(read_table(spark, data_dir, "observation_feed")), settle_days)
     return table.read()
 
 
@@ -100,8 +103,11 @@ def incremental_event_refresh(
     )
     delivered = feed_versions(feed)
 
-    def current_days(wanted: DataFrame, _: Sequence[Partition]) -> DataFrame:
-        dated = observations.withColumn("day", F.to_date("time"))
+    def current_days(wanted: DataFrame) -> DataFrame:
+        years = [year for (year,) in wanted.select(F.year("day")).distinct().collect()]
+        in_years = [period.contains(F.col("time")) for period in Period.of_years(years)]
+        scanned = observations.where(reduce(or_, in_years, F.lit(False)))
+        dated = scanned.withColumn("day", F.to_date("time"))
         archived = archive_versions(dated.join(wanted, list(DAY_KEY), "left_semi"))
         return settle_days(archived.unionByName(delivered))
 

@@ -27,7 +27,7 @@ from spellgrid.sources.csv_files import export_csv, read_csv
 from spellgrid.sources.inputs import SCHEMAS, read_table
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import CELL_COLUMNS, QUANT_COLUMN
-from spellgrid.sources.warehouse import Warehouse
+from spellgrid.sources.warehouse import Warehouse, table_name
 
 ENSEMBLE_MEMBERS = (*range(1, 36), *range(101, 106))
 
@@ -76,15 +76,15 @@ def annual_cell_metrics(
 ) -> DataFrame:
     """Give each cell's heat waves and heat-wave days per year, and their intensity.
 
-    Each metric is also stored as a table of its own, in a column named after the model, ready to
-    be joined with those of other models.
+    Each metric is also stored as the table ``annual_<metric>_<model>``, in a column named after
+    the model, ready to be joined with those of other models.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     detection = heat_waves_in_means(_means(spark, data_dir), probability)
     metrics = stage(per_year(detection.metrics(), years).select(*CELL, *ANNUAL_METRICS))
     for metric, meaning in ANNUAL_METRICS.items():
         layout = Layout(meaning, CELL_COLUMNS | {model_name: ("DOUBLE", meaning)})
-        table = warehouse.table(f"annual_{metric}", layout)
+        table = warehouse.table(table_name(f"annual_{metric}", model_name), layout)
         table.replace(metrics.select(*CELL, F.col(metric).alias(model_name)))
     return metrics
 
@@ -129,11 +129,12 @@ def save_thresholds(
     data_dir: str,
     warehouse: Warehouse | None = None,
     probability: float = STANDARD_PROBABILITY,
+    output: str | None = None,
 ) -> DataFrame:
     """Save each cell's percentile of the ensemble mean as CSV, for later runs to measure by."""
-    warehouse = warehouse or Warehouse.fresh(spark)
-    thresholds = Percentile(probability).table(mean_series(_means(spark, data_dir)))
-    return export_csv(thresholds.select(*CELL, "quant"), warehouse.path("cell_thresholds.csv"))
+    output = (warehouse or Warehouse.fresh(spark)).new_output(output, "cell_thresholds.csv")
+    thresholds = Percentile(probability).table(mean_series(_means(spark, data_dir)).staged())
+    return export_csv(thresholds.select(*CELL, "quant"), output)
 
 
 def model_quantiles(
@@ -141,11 +142,12 @@ def model_quantiles(
     data_dir: str,
     warehouse: Warehouse | None = None,
     probability: float = STANDARD_PROBABILITY,
+    output: str | None = None,
 ) -> DataFrame:
     """Save every model's own percentile in each cell as CSV."""
-    warehouse = warehouse or Warehouse.fresh(spark)
+    output = (warehouse or Warehouse.fresh(spark)).new_output(output, "model_quantiles.csv")
     quantiles = quantile_per_model(read_table(spark, data_dir, "ensemble_wide"), probability)
-    return export_csv(quantiles, warehouse.path("model_quantiles.csv"))
+    return export_csv(quantiles, output)
 
 
 def ensemble_mean_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +160,13 @@ def long_to_wide_export(
     data_dir: str,
     warehouse: Warehouse | None = None,
     members: Sequence[int] = ENSEMBLE_MEMBERS,
+    output: str | None = None,
 ) -> DataFrame:
     """Export the archive's temperatures as wide CSV, the form that the jobs above read."""
-    warehouse = warehouse or Warehouse.fresh(spark)
+    output = (warehouse or Warehouse.fresh(spark)).new_output(output, "ensemble_wide.csv")
     observations = read_table(spark, data_dir, "observations")
     series = DailySeries.from_observations(observations, members=members)
-    return export_csv(members_to_columns(series, members), warehouse.path("ensemble_wide.csv"))
+    return export_csv(members_to_columns(series, members), output)
 
 
 def _means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,18 @@ def extremes_heavy_precipitation(
     return extremes_all_members(spark, data_dir, warehouse, variable=PRECIPITATION)
 
 
+def cold_spells(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    probability: float = 0.02,
+) -> DataFrame:
+    """Store all members' spells at or below a low percentile, in a table of their own."""
+    sweep = Sweep.of(TEMPERATURE, probability)
+    config = RunConfig(sweep, "cold_spells", mode=Mode.ALL_MEMBERS, below=True)
+    return run_in_folder(config, spark, data_dir, warehouse)
+
+
 def extremes_pooled_from_config(
     spark: SparkSession,
     data_dir: str,

@@ -22,6 +22,12 @@ WITH {daily(f"{TEMPERATURE} AND {_FIFTY_YEARS}")}, {quantiles(0.98)}, {detection
 SELECT member_id, {EVENT_DAY_COLUMNS}, 98 AS percentile, event_kind FROM event_days
 """
 
+COLD_SPELL_DAYS = f"""
+WITH {daily()}, {quantiles(0.02)},
+     {detection("SELECT * FROM daily NATURAL JOIN thresholds WHERE value <= quant")}
+SELECT member_id, {EVENT_DAY_COLUMNS}, 2 AS percentile, event_kind FROM event_days
+"""
+
 POOLED_EVENT_DAYS = f"""
 WITH {daily(_FIFTY_YEARS)}, {quantiles(0.98, by="event_kind, lat, lon")}, {detection()}
 SELECT member_id, {EVENT_DAY_COLUMNS}, 98 AS percentile, event_kind FROM event_days

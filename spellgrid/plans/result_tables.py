@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellgrid.audit import audit_partitions, repair_partitions
 from spellgrid.config import Mode, RunConfig, Sweep
+from spellgrid.functions.dates import Period
 from spellgrid.functions.labels import percentile_label
-from spellgrid.keys import SERIES, TEMPERATURE
+from spellgrid.keys import SERIES, TEMPERATURE, VARIABLES
 from spellgrid.operators.detection import detect
 from spellgrid.operators.thresholds import Percentile
-from spellgrid.plans.common import run_in_folder, temperature_series
+from spellgrid.plans.common import FIRST_FIFTY_YEARS, run_in_folder, temperature_series
+from spellgrid.resume import members_of
 from spellgrid.scratch import stage, staging_scope
 from spellgrid.sources.csv_files import export_csv
-from spellgrid.sources.results import ALL_MEMBERS, EVENT_DAY_COLUMNS, with_result_columns
+from spellgrid.sources.inputs import read_table
+from spellgrid.sources.results import ALL_MEMBERS, BY_MEMBER, EVENT_DAY_COLUMNS, with_result_columns
 from spellgrid.sources.warehouse import Table, Warehouse, literal_rows
 
 
@@ -59,17 +66,51 @@ def result_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def result_table_audit(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    percentiles: Sequence[int] = (95, 98),
+    variables: Sequence[str] = VARIABLES,
+    members: Sequence[int] | None = None,
+    period: Period = FIRST_FIFTY_YEARS,
+) -> DataFrame:
+    """Repair the doubled, incomplete and unwritten partitions of a result table, and report.
+
+    The first run stores ``stored_results`` as ``audited_results``. Every combination of the given
+    percentiles, variables and members is expected, by default with all observed members. Returns
+    each partition's state before the repair, and its rows, events and mean value after it.
+    """
+    table = (warehouse or Warehouse.fresh(spark)).table("audited_results", BY_MEMBER)
+    table.load_once(lambda: read_table(spark, data_dir, "stored_results"))
+    observations, keys = read_table(spark, data_dir, "observations"), list(BY_MEMBER.partition_by)
+    members = members_of(observations) if members is None else members
+    combinations = product(percentiles, variables, members)
+    expected = [dict(zip(keys, map(str, combination))) for combination in combinations]
+    findings = stage(audit_partitions(table, expected))
+    repair_partitions(table, findings, observations, period)
+    figures = [
+        F.count("*").alias("final_rows"),
+        F.count_distinct("group_id").alias("events"),
+        F.avg("climate_index").alias("mean_value"),
+    ]
+    repaired = table.read().groupBy(*keys).agg(*figures)
+    return findings.join(repaired, keys, "left").fillna(0, ["final_rows", "events"])
+
+
 def result_preview_export(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     probability: float = 0.99,
     rows: int = 1000,
+    output: str | None = None,
 ) -> DataFrame:
     """Store all members' heat-wave days, and export the table's first rows as one CSV file."""
     warehouse = warehouse or Warehouse.fresh(spark)
+    output = warehouse.new_output(output, "preview.csv")
     sweep = Sweep.of(TEMPERATURE, probability)
     config = RunConfig(sweep, "previewed_extremes", mode=Mode.ALL_MEMBERS)
     stored = run_in_folder(config, spark, data_dir, warehouse)
     first = stored.select("member_id", *EVENT_DAY_COLUMNS).orderBy(*SERIES, "time_list").limit(rows)
-    return export_csv(first, warehouse.path("preview.csv"))
+    return export_csv(first, output)

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cache, partial
 from typing import Any
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from spellgrid.config import RunConfig, Sweep, read_settings, written_period
-from spellgrid.functions.labels import member_label, percentile_label
+from spellgrid.config import RunConfig, Sweep
 from spellgrid.keys import VARIABLES
+from spellgrid.operators.detection import Detection
+from spellgrid.operators.grids import check_configs, combinations
 from spellgrid.runner import Run, TableReader, share_scans
 from spellgrid.scratch import staging_scope
 from spellgrid.sources.inputs import read_table
@@ -27,10 +26,6 @@ REJECTED_CONFIGS = Layout(
     {"config_id": ("BIGINT", "The configuration"), "reason": ("STRING", "The first fault found")},
 )
 
-_SWEEP_TYPE = (
-    "variables ARRAY<STRING>, probabilities ARRAY<DOUBLE>, levels ARRAY<DOUBLE>, "
-    "members ARRAY<BIGINT>, percentile_period STRING, reason STRING"
-)
 _REPORT_TYPE = (
     "config_id BIGINT, status STRING, reason STRING, mode STRING, output_table STRING, "
     "combinations BIGINT, events BIGINT, event_days BIGINT"
@@ -45,33 +40,10 @@ def parameter_grid(
     Configurations whose sweep is invalid are stored with their reason as ``rejected_configs``.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    # Marked as nondeterministic so that filters on its fields do not evaluate it again.
-    read_sweeps = F.pandas_udf(_read_sweeps, _SWEEP_TYPE).asNondeterministic()
-    sweeps = (
-        read_table(spark, data_dir, "run_configs")
-        .select("config_id", read_sweeps("config_json").alias("sweep"))
-        .select("config_id", "sweep.*")
-    )
-    rejected = sweeps.where(F.col("reason").isNotNull())
+    checked = check_configs(read_table(spark, data_dir, "run_configs"), VARIABLES)
+    rejected = checked.where("reason IS NOT NULL")
     warehouse.table("rejected_configs", REJECTED_CONFIGS).replace(rejected)
-    # A sweep has probabilities or levels, never both, so zipping pads the other with nulls.
-    thresholds = F.arrays_zip(
-        F.col("probabilities").alias("quant"), F.col("levels").alias("set_quantile")
-    )
-    return (
-        sweeps.withColumn("member_id", F.explode("members"))
-        .withColumn("event_kind", F.explode("variables"))
-        .select("*", F.inline(thresholds))
-        .select(
-            "config_id",
-            member_label(F.col("member_id")).alias("member_id"),
-            "event_kind",
-            "quant",
-            percentile_label(F.col("quant")).alias("percentile"),
-            "set_quantile",
-            "percentile_period",
-        )
-    )
+    return combinations(checked)
 
 
 def config_batch_run(
@@ -155,23 +127,14 @@ class _Batch:
         """One table's runs take turns, since their appends would share its commit folder."""
         own = [run for run in runs if run.config.target.lower() == target]
         with staging_scope(self.warehouse.spark):
-            return {run.config: run.write_to(self.tables[target]).totals() for run in own}
+            return {run.config: _totals(run.write_to(self.tables[target])) for run in own}
+
+
+def _totals(detections: list[Detection]) -> dict[str, int]:
+    each = [detection.totals() for detection in detections]
+    return {name: sum(totals[name] for totals in each) for name in each[0]}
 
 
 def _check_variables(sweep: Sweep) -> None:
     if unknown := [name for name in sweep.variables if name not in VARIABLES]:
         raise ValueError(f"unknown variable {unknown[0]!r}")
-
-
-def _read_sweep(text: str | None) -> dict[str, Any]:
-    try:
-        settings = read_settings(text)
-        sweep = Sweep.from_settings(settings)
-        _check_variables(sweep)
-    except ValueError as error:
-        return asdict(Sweep(())) | {"percentile_period": None, "reason": str(error)}
-    return asdict(sweep) | {"percentile_period": written_period(settings), "reason": None}
-
-
-def _read_sweeps(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_read_sweep(text) for text in texts])

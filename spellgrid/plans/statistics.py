@@ -16,7 +16,6 @@ from spellgrid.models.quantile_mapping import mapped_distribution, nearest_grid_
 from spellgrid.models.regimes import fit_regimes, regime_centres
 from spellgrid.operators.observations import usable_values
 from spellgrid.operators.quantiles import exact_quantiles
-from spellgrid.operators.runs import MIN_DURATION
 from spellgrid.operators.thresholds import Baseline
 from spellgrid.plans.common import (
     BASE_PERIOD,
@@ -126,24 +125,25 @@ def event_persistence_forecast(
     warehouse: Warehouse | None = None,
     probability: float = STANDARD_PROBABILITY,
     first_test_year: int = 2055,
+    output: str | None = None,
 ) -> DataFrame:
-    """Predict which hot days grow into heat waves, learning only from earlier years.
+    """Predict which hot days grow into heat waves, learning from the runs of earlier years.
 
-    Stores the model as ``persistence_model`` and its error as ``forecast_scores``.
+    Saves the model to ``output`` and stores its error as ``forecast_scores``.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
+    output = warehouse.new_output(output, "persistence_model")
     threshold = Baseline(read_table(spark, data_dir, "baseline_thresholds"), probability)
     measured = threshold.attach(temperature_series(spark, data_dir))
     runs = stage(persistence.run_starts(measured).drop("event_kind", "probability"))
     cutoff = datetime.date(first_test_year, 1, 1)
     held_out = runs.where(F.col("start_day") >= cutoff)
-    # A run whose outcome is still open on the first test day would leak later days into the model.
-    training = runs.where(F.date_add("start_day", MIN_DURATION - 1) <= cutoff)
+    training = runs.where(F.col("start_day") < cutoff)
     training_runs, events = training.agg(F.count("*"), F.count_if("became_event")).first()
     if training_runs:
         share = events / training_runs
         model = persistence.train(training)
-        model.save(warehouse.path("persistence_model"))
+        model.save(output)
         forecast = persistence.predict(model, held_out)
     else:
         share = 0.5

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from spellgrid.operators.versions import DAY_KEY
 from spellgrid.scratch import stage, staging_scope
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import QUANT_COLUMN, SERIES_COLUMNS
-from spellgrid.sources.warehouse import Partition, Warehouse
+from spellgrid.sources.upsert import KeyedTable
+from spellgrid.sources.warehouse import Warehouse
 
 EVENTS = Layout(
     "One row per heat wave",
@@ -34,9 +35,8 @@ EVENTS = Layout(
     order_by=(*SERIES, "start_day"),
 )
 
-# Given the wanted series and days and the date partitions that they fall into, returns at least
-# those days' current rows.
-DayReader = Callable[[DataFrame, Sequence[Partition]], DataFrame]
+# Given the wanted series and days, returns at least those days' current rows.
+DayReader = Callable[[DataFrame], DataFrame]
 
 _EVENT_KEY = [*SERIES, "start_day", "end_day"]
 
@@ -54,14 +54,15 @@ class EventTable:
     ) -> None:
         if isinstance(threshold, Percentile):
             raise ValueError("a percentile moves with the data; store it as a baseline first")
-        self.table = warehouse.table(name, EVENTS.partitioned_by_date("start_day", grain))
+        layout = EVENTS.partitioned_by_date("start_day", grain)
+        self.table = KeyedTable(warehouse, name, layout, [*SERIES, "start_day"])
         self.threshold = threshold
         self.min_duration = min_duration
 
     def build_once(self, observations: DataFrame) -> None:
         """Store the archive's events, unless an earlier run has."""
         events = self._detect(observations, Binding()).withColumn("is_new", F.lit(False))
-        self.table.load_once(lambda: stage(events))
+        self.table.base.load_once(lambda: stage(events))
 
     def refresh(self, changed: DataFrame, read_days: DayReader) -> None:
         """Extend, unite, split or withdraw events after the ``changed`` series and days.
@@ -71,24 +72,21 @@ class EventTable:
         days within that distance, and all days of the stored events among them, hold every event
         that can differ, and cut none in two.
         """
-        self.table.finish_rewrite()
+        self.table.base.finish_rewrite()
         margin = max(self.min_duration - 1, 1)
         around = F.sequence(F.date_sub("day", margin), F.date_add("day", margin))
-        with staging_scope(self.table.spark):
+        with staging_scope(changed.sparkSession):
             nearby = stage(changed.select(*SERIES, F.explode(around).alias("day")).distinct())
-            touching = _with_days(self.table.read()).join(nearby, list(DAY_KEY), "left_semi")
+            ends = F.min("day").alias("first"), F.max("day").alias("last")
+            spans = stage(nearby.groupBy(*SERIES).agg(*ends))
+            of_series = self.table.matching(spans.select(*SERIES)).join(spans, list(SERIES))
+            candidates = of_series.where("end_day >= first AND start_day <= last")
+            touching = _with_days(candidates).join(nearby, list(DAY_KEY), "left_semi")
             stale = stage(touching.select(*_EVENT_KEY, "is_new").distinct())
-            region = nearby.unionByName(_with_days(stale).select(*DAY_KEY))
-            partitions = self.table.partitions_of(region.withColumnRenamed("day", "start_day"))
-            days = read_days(region, partitions).join(region, list(DAY_KEY), "left_semi")
-            fresh = (
-                self._detect(days, Binding(time="day"))
-                .join(stale, _EVENT_KEY, "left")
-                .fillna({"is_new": True})
-                .select(*EVENTS.columns)
-            )
-            kept = self.table.read(partitions).join(stale, _EVENT_KEY, "left_anti")
-            self.table.rewrite(kept.unionByName(fresh), cleared=self.table.partitions_of(stale))
+            region = stage(nearby.unionByName(_with_days(stale).select(*DAY_KEY)))
+            days = read_days(region).join(region, list(DAY_KEY), "left_semi")
+            fresh = self._detect(days, Binding(time="day")).join(stale, _EVENT_KEY, "left")
+            self.table.put(fresh.fillna({"is_new": True}), instead_of=stale)
 
     def _detect(self, rows: DataFrame, binding: Binding) -> DataFrame:
         series = DailySeries.from_observations(rows, binding=binding)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from spellgrid.operators.thresholds import Percentile
 from spellgrid.scratch import staging_scope
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import BY_MEMBER, with_result_columns
-from spellgrid.sources.warehouse import Partition, Warehouse, literal_rows
+from spellgrid.sources.warehouse import Partition, Warehouse, in_partitions, literal_rows
 
 PROGRESS = Layout(
     "Combinations of a sweep that are finished, with or without events",
@@ -75,28 +75,43 @@ class ResumableSweep:
             self._run_step([p for p in pending if p["member_id"] in in_step])
         return len(pending)
 
-    def _members(self) -> Sequence[int]:
-        if self.sweep.member_filter is not None:
-            return self.sweep.member_filter
-        members = self.observations.select("member_id").dropna().distinct()
-        return sorted(row.member_id for row in members.collect())
+    def _members(self) -> Iterable[int]:
+        listed = self.sweep.member_filter
+        return members_of(self.observations) if listed is None else listed
 
     def _run_step(self, step: Sequence[Partition]) -> None:
-        spark = self.table.spark
-        percentiles = {int(partition["percentile"]) for partition in step}
-        probabilities = [p for p in self.sweep.probabilities if percentile_of(p) in percentiles]
-        series = DailySeries.from_observations(
-            self.observations,
-            sorted({partition["event_kind"] for partition in step}),
-            period=self.period,
-            members=sorted({int(partition["member_id"]) for partition in step}),
-        )
-        in_step = self.table.in_partitions(step)
-        measured = Percentile(*probabilities).attach(series)
-        labelled = measured.weeks.withColumn("percentile", percentile_label(F.col("probability")))
-        detection = Detection.of(measured.with_weeks(labelled.where(in_step)), self.min_duration)
         half_written = self.table.partitions_of(self.table.read(step))
-        with staging_scope(spark):
-            event_days = detection.numbered_event_days(restart_per_member=True)
-            self.table.replace(with_result_columns(event_days), cleared=half_written)
-        self.progress.append(literal_rows(spark, step))
+        with staging_scope(self.table.spark):
+            event_days = partition_rows(
+                self.observations, step, self.sweep.probabilities, self.period, self.min_duration
+            )
+            self.table.replace(event_days, cleared=half_written)
+        self.progress.append(literal_rows(self.table.spark, step))
+
+
+def members_of(observations: DataFrame) -> list[int]:
+    members = observations.select("member_id").dropna().distinct()
+    return sorted(row.member_id for row in members.collect())
+
+
+def partition_rows(
+    observations: DataFrame,
+    partitions: Sequence[Partition],
+    probabilities: Iterable[float],
+    period: Period,
+    min_duration: int = MIN_DURATION,
+) -> DataFrame:
+    """The result rows of just some combinations of percentile, variable and member."""
+    percentiles = {int(partition["percentile"]) for partition in partitions}
+    series = DailySeries.from_observations(
+        observations,
+        sorted({partition["event_kind"] for partition in partitions}),
+        period=period,
+        members={int(partition["member_id"]) for partition in partitions},
+    )
+    wanted = [p for p in probabilities if percentile_of(p) in percentiles]
+    measured = Percentile(*wanted).attach(series)
+    labelled = measured.weeks.withColumn("percentile", percentile_label(F.col("probability")))
+    chosen = measured.with_weeks(labelled.where(in_partitions(partitions)))
+    event_days = Detection.of(chosen, min_duration).numbered_event_days(restart_per_member=True)
+    return with_result_columns(event_days)

@@ -7,13 +7,15 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.config import Mode, RunConfig, Sweep
 from spellgrid.functions.dates import Period
-from spellgrid.functions.labels import member_label, percentile_label
+from spellgrid.functions.labels import member_label, percentile_label, percentile_of
+from spellgrid.keys import NO_MEMBER
 from spellgrid.operators.detection import Detection, detect
 from spellgrid.operators.observations import STANDARD_BINDING, Binding
 from spellgrid.operators.series import DailySeries
@@ -40,8 +42,8 @@ def run(
     """Append a configuration's event days to its result table, which is created if absent.
 
     ``read`` returns an input table by name; ``spark.table`` will do. Nothing is written unless
-    the configuration fits its tables. With ``overwrite``, the partitions that receive rows lose
-    their earlier ones, so a rerun doubles nothing.
+    the configuration fits its tables. With ``overwrite``, the earlier rows of the same variables,
+    thresholds and members go, even if no event is found now, and all other rows stay.
     """
     prepared = Run.prepare(config, read)
     table = warehouse.table(config.target, prepared.layout)
@@ -66,32 +68,71 @@ class Run:
             raise ValueError("the ranges leave no combination to run")
         series = _series(config, read)
         layout = _layout(config, "member_id" in series.keys)
-        return cls(config, series, _threshold(config, layout, read), layout)
-
-    def write_to(self, table: Table, overwrite: bool = False) -> Detection:
-        """Run the detection, store its event days, and return it staged."""
-        detection = detect(self.series, self.threshold, self.config.min_duration).staged()
-        write = table.replace if overwrite else table.append
-        write(self._result_rows(detection))
-        log.info("wrote %d combinations to %s", self.config.sweep.combinations, table.name)
-        return detection
-
-    def _result_rows(self, detection: Detection) -> DataFrame:
-        config = self.config
-        numbered = detection.numbered_event_days(
-            restart_per_member=self.layout is not results.ALL_MEMBERS
-        )
-        probability = F.lit(None).cast("double") if config.sweep.levels else F.col("probability")
+        return cls(config, series, _threshold(config, read), layout)
+
+    def write_to(self, table: Table, overwrite: bool = False) -> list[Detection]:
+        """Run the detections, store their event days, and return them staged."""
+        config, detections, parts = self.config, [], []
+        for series, pooled in self._analyses():
+            threshold = self.threshold
+            if pooled and not config.sweep.levels:
+                threshold = PooledPercentile(*config.sweep.probabilities)
+            detections.append(detect(series, threshold, config.min_duration, config.below).staged())
+            parts.append(self._result_rows(detections[-1], pooled))
+        rows = reduce(DataFrame.unionByName, parts)
+        if overwrite:
+            table.replace_where(self._addressed(), rows)
+        else:
+            table.append(rows)
+        log.info("wrote %d combinations to %s", config.sweep.combinations, table.name)
+        return detections
+
+    def _analyses(self) -> list[tuple[DailySeries, bool]]:
+        """The series to examine, each with whether its members pool their threshold."""
+        if self.layout is not results.POOLED_AND_BY_MEMBER:
+            single = self.config.mode is Mode.SINGLE_MEMBER
+            return [(self.series, single and self.layout is results.ALL_MEMBERS)]
+        series = self.series.staged()
+        listed = self.config.sweep.members.without(NO_MEMBER).holds("member_id")
+        return [(series, True), (series.with_weeks(series.weeks.where(listed)), False)]
+
+    def _result_rows(self, detection: Detection, pooled: bool) -> DataFrame:
+        together = pooled or self.layout is results.ALL_MEMBERS
+        numbered = detection.numbered_event_days(restart_per_member=not together)
+        fixed = self.config.sweep.levels
+        probability = F.lit(None).cast("double") if fixed else F.col("probability")
+        labels = {"percentile": percentile_label(probability)}
         if self.layout is results.AGAINST_BASELINE:
             labels = {
                 "percentile": probability,
-                "percentile_period": F.lit(config.period_label or config.period.label),
+                "percentile_period": F.lit(self._period_label),
                 "member_id": member_label(F.col("member_id")),
             }
-        else:
-            labels = {"percentile": percentile_label(probability)}
+        elif self.layout is results.POOLED_AND_BY_MEMBER:
+            labels["series_member_id"] = F.col("member_id")
+            labels["member_id"] = F.lit(NO_MEMBER) if pooled else F.col("member_id")
         return results.with_result_columns(numbered).withColumns(labels)
 
+    def _addressed(self) -> Column:
+        """Which stored rows belong to this run's combinations."""
+        sweep, against_baseline = self.config.sweep, self.layout is results.AGAINST_BASELINE
+        addressed = F.col("event_kind").isin(*sweep.variables)
+        if sweep.levels:
+            addressed &= F.col("percentile").isNull() & F.col("quant").isin(*sweep.levels)
+        else:
+            labels = [percentile_of(probability) for probability in sweep.probabilities]
+            stored = [label / 100 for label in labels] if against_baseline else labels
+            addressed &= F.col("percentile").isin(stored)
+        if against_baseline:
+            addressed &= F.col("percentile_period").eqNullSafe(self._period_label)
+        if sweep.member_filter is not None:
+            addressed &= sweep.member_filter.holds("member_id")
+        return addressed
+
+    @property
+    def _period_label(self) -> str | None:
+        return self.config.period_label or self.config.period.label
+
 
 def share_scans(runs: Sequence[Run], read: TableReader) -> list[Run]:
     """Let runs that read the same source draw on one staged copy of its daily series."""
@@ -111,7 +152,7 @@ def _covering(configs: Sequence[RunConfig]) -> RunConfig:
     """A configuration that selects everything that any of the given ones does."""
     sweep = Sweep(
         variables=tuple(sorted({name for c in configs for name in c.sweep.variables})),
-        members=tuple(sorted({member for c in configs for member in c.sweep.members})),
+        members=reduce(or_, (c.sweep.members for c in configs)),
     )
     return replace(configs[0], sweep=sweep, period=Period.spanning([c.period for c in configs]))
 
@@ -155,16 +196,16 @@ def _layout(config: RunConfig, has_members: bool) -> Layout:
         return results.AGAINST_BASELINE
     if not has_members:
         return results.WITHOUT_MEMBERS
-    pooled = config.mode is Mode.SINGLE_MEMBER and config.sweep.member_filter is None
-    return results.ALL_MEMBERS if pooled or config.mode is Mode.ALL_MEMBERS else results.BY_MEMBER
+    if config.mode is Mode.SINGLE_MEMBER and config.sweep.member_filter is None:
+        others = config.sweep.members.without(NO_MEMBER)
+        return results.POOLED_AND_BY_MEMBER if others else results.ALL_MEMBERS
+    return results.ALL_MEMBERS if config.mode is Mode.ALL_MEMBERS else results.BY_MEMBER
 
 
-def _threshold(config: RunConfig, layout: Layout, read: TableReader) -> Threshold:
+def _threshold(config: RunConfig, read: TableReader) -> Threshold:
     sweep = config.sweep
     if sweep.levels:
         return Absolute(*sweep.levels)
     if config.mode is Mode.BASELINE:
         return Baseline(read(config.baseline), *sweep.probabilities)
-    if config.mode is Mode.SINGLE_MEMBER and layout is results.ALL_MEMBERS:
-        return PooledPercentile(*sweep.probabilities)
     return Percentile(*sweep.probabilities)

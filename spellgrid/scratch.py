@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -38,9 +38,9 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/spellgrid/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return the written table."""
-    return _stage(rows, _staged_paths.get())
+    return _stage(rows, _staged_paths.get(), partition_by)
 
 
 @contextmanager
@@ -75,10 +75,10 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
-def _stage(rows: DataFrame, scope: list[str] | None) -> DataFrame:
+def _stage(rows: DataFrame, scope: list[str] | None, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = new_path(spark, "staged")
     if scope is not None:
         scope.append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,6 +9,11 @@ from spellgrid.functions.sql import literal, quoted
 
 BATCH = "batch_id"
 
+# Rows that know their place in the order of their partition can say so in these columns: about how
+# many rows precede them, and how many there are.
+ROWS_BEFORE = "rows_before"
+ROWS_IN_GROUP = "rows_in_group"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -22,6 +27,7 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
+    date_column: str | None = None
 
     def partitioned_by(self, name: str, sql_type: str, expression: str) -> Layout:
         """Add a derived partition column."""
@@ -35,13 +41,14 @@ class Layout:
     def partitioned_by_date(self, column: str, grain: str) -> Layout:
         """Partition by the ``year``, ``month`` or ``day`` of a date column.
 
-        An update rewrites the partitions that it touches, so choose a grain that keeps them at a
-        few gigabytes.
+        Looking up a key reads its partition and compacting rewrites it, so choose a grain that
+        keeps partitions at a few gigabytes.
         """
         if grain not in ("year", "month", "day"):
             raise ValueError(f"the grain must be year, month or day, not {grain!r}")
         first_day = column if grain == "day" else f"trunc({column}, '{grain}')"
-        return self.partitioned_by(f"partition_{grain}", "DATE", first_day)
+        partitioned = self.partitioned_by(f"partition_{grain}", "DATE", first_day)
+        return replace(partitioned, date_column=column)
 
     def partitioned_by_batch(self) -> Layout:
         """Give each batch of a stream partitions of its own, below any others."""

@@ -44,6 +44,12 @@ BY_MEMBER = Layout(
     partition_by=("percentile", "event_kind", "member_id"),
     order_by=(*CELL, "time_list"),
 )
+POOLED_AND_BY_MEMBER = Layout(
+    "Event days of single members, and in the partitions of member 0 those of the pooled run",
+    {"series_member_id": ("BIGINT", "The member whose days these are")} | BY_MEMBER.columns,
+    partition_by=BY_MEMBER.partition_by,
+    order_by=("series_member_id", *BY_MEMBER.order_by),
+)
 ALL_MEMBERS = Layout(
     "Event days of all members, with a partition for each percentile and variable",
     MEMBER_COLUMN | EVENT_DAY_COLUMNS | _PERCENTILE | KIND_COLUMN,

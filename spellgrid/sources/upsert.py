@@ -1,30 +1,126 @@
-"""Updates of stored tables that can be repeated, so that a replay doubles nothing."""
+"""Updates of stored tables that write only what changes, and that a replay does not double."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellgrid.sources.layout import BATCH
-from spellgrid.sources.warehouse import Partition, Table
+from spellgrid.operators.versions import latest
+from spellgrid.scratch import stage, staging_scope
+from spellgrid.sources.layout import BATCH, Layout
+from spellgrid.sources.warehouse import Table, Warehouse
 
+_REMOVED = "is_removed"
 
-def upsert(
-    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> list[Partition]:
-    """Rewrite the partitions that ``changes`` touch, and return them.
 
-    ``combine`` reduces the stored rows and the changes to one row per key. It must give the same
-    result when it meets a change twice.
+class KeyedTable:
+    """A table with one row per ``key``, whose updates write only the keys that they touch.
+
+    It consists of a ``base`` and the table ``<name>_changes``, to which each update adds one small
+    revision. Reading lets a key's latest revision win. After ``compact_after`` updates, or on
+    :meth:`compact`, the revisions are folded into the partitions of the base that they concern.
+
+    A revision counts only once a note says so, so an update takes effect whole or not at all.
     """
-    table.finish_rewrite()
-    touched = table.partitions_of(changes)
-    if touched:
-        stored = table.read(touched)
-        table.rewrite(combine(stored.unionByName(changes.select(*stored.columns))))
-    return touched
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        layout: Layout,
+        key: Sequence[str],
+        compact_after: int = 100,
+    ) -> None:
+        self.key, self.compact_after = list(key), compact_after
+        self.columns = [column for column in layout.columns if column not in layout.derived]
+        self.base = warehouse.table(name, layout)
+        columns = {column: layout.columns[column] for column in self.columns}
+        columns[_REMOVED] = ("BOOLEAN", "Whether the key has lost its row")
+        revisions = Layout(f"Updates of {name} since it was last compacted", columns)
+        self.changes = warehouse.table(f"{name}_changes", revisions.partitioned_by_batch())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(self.base.read(), self._revisions())
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, which holds some key columns."""
+        revisions = join_on(self._revisions(), wanted, wanted.columns, "semi")
+        return self._merged(self._base_matching(wanted), revisions)
+
+    def put(self, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Store ``rows``, one per key. The keys of ``instead_of`` that are not among them go."""
+        self.base.finish_rewrite()
+        revision = rows.select(*self.columns, F.lit(False).alias(_REMOVED))
+        with staging_scope(self.base.spark):
+            if instead_of is not None:
+                removals = instead_of.select(*self.key, F.lit(True).alias(_REMOVED))
+                both = revision.unionByName(removals, allowMissingColumns=True)
+                revision = latest(both, self.key, ~F.col(_REMOVED))
+            revision = stage(revision)
+            if revision.isEmpty():
+                return
+            sequence, count = self._state()
+            self.changes.replace(revision.withColumn(BATCH, F.lit(count)))
+        self._commit(sequence + 1, count + 1)
+        if count + 1 >= self.compact_after:
+            self.compact()
+
+    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``changes`` into the rows of their keys.
+
+        ``combine`` reduces the stored rows and the changes to one row per key. It must give the
+        same result when it meets a change twice.
+        """
+        self.base.finish_rewrite()
+        with staging_scope(self.base.spark):
+            changes = stage(changes.select(*self.columns))
+            self.put(combine(self.matching(changes.select(*self.key)).unionByName(changes)))
+
+    def compact(self) -> None:
+        """Fold the revisions into the base, after which plain readers of that table see them."""
+        self.base.finish_rewrite()
+        sequence, count = self._state()
+        if not count:
+            return
+        revisions, outdated, touched = self._revisions(), [], None
+        if self.base.layout.partition_by:
+            outdated = self.base.partitions_of(self._base_matching(revisions.select(*self.key)))
+            touched = outdated + self.base.partitions_of(revisions.where(~F.col(_REMOVED)))
+        self.base.rewrite(self._merged(self.base.read(touched), revisions), cleared=outdated)
+        self._commit(sequence + 1, 0)
+
+    def _base_matching(self, wanted: DataFrame) -> DataFrame:
+        dated = self.base.layout.date_column in wanted.columns
+        stored = self.base.read(self.base.partitions_of(wanted) if dated else None)
+        return join_on(stored, wanted, wanted.columns, "semi")
+
+    def _merged(self, base: DataFrame, revisions: DataFrame) -> DataFrame:
+        changed = latest(revisions, self.key, BATCH).where(~F.col(_REMOVED)).select(*self.columns)
+        return join_on(base, revisions, self.key, "anti").unionByName(changed)
+
+    def _revisions(self) -> DataFrame:
+        _, count = self._state()
+        return self.changes.read([{BATCH: str(number)} for number in range(count)])
+
+    def _state(self) -> list[int]:
+        """The number of the last commit, and how many revisions it made visible."""
+        return max(self.changes.note(f"state{slot}") or [0, 0] for slot in range(2))
+
+    def _commit(self, sequence: int, count: int) -> None:
+        # Two notes take turns, so that a writer that dies leaves the previous state readable.
+        self.changes.write_note(f"state{sequence % 2}", [sequence, count])
+
+
+def join_on(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys match."""
+    renamed = others.select(*[F.col(name).alias(f"other_{name}") for name in columns])
+    equal = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in columns]
+    return rows.join(renamed, reduce(and_, equal), how)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int, key: Sequence[str] = ()) -> None:

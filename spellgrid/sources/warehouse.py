@@ -6,6 +6,7 @@ import json
 import logging
 import re
 import uuid
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from spellgrid import files
 from spellgrid.functions.sql import is_one_of, literal, quoted
-from spellgrid.scratch import new_path, staging_scope
-from spellgrid.sources.layout import BATCH, Layout
+from spellgrid.scratch import new_path, stage, staging_scope
+from spellgrid.sources.layout import BATCH, ROWS_BEFORE, ROWS_IN_GROUP, Layout
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 Partition = dict[str, str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ROWS_PER_FILE = 1_000_000
 
 
 def check_name(name: object) -> str:
@@ -35,6 +37,23 @@ def check_name(name: object) -> str:
     return name
 
 
+def table_name(prefix: str, label: str) -> str:
+    """A valid table name for any label, such as a model's, that no other label shares."""
+    plain = re.sub(r"[^a-z0-9_]+", "_", label.lower())
+    suffix = "" if plain == label else f"_{zlib.crc32(label.encode()):x}"
+    return f"{prefix}_{plain}{suffix}"
+
+
+def in_partitions(partitions: Sequence[Partition]) -> Column:
+    """A filter that prunes a scan to some partitions, all named by the same columns."""
+    if not partitions:
+        return F.lit(False)
+    names = list(partitions[0])
+    texts = ", ".join(f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in names)
+    paths = ["/".join(p[name] or _NULL_PARTITION for name in names) for p in partitions]
+    return is_one_of(f"concat_ws('/', {texts})", paths)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few bookkeeping rows as a DataFrame. Sent as Arrow, they need no Python in any task."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows))).coalesce(1)
@@ -70,6 +89,13 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def new_output(self, path: str | None, default_name: str) -> str:
+        """Where to export to, by default inside this warehouse. An existing path is refused."""
+        path = path or self.path(default_name)
+        if files.exists(self.spark, path):
+            raise ValueError(f"{path} exists already; choose another output")
+        return path
+
     def table(self, name: str, layout: Layout) -> Table:
         """Return a table, creating it if it is absent.
 
@@ -99,7 +125,7 @@ class Table:
         """Find the table in the catalog or else in ``folder``, or create it."""
         if self.spark.catalog.tableExists(self.name):
             self._check_columns(self.spark.table(self.name).columns)
-        elif files.exists(self.spark, folder) and (columns := self._note("columns")):
+        elif files.exists(self.spark, folder) and (columns := self.note("columns")):
             self._check_columns(columns)
             self._attach(folder)
         else:
@@ -110,16 +136,16 @@ class Table:
         """Create the table if it is absent."""
         if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {self.layout.definition}")
-            for left_by_a_dropped_table in filter(self._note, ("loaded", "rewrite")):
-                self._write_note(left_by_a_dropped_table, None)
-            self._write_note("columns", self.layout.stored_order)
+            for left_by_a_dropped_table in filter(self.note, ("loaded", "rewrite")):
+                self.write_note(left_by_a_dropped_table, None)
+            self.write_note("columns", self.layout.stored_order)
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The current rows of the table, or of some partitions."""
         self.spark.catalog.refreshTable(self.name)
         stored = self.spark.table(self.name)
         if partitions is not None:
-            stored = stored.where(self.in_partitions(partitions))
+            stored = stored.where(in_partitions(partitions))
         visible = [name for name in self.layout.columns if name not in self.layout.derived]
         return stored.selectExpr(*map(quoted, visible))
 
@@ -137,12 +163,24 @@ class Table:
             if partition not in filled:
                 self.empty_partition(**partition)
 
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """Replace the rows that meet ``condition`` by ``rows``, and keep all others."""
+        stale = self.partitions_of(self.read().where(condition))
+        if not stale:
+            self.append(rows)
+            return
+        with staging_scope(self.spark):
+            rows = stage(self._conformed(rows))
+            touched = self.read([*stale, *self.partitions_of(rows)])
+            kept = self._conformed(touched.where(~condition.eqNullSafe(True)))
+            self.rewrite(kept.unionByName(rows), cleared=stale)
+
     def load_once(self, rows: Callable[[], DataFrame]) -> None:
         """Give the table its first content, unless an earlier run finished doing so."""
-        if not self._note("loaded"):
+        if not self.note("loaded"):
             with staging_scope(self.spark):
                 self.replace(rows())
-            self._write_note("loaded", True)
+            self.write_note("loaded", True)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions of this table that ``rows`` fall into, whatever their batch."""
@@ -150,23 +188,17 @@ class Table:
         as_text = [f"string({self.layout.source_of(name)}) AS {name}" for name in names]
         return [row.asDict() for row in rows.selectExpr(*as_text).distinct().collect()]
 
-    def in_partitions(self, partitions: Sequence[Partition]) -> Column:
-        """A filter that prunes a scan to some partitions, all named by the same columns."""
-        if not partitions:
-            return F.lit(False)
-        names = list(partitions[0])
-        texts = ", ".join(f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in names)
-        paths = ["/".join(p[name] or _NULL_PARTITION for name in names) for p in partitions]
-        return is_one_of(f"concat_ws('/', {texts})", paths)
-
     def empty_partition(self, **partition: object) -> None:
         """Remove the rows of one partition, named by all of its columns."""
         if not partition or set(partition) != set(self.layout.partition_by):
             raise ValueError(f"name a partition by exactly {self.layout.partition_by}")
         spec = ", ".join(f"{name} = {literal(value)}" for name, value in partition.items())
         if None in partition.values():
-            # An insert cannot name a null partition, and a truncation needs a managed table.
-            self.spark.sql(f"TRUNCATE TABLE {self.name} PARTITION ({spec})")
+            # An insert cannot name a null partition, so no rows are written over its location.
+            described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} PARTITION ({spec})")
+            location = next(row[1] for row in described.collect() if row[0] == "Location")
+            nothing = self.spark.createDataFrame([], self.spark.table(self.name).schema)
+            nothing.drop(*partition).limit(0).write.parquet(location, mode="overwrite")
             return
         nulls = ", ".join(["NULL"] * (len(self.layout.columns) - len(partition)))
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} LIMIT 0")
@@ -183,21 +215,21 @@ class Table:
         """
         journal = new_path(self.spark, "rewrite")
         self._conformed(rows).write.parquet(journal)
-        self._write_note("rewrite", {"journal": journal, "cleared": cleared})
+        self.write_note("rewrite", {"journal": journal, "cleared": cleared})
         self._publish(journal, cleared)
         filesystem, location = files.locate(self.spark, journal)
         filesystem.delete(location, True)
 
     def finish_rewrite(self) -> None:
         """Complete a :meth:`rewrite` that was interrupted, if there is one."""
-        if note := self._note("rewrite"):
+        if note := self.note("rewrite"):
             log.warning("completing an interrupted rewrite of %s", self.name)
             self._publish(**note)
 
     def _publish(self, journal: str, cleared: Sequence[Partition]) -> None:
         rows = self.spark.read.schema(self.spark.table(self.name).schema).parquet(journal)
         self.replace(rows, cleared)
-        self._write_note("rewrite", None)
+        self.write_note("rewrite", None)
 
     def _attach(self, folder: str) -> None:
         """Create the table over existing files. It is external, so dropping it keeps them."""
@@ -210,21 +242,31 @@ class Table:
         if stored != self.layout.stored_order:
             raise ValueError(f"table {self.name} exists with other columns: {', '.join(stored)}")
 
-    def _note(self, subject: str) -> Any:
+    def note(self, subject: str) -> Any:
         """A note's content; ``None`` if it is absent, or empty because its writer died."""
         path = f"{self.notes}/{subject}.json"
         text = files.read_bytes(self.spark, path) if files.exists(self.spark, path) else None
         return json.loads(text) if text else None
 
-    def _write_note(self, subject: str, content: Any) -> None:
+    def write_note(self, subject: str, content: Any) -> None:
         files.write_bytes(self.spark, f"{self.notes}/{subject}.json", json.dumps(content).encode())
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        names = self.layout.stored_order
-        return rows.selectExpr(*[f"{self.layout.source_of(n)} AS {quoted(n)}" for n in names])
+    def _conformed(self, rows: DataFrame, *more: str) -> DataFrame:
+        stored = [f"{self.layout.source_of(n)} AS {quoted(n)}" for n in self.layout.stored_order]
+        return rows.selectExpr(*stored, *more)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Order rows by range, which gives few files per partition and splits a large one."""
         order = (*self.layout.partition_by, *self.layout.order_by)
-        conformed = self._conformed(rows)
-        return conformed.orderBy(*order) if self.layout.order_by else conformed
+        if not self.layout.order_by:
+            return self._conformed(rows)
+        if ROWS_BEFORE not in rows.columns:
+            return self._conformed(rows).orderBy(*order)
+        # A sort would compute the rows twice, first to sample them. Each partition gets a run of
+        # neighbouring tasks instead, so that its files ascend by name.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = f"least(ceil({ROWS_IN_GROUP} / {_ROWS_PER_FILE}), {tasks})"
+        first = f"pmod(hash({', '.join(self.layout.partition_by) or 0}), {tasks} - {slices} + 1)"
+        task = f"int({first} + {ROWS_BEFORE} * {slices} div {ROWS_IN_GROUP}) AS writing_task"
+        placed = self._conformed(rows, task).repartitionById(tasks, "writing_task")
+        return placed.drop("writing_task").sortWithinPartitions(*order)

@@ -1,8 +1,8 @@
 """Streaming jobs that keep stored tables current while files arrive in a folder.
 
 A correction may concern a day that lies decades back, so no watermark could ever release state.
-The state therefore lives in the stored tables, of which a batch rewrites only the partitions that
-it touches. Every update can be repeated, so a batch that is replayed after a stop doubles nothing.
+The state therefore lives in the stored tables, to which a batch writes only the keys that it
+touches. Every update can be repeated, so a batch that is replayed after a stop doubles nothing.
 """
 
 from spellgrid.streaming.csv_ingest import CsvIngest

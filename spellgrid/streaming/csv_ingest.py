@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spellgrid import files
 from spellgrid.sources.csv_files import REJECTED_LINES, WideCsv
@@ -34,7 +38,6 @@ LEDGER = Layout(
 )
 
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_NO_BATCH = -1
 
 
 class CsvIngest(StreamJob):
@@ -55,30 +58,33 @@ class CsvIngest(StreamJob):
     def source(self, reader: DataStreamReader, folder: str) -> DataFrame:
         return reader.format("binaryFile").schema(_FILE_LISTING).load(folder).select("path")
 
-    def start(
-        self, folder: str, files_per_batch: int | None = None, every: str | None = None
-    ) -> StreamingQuery:
-        """Start the stream, first entering the empty files, which no batch would show."""
-        self._enter_empty_files(folder)
-        return super().start(folder, files_per_batch, every)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark lists a batch's files twice if one name has a glob character, as in "run[1].csv".
-        paths = [row.path for row in batch.distinct().collect()]
+        spark, paths = self.warehouse.spark, self._files_of(batch_id)
         if not paths:
             return
-        loaded = WideCsv(self.warehouse.spark, *paths)
+        loaded = WideCsv(spark, *paths)
+        names = literal_rows(spark, [{"file_name": path.rpartition("/")[2]} for path in paths])
+        entries = names.distinct().join(loaded.ledger(), "file_name", "left")
         append_batch(self.means, loaded.means(), batch_id)
         append_batch(self.rejected, loaded.rejected(), batch_id)
-        append_batch(self.ledger, loaded.ledger(), batch_id)
+        append_batch(self.ledger, entries.fillna(0, ["good_lines", "bad_lines"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read().drop(BATCH)
 
-    def _enter_empty_files(self, folder: str) -> None:
-        spark = self.warehouse.spark
-        if names := files.empty_text_files(spark, folder):
-            entry = {"good_lines": 0, "bad_lines": 0, BATCH: _NO_BATCH}
-            entries = literal_rows(spark, [entry | {"file_name": name} for name in names])
-            entered = self.ledger.read([{BATCH: str(_NO_BATCH)}])
-            self.ledger.rewrite(entered.unionByName(entries, allowMissingColumns=True).distinct())
+    def _files_of(self, batch_id: int) -> list[str]:
+        """A batch's files, from the checkpoint: it lists the empty ones too, which have no rows."""
+        spark, logs = self.warehouse.spark, []
+        first, last = self._log_offset(batch_id - 1) + 1, self._log_offset(batch_id)
+        for offset in range(first, last + 1):
+            log = f"{self.checkpoint}/sources/0/{offset}"
+            logs.append(log if files.exists(spark, log) else f"{log}.compact")
+        entries = spark.read.json(logs, schema="path STRING, batchId BIGINT")
+        listed = entries.where(F.col("batchId").between(first, last)).collect()
+        return sorted({unquote(entry.path) for entry in listed})
+
+    def _log_offset(self, batch_id: int) -> int:
+        if batch_id < 0:
+            return -1
+        offsets = files.read_bytes(self.warehouse.spark, f"{self.checkpoint}/offsets/{batch_id}")
+        return json.loads(offsets.splitlines()[-1])["logOffset"]

@@ -13,6 +13,7 @@ from spellgrid.operators.runs import MIN_DURATION
 from spellgrid.operators.thresholds import Threshold
 from spellgrid.operators.versions import DAY_KEY, delivered_days, latest
 from spellgrid.refresh import EventTable
+from spellgrid.scratch import stage
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import (
     CELL_COLUMNS,
@@ -21,8 +22,8 @@ from spellgrid.sources.results import (
     REASON_COLUMN,
     VARIABLE_COLUMNS,
 )
-from spellgrid.sources.upsert import append_batch, upsert
-from spellgrid.sources.warehouse import Partition, Warehouse
+from spellgrid.sources.upsert import KeyedTable, append_batch
+from spellgrid.sources.warehouse import Warehouse
 from spellgrid.streaming.job import DEFAULT_GRAIN, StreamJob
 
 _DELIVERY_COLUMNS = {
@@ -57,11 +58,11 @@ class _LatestDeliveries(StreamJob):
     def __init__(self, warehouse: Warehouse, grain: str) -> None:
         super().__init__(warehouse)
         layout = DELIVERED_DAYS.partitioned_by_date("day", grain)
-        self.days = warehouse.table(f"{self.name}_days", layout)
+        self.days = KeyedTable(warehouse, f"{self.name}_days", layout, DAY_KEY)
 
-    def _store(self, batch: DataFrame) -> list[Partition]:
+    def _store(self, batch: DataFrame) -> None:
         highest_delivery = partial(latest, key=DAY_KEY, version="delivery_id")
-        return upsert(self.days, delivered_days(batch), highest_delivery)
+        self.days.upsert(delivered_days(batch), highest_delivery)
 
 
 class DeliveryIngest(_LatestDeliveries):
@@ -89,13 +90,15 @@ class EnsembleMeans(_LatestDeliveries):
 
     def __init__(self, warehouse: Warehouse, grain: str = DEFAULT_GRAIN) -> None:
         super().__init__(warehouse, grain)
-        self.means = warehouse.table(self.name, ENSEMBLE_MEANS.partitioned_by_date("day", grain))
+        layout = ENSEMBLE_MEANS.partitioned_by_date("day", grain)
+        self.means = KeyedTable(warehouse, self.name, layout, [*CELL, "day"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._store(batch)
-        reported = self.days.read(touched).dropna(subset=TEMPERATURE)
+        self._store(batch)
+        touched = stage(delivered_days(batch).select(*self.means.key).distinct())
+        reported = self.days.matching(touched).dropna(subset=TEMPERATURE)
         means = reported.groupBy(*CELL, "day").agg(*member_statistics(TEMPERATURE))
-        self.means.replace(means, cleared=touched)
+        self.means.put(means, instead_of=touched)
 
     def result(self) -> DataFrame:
         return self.means.read()
@@ -118,7 +121,7 @@ class EventTracker(_LatestDeliveries):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._store(batch)
-        self.events.refresh(delivered_days(batch), lambda _, partitions: self.days.read(partitions))
+        self.events.refresh(delivered_days(batch), self.days.matching)
 
     def result(self) -> DataFrame:
         return self.events.table.read().drop("is_new")

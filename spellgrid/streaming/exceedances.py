@@ -20,7 +20,7 @@ from spellgrid.sources.results import (
     QUANT_COLUMN,
     SERIES_COLUMNS,
 )
-from spellgrid.sources.upsert import append_batch, upsert
+from spellgrid.sources.upsert import KeyedTable, append_batch
 from spellgrid.sources.warehouse import Warehouse
 from spellgrid.streaming.job import DEFAULT_GRAIN, StreamJob
 
@@ -100,10 +100,13 @@ class MonthlyExceedance(StreamJob):
     ) -> None:
         super().__init__(warehouse)
         self.threshold = threshold
-        self.series_months, self.counts = (
-            warehouse.table(name, layout.partitioned_by_date("month_start", grain))
-            for name, layout in ((f"{self.name}_series", SERIES_MONTHS), (self.name, CELL_MONTHS))
-        )
+
+        def by_month(name: str, layout: Layout) -> KeyedTable:
+            dated = layout.partitioned_by_date("month_start", grain)
+            return KeyedTable(warehouse, name, dated, [*layout.order_by, "month_start"])
+
+        self.series_months = by_month(f"{self.name}_series", SERIES_MONTHS)
+        self.counts = by_month(self.name, CELL_MONTHS)
 
     def source(self, reader: DataStreamReader, folder: str) -> DataFrame:
         day_bit = F.expr("shiftleft(1L, dayofmonth(time))")
@@ -116,9 +119,11 @@ class MonthlyExceedance(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = upsert(self.series_months, stage(_unite_months(batch)), _unite_months)
-        per_cell = self.series_months.read(touched).groupBy(*CELL, "month_start")
-        self.counts.replace(
+        months = stage(_unite_months(batch))
+        self.series_months.upsert(months, _unite_months)
+        touched = self.series_months.matching(months.select(*self.counts.key))
+        per_cell = touched.groupBy(*self.counts.key)
+        self.counts.put(
             per_cell.agg(
                 F.sum(F.bit_count("delivered")).alias("member_days"),
                 F.sum(F.bit_count("hot")).alias("hot_days"),

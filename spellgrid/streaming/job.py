@@ -13,6 +13,7 @@ from spellgrid.sources.inputs import SCHEMAS
 from spellgrid.sources.warehouse import Warehouse
 
 DEFAULT_GRAIN = "month"
+FILES_PER_BATCH = 1000
 
 
 class StreamJob(ABC):
@@ -37,12 +38,13 @@ class StreamJob(ABC):
         return reader.schema(self.schema).parquet(folder)
 
     def start(
-        self, folder: str, files_per_batch: int | None = None, every: str | None = None
+        self, folder: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
     ) -> StreamingQuery:
-        """Look for new files ``every`` interval, or without one, read those present and end."""
-        reader = self.warehouse.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """Look for new files ``every`` interval, or without one, read those present and end.
+
+        A backlog is worked off completely, ``files_per_batch`` at a time.
+        """
+        reader = self.warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         writer = (
             self.source(reader, folder)
             .writeStream.option("checkpointLocation", self.checkpoint)
@@ -50,7 +52,7 @@ class StreamJob(ABC):
         )
         return writer.trigger(processingTime=every, availableNow=None if every else True).start()
 
-    def catch_up(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""
         self.start(folder, files_per_batch).awaitTermination()
         return self.result()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spellgrid.operators.jobs import hourly_progress, job_states
+from spellgrid.operators.jobs import hourly_progress, job_states, start_hour
+from spellgrid.scratch import stage
 from spellgrid.sources.inputs import SCHEMAS
 from spellgrid.sources.layout import Layout
-from spellgrid.sources.upsert import upsert
+from spellgrid.sources.upsert import KeyedTable, join_on
 from spellgrid.sources.warehouse import Warehouse
 from spellgrid.streaming.job import StreamJob
 
@@ -16,7 +17,6 @@ _COSTS = {
     "memory_cost": ("BIGINT", "Billed memory units"),
 }
 
-# A later poll may correct a job's start, so only its id can decide its partition.
 JOB_STATES = Layout(
     "Each job as it was last seen",
     {
@@ -29,7 +29,7 @@ JOB_STATES = Layout(
         **_COSTS,
     },
     order_by=("job_id",),
-).partitioned_by("bucket", "INT", "pmod(hash(job_id), 8)")
+)
 
 HOURLY_PROGRESS = Layout(
     "The jobs that started in each hour",
@@ -52,12 +52,19 @@ class JobMonitor(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.states = warehouse.table("job_states", JOB_STATES)
-        self.progress = warehouse.table(self.name, HOURLY_PROGRESS)
+        self.states = KeyedTable(warehouse, "job_states", JOB_STATES, ["job_id"])
+        self.progress = KeyedTable(warehouse, self.name, HOURLY_PROGRESS, ["start_hour"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.states, batch, job_states)
-        self.progress.replace(hourly_progress(self.states.read()))
+        polled = stage(job_states(batch))
+        versions = stage(self.states.matching(polled.select("job_id")).unionByName(polled))
+        updated, hours = job_states(versions), stage(versions.select(start_hour()).distinct())
+        stored = self.states.read().select("*", start_hour())
+        in_hours = join_on(stored, hours, hours.columns, "semi")
+        others = join_on(in_hours.drop(*hours.columns), polled, ["job_id"], "anti")
+        # The summary comes first: once a job's state has moved, nothing names the hour it has left.
+        self.progress.put(hourly_progress(others.unionByName(updated)), instead_of=hours)
+        self.states.put(updated)
 
     def result(self) -> DataFrame:
         return self.progress.read()

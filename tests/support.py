@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spellgrid.sources.warehouse import Warehouse
+
 NAN = float("nan")
 ABSENT = object()
 
@@ -89,6 +92,15 @@ def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+@contextmanager
+def rows_written(warehouse: Warehouse) -> Iterator[list[int]]:
+    """Once the block has ended, the row counts of the files that it added to a warehouse."""
+    folder, counts = local_path(warehouse.folder), []
+    before = set(folder.rglob("*.parquet"))
+    yield counts
+    counts += [pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before]
+
+
 def data_folder(path: Path, **tables: DataFrame) -> str:
     for name, table in tables.items():
         table.write.parquet(str(path / f"{name}.parquet"))

@@ -52,7 +52,16 @@ def test_the_all_time_flag_overrides_the_period():
 
 def test_member_zero_means_no_filter():
     assert config_with(member_id=0).sweep.member_filter is None
-    assert config_with(member_id=[3, 12, 4]).sweep.member_filter == (3, 7, 11)
+    assert list(config_with(member_id=[3, 12, 4]).sweep.member_filter) == [3, 7, 11]
+
+
+def test_unknown_keys_are_named_in_a_warning(caplog):
+    assert config_with(mdoe="baseline") == config_with()
+    assert [record.getMessage().split(": ")[1] for record in caplog.records] == ["mdoe"]
+
+
+def test_a_source_may_lie_in_another_database():
+    assert config_with(tablename="archive.{variable}").source_of("prect") == "archive.prect"
 
 
 def test_overrides_replace_entries_of_the_file():
@@ -70,6 +79,9 @@ def test_overrides_replace_entries_of_the_file():
         ({"member_id": 1.5}, "whole number"),
         ({"var_col_name": None}, "variables must be"),
         ({"mode": "fastest"}, "mode"),
+        ({"SQL_path": "merge.sql"}, "set mode"),
+        ({"tablename": "archive..days"}, "table name"),
+        ({"set_quantile": [0, 1e9, 1]}, "divide the ranges"),
         ({"end_month": 13}, "months"),
         ({"duration_threshold": 0}, "at least one day"),
         ({"select_positive": "maybe"}, "select_positive"),

@@ -9,6 +9,7 @@ from spellgrid.operators.ensemble import (
 )
 from spellgrid.plans import csv_folders, ensembles
 from spellgrid.sources.csv_files import WideCsv, export_csv, read_csv
+from spellgrid.sources.warehouse import table_name
 from tests.support import NAN, at, data_folder, frame_of, observations, series_rows, tuples
 
 WIDE = "lat DOUBLE, lon DOUBLE, time STRING, `run 1.a` DOUBLE, `模式` DOUBLE"
@@ -121,10 +122,13 @@ def test_thresholds_and_named_metric_tables_come_with_the_results(spark, tmp_pat
     saved = warehouse.path("cell_thresholds.csv")
     assert tuples(ensembles.heat_waves_given_thresholds(spark, folder, saved)) == event_days
 
-    ensembles.annual_cell_metrics(spark, folder, warehouse, model_name="model v1.2", years=2)
+    models = "model v1.2", "model v1-2"
+    for model in models:
+        ensembles.annual_cell_metrics(spark, folder, warehouse, model_name=model, years=2)
     for metric, value in (("frequency", 0.5), ("total_dur", 1.5), ("intensity", 5)):
-        row = spark.table(f"{warehouse.database}.annual_{metric}").first()
-        assert row.asDict() == {"lat": 0, "lon": 0, "model v1.2": value}
+        for model in models:
+            stored = spark.table(f"{warehouse.database}.{table_name(f'annual_{metric}', model)}")
+            assert stored.first().asDict() == {"lat": 0, "lon": 0, model: value}
 
     report = ensembles.metrics_report(spark, folder, variable="tas").collect()
     assert [(row.datetime.day, row.tas) for row in report] == [(1, 5), (2, 5), (3, 5)]

@@ -29,9 +29,23 @@ def test_ranges_leave_out_their_stop_and_do_not_drift():
     assert expand_floats([0.8, 0.91, 0.05]) == (0.8, 0.85, 0.9)
     assert expand_floats([0.7, 0.8, 0.05]) == (0.7, 0.75)
     assert expand_floats("0.98") == (0.98,)
-    assert expand_integers([[1, 35, 1], [101, 105, 1]]) == (*range(1, 35), *range(101, 105))
-    assert expand_integers([[1, 4, 1], ["3", "6", "2"]]) == (1, 2, 3, 5)
-    assert expand_integers([9, 9, 1]) == expand_integers([]) == ()
+    assert [*expand_integers([[1, 35, 1], [101, 105, 1]])] == [*range(1, 35), *range(101, 105)]
+    assert [*expand_integers([[1, 4, 1], ["3", "6", "2"]])] == [1, 2, 3, 5]
+    assert [*expand_integers([9, 9, 1])] == [*expand_integers([])] == []
+
+
+@given(st.lists(st.tuples(st.integers(-9, 40), st.integers(-9, 40), st.integers(1, 6))))
+def test_sets_of_integers_behave_like_their_members(ranges):
+    members, expected = expand_integers(ranges), {n for bounds in ranges for n in range(*bounds)}
+    assert (list(members), len(members)) == (sorted(expected), len(expected))
+    assert (set(members.without(0)), 0 in members) == (expected - {0}, 0 in expected)
+
+
+def test_a_huge_range_of_members_is_never_expanded(spark):
+    members = expand_integers([[1, "1e10", 2], [0, "1e10", 5]])
+    assert len(members) == 6 * 10**9
+    kept = spark.range(-3, 8).where(members.holds("id"))
+    assert [row.id for row in kept.collect()] == [0, 1, 3, 5, 7]
 
 
 @given(st.integers(-50, 50), st.integers(-50, 50), st.integers(1, 9))

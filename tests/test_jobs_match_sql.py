@@ -40,6 +40,7 @@ STATEMENTS = {
     extremes.extremes_pooled_from_config: extremes_sql.POOLED_EVENT_DAYS,
     extremes.extremes_absolute_threshold: extremes_sql.FIXED_LEVEL_EVENT_DAYS,
     extremes.extremes_heavy_precipitation: extremes_sql.HEAVY_PRECIPITATION_DAYS,
+    extremes.cold_spells: extremes_sql.COLD_SPELL_DAYS,
     extremes.extremes_by_season: extremes_sql.SEASONAL_EVENT_DAYS,
     extremes.extremes_custom_table: extremes_sql.SITE_EVENT_DAYS,
     baselines.extremes_vs_baseline: baselines_sql.DAYS_ABOVE_STORED_BASELINE,
@@ -51,6 +52,7 @@ STATEMENTS = {
     sweeps.absolute_threshold_sweep: sweeps_sql.METRICS_PER_LEVEL,
     sweeps.baseline_sweep: sweeps_sql.METRICS_PER_BASELINE_PERCENTILE,
     result_tables.result_table_lifecycle: result_tables_sql.STORED_ROWS_PER_STAGE,
+    result_tables.result_table_audit: result_tables_sql.AUDITED_PARTITIONS,
     result_tables.result_preview_export: result_tables_sql.FIRST_EVENT_DAYS,
     ensembles.ensemble_mean: ensembles_sql.ROW_MEANS,
     ensembles.ensemble_heat_waves: ensembles_sql.MEAN_HEAT_WAVE_DAYS,

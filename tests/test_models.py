@@ -103,6 +103,8 @@ def test_the_forecast_beats_a_constant_on_held_out_years(spark, tmp_path, wareho
             anomalies.append(0.8 * anomalies[-1] + shock)
         rows += series_rows(np.add(anomalies, 300), "2051-01-01", (member, 10.0, 0.0))
         baseline.append((member, 10.0, 0.0, "trefhtmx", 0.98, 302.0))
+    rows += series_rows([305] * 3, "2054-12-31", (99, 10.0, 0.0))
+    baseline.append((99, 10.0, 0.0, "trefhtmx", 0.98, 302.0))
     folder = data_folder(
         tmp_path,
         observations=observations(spark, rows),
@@ -122,6 +124,7 @@ def test_the_forecast_beats_a_constant_on_held_out_years(spark, tmp_path, wareho
     error = np.mean((predictions.probability - predictions.became_event) ** 2)
     assert error < np.mean((share - predictions.became_event) ** 2)
     scores = spark.table(f"{warehouse.database}.forecast_scores").first()
+    assert scores.training_runs == len(runs) - len(held_out)
     assert scores.model_error == pytest.approx(error)
     assert LogisticRegressionModel.load(warehouse.path("persistence_model")).numFeatures > 0
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spellgrid import DailySeries, Percentile, Period, detect
-from spellgrid.plans import change, ensembles, events
+from spellgrid.plans import change, ensembles, events, thresholds
 from spellgrid.sources.inputs import read_table
 from spellgrid.sources.layout import Layout
 
@@ -26,6 +26,7 @@ def shuffles(plan):
     [
         (events.series_metrics, 2),
         (events.event_catalog, 2),
+        (thresholds.approx_extremes, 2),
         (ensembles.ensemble_mean_long, 2),
         (events.extremes_calendar_day_threshold, 3),
         (change.yearly_event_metrics, 3),

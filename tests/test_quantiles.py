@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spellgrid.operators import quantiles
+from spellgrid.operators.ensemble import heat_waves_in_means
 from spellgrid.operators.quantiles import exact_quantiles, order_statistics
 from spellgrid.operators.running import running_totals
+from spellgrid.operators.series import DailySeries
 from spellgrid.scratch import stage
 from tests.support import NAN, frame_of, tuples
 
@@ -51,6 +53,18 @@ def test_exact_quantiles_match_numpy_and_gather_only_bounded_brackets(
     assert staged[-1].where(f"low < high AND size > {max_bracket_size}").isEmpty()
 
 
+def test_a_cell_of_irregular_times_is_never_gathered_into_one_row(spark, monkeypatch):
+    monkeypatch.delattr(DailySeries, "ranked")
+    means = spark.range(50_000).selectExpr(
+        "0D AS lat",
+        "0D AS lon",
+        "TIMESTAMP_NTZ '2006-01-01' + id * INTERVAL 1 SECOND AS datetime",
+        "sqrt(id) AS mean",
+    )
+    (found,) = heat_waves_in_means(means, 0.98).thresholds().collect()
+    assert (found.n, found.quant) == (50_000, np.quantile(np.sqrt(np.arange(50_000)), 0.98))
+
+
 def test_order_statistics_rank_infinities(spark):
     rows = [("a", value) for value in (math.inf, 1.0, -math.inf, -math.inf)]
     picked = order_statistics(frame_of(spark, rows, DDL), ["name"], ["n - 1", "n - 2", "0L"])

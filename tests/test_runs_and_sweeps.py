@@ -1,9 +1,13 @@
 import json
+from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
 from spellgrid import Binding, Mode, RunConfig, Sweep, run
+from spellgrid.config import read_settings
+from spellgrid.operators.grids import check_configs, combinations
 from spellgrid.plans import result_tables, saved_configs
 from spellgrid.resume import ResumableSweep
 from spellgrid.sources.inputs import SCHEMAS
@@ -31,6 +35,35 @@ def test_a_sweep_over_tables_per_variable_contains_each_single_run(archive, ware
     assert tuples(run(single, tables.get, warehouse).read()) == tuples(swept.read([partition]))
 
 
+def test_member_zero_in_a_range_adds_the_pooled_run_to_the_listed_members(archive, warehouse):
+    def stored(members):
+        sweep = Sweep.of("trefhtmx", 0.6, members=members)
+        config = RunConfig(sweep, f"members_{members[0]}_to_{members[1]}")
+        return run(config, lambda _: archive, warehouse).read()
+
+    both, pooled, listed = map(stored, ([0, 3, 1], [0, 1, 1], [1, 3, 1]))
+    assert tuples(both.where("member_id > 0"), *listed.columns) == tuples(listed) != []
+    assert tuples(both.where("member_id = 0").drop("member_id")) == tuples(pooled) != []
+
+
+@pytest.mark.parametrize("mode", [Mode.ALL_MEMBERS, Mode.BASELINE])
+def test_overwriting_spares_other_thresholds_and_clears_its_own(spark, archive, warehouse, mode):
+    levels = [(1, 0.0, 0.0, "trefhtmx", 0.9, 6.0), (1, 0.0, 0.0, "trefhtmx", 0.98, 7.0)]
+    baseline = frame_of(spark, levels, SCHEMAS["baseline_thresholds"])
+
+    def overwrite(position, source):
+        *_, probability, level = levels[position]
+        sweep = Sweep.of("trefhtmx", probability, None if mode is Mode.BASELINE else level, 1)
+        tables = {"observations": source, "baseline_thresholds": baseline}
+        table = run(RunConfig(sweep, "kept", mode=mode), tables.get, warehouse, overwrite=True)
+        return tuples(table.read().groupBy("quant").count())
+
+    assert overwrite(0, archive) == [(6, 6)]
+    assert overwrite(1, archive) == overwrite(1, archive) == [(6, 6), (7, 3)]
+    assert overwrite(0, archive.where("trefhtmx < 5")) == [(7, 3)]
+    assert overwrite(1, archive.where("trefhtmx < 5")) == []
+
+
 def test_runs_append_and_fixed_levels_stay_apart_from_percentiles(archive, warehouse):
     for sweep in (Sweep.of("trefhtmx", 0.7), Sweep.of("trefhtmx", 0.7, levels=6)):
         table = run(RunConfig(sweep, "both", mode=Mode.ALL_MEMBERS), lambda _: archive, warehouse)
@@ -111,6 +144,41 @@ def test_the_grid_lists_combinations_and_stores_the_rejected(spark, folder, ware
     assert "unknown variable" in rejected[5] and "JSON" in rejected[7]
 
 
+def checked(spark, *settings):
+    texts = [json.dumps({"var_col_name": "prect", "quant": 0.9} | each) for each in settings]
+    return check_configs(frame_of(spark, list(enumerate(texts)), SCHEMAS["run_configs"]), ["prect"])
+
+
+def test_the_grid_accepts_and_expands_what_a_single_run_does(spark):
+    numbers = ["NULL", "high", True, -1, 0.285, 7, 1e300, [], [1, 2], [0, 1, 0], [0, 1, -1]]
+    numbers += [[3, 3, 1], [-7, "2", 3], [[1, 5, 1], [3, 9, 2]], [[1, 2, 1], 3]]
+    numbers += [[0.7, 0.8, 0.05], [1, 2.5, 7.5]]
+    numbers += [[-0.25, 0.2, 0.1], [1e-8, 3.1e-8, 1e-8], [0, 1, 0.001], [0, None, 1], {"a": 1}]
+    settings = [{key: n} for key in ("quant", "set_quantile", "member_id") for n in numbers]
+    settings += [{"var_col_name": names} for names in (None, [], ["prect", "prect"], [["prect"]])]
+    expected, rejected = [], set()
+    for number, each in enumerate(settings):
+        try:
+            text = json.dumps({"var_col_name": "prect", "quant": 0.9} | each)
+            sweep = Sweep.from_settings(read_settings(text))
+        except ValueError:
+            rejected.add(number)
+            continue
+        thresholds = [(p, None) for p in sweep.probabilities] + [(None, x) for x in sweep.levels]
+        for member, _, threshold in product(sweep.members, sweep.variables, thresholds):
+            expected.append((number, member or None, *threshold))
+    configs = checked(spark, *settings)
+    assert {row.config_id for row in configs.collect() if row.reason} == rejected
+    grid = tuples(combinations(configs), "config_id", "member_id", "quant", "set_quantile")
+    assert Counter(grid) == Counter(expected)
+
+
+def test_ten_million_members_stream_through_the_grid_without_python(spark):
+    grid = combinations(checked(spark, {"member_id": [1, 10_000_001, 1]}))
+    assert tuples(grid.selectExpr("count(*)", "max(member_id)")) == [(10**7, 10**7)]
+    assert "Python" not in grid._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_batch_runs_each_distinct_valid_configuration_once(spark, folder, warehouse):
     report = saved_configs.config_batch_run(spark, folder, warehouse)
     assert tuples(report, "config_id", "status", "events", "event_days") == [
@@ -134,3 +202,32 @@ def test_the_preview_is_one_ordered_file_with_a_header(spark, folder, warehouse)
         f"{member},0.0,0.0,2006-01-0{day} 00:00:00"
         for member, day in ((1, 4), (1, 5), (1, 6), (2, 7))
     ]
+
+
+def test_a_refused_export_writes_nothing(spark, folder, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="exists already"):
+        result_tables.result_preview_export(spark, folder, warehouse, output=str(tmp_path))
+    assert spark.catalog.listTables(warehouse.database) == []
+
+
+def test_an_audit_repairs_only_the_damaged_partitions_and_only_once(spark, tmp_path, warehouse):
+    rows = [row for member in range(5) for row in series_rows(WEATHER, key=(member, 0.0, 0.0))]
+    source = observations(spark, rows)
+    config = RunConfig(Sweep.of("trefhtmx", 0.5), "whole", mode=Mode.EACH_MEMBER)
+    whole = run(config, lambda _: source, warehouse).read()
+    lossy = whole.where("member_id != 0 AND NOT (member_id = 1 AND day(time_list) = 4)")
+    revised = whole.where("member_id = 2").withColumn("quant", whole.quant + 1)
+    stray = lossy.where("member_id = 1").withColumn("member_id", whole.member_id + 8)
+    damaged = lossy.union(revised).union(whole.where("member_id = 3")).union(stray)
+    folder = data_folder(tmp_path, observations=source, stored_results=damaged)
+
+    def audit():
+        report = result_tables.result_table_audit(spark, folder, warehouse, [50], ["trefhtmx"])
+        return tuples(report, "member_id", "status", "final_rows")
+
+    states = enumerate(["missing", "incomplete", "conflicting", "doubled", "ok"])
+    assert audit() == [*[(member, state, 6) for member, state in states], (9, "incomplete", 0)]
+    repaired = spark.table(f"{warehouse.database}.audited_results")
+    assert tuples(repaired) == tuples(whole)
+    assert audit() == [(member, "ok", 6) for member in range(5)]
+    assert all(local_path(path).exists() for path in repaired.inputFiles())

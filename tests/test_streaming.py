@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from spellgrid import Baseline, streaming
 from spellgrid.sources.inputs import SCHEMAS
-from tests.support import NAN, at, frame_of, on, tuples
+from tests.support import NAN, at, frame_of, on, rows_written, tuples
 
 RECEIVED = at("2023-08-01")
 
@@ -159,6 +159,50 @@ def test_each_csv_file_is_loaded_once_and_empty_ones_are_entered(warehouse, tmp_
     assert tuples(job.rejected.read(), "file_name", "line") == [("b.csv", "7,2006")]
 
 
+def test_a_running_stream_enters_an_empty_file_that_arrives_alone(warehouse, tmp_path):
+    job = streaming.CsvIngest(warehouse)
+    query = job.start(str(tmp_path), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "empty 1+1%.csv").write_text("")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.result(), "file_name", "good_lines") == [("empty 1+1%.csv", 0)]
+
+
+def test_a_backlog_of_files_is_loaded_whole_in_bounded_batches(spark, warehouse, tmp_path):
+    for number in range(5):
+        (tmp_path / f"{number}.csv").write_text("lat,lon,time,x\n" + "1,2,2006-01-01,3\n" * number)
+    job = streaming.CsvIngest(warehouse)
+    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    try:
+        ledger = job.catch_up(str(tmp_path), files_per_batch=2)
+    finally:
+        spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
+    assert tuples(ledger, "file_name", "good_lines") == [(f"{n}.csv", n) for n in range(5)]
+    assert tuples(job.ledger.read().groupBy("batch_id").count()) == [(0, 2), (1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        lambda warehouse, _: streaming.EnsembleMeans(warehouse, "year"),
+        lambda warehouse, baseline: streaming.EventTracker(warehouse, baseline, "year"),
+        lambda warehouse, baseline: streaming.MonthlyExceedance(warehouse, baseline, "year"),
+    ],
+    ids=["means", "events", "months"],
+)
+def test_one_revised_day_writes_one_row_to_each_table(warehouse, land, baseline, make_job):
+    days = [str(on("2057-01-01") + datetime.timedelta(days=n)) for n in range(365)]
+    folder = land(*[delivery(n, day, 12.0 if n % 5 else 0.0) for n, day in enumerate(days)])
+    job = make_job(warehouse, baseline)
+    job.catch_up(folder)
+    with rows_written(warehouse) as written:
+        job.catch_up(land(delivery(999, days[7], 20.0)))
+    assert sum(written) == 2
+
+
 def test_a_job_counts_in_the_hour_of_its_latest_poll(warehouse, land):
     def poll(job, day, status, successful, start):
         return job, status, successful, start and at(start), None, day, None, at(f"2023-08-0{day}")

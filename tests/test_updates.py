@@ -19,6 +19,7 @@ from tests.support import (
     local_path,
     observations,
     on,
+    rows_written,
     series_rows,
     tuples,
 )
@@ -96,3 +97,23 @@ def test_rebuilding_or_merging_the_baseline_leaves_one_row_per_key(spark, folder
         assert tuples(built, "event_kind", "quant") == [("prect", 2), ("trefhtmx", 2)]
         merged = baselines.baseline_upsert(spark, folder, warehouse)
         assert tuples(merged, "member_id", "quant") == [(1, pytest.approx(2.96)), (2, 5)]
+
+
+@pytest.mark.parametrize("job", [archive.observations_upsert, archive.incremental_event_refresh])
+def test_a_correction_in_every_year_writes_nothing_of_other_series(spark, tmp_path, warehouse, job):
+    years, members = range(2006, 2010), range(40)
+    spells = [series_rows([9] * 4, f"{y}-06-01", (m, 0.0, 0.0)) for y in years for m in members]
+    baseline = [(member, 0.0, 0.0, "trefhtmx", 0.98, 5.0) for member in members]
+    feed = [(y, datetime.datetime.min, 1, 0.0, 0.0, at(f"{y}-06-04"), 1.0, 1.0) for y in years]
+    folder = data_folder(
+        tmp_path,
+        observations=observations(spark, sum(spells, [])),
+        observation_feed=frame_of(spark, [], SCHEMAS["observation_feed"]),
+        baseline_thresholds=frame_of(spark, baseline, SCHEMAS["baseline_thresholds"]),
+    )
+    size = job(spark, folder, warehouse).count()
+    corrections = frame_of(spark, feed, SCHEMAS["observation_feed"])
+    corrections.write.parquet(f"{folder}/observation_feed.parquet", mode="append")
+    with rows_written(warehouse) as written:
+        assert job(spark, folder, warehouse).count() == size
+    assert sum(written) == len(feed)

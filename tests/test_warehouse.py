@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from spellgrid.operators.versions import latest
 from spellgrid.scratch import keeps_only_result, shared_folder, stage, staging_scope
 from spellgrid.sources.layout import Layout
-from spellgrid.sources.upsert import append_batch, upsert
+from spellgrid.sources.upsert import KeyedTable, append_batch
 from spellgrid.sources.warehouse import Table, Warehouse
 from tests.support import frame_of, local_path, tuples
 
@@ -51,6 +51,14 @@ def test_columns_are_matched_by_name_and_rows_are_stored_in_order(spark, warehou
         assert keys == sorted(keys)
 
 
+def test_rows_that_know_their_place_are_stored_in_files_that_ascend(spark, warehouse, table):
+    places = "id * 1000 AS rows_before", "3000000 AS rows_in_group"
+    table.append(spark.range(3000).selectExpr("1 AS part", "id AS key", "0 AS version", *places))
+    stored_files = sorted(local_path(warehouse.folder).glob("readings/part=1/*.parquet"))
+    keys = [pq.ParquetFile(path).read()["key"].to_pylist() for path in stored_files]
+    assert len(keys) == 3 and sum(keys, []) == list(range(3000))
+
+
 def test_replacing_and_emptying_touch_only_their_partition(table, rows):
     table.append(rows((1, 1, 1), (2, 2, 1), (None, 3, 1)))
     table.replace(rows((1, 9, 2)))
@@ -77,7 +85,8 @@ def test_files_of_an_earlier_session_are_attached_again(spark, warehouse, table,
     forgetful = Warehouse.open(spark, f"{warehouse.database}_again", warehouse.folder)
     reopened = forgetful.table("readings", LAYOUT)
     reopened.load_once(lambda: rows((1, 9, 9)))
-    upsert(reopened, rows((1, 2, 1)), newest)
+    reopened.rewrite(reopened.read().union(rows((1, 2, 1), (None, 3, 1))))
+    reopened.empty_partition(part=None)
     assert tuples(reopened.read()) == [(1, 1, 1), (1, 2, 1)]
 
 
@@ -105,9 +114,16 @@ def test_a_table_of_another_layout_is_refused(warehouse, table):
         warehouse.table("readings", Layout("Other", {"key": ("INT", "Key")}))
 
 
-def test_an_upsert_that_dies_while_committing_loses_nothing(table, rows, monkeypatch):
-    table.append(rows((1, 1, 1), (1, 2, 1), (2, 3, 1)))
+@pytest.fixture
+def keyed(warehouse, rows):
+    table = KeyedTable(warehouse, "keyed", LAYOUT, ["key"], compact_after=3)
+    table.base.append(rows((1, 1, 1), (1, 2, 1), (2, 3, 1)))
+    return table
+
+
+def test_a_compaction_that_dies_while_committing_loses_nothing(keyed, rows, monkeypatch):
     changes = rows((1, 2, 5), (1, 2, 4), (3, 4, 1))
+    keyed.upsert(changes, newest)
 
     def lose_partition_and_die(self, *_):
         self.empty_partition(part=1)
@@ -115,9 +131,34 @@ def test_an_upsert_that_dies_while_committing_loses_nothing(table, rows, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "replace", lose_partition_and_die)
-        upsert(table, changes, newest)
-    upsert(table, changes, newest)
-    assert tuples(table.read()) == [(1, 1, 1), (1, 2, 5), (2, 3, 1), (3, 4, 1)]
+        keyed.compact()
+    keyed.upsert(changes, newest)
+    assert tuples(keyed.read()) == [(1, 1, 1), (1, 2, 5), (2, 3, 1), (3, 4, 1)]
+
+
+def test_an_update_that_dies_before_its_commit_leaves_no_trace(keyed, rows, monkeypatch):
+    keyed.put(rows((1, 1, 2)))
+
+    def truncate_and_die(self, subject, _):
+        local_path(f"{self.notes}/{subject}.json").write_text("")
+        raise ConnectionError("stopped while writing the note")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "write_note", truncate_and_die)
+        keyed.put(rows((1, 1, 9), (1, 8, 9)))
+    assert tuples(keyed.read()) == [(1, 1, 2), (1, 2, 1), (2, 3, 1)]
+    keyed.put(rows((1, 2, 3)))
+    assert tuples(keyed.read()) == [(1, 1, 2), (1, 2, 3), (2, 3, 1)]
+
+
+def test_removals_and_moves_outlast_a_compaction(keyed, rows):
+    keyed.put(rows((1, None, 1), (1, 5, 1)))
+    keyed.put(rows((4, 1, 2)), instead_of=rows((1, 1, 1), (2, 3, 1)))
+    keyed.put(rows((1, None, 2)), instead_of=rows((1, 5, 1)))
+    expected = [(1, None, 2), (1, 2, 1), (4, 1, 2)]
+    assert tuples(keyed.base.read()) == expected
+    keyed.put(rows((5, 6, 1)))
+    assert tuples(keyed.read()) == [*expected, (5, 6, 1)]
 
 
 def test_batches_add_each_key_once_also_when_replayed(warehouse, rows):
