@@ -30,7 +30,7 @@ def chunk_counts(texts: Texts) -> np.ndarray:
 
 
 def chunks_of(texts: Texts, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The symbols of the given chunks. A text's last chunk ends with it, and short ones are padded."""
+    """The symbols of some chunks. A text's last chunk ends with it; short texts are padded."""
     firsts, ends = texts.offsets[rows], texts.offsets[rows + 1]
     starts = np.maximum(np.minimum(firsts + numbers * CHUNK_STRIDE, ends - CHUNK_BYTES), firsts)
     places = starts[:, None] + np.arange(CHUNK_BYTES)

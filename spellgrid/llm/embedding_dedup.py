@@ -8,8 +8,6 @@ a count and one spanning link per vector, and a pair is counted only in its smal
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc

@@ -71,7 +71,8 @@ def test_longest_matches_are_longest_and_located(spark):
     best = [max(len(os.path.commonprefix([ITEM[at:], s])) for s in suffixes) for at in range(30)]
     assert {row.item_start: row.length for row in found} == {i: n for i, n in enumerate(best) if n}
     for row in found:
-        assert texts[row.doc_id][row.doc_start :][: row.length] == ITEM[row.item_start :][: row.length]
+        located = texts[row.doc_id][row.doc_start :]
+        assert located[: row.length] == ITEM[row.item_start :][: row.length]
 
 
 def test_either_table_may_be_empty(spark):

@@ -59,7 +59,8 @@ def test_crowded_cells_copies_and_chains_are_counted_exactly(spark):
     vectors = rng.permutation(np.vstack([base, crowd, crowd[[1] * 30], 5 * base[[2]], arc]))
     close = unit(vectors) @ unit(vectors).T >= 0.9
     leaders = smallest_connected(range(len(vectors)), zip(*np.triu(close).nonzero()))
-    result = embedding_duplicates(embeddings(spark, list(enumerate(vectors.tolist()))), tile_rows=16)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    result = embedding_duplicates(table, tile_rows=16)
     assert tuples(result) == [(n, close[n].sum() - 1, to, n == to) for n, to in leaders.items()]
 
 

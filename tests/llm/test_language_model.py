@@ -33,7 +33,8 @@ def brute_force_scores(rows, is_trained, order, smoothing=8.0):
         if not history:
             return (seen[(), token] + 1) / (followed[()] + distinct + 1)
         prior = smoothing * max(followed[history], 1) ** 0.75
-        return (seen[history, token] + prior * chance(history[1:], token)) / (followed[history] + prior)
+        smoothed = seen[history, token] + prior * chance(history[1:], token)
+        return smoothed / (followed[history] + prior)
 
     for doc_id, text in rows:
         steps = positions(text, order)
@@ -46,9 +47,9 @@ def brute_force_scores(rows, is_trained, order, smoothing=8.0):
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_scores_across_many_blocks_equal_the_recursive_formula(spark, order):
     rng = random.Random(order)
-    rows = [(n, " ".join(rng.choices("aAbcde", k=n % 40)) + f" {prose(n, n % 5)}") for n in range(90)]
-    rows += odd_rows()
-    scores = score_documents(documents(spark, rows), F.col("doc_id") % 4 > 0, order, block_bytes=900)
+    texts = [" ".join([*rng.choices("aAbcde", k=n % 40), prose(n, n % 5)]) for n in range(90)]
+    rows, train = [*enumerate(texts), *odd_rows()], F.col("doc_id") % 4 > 0
+    scores = score_documents(documents(spark, rows), train, order, block_bytes=900)
     expected = brute_force_scores(rows, lambda n: n is not None and n > 0 and n % 4 > 0, order)
     for ours, theirs in zip(in_order(scores.collect()), in_order(expected), strict=True):
         assert ours[:5] == theirs[:5]
@@ -65,7 +66,8 @@ def test_every_state_spreads_the_whole_probability():
         _, weights = automaton.step(np.full(ngrams.labels, state), np.arange(ngrams.labels))
         unknown, at = 1 / (ngrams.counts[0] + ngrams.labels + 1), state
         while at:
-            unknown, at = unknown * 10 ** automaton.failure_weights[at], automaton.failure_targets[at]
+            unknown *= 10 ** automaton.failure_weights[at]
+            at = automaton.failure_targets[at]
         assert (10**weights).sum() + unknown == pytest.approx(1)
 
 

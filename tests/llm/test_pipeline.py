@@ -18,7 +18,8 @@ def test_the_packed_corpus_is_free_of_junk_copies_and_benchmark_text(spark, data
     assert 0.25 * len(texts) < len({texts[doc_id] for doc_id in kept}) == len(packed)
     junk = {row["doc_id"] for row in stored_rows(data_dir, "labels") if row["quality"] == 0}
     assert len(junk & kept) <= 0.05 * len(junk)
-    overlap = benchmark_overlap(*[read_table(spark, data_dir, t) for t in ("documents", "benchmark")])
+    tables = [read_table(spark, data_dir, name) for name in ("documents", "benchmark")]
+    overlap = benchmark_overlap(*tables)
     assert kept.isdisjoint(row.doc_id for row in overlap.where("contaminated").collect())
 
 

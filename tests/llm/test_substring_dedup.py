@@ -14,7 +14,8 @@ from spellgrid.llm.suffix_arrays import PADDING
 from tests.llm.support import documents, in_order, odd_rows, prose
 from tests.support import stored_rows
 
-PIECES = st.tuples(st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=5), st.integers(1, 9))
+PIECE = st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=5)
+PIECES = st.tuples(PIECE, st.integers(1, 9))
 
 
 def brute_force(rows, length):

@@ -44,7 +44,8 @@ def test_ids_are_packed_lowest_bit_first_at_every_width(bits):
 
 
 def test_any_range_or_document_can_be_read_by_itself():
-    ids, sink = np.random.default_rng(0).integers(2**11, size=BLOCK_IDS + 99), pa.BufferOutputStream()
+    ids = np.random.default_rng(0).integers(2**11, size=BLOCK_IDS + 99)
+    sink = pa.BufferOutputStream()
     writer = PackedWriter(sink, 11)
     writer.append(pa.array([None, 3]), ids[:13], np.array([4, 9]))
     writer.append(pa.array([8]), ids[13:], np.array([len(ids) - 13]))
