@@ -3,6 +3,9 @@
 Bytes are embedded, filters slide over each overlapping chunk, and each filter keeps its largest
 response in the chunk. A hidden layer turns these into the chunk's logit, and the mean logit of all
 chunks gives the text's probability.
+
+Filters are too narrow to see that a word repeats. So a byte that ends a string of eight which the
+chunk already holds is read as one special symbol, much as a compressor would replace it.
 """
 
 from __future__ import annotations
@@ -12,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 
 from spellgrid.llm.texts import Texts
-from spellgrid.llm.vectors import offsets_of, owners_of, spread
+from spellgrid.llm.vectors import offsets_of, owners_of, scramble, spread
 
 CHUNK_BYTES = 128
 CHUNK_STRIDE = 112
 
-_BEYOND_TEXT = 256
+_BEYOND_TEXT, _REPEATED, _SYMBOLS = 256, 257, 258
 _EMBEDDING, _FILTER_BYTES, _FILTERS, _HIDDEN = 8, 5, 32, 32
 _CHUNKS_AT_ONCE = 64
 _TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 32, 2
@@ -37,7 +40,18 @@ def chunks_of(texts: Texts, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray
     inside = places < ends[:, None]
     symbols = np.full(places.shape, _BEYOND_TEXT, np.int16)
     symbols[inside] = texts.data[places[inside]]
-    return symbols
+    return _mark_repeats(symbols)
+
+
+def _mark_repeats(chunks: np.ndarray) -> np.ndarray:
+    ends = np.arange(7, CHUNK_BYTES, dtype=np.uint64)
+    shape = len(chunks), len(ends)
+    strings = np.ndarray(shape, "<u8", chunks.astype(np.uint8), strides=(CHUNK_BYTES, 1))
+    keys = np.sort(scramble(strings) << 8 | ends)
+    rows, later = ((keys[:, 1:] ^ keys[:, :-1]) < 256).nonzero()
+    places = keys[rows, later + 1] & 255
+    chunks[rows, places] = np.where(chunks[rows, places] == _BEYOND_TEXT, _BEYOND_TEXT, _REPEATED)
+    return chunks
 
 
 class ByteNetwork(NamedTuple):
@@ -53,7 +67,7 @@ class ByteNetwork(NamedTuple):
         """Random weights, but for an output layer that gives every text one half."""
         window = _FILTER_BYTES * _EMBEDDING
         weights = (
-            rng.normal(0, 0.5, (_BEYOND_TEXT + 1, _EMBEDDING)),
+            rng.normal(0, 0.5, (_SYMBOLS, _EMBEDDING)),
             rng.normal(0, window**-0.5, (window, _FILTERS)),
             rng.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN)),
             *map(np.zeros, (_HIDDEN, _HIDDEN, 1)),

@@ -45,6 +45,11 @@ def test_chunks_cover_every_byte(length):
     assert set(symbols.ravel()) - {256} == set(range(length))
 
 
+def test_only_later_occurrences_of_a_string_are_marked_as_repeats():
+    (symbols,) = chunks_of(Texts.of(pa.array([b"word " * 5])), np.zeros(1, int), np.zeros(1, int))
+    assert symbols.tolist() == [*b"word word wo", *[257] * 13, *[256] * (CHUNK_BYTES - 25)]
+
+
 def test_unseen_rows_are_filtered_and_keep_their_columns(spark, network):
     unseen = documents(spark, ROWS[60:])
     kept = keep_good_documents(unseen, network)
