@@ -14,7 +14,7 @@ LOSSES = 3
 
 
 @contextmanager
-def losing_shuffle_output(spark):
+def losing_shuffle_output(spark, every=8):
     """Make Spark forget all map outputs a few times, as it does when an executor is lost."""
     context = spark.sparkContext._jsc.sc()
     host = context.env().blockManager().blockManagerId().host()
@@ -23,7 +23,7 @@ def losing_shuffle_output(spark):
     def lose():
         while len(losses) < LOSSES and not finished.wait(0.01):
             stages = tracker.getActiveStageIds()
-            if stages and max(stages) > max(losses, default=-100) + 8:
+            if stages and max(stages) > max(losses, default=-100) + every:
                 context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
                 losses.append(max(stages))
 
