@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid import files
-from spellgrid.llm.storage import open_location
 from spellgrid.llm.suffix_arrays import PADDING, SuffixIndex
 from spellgrid.llm.texts import NOT_ALPHANUMERIC, Words, id_and_text, text_blocks
 from spellgrid.llm.vectors import merge_spans, offsets_of, owners_of, piece_at, portions, spread
-from spellgrid.scratch import new_path
+from spellgrid.scratch import stage
 
 WINDOW = 13
 TOLERANCE = 20
@@ -122,16 +122,13 @@ def _overlap(text: Column, benchmark: DataFrame, window: int, shard_bytes: int)
 
 
 def _write_items(benchmark: DataFrame) -> list[str]:
-    spark = benchmark.sparkSession
-    folder = files.qualified(spark, new_path(spark, "benchmark"))
     items = benchmark.select(*[F.col(name).cast("string") for name in ("item_id", "text")])
-    items.write.parquet(folder)
-    return [f"{folder}/{name}" for name in files.names_in(spark, folder) if name.startswith("part")]
+    return [unquote(uri) for uri in stage(items).inputFiles()]
 
 
 def _item_blocks(paths: list[str]) -> Iterator[pa.RecordBatch]:
     def batches() -> Iterator[pa.RecordBatch]:
-        for filesystem, path in map(open_location, paths):
+        for filesystem, path in map(files.locate_in_task, paths):
             with pq.ParquetFile(path, filesystem=filesystem) as items:
                 yield from items.iter_batches(1024, use_threads=False)
 

@@ -27,7 +27,6 @@ from spellgrid import files
 from spellgrid.llm.block_totals import freeze_blocks, thaw, total_by_key, with_totals
 from spellgrid.llm.frames import Lookup, digest, settle, shuffle_partitions, tidy
 from spellgrid.llm.induced_sorting import MAX_DEPTH, Spill, sorted_suffixes
-from spellgrid.llm.storage import mounted_path
 from spellgrid.llm.suffix_arrays import PADDING
 from spellgrid.llm.texts import Texts, id_and_text
 from spellgrid.llm.vectors import merge_spans, offsets_of, opens_run, piece_at, scramble
@@ -63,7 +62,7 @@ def remove_repeated_substrings(
     if not 2 <= min_length <= MAX_DEPTH:
         raise ValueError(f"min_length must be from 2 to {MAX_DEPTH}")
     spark = documents.sparkSession
-    spill = spill or Spill(mounted_path(files.qualified(spark, shared_folder(spark))))
+    spill = spill or Spill(files.mounted_path(files.qualified(spark, shared_folder(spark))))
     if spill.folder is None:
         raise ValueError("the shared folder is not mounted on the executors; pass a spill folder")
     blocks = freeze_blocks(id_and_text(documents), block_bytes)
@@ -116,10 +115,11 @@ def _repeats_across_parts(undecided: DataFrame, length: int) -> DataFrame:
         digest(F.substring("text", F.col("shift").cast("int") + 1, F.lit(length))).alias("digest"),
         F.struct("doc_id", "block", (F.col("start") + F.col("shift")).alias("start")).alias("at"),
     )
-    # A window occurs at most once in each part, which bounds these lists.
-    places = windows.groupBy("digest").agg(F.sort_array(F.collect_list("at")).alias("places"))
-    later = places.select(F.inline(F.slice("places", 2, F.size("places"))))
-    return later.select("block", "start", F.lit(1).cast("long").alias("windows"))
+    seen = windows.groupBy("digest").agg(F.min("at").alias("at"), F.count("*").alias("count"))
+    firsts = Lookup(seen.where("count > 1").select("digest.*", "at.*"), ["high", "low"])
+    shared = firsts.matching(windows, ["digest.high", "digest.low"], "first", "at")
+    later = shared.where(F.col("at") > F.struct("first.doc_id", "first.block", "first.start"))
+    return later.select("at.block", "at.start", F.lit(1).cast("long").alias("windows"))
 
 
 @tidy

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from spellgrid import files
 from spellgrid.llm.bit_packing import PackedReader, PackedWriter
 from spellgrid.llm.frames import settle
-from spellgrid.llm.storage import open_location
 from spellgrid.llm.texts import id_and_text, text_blocks
 from spellgrid.llm.tokenizing import BlockEncoder, largest_id
 from spellgrid.llm.vectors import portions
@@ -57,7 +56,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, encoder = TaskContext.get().partitionId(), None
-        filesystem, root = open_location(folder)
+        filesystem, root = files.locate_in_task(folder)
         blocks = text_blocks(batches, min(_BLOCK_BYTES, file_bytes))
         for number, first_block in enumerate(blocks):
             encoder = encoder or BlockEncoder(definition)
@@ -103,7 +102,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     folder = files.qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_location(folder)
+        filesystem, root = files.locate_in_task(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with filesystem.open_input_file(f"{root}/{entry['file']}") as source:
                 for stored in _stored_documents(PackedReader(source), entry["start"]):
