@@ -5,10 +5,15 @@ each. So a block aggregates its own keys and sends them, sorted and compressed,
 range of keys. The task of a range combines the blocks' values and answers in the order it was
 asked, so the keys do not travel back. However frequent a key is, it is sent once per block, and
 there are as many ranges as blocks, so both kinds of group stay as small as a block.
+
+With millions of blocks, a row per block and range would again hold single keys. So no sender
+addresses more than ``FAN_OUT`` tasks: groups of blocks first combine coarse ranges, and each such
+task then asks the next level about finer ranges, just as a block would.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -25,6 +30,10 @@ from spellgrid.llm.vectors import offsets_of, opens_run
 # From a block's number and rows to its keys, 64-bit hashes in ascending order, and their values.
 Tally = Callable[[int, pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]]
 
+FAN_OUT = 10_000
+
+_PACKETS = "sender LONG, key_range LONG, packet BINARY"
+
 
 def freeze_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     """Write rows with a ``text`` as numbered, compressed blocks that no retry can change."""
@@ -58,47 +67,42 @@ def total_by_key(
     ``counted`` picks among distinct keys, given them and their totals. The answers' column of
     that name then sums to the number of picked keys in the corpus.
     """
-    ranges = max(blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism)
+    senders = max(blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism, 2)
+    levels = math.ceil(math.log(senders, FAN_OUT))
+    fan_out = math.ceil(senders ** (1 / levels))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
-                keys, values = tally(block, thaw(payload))
-                key_range = (((keys >> 32) * ranges) >> 32).view(np.int64)
-                starts = np.flatnonzero(opens_run(key_range))
-                packets = [
-                    _pack([np.diff(keys[a:b], prepend=np.uint64(0)), *[v[a:b] for v in values]])
-                    for a, b in pairwise([*starts, len(keys)])
-                ]
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(starts), block),
-                        "key_range": key_range[starts],
-                        "packet": pa.array(packets, pa.binary()),
-                    }
-                )
+                yield _questions(block, *tally(block, thaw(payload)), fan_out)
 
     def answer(asked: pa.Table) -> pa.Table:
-        packets = [_unpack(packet, 1 + len(combiners)) for packet in asked["packet"]]
-        bounds = offsets_of([packet.shape[1] for packet in packets])
-        keys = np.concatenate([packet[0].view(np.uint64).cumsum() for packet in packets])
-        order = np.argsort(keys)
-        opens = opens_run(keys[order])
-        starts, entry = np.flatnonzero(opens), np.empty(len(keys), np.int32)
-        entry[order] = np.cumsum(opens, dtype=np.int32) - 1
-        totals = np.empty((len(combiners), len(starts)), np.int64)
-        for column, combine in enumerate(combiners):
-            values = np.concatenate([packet[1 + column] for packet in packets])
-            combine.reduceat(values[order], starts, out=totals[column])
-        picked = np.zeros(len(packets), np.int64)
-        picked[0] = counted(keys[order[starts]], totals).sum() if counted else 0
-        answers = [_pack(totals[:, entry[a:b]]) for a, b in pairwise(bounds)]
-        addresses = {name: asked[name] for name in ("block", "key_range")}
-        return pa.table({**addresses, "packet": answers, "counted": picked})
+        combined = _Combined(asked, combiners)
+        picked = counted(combined.keys, combined.totals).sum() if counted else 0
+        return combined.answers(combined.totals, picked)
+
+    def resolve(asked: DataFrame, level: int) -> DataFrame:
+        schema = f"{_PACKETS}, counted LONG"
+        if level == levels:
+            return settle(asked.groupBy("key_range").applyInArrow(answer, schema))
+
+        def pass_on(own: pa.Table) -> pa.Table:
+            combined, group = _Combined(own, combiners), own["group"][0].as_py()
+            finer = fan_out ** (level + 1)
+            return pa.table(_questions(group, combined.keys, combined.totals, finer))
 
-    schema = "block LONG, key_range LONG, packet BINARY"
-    asked = blocks.mapInArrow(ask, schema).groupBy("key_range")
-    return settle(asked.applyInArrow(answer, f"{schema}, counted LONG"))
+        def pass_back(own: pa.Table, answered: pa.Table) -> pa.Table:
+            totals = _totals(answered, len(combiners))
+            return _Combined(own, combiners).answers(totals, answered["counted"].to_numpy().sum())
+
+        group = F.pmod(F.xxhash64("sender"), F.lit(fan_out ** (levels - level)))
+        relays = settle(asked.withColumn("group", group)).groupBy("group", "key_range")
+        answers = resolve(relays.applyInArrow(pass_on, _PACKETS), level + 1)
+        answers = answers.withColumn("coarse", F.expr(f"key_range div {fan_out}"))
+        returned = relays.cogroup(answers.groupBy("sender", "coarse"))
+        return settle(returned.applyInArrow(pass_back, schema))
+
+    return resolve(blocks.mapInArrow(ask, _PACKETS), 1)
 
 
 def with_totals(
@@ -111,12 +115,52 @@ def with_totals(
     """Call ``use`` with each block's number, its rows, and the totals in the order of its keys."""
 
     def apply(block: pa.Table, answered: pa.Table) -> pa.Table:
-        packets = [_unpack(packet, columns) for packet in answered.sort_by("key_range")["packet"]]
-        totals = np.concatenate([np.empty((columns, 0), np.int64), *packets], axis=1)
-        del packets
-        return use(block["block"][0].as_py(), thaw(block["payload"][0]), totals)
+        return use(block["block"][0].as_py(), thaw(block["payload"][0]), _totals(answered, columns))
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
+
+
+def _questions(
+    sender: int, keys: np.ndarray, values: Sequence[np.ndarray], ranges: int
+) -> pa.RecordBatch:
+    key_range = (((keys >> 32) * ranges) >> 32).view(np.int64)
+    starts = np.flatnonzero(opens_run(key_range))
+    packets = [
+        _pack([np.diff(keys[a:b], prepend=np.uint64(0)), *[column[a:b] for column in values]])
+        for a, b in pairwise([*starts, len(keys)])
+    ]
+    addresses = {"sender": np.full(len(starts), sender), "key_range": key_range[starts]}
+    return pa.record_batch({**addresses, "packet": pa.array(packets, pa.binary())})
+
+
+class _Combined:
+    """The distinct ``keys`` that one task was asked about, and the ``totals`` of their values."""
+
+    def __init__(self, asked: pa.Table, combiners: Sequence[np.ufunc]) -> None:
+        packets = [_unpack(packet, 1 + len(combiners)) for packet in asked["packet"]]
+        self._addresses = asked.select(["sender", "key_range"])
+        self._bounds = offsets_of([packet.shape[1] for packet in packets])
+        keys = np.concatenate([packet[0].view(np.uint64).cumsum() for packet in packets])
+        order = np.argsort(keys)
+        opens = opens_run(keys[order])
+        starts, self._entry = np.flatnonzero(opens), np.empty(len(keys), np.int32)
+        self._entry[order] = np.cumsum(opens, dtype=np.int32) - 1
+        self.keys = keys[order[starts]]
+        self.totals = np.empty((len(combiners), len(starts)), np.int64)
+        for column, combine in enumerate(combiners):
+            values = np.concatenate([packet[1 + column] for packet in packets])
+            combine.reduceat(values[order], starts, out=self.totals[column])
+
+    def answers(self, totals: np.ndarray, counted: int) -> pa.Table:
+        """Give each sender the ``totals`` of its keys. The first answer carries the count."""
+        packets = [_pack(totals[:, self._entry[a:b]]) for a, b in pairwise(self._bounds)]
+        counts = np.pad([int(counted)], (0, len(packets) - 1))
+        return self._addresses.append_column("packet", [packets]).append_column("counted", [counts])
+
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+def _totals(answered: pa.Table, columns: int) -> np.ndarray:
+    packets = [_unpack(packet, columns) for packet in answered.sort_by("key_range")["packet"]]
+    return np.concatenate([np.empty((columns, 0), np.int64), *packets], axis=1)
 
 
 def _pack(columns: Sequence[np.ndarray]) -> bytes:
