@@ -28,8 +28,8 @@ from spellgrid.llm.vectors import portions
 from spellgrid.operators.running import running_totals
 from spellgrid.scratch import staging_scope
 
-_BLOCK_BYTES = 4 << 20
-_IDS_PER_BATCH = 1 << 21
+_BLOCK_BYTES = 2 << 20
+_IDS_PER_BATCH = 1 << 20
 _TASKS_PER_SUBTOTAL = 1024
 _WRITTEN = "task LONG, file STRING, first_doc_id LONG, last_doc_id LONG, n_tokens LONG"
 

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import json
 import string
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spellgrid.llm.texts import Texts
 from spellgrid.llm.vectors import offsets_of, portions, spread
 
-_REMEMBERED_BYTES = 24 << 20
-_BYTES_PER_CALL = 1 << 17
+_REMEMBERED_BYTES = 12 << 20
+_BYTES_PER_CALL = 1 << 12
 
 _LETTERS = string.ascii_letters.encode()
 _OTHER_ASCII = bytes(code for code in range(128) if code not in _LETTERS)
@@ -43,7 +45,12 @@ class BlockEncoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
+            and all(token[0] in string.punctuation for token in self._added_tokens)
+            and _spells_every_byte(settings["model"])
         )
+        vocabulary = settings["model"]["vocab"] if self._cuts_safely else {}
+        self._token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,23 +80,37 @@ class BlockEncoder:
         """The position of each distinct piece among the remembered ones, encoding the new."""
         if self._pieces.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        found = pc.index_in(pieces, value_set=self._pieces)
-        new = pieces.filter(found.is_null())
-        entries = found.fill_null(-1).to_numpy().copy()
-        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-
-        ids, lengths = [self._ids], [self._lengths]
-        for part in portions(Texts.of(new).lengths, _BYTES_PER_CALL):
-            raw = new[part].to_numpy(zero_copy_only=False)
-            strings = [piece.decode(errors="replace") for piece in raw]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        entries = np.full(len(pieces), -1)
+        known = pc.index_in(self._pieces, value_set=pieces)
+        entries[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
+
+        new = np.flatnonzero(entries < 0)
+        words = pc.match_substring_regex(pieces.take(new).view(pa.large_string()), r"^ \pL+$")
+        is_word = words.to_numpy(zero_copy_only=False) & self._cuts_safely
+        words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
+        entries[np.append(new[is_word], new[~is_word])] = len(self._pieces) + np.arange(len(new))
+        parts = [(self._ids, self._lengths), *self._encode_words(words), *self._encode_each(others)]
+        self._ids, self._lengths = map(np.concatenate, zip(*parts))
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
         return entries
 
+    def _encode_words(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Encode words that start with a space as one text, and divide its ids by their bytes."""
+        for part in portions(Texts.of(words).lengths, _BYTES_PER_CALL):
+            joined = Texts.of(words[part])
+            ids = np.array(self._ids_of(joined.data.tobytes()), np.uint32)
+            yield ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), joined.offsets))
+
+    def _encode_each(self, pieces: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in portions(Texts.of(pieces).lengths, _BYTES_PER_CALL):
+            ids = list(map(self._ids_of, pieces[part].to_pylist()))
+            yield np.fromiter(chain(*ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+    def _ids_of(self, raw: bytes) -> list[int]:
+        # A batch of one text stays on this thread, and skips the character offsets.
+        text = raw.decode(errors="replace")
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
         self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
@@ -99,5 +120,12 @@ def largest_id(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values())
 
 
+def _spells_every_byte(model: dict) -> bool:
+    """Whether a text's tokens, written end to end, have one character for each of its bytes."""
+    marked = any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
+    plain = model["type"] == "BPE" and not marked
+    return plain and model["vocab"].keys() >= set(ByteLevel.alphabet())
+
+
 def _among(raw: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(raw.translate(bytes(code in members for code in range(256))), bool)
