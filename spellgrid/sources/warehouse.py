@@ -13,6 +13,7 @@ from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark.errors import NumberFormatException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,15 +194,15 @@ class Table:
         if not partition or set(partition) != set(self.layout.partition_by):
             raise ValueError(f"name a partition by exactly {self.layout.partition_by}")
         spec = ", ".join(f"{name} = {literal(value)}" for name, value in partition.items())
-        if None in partition.values():
-            # An insert cannot name a null partition, so no rows are written over its location.
-            described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} PARTITION ({spec})")
-            location = next(row[1] for row in described.collect() if row[0] == "Location")
-            nothing = self.spark.createDataFrame([], self.spark.table(self.name).schema)
-            nothing.drop(*partition).limit(0).write.parquet(location, mode="overwrite")
-            return
         nulls = ", ".join(["NULL"] * (len(self.layout.columns) - len(partition)))
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} LIMIT 0")
+        overwrite = f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} LIMIT 0"
+        try:
+            self.spark.sql(overwrite)
+        except NumberFormatException:
+            # Spark empties the partition of a null number, but then fails to register it again.
+            named = {name: None if v is None else str(v) for name, v in partition.items()}
+            if None not in partition.values() or not self.read([named]).isEmpty():
+                raise
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")

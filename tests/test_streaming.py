@@ -222,3 +222,14 @@ def test_a_job_counts_in_the_hour_of_its_latest_poll(warehouse, land):
         (None, 1, 0, 0, 1, 3, 0),
         (at("2023-03-12 02:00"), 1, 0, 1, 0, 2, 0),
     ]
+
+
+def test_one_new_poll_writes_one_job_and_one_hour(warehouse, land):
+    def poll(job, day):
+        return str(job), "RUNNING", None, at(f"2023-07-0{job % 9 + 1}"), None, 1, 1, at(day)
+
+    monitor = streaming.JobMonitor(warehouse)
+    monitor.catch_up(land(*[poll(job, "2023-08-01") for job in range(99)], table="job_log"))
+    with rows_written(warehouse) as written:
+        progress = monitor.catch_up(land(poll(5, "2023-08-02"), table="job_log"))
+    assert sum(written) == 2 and tuples(progress, "jobs") == [(11,)] * 9
