@@ -57,6 +57,7 @@ class Sweep:
 
     def __post_init__(self) -> None:
         labelled_probabilities(self.probabilities)
+        object.__setattr__(self, "members", Integers.of(self.members))
 
     @classmethod
     def of(

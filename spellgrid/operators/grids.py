@@ -39,6 +39,7 @@ def check_configs(configs: DataFrame, variables: Sequence[str]) -> DataFrame:
         F.when(F.forall(period, F.isnotnull), F.array_join(period, "-")).alias("percentile_period"),
         *[_numbers(texts[key], lists[key]).alias(key) for key in _NUMERIC_KEYS],
     )
+    # The checks name each parsed setting many times, so it is stored before they do.
     return stage(stage(parsed).withColumn("reason", _first_fault(variables)))
 
 
