@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.llm.frames import settle
-from spellgrid.llm.texts import text_blocks
+from spellgrid.llm.texts import release_memory, text_blocks
 from spellgrid.llm.vectors import offsets_of, opens_run
 
 # From a block's number and rows to its keys, 64-bit hashes in ascending order, and their values.
@@ -52,6 +52,7 @@ def freeze_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
 
 def thaw(payload: pa.BinaryScalar) -> pa.RecordBatch:
     """The rows of one frozen block."""
+    release_memory()
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(payload.as_buffer(), options=options).read_next_batch()
 

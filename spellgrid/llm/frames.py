@@ -16,12 +16,17 @@ from spellgrid.scratch import keeps_only_result, stage
 # The most that a broadcast table may occupy in memory.
 BROADCAST_BYTES = 32 << 20
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Shuffle files otherwise stay on disk until a garbage collection happens to find them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch several times over, and keep that memory afterwards.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and release the shuffle files that produced them."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _lean_settings(rows.sparkSession):
         return stage(rows)
 
 
@@ -30,7 +35,7 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(operator)
     def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
-        with _releasing_shuffles(rows.sparkSession):
+        with _lean_settings(rows.sparkSession):
             return keeps_only_result(lambda _: operator(rows, *args, **kwargs))(rows.sparkSession)
 
     return run
@@ -114,10 +119,12 @@ def _field_bytes(name: str, kind: str) -> Column:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
+def _lean_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -26,6 +26,12 @@ def id_and_text(documents: DataFrame, *others: Column) -> DataFrame:
     return documents.select(doc_id.alias("doc_id"), text.alias("text"), *others)
 
 
+def release_memory() -> None:
+    """Return what earlier work has freed. Workers are reused, and each allocator keeps its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int, row_bytes: int = 64
 ) -> Iterator[pa.RecordBatch]:
@@ -33,6 +39,7 @@ def text_blocks(
 
     A row weighs ``row_bytes`` besides its text, so that a block of empty texts is bounded too.
     """
+    release_memory()
     held, room = [], block_bytes
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
