@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellgrid.llm.frames import Lookup, settle
+from spellgrid.llm.frames import Lookup, Measured, settle
 
 # Links that point at a group's smallest id are nearly always settled by this many passes.
 _PLAIN_PASSES = 3
@@ -32,22 +34,26 @@ def components(links: DataFrame) -> Lookup:
         )
         best = offers.groupBy("node").agg(F.min_by("neighbour", "rank").alias("leader"))
         merges.append(Lookup(best, ["node"]))
-        edges = settle(_simple(relabel(relabel(edges, "a", merges[-1], "b"), "b", merges[-1], "a")))
-        if edges.isEmpty():
+        merged = relabel(relabel(edges, "a", merges[-1], "b"), "b", merges[-1], "a")
+        remaining = Measured(_simple(merged))
+        if not remaining.count:
             break
+        edges = remaining.table
 
-    leaders = merges.pop()
-    for earlier in reversed(merges):
-        moved = relabel(earlier.table, "leader", leaders, "node").withColumn("moved", F.lit(True))
-        both = moved.unionByName(leaders.table.withColumn("moved", F.lit(False)))
-        final = both.groupBy("node").agg(F.max_by("leader", "moved").alias("leader"))
-        leaders = Lookup(final, ["node"])
+    if len(merges) == 1:
+        return merges[0]
+    moved = reduce(DataFrame.union, [merge.table.select("node") for merge in merges]).distinct()
+    nodes = moved.withColumn("leader", F.col("node"))
+    for merge in merges:
+        nodes = relabel(nodes if merge.small else settle(nodes), "leader", merge, "node")
+    leaders = Lookup(nodes, ["node"])
     if number < _PLAIN_PASSES:
         return leaders
-    smallest = leaders.table.groupBy("leader").agg(F.min(F.least("node", "leader")))
-    renamed = Lookup(smallest.toDF("node", "leader"), ["node"])
-    members = leaders.table.union(renamed.table.select("node", "node")).distinct()
-    return Lookup(relabel(members, "leader", renamed, "node"), ["node"])
+    unmoved = leaders.table.select(F.col("leader").alias("node")).distinct()
+    unmoved = unmoved.join(leaders.table, "node", "anti").select("node", "node")
+    members = settle(leaders.table.union(unmoved))
+    smallest = Lookup(members.groupBy("leader").min("node").toDF("node", "leader"), ["node"])
+    return Lookup(relabel(members, "leader", smallest, "node"), ["node"])
 
 
 def relabel(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce, wraps
 from operator import and_
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +17,13 @@ from spellgrid.scratch import keeps_only_result, stage
 # The most that a broadcast table may occupy in memory.
 BROADCAST_BYTES = 32 << 20
 
+_BYTES_PER_FILE = 8 << 20
 _LEAN_SETTINGS = {
     # Shuffle files otherwise stay on disk until a garbage collection happens to find them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Both the JVM and Python hold a batch several times over, and keep that memory afterwards.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -30,6 +33,25 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+class Measured:
+    """A table in the shared folder, with its ``count`` of rows and a bound of their ``size``.
+
+    It is measured before it is written, so a few rows make one file, not one per partition.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        row_bytes = sum((_field_bytes(name, kind) for name, kind in rows.dtypes), F.lit(16))
+        with _lean_settings(rows.sparkSession):
+            held = rows.withColumn("row_bytes", row_bytes).persist(StorageLevel.DISK_ONLY)
+            try:
+                totals = held.agg(F.count("*"), F.coalesce(F.sum("row_bytes"), F.lit(0)))
+                ((self.count, self.size),) = totals.collect()
+                files = self.size // _BYTES_PER_FILE + 1
+                self.table = stage(held.drop("row_bytes").coalesce(files))
+            finally:
+                held.unpersist()
+
+
 def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Write an operator's result at once, and remove the intermediate tables that it made."""
 
@@ -58,18 +80,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-class Lookup:
-    """A written table with about one row per key, to be joined to rows whose keys may be hot.
+class Lookup(Measured):
+    """A table with about one row per key, to be joined to rows whose keys may be hot.
 
     The table is broadcast if its measured size allows. Otherwise the rows of each key are dealt
     over as many salts as there are partitions, and the table's row goes to the salts in use.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table, self.keys = settle(table), list(keys)
-        row_bytes = sum((_field_bytes(name, kind) for name, kind in table.dtypes), F.lit(16))
-        self.count, size = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
-        self.small = (size or 0) <= BROADCAST_BYTES
+        super().__init__(table)
+        self.keys, self.small = list(keys), self.size <= BROADCAST_BYTES
 
     def attach(
         self,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spellgrid.llm.alignment import within_edits
 from spellgrid.llm.components import components, relabel
-from spellgrid.llm.frames import Lookup, settle, shuffle_partitions, spare_name, tidy
+from spellgrid.llm.frames import Lookup, Measured, settle, shuffle_partitions, spare_name, tidy
 from spellgrid.llm.order_minhash import OrderMinHash
 from spellgrid.llm.texts import WHITE_SPACE, Texts, Words, id_and_text, text_blocks
 from spellgrid.llm.tiles import map_tiles
@@ -66,13 +66,13 @@ def near_duplicate_classes(
 
     followers = members.where(F.col("first") < F.col("doc_id"))
     to_firsts = followers.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    links = settle(links.union(_aligned(to_firsts, candidates, similarity)))
+    links = Measured(links.union(_aligned(to_firsts, candidates, similarity))).table
     classes = components(links)
     followers = relabel(followers.withColumn("class", F.col("doc_id")), "class", classes, "bucket")
     rest = _pairs_across_classes(settle(followers), similarity, tile_rows)
-    bridges = settle(_aligned(rest, candidates, similarity))
-    if not bridges.isEmpty():
-        classes = components(classes.table.toDF("a", "b").union(bridges))
+    bridges = Measured(_aligned(rest, candidates, similarity))
+    if bridges.count:
+        classes = components(classes.table.toDF("a", "b").union(bridges.table))
 
     doc_id = F.col("doc_id").cast("long")
     rows = documents.select(doc_id.alias("doc_id"), doc_id.alias("class_id"))
@@ -139,7 +139,7 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
 
 def _aligned(pairs: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose texts are similar enough."""
-    pairs = settle(pairs.distinct())
+    pairs = Measured(pairs.distinct()).table
     pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     both = texts.attach(texts.attach(pairs, ["a"], "ours", "b"), ["b"], "theirs", "a")
     joined = F.concat("ours.text", "theirs.text").alias("text")
