@@ -87,9 +87,9 @@ class Lookup(Measured):
     over as many salts as there are partitions, and the table's row goes to the salts in use.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], may_broadcast: bool = True) -> None:
         super().__init__(table)
-        self.keys, self.small = list(keys), self.size <= BROADCAST_BYTES
+        self.keys, self.small = list(keys), may_broadcast and self.size <= BROADCAST_BYTES
 
     def attach(
         self,

@@ -62,7 +62,7 @@ def near_duplicate_classes(
     members = settle(_bucket_members(marked.where(~is_copy).drop("copy")))
     wanted = Lookup(members.select("doc_id").distinct(), ["doc_id"])
     candidates = wanted.matching(texts, ["doc_id"], "wanted").drop("wanted").distinct()
-    candidates = Lookup(candidates, ["doc_id"])
+    candidates = Lookup(candidates, ["doc_id"], may_broadcast=False)
 
     followers = members.where(F.col("first") < F.col("doc_id"))
     to_firsts = followers.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
