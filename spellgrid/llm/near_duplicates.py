@@ -7,8 +7,8 @@ pairs of all buckets would give, but those pairs are never listed:
 2. Each document is aligned with the smallest id of each of its buckets. That settles a group of
    copies of any size in linear time.
 3. Where a bucket still holds several classes, its documents outside the largest class are set
-   against all the others, in tiles. Word counts rule out most of these pairs inside the task, and
-   the rest are aligned.
+   against all the others, in tiles. Word counts rule out most documents before any text is
+   fetched. The rest are aligned inside the task, which returns only links that unite classes.
 """
 
 from __future__ import annotations
@@ -22,18 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.llm.alignment import within_edits
-from spellgrid.llm.components import components, relabel
-from spellgrid.llm.frames import Lookup, Measured, settle, shuffle_partitions, spare_name, tidy
+from spellgrid.llm.components import components, local_leaders, relabel
+from spellgrid.llm.frames import Lookup, Measured, settle, spare_name, tidy
 from spellgrid.llm.order_minhash import OrderMinHash
 from spellgrid.llm.texts import WHITE_SPACE, Texts, Words, id_and_text, text_blocks
 from spellgrid.llm.tiles import map_tiles
-from spellgrid.llm.vectors import offsets_of, owners_of
+from spellgrid.llm.vectors import offsets_of, owners_of, portions
 
 SIMILARITY = 0.8
 
 _BLOCK_BYTES = 4 << 20
 _PROFILE_BINS = 256
 _PAIRS_AT_ONCE = 1 << 12
+_WORDS_AT_ONCE = 1 << 20
+# What a document weighs in a tile besides its words, which bounds the number of pairs.
+_ROW_WORDS = 1000
+_TILE = ("bucket", "down", "across")
 
 
 @tidy
@@ -41,7 +45,7 @@ def near_duplicate_classes(
     documents: DataFrame,
     similarity: float = SIMILARITY,
     sketcher: OrderMinHash = OrderMinHash(),
-    tile_rows: int = 256,
+    tile_words: int = 1 << 20,
 ) -> DataFrame:
     """One row per document: ``doc_id``, the smallest id of its class as ``class_id``, and ``kept``.
 
@@ -61,7 +65,10 @@ def near_duplicate_classes(
 
     members = settle(_bucket_members(marked.where(~is_copy).drop("copy")))
     wanted = Lookup(members.select("doc_id").distinct(), ["doc_id"])
-    candidates = wanted.matching(texts, ["doc_id"], "wanted").drop("wanted").distinct()
+    candidates, sketches = (
+        wanted.matching(rows, ["doc_id"], "wanted").drop("wanted").distinct()
+        for rows in (texts, sketched.drop("digest"))
+    )
     candidates = Lookup(candidates, ["doc_id"], may_broadcast=False)
 
     followers = members.where(F.col("first") < F.col("doc_id"))
@@ -69,8 +76,8 @@ def near_duplicate_classes(
     links = Measured(links.union(_aligned(to_firsts, candidates, similarity))).table
     classes = components(links)
     followers = relabel(followers.withColumn("class", F.col("doc_id")), "class", classes, "bucket")
-    rest = _pairs_across_classes(settle(followers), similarity, tile_rows)
-    bridges = Measured(_aligned(rest, candidates, similarity))
+    tiles = _mixed_tiles(settle(followers), sketches, tile_words)
+    bridges = Measured(_bridges(tiles, candidates, similarity))
     if bridges.count:
         classes = components(classes.table.toDF("a", "b").union(bridges.table))
 
@@ -132,7 +139,7 @@ def _first_ids(rows: DataFrame, key: str) -> Lookup:
 
 def _bucket_members(sketched: DataFrame) -> DataFrame:
     """The entries of buckets with several documents, each with the bucket's ``first`` id."""
-    entries = sketched.select("doc_id", "n_words", "profile", F.explode("buckets").alias("bucket"))
+    entries = sketched.select("doc_id", "n_words", F.explode("buckets").alias("bucket"))
     members = _first_ids(entries, "bucket").matching(entries, ["bucket"], "shared", "doc_id")
     return members.select(*entries.columns, "shared.first")
 
@@ -140,8 +147,8 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
 def _aligned(pairs: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose texts are similar enough."""
     pairs = Measured(pairs.distinct()).table
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
-    both = texts.attach(texts.attach(pairs, ["a"], "ours", "b"), ["b"], "theirs", "a")
+    # A document follows at most one first per sketch, but a first may have any number of followers.
+    both = texts.attach(texts.attach(pairs, ["b"], "theirs"), ["a"], "ours", "b")
     joined = F.concat("ours.text", "theirs.text").alias("text")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,57 +165,84 @@ def _aligned(pairs: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
     return rows.mapInArrow(align, "a LONG, b LONG")
 
 
-def _pairs_across_classes(members: DataFrame, similarity: float, tile_rows: int) -> DataFrame:
-    """The pairs of a bucket that lie in different classes and that word counts do not rule out."""
-    sizes = members.groupBy("bucket", "class").count()
+def _mixed_tiles(members: DataFrame, sketches: DataFrame, tile_words: int) -> DataFrame:
+    """In buckets of several classes, let each document ``outside`` the largest meet all others.
+
+    A tile holds one part of the outsiders, each marked by ``asks``, and one part of the bucket.
+    """
+    weight, words = F.col("weight"), F.sum(F.col("n_words") + _ROW_WORDS)
+    sizes = members.groupBy("bucket", "class").agg(words.alias("weight"))
     shapes = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "class"))["class"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("down"),
-        F.ceil(F.sum("count") / tile_rows).alias("across"),
+        F.max(F.struct(weight, "class"))["class"].alias("largest"),
+        F.ceil((F.sum(weight) - F.max(weight)) / tile_words).alias("down"),
+        F.ceil(F.sum(weight) / tile_words).alias("across"),
     )
     mixed = Lookup(shapes.where("down > 0"), ["bucket"])
     entries = mixed.matching(members, ["bucket"], "shape", "doc_id")
+    entries = entries.join(sketches, ["doc_id", "n_words"])
     entries = entries.withColumn("outside", F.col("class") != F.col("shape.largest"))
 
     def copies(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.select(
-            *("bucket", "doc_id", "class", "outside", "n_words", "profile"),
+            *("bucket", "class", "outside", *sketches.columns),
             F.lit(own == "down").alias("asks"),
             F.pmod(F.xxhash64("doc_id"), F.col("shape")[own]).alias(own),
             F.explode(F.sequence(F.lit(0), F.col("shape")[every] - 1)).alias(every),
         )
 
+    asking = copies(entries.where("outside"), "down", "across")
+    return asking.unionByName(copies(entries, "across", "down"))
+
+
+def _bridges(tiles: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between the classes that the pairs of each tile unite."""
+
     def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
-        ids, classes, outside, asks, n_words = (
-            tile[name].to_numpy(zero_copy_only=False)
-            for name in ("doc_id", "class", "outside", "asks", "n_words")
-        )
-        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
-        ours, theirs = (~outside[right] | (classes[left, None] < classes[right])).nonzero()
-        left, right = left[ours], right[theirs]
-        profiles = Texts.of(tile["profile"]).data.reshape(len(tile), -1)
-        allowed = _allowed_edits(np.maximum(n_words[left], n_words[right]), similarity)
-        possible = _fewest_edits(profiles, n_words, left, right) <= allowed
-        pairs = np.sort([ids[left[possible]], ids[right[possible]]], axis=0)
-        return pa.record_batch({"a": pairs[0], "b": pairs[1]})
+        return tile.take(np.unique(_open_pairs(tile, similarity)))
+
+    def unite(tile: pa.RecordBatch) -> pa.RecordBatch:
+        words, pairs = Words.of(tile["text"], WHITE_SPACE), _open_pairs(tile, similarity)
+        classes, class_of = np.unique(tile["class"].to_numpy(), return_inverse=True)
+        leaders = np.arange(len(classes))
+        for part in portions(words.counts[pairs].sum(axis=1), _WORDS_AT_ONCE):
+            ends = leaders[class_of[pairs[part]]]
+            apart = ends[:, 0] != ends[:, 1]
+            rows = pairs[part][apart]
+            starts, lengths = offsets_of(words.counts)[rows], words.counts[rows]
+            allowed = _allowed_edits(lengths.max(axis=1), similarity)
+            linked = ends[apart][within_edits(words.ids, starts, lengths, allowed)]
+            leaders = local_leaders(len(classes), *linked.T)[leaders]
+        links = pa.record_batch({"a": classes[leaders], "b": classes})
+        return links.filter(classes[leaders] < classes)
 
-    asking = copies(entries.where("outside"), "down", "across")
-    tiles = asking.unionByName(copies(entries, "across", "down"))
-    return map_tiles(tiles, ["bucket", "down", "across"], screen, "a LONG, b LONG")
+    hopeful = Measured(map_tiles(tiles, _TILE, screen, tiles.schema.toDDL())).table
+    fetched = texts.attach(hopeful, ["doc_id"], "found").select(*tiles.columns, "found.text")
+    return map_tiles(fetched, _TILE, unite, "a LONG, b LONG")
 
 
-def _fewest_edits(
-    profiles: np.ndarray, n_words: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """A lower bound: the shorter text must lose each surplus word, and then grow to size."""
-    swap = n_words[left] > n_words[right]
-    shorter, longer = np.where(swap, right, left), np.where(swap, left, right)
+def _open_pairs(tile: pa.RecordBatch, similarity: float) -> np.ndarray:
+    """The rows of different classes that first meet in this bucket and may be similar enough."""
+    classes, outside, asks, n_words = (
+        tile[name].to_numpy(zero_copy_only=False)
+        for name in ("class", "outside", "asks", "n_words")
+    )
+    profiles = Texts.of(tile["profile"]).data.reshape(len(tile), -1)
+    buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
+    left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+    meet = ~outside[right] | (classes[left, None] < classes[right])
+    for earlier in buckets.T[: (buckets == tile["bucket"][0].as_py()).any(axis=0).argmax()]:
+        meet &= earlier[left, None] != earlier[right]
+    ours, theirs = meet.nonzero()
+    pairs = np.column_stack([left[ours], right[theirs]])
+    shorter, longer = np.where(np.less(*n_words[pairs.T]), pairs.T, pairs.T[::-1])
+
+    # The shorter text must at least lose each surplus word, and then grow to size.
     edits = n_words[longer] - n_words[shorter]
     for start in range(0, len(edits), _PAIRS_AT_ONCE):
         part = slice(start, start + _PAIRS_AT_ONCE)
-        ours = profiles[shorter[part]]
-        edits[part] += (ours - np.minimum(ours, profiles[longer[part]])).sum(1, dtype=np.uint16)
-    return edits
+        counts = profiles[shorter[part]]
+        edits[part] += (counts - np.minimum(counts, profiles[longer[part]])).sum(1, dtype=np.uint16)
+    return pairs[edits <= _allowed_edits(n_words[longer], similarity)]
 
 
 def _allowed_edits(longer: np.ndarray, similarity: float) -> np.ndarray:

@@ -56,23 +56,25 @@ def test_sketches_notice_order_and_repeats():
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_classes_equal_aligning_all_pairs_of_all_buckets(spark):
+@pytest.mark.parametrize("count", [1, 3])
+def test_classes_equal_aligning_all_pairs_of_all_buckets(spark, count):
     rng, passage = random.Random(0), prose(0, 30)
-    # With one sketch and a shared passage, most copies are unlike the first of their bucket.
-    sketcher = OrderMinHash(picks=1, sketches=1)
+    # With few sketches and a shared passage, most copies are unlike the first of their bucket.
+    sketcher = OrderMinHash(picks=1, sketches=count)
     originals = [f"{passage} {prose(n, 12)}" for n in range(1, 16)]
     texts = [edited(rng, rng.choice(originals + originals[:1] * 9), n % 6) for n in range(90)]
-    buckets, words = sketches(texts, sketcher)[:, 0], [text.split() for text in texts]
+    buckets, words = sketches(texts, sketcher), [text.split() for text in texts]
     links = [
         (a, b)
         for a, b in combinations(range(90), 2)
-        if buckets[a] == buckets[b]
+        if (buckets[a] == buckets[b]).any()
         and 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
     ]
     leaders = smallest_connected(range(90), links)
-    assert len({leaders[a] for a, _ in links}) > len({buckets[a] for a, _ in links})
+    to_firsts = [(a, b) for a, b in links if a in (buckets == buckets[b]).argmax(axis=0)]
+    assert smallest_connected(range(90), to_firsts) != leaders
     corpus = documents(spark, list(enumerate(texts)))
-    result = near_duplicate_classes(corpus, sketcher=sketcher, tile_rows=8)
+    result = near_duplicate_classes(corpus, sketcher=sketcher, tile_words=8000)
     assert tuples(result) == [(n, leader, n == leader) for n, leader in leaders.items()]
 
 
