@@ -6,7 +6,7 @@ to the shared folder and streams past each shard in blocks, so it needs no size
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Words
 are compared in full, not by hash. A null or empty text has no words, and matches never cross
-documents or items. Every row is judged by itself, also when ids are null or repeated. Columns
+documents or items. Every row is tested by itself, also when ids are null or repeated. Columns
 other than ``doc_id``, ``item_id`` and ``text`` are ignored, and either table may be empty.
 """
 

@@ -129,6 +129,25 @@ class Lookup(Measured):
         return self.attach(rows, on, name, spread_by).where(F.col(name).isNotNull())
 
 
+def with_first(rows: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
+    """Add ``first``, the smallest ``place`` of each row's keys, or null if they have no other.
+
+    This suits keys as numerous as fingerprints. Only the most frequent are broadcast, a fixed
+    number per partition, so no other key can hold more than a fraction of one partition's rows.
+    """
+    ends = F.min(place).alias("first"), F.max(place).alias("last")
+    totals = rows.groupBy(*keys).agg(*ends, F.count("*").alias("count"))
+    shared = totals.where("first < last").selectExpr(*keys, "first", "count", "0L AS scatter")
+    shared = Measured(shared).table
+    hot = shared.orderBy(F.desc("count")).limit(8 * shuffle_partitions(rows.sparkSession))
+    hot = F.broadcast(hot.select(*keys, F.col("first").alias("hot_first")))
+    # The rows that are settled by now pass through the second join under scattered keys.
+    scatter = F.when(F.col("hot_first").isNull(), 0).otherwise(F.xxhash64(place))
+    marked = rows.join(hot, list(keys), "left").withColumn("scatter", scatter)
+    joined = marked.join(shared.drop("count"), [*keys, "scatter"], "left")
+    return joined.select(*rows.columns, F.coalesce("hot_first", "first").alias("first"))
+
+
 def _field_bytes(name: str, kind: str) -> Column:
     """An upper bound of what a value takes in a binary row."""
     if kind in ("bigint", "int", "double", "boolean"):

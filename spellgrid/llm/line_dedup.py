@@ -17,14 +17,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellgrid.llm.frames import Lookup, settle, spare_name, tidy
+from spellgrid.llm.frames import Lookup, settle, spare_name, tidy, with_first
 
 
 def remove_repeated_lines(documents: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataFrame:
     """Delete each line inside a run of ``min_run`` lines that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same document; runs
-    are judged on the input. Lines end at line feeds and are compared by 64-bit hashes, without
+    are sought in the input. Lines end at line feeds and are compared by 64-bit hashes, without
     leading or trailing blanks. Blank lines do not count, and go only from the inside of a run.
 
     Rewrites ``text`` and adds ``n_lines`` and ``removed_lines`` (numbered from 0), replacing any
@@ -55,33 +55,28 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3, gram_lines: in
 def _repeated_lines(documents: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     window = min_run - gram_lines + 1
     chosen = _given(_hashed_lines(), lambda lines: _winnow(lines, gram_lines, window))
-    positions = settle(documents.select(*_identity(), F.inline(chosen)))
-    anywhere = F.struct("doc_id", "version", "around.number")
-
-    counts = positions.groupBy("fingerprint").count()
-    shared = Lookup(counts.where("count > 1").drop("count"), ["fingerprint"])
-    matches = shared.matching(positions, ["fingerprint"], "shared", anywhere)
+    place = F.struct("doc_id", "version", F.col("around")[window - 1]["number"].alias("line"))
+    positions = documents.select(*_identity(), F.inline(chosen))
+    positions = settle(positions.select("fingerprint", "around", place.alias("at")))
+    matches = with_first(positions, ["fingerprint"], "at").where("first IS NOT NULL")
 
     extensions = F.array(*[F.slice("around", left + 1, min_run) for left in range(window)])
     run = F.col("run")
-    first, last = run[0]["number"], run[min_run - 1]["number"]
+    top, bottom = run[0]["number"], run[min_run - 1]["number"]
     runs = settle(
         matches.withColumn("run", F.explode(extensions))
-        .where(first.isNotNull() & last.isNotNull())
+        .where(top.isNotNull() & bottom.isNotNull())
         .select(
             "fingerprint",
             F.xxhash64(run["hash"]).alias("content"),
-            F.struct("doc_id", "version", first.alias("first")).alias("at"),
-            last.alias("last"),
+            F.col("at").withField("line", top).alias("at"),
+            bottom.alias("bottom"),
         )
     )
 
-    keys = ["fingerprint", "content"]
-    ends = runs.groupBy(*keys).agg(F.min("at").alias("at"), F.count("*").alias("count"))
-    earliest = Lookup(ends.where("count > 1").select(*keys, "at.*"), keys)
-    origin = F.struct("earliest.doc_id", "earliest.version", "earliest.first")
-    later = earliest.matching(runs, keys, "earliest", "at").where(F.col("at") > origin)
-    lines = later.select("at.*", F.explode(F.sequence("at.first", "last")).alias("line"))
+    later = with_first(runs, ["fingerprint", "content"], "at").where("at > first")
+    covered = F.explode(F.sequence("at.line", "bottom")).alias("line")
+    lines = later.select("at.doc_id", "at.version", covered)
     per_text = lines.groupBy("doc_id", "version")
     return per_text.agg(F.sort_array(F.collect_set("line")).alias("lines"))
 

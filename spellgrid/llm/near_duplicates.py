@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spellgrid.llm.alignment import within_edits
 from spellgrid.llm.components import components, local_leaders, relabel
-from spellgrid.llm.frames import Lookup, Measured, settle, spare_name, tidy
+from spellgrid.llm.frames import Lookup, Measured, settle, spare_name, tidy, with_first
 from spellgrid.llm.order_minhash import OrderMinHash
 from spellgrid.llm.texts import WHITE_SPACE, Texts, Words, id_and_text, text_blocks
 from spellgrid.llm.tiles import map_tiles
@@ -59,11 +59,15 @@ def near_duplicate_classes(
         raise ValueError("the similarity must be above 0 and at most 1")
     texts = id_and_text(documents).where(F.col("doc_id").isNotNull())
     sketched = settle(_sketch(texts, sketcher))
-    marked = _first_ids(sketched, "digest").attach(sketched, ["digest"], "copy", "doc_id")
-    is_copy = F.coalesce(F.col("copy.first") < F.col("doc_id"), F.lit(False))
-    links = marked.where(is_copy).select(F.col("copy.first").alias("a"), F.col("doc_id").alias("b"))
-
-    members = settle(_bucket_members(marked.where(~is_copy).drop("copy")))
+    marked = with_first(sketched, ["digest"], "doc_id")
+    is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
+    # A copy gets no buckets, only one entry that points to its original.
+    buckets = F.explode_outer(F.when(~is_copy, F.col("buckets"))).alias("bucket")
+    entries = settle(marked.select("doc_id", "n_words", "first", buckets))
+    links = entries.where("bucket IS NULL").selectExpr("first AS a", "doc_id AS b")
+
+    entries = with_first(entries.where("bucket IS NOT NULL").drop("first"), ["bucket"], "doc_id")
+    members = Measured(entries.where("first IS NOT NULL")).table
     wanted = Lookup(members.select("doc_id").distinct(), ["doc_id"])
     candidates, sketches = (
         wanted.matching(rows, ["doc_id"], "wanted").drop("wanted").distinct()
@@ -72,7 +76,7 @@ def near_duplicate_classes(
     candidates = Lookup(candidates, ["doc_id"], may_broadcast=False)
 
     followers = members.where(F.col("first") < F.col("doc_id"))
-    to_firsts = followers.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    to_firsts = followers.selectExpr("first AS a", "doc_id AS b")
     links = Measured(links.union(_aligned(to_firsts, candidates, similarity))).table
     classes = components(links)
     followers = relabel(followers.withColumn("class", F.col("doc_id")), "class", classes, "bucket")
@@ -131,19 +135,6 @@ def _sketch(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
     return texts.mapInArrow(sketch, schema)
 
 
-def _first_ids(rows: DataFrame, key: str) -> Lookup:
-    """The smallest id for each value of ``key`` that several documents share."""
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return Lookup(ends.where("first < last").drop("last"), [key])
-
-
-def _bucket_members(sketched: DataFrame) -> DataFrame:
-    """The entries of buckets with several documents, each with the bucket's ``first`` id."""
-    entries = sketched.select("doc_id", "n_words", F.explode("buckets").alias("bucket"))
-    members = _first_ids(entries, "bucket").matching(entries, ["bucket"], "shared", "doc_id")
-    return members.select(*entries.columns, "shared.first")
-
-
 def _aligned(pairs: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose texts are similar enough."""
     pairs = Measured(pairs.distinct()).table

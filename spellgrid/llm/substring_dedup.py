@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spellgrid import files
 from spellgrid.llm.block_totals import freeze_blocks, thaw, total_by_key, with_totals
-from spellgrid.llm.frames import Lookup, digest, settle, shuffle_partitions, tidy
+from spellgrid.llm.frames import Lookup, digest, settle, shuffle_partitions, tidy, with_first
 from spellgrid.llm.induced_sorting import MAX_DEPTH, Spill, sorted_suffixes
 from spellgrid.llm.suffix_arrays import PADDING
 from spellgrid.llm.texts import Texts, id_and_text
@@ -50,7 +50,7 @@ def remove_repeated_substrings(
     """Remove each byte inside a string of ``min_length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same document.
-    Occurrences may overlap, are judged on the input, and never cross documents. Returns
+    Occurrences may overlap, are sought in the input, and never cross documents. Returns
     ``doc_id, n_bytes, n_removed``, the maximal removed ``spans``, and the ``kept`` bytes, which may
     end inside a character.
 
@@ -98,15 +98,15 @@ def _repeated_windows(blocks: DataFrame, length: int, shard_bytes: int, spill: S
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
             os.makedirs(spill.folder, exist_ok=True)
-            yield from _judge_windows(chain([first], batches), length, spill)
+            yield from _mark_windows(chain([first], batches), length, spill)
 
-    judged = settle(
+    marked = settle(
         dealt.repartition(shards, "home", "part")
         .sortWithinPartitions("doc_id", "block", "start")
         .mapInArrow(sort_shard, "doc_id LONG, block LONG, start LONG, windows LONG, text BINARY")
     )
-    repeats = judged.where(F.col("text").isNull()).select("block", "start", "windows")
-    return repeats.union(_repeats_across_parts(judged.where(F.col("text").isNotNull()), length))
+    repeats = marked.where(F.col("text").isNull()).select("block", "start", "windows")
+    return repeats.union(_repeats_across_parts(marked.where(F.col("text").isNotNull()), length))
 
 
 def _repeats_across_parts(undecided: DataFrame, length: int) -> DataFrame:
@@ -115,10 +115,7 @@ def _repeats_across_parts(undecided: DataFrame, length: int) -> DataFrame:
         digest(F.substring("text", F.col("shift").cast("int") + 1, F.lit(length))).alias("digest"),
         F.struct("doc_id", "block", (F.col("start") + F.col("shift")).alias("start")).alias("at"),
     )
-    seen = windows.groupBy("digest").agg(F.min("at").alias("at"), F.count("*").alias("count"))
-    firsts = Lookup(seen.where("count > 1").select("digest.*", "at.*"), ["high", "low"])
-    shared = firsts.matching(windows, ["digest.high", "digest.low"], "first", "at")
-    later = shared.where(F.col("at") > F.struct("first.doc_id", "first.block", "first.start"))
+    later = with_first(windows.select("digest.*", "at"), ["high", "low"], "at").where("at > first")
     return later.select("at.block", "at.start", F.lit(1).cast("long").alias("windows"))
 
 
@@ -189,31 +186,31 @@ def _anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, n
     return starts[inside], stops[inside], scramble(anchors[inside])
 
 
-def _judge_windows(
+def _mark_windows(
     batches: Iterator[pa.RecordBatch], length: int, spill: Spill
 ) -> Iterator[pa.RecordBatch]:
     """From a shard's passages, earliest first, to its runs of repeated windows.
 
     Runs of first windows of a split home are returned too, with their ``text``.
     """
-    symbols, verdicts, offsets, origins = spill.concatenate(_laid_out(batches, length))
+    symbols, marks, offsets, origins = spill.concatenate(_laid_out(batches, length))
     earliest = np.empty(0, np.int64)
     for suffixes, shared in sorted_suffixes(symbols, 256, length, spill):
-        groups, is_window = np.cumsum(shared < length), verdicts[suffixes] != _NO_WINDOW
+        groups, is_window = np.cumsum(shared < length), marks[suffixes] != _NO_WINDOW
         # The last group of a batch may go on in the next; its earliest window stands in for it.
         windows = np.append(earliest, suffixes[is_window])
         members = np.append(np.zeros_like(earliest), groups[is_window])
         firsts = np.flatnonzero(opens_run(members))
         earliest = np.minimum.reduceat(windows, firsts)
-        verdicts[windows] = _REPEAT
-        verdicts[earliest] = _FIRST
+        marks[windows] = _REPEAT
+        marks[earliest] = _FIRST
         earliest = earliest[members[firsts] == groups[-1]]
 
-    for part in spill.batches(len(verdicts)):
-        starts = part.start + np.flatnonzero(opens_run(verdicts[part]))
+    for part in spill.batches(len(marks)):
+        starts = part.start + np.flatnonzero(opens_run(marks[part]))
         sizes, passage = np.diff(starts, append=part.stop), piece_at(offsets, starts)
         origin = origins[passage]
-        undecided = (verdicts[starts] == _FIRST) & origin["split"]
+        undecided = (marks[starts] == _FIRST) & origin["split"]
         text = [
             symbols[start : start + size + length - 1].tobytes() if wanted else None
             for start, size, wanted in zip(starts, sizes, undecided)
@@ -225,11 +222,11 @@ def _judge_windows(
             "windows": sizes,
             "text": pa.array(text, pa.binary()),
         }
-        yield pa.record_batch(runs).filter(undecided | (verdicts[starts] == _REPEAT))
+        yield pa.record_batch(runs).filter(undecided | (marks[starts] == _REPEAT))
 
 
 def _laid_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[np.ndarray]]:
-    """The passages' bytes, a verdict for each byte, and each passage's offset and origin."""
+    """The passages' bytes, a mark for each byte, and each passage's offset and origin."""
     size = 0
     for batch in batches:
         texts, origins = Texts.of(batch["text"]), np.empty(len(batch), _ORIGIN)
@@ -237,8 +234,8 @@ def _laid_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[n
             origins[name] = batch[name].to_numpy()
         origins["split"] = batch["part"].is_valid().to_numpy(zero_copy_only=False)
         stretches = np.column_stack([texts.lengths - length + 1, np.full(len(batch), length - 1)])
-        verdicts = np.tile(np.uint8([_FIRST, _NO_WINDOW]), len(batch)).repeat(stretches.ravel())
-        yield [texts.data, verdicts, size + texts.offsets[:-1], origins]
+        marks = np.tile(np.uint8([_FIRST, _NO_WINDOW]), len(batch)).repeat(stretches.ravel())
+        yield [texts.data, marks, size + texts.offsets[:-1], origins]
         size += len(texts.data)
     yield [np.zeros(PADDING, np.uint8), *[np.empty(0, t) for t in (np.uint8, np.int64, _ORIGIN)]]
 
