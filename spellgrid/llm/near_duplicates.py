@@ -45,7 +45,7 @@ def near_duplicate_classes(
     documents: DataFrame,
     similarity: float = SIMILARITY,
     sketcher: OrderMinHash = OrderMinHash(),
-    tile_words: int = 1 << 20,
+    tile_words: int = 1 << 18,
 ) -> DataFrame:
     """One row per document: ``doc_id``, the smallest id of its class as ``class_id``, and ``kept``.
 
