@@ -53,13 +53,16 @@ def write_token_files(
         raise FileExistsError(folder)
     definition = files.read_bytes(spark, tokenizer_file).decode()
     bits = max(largest_id(definition), end_id, 1).bit_length()
+    # A worker keeps a broadcast value between its tasks, and with it the pieces it has encoded.
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, encoder = TaskContext.get().partitionId(), None
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = BlockEncoder(per_worker.value["definition"])
+        task, encoder = TaskContext.get().partitionId(), per_worker.value["encoder"]
         filesystem, root = files.locate_in_task(folder)
         blocks = text_blocks(batches, min(_BLOCK_BYTES, file_bytes))
         for number, first_block in enumerate(blocks):
-            encoder = encoder or BlockEncoder(definition)
             name, draft = f"part-{task:07d}-{number:05d}.bin", f"{root}/.{uuid.uuid4().hex}"
             filesystem.create_dir(root)
             n_tokens = n_documents = 0

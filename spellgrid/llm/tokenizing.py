@@ -16,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from spellgrid.llm.texts import Texts
 from spellgrid.llm.vectors import offsets_of, portions, spread
 
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 20 << 20
 _BYTES_PER_CALL = 1 << 12
 
 _LETTERS = string.ascii_letters.encode()
