@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellgrid.llm.frames import Lookup, settle, spare_name, tidy
+from spellgrid.llm.frames import Lookup, Measured, spare_name, tidy
 
 # Shares by value, or an exponent from 0 (equal shares) to 1 (the corpus's own shares).
 Target = Mapping[str | None, float] | float
@@ -56,7 +56,7 @@ def rake(
     if not targets or not 0 < fraction <= 1:
         raise ValueError("there must be targets, and a fraction above 0 and at most 1")
     counted = F.coalesce(F.sum(tokens), F.lit(0)).alias("tokens")
-    cells = settle(documents.groupBy(_cell(targets).alias("cell")).agg(counted))
+    cells = Measured(documents.groupBy(_cell(targets).alias("cell")).agg(counted)).table
     budget = fraction * (cells.agg(F.sum("tokens")).first()[0] or 0)
 
     state = cells.withColumn("weight", F.lit(float(fraction)))
@@ -66,15 +66,16 @@ def rake(
         wanted = _with_margin(state, shares, column)
         state = wanted.withColumn(f"target{number}", F.col("margin") * scale).drop("margin")
 
-    probability = F.least("weight", F.lit(1.0))
+    # A step reads the cells twice, so each is stored; chained, their plans would keep doubling.
+    state, probability = Measured(state).table, F.least("weight", F.lit(1.0))
     for _ in range(max_sweeps):
         state = state.withColumn("before", probability)
         for number, column in enumerate(targets):
             sampled = _margin(state, column, F.col("tokens") * probability)
             factor = F.coalesce(F.try_divide(f"target{number}", "margin"), F.lit(1.0))
-            raked = _with_margin(state, sampled, column)
-            state = raked.withColumn("weight", F.col("weight") * factor).drop("margin")
-        state = settle(state)
+            weight = F.col("weight") * factor
+            raked = _with_margin(state, sampled, column).withColumn("weight", weight)
+            state = Measured(raked.drop("margin")).table
         moved = state.agg(F.sum(F.col("tokens") * F.abs(probability - F.col("before")))).first()[0]
         if (moved or 0) <= tolerance * budget:
             break

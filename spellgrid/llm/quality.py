@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunk_counts, chunks_of
-from spellgrid.llm.texts import Texts, id_and_text
+from spellgrid.llm.texts import Texts, id_and_text, release_memory
 from spellgrid.llm.vectors import offsets_of, owners_of, spread
 
 THRESHOLD = 0.7
@@ -33,27 +33,10 @@ def fit_quality(
     match no document are ignored, and several labels of one id are averaged. Without any label,
     the network scores every text 0.5.
     """
-    texts, draw = id_and_text(documents), F.xxhash64("doc_id", F.lit(seed))
-    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).dropna()
-    present = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    chosen = present.join(texts, "doc_id", "semi").orderBy(draw).limit(sample_rows)
-
-    @F.arrow_udf("ARRAY<SHORT>")
-    def excerpts(column: pa.Array) -> pa.Array:
-        whole = Texts.of(column)
-        counts = chunk_counts(whole)
-        taken = np.minimum(counts, sample_chunks)
-        rows, ranks = owners_of(taken), spread(np.zeros_like(taken), taken)
-        chunks = chunks_of(whole, rows, (2 * ranks + 1) * counts[rows] // (2 * taken[rows]))
-        return pa.ListArray.from_arrays(offsets_of(taken) * CHUNK_BYTES, chunks.ravel())
-
-    labelled = texts.join(F.broadcast(chosen), "doc_id")
-    examples = labelled.select(draw.alias("draw"), "label", excerpts("text").alias("chunks"))
-    sample = examples.orderBy("draw", "chunks").limit(sample_rows).toArrow()
-    lists = sample["chunks"].combine_chunks()
-    chunks = lists.flatten().to_numpy().reshape(-1, CHUNK_BYTES)
-    counts = lists.value_lengths().to_numpy() // CHUNK_BYTES
-    return ByteNetwork.fit(chunks, counts, sample["label"].to_numpy(), steps, seed)
+    sample = _labelled_sample(documents, labels, sample_rows, sample_chunks, seed)
+    network = ByteNetwork.fit(*_as_arrays(sample.toArrow()), steps, seed)
+    release_memory()
+    return network
 
 
 def score_quality(
@@ -75,6 +58,35 @@ def keep_good_documents(
     return documents.where(_score(network) >= threshold)
 
 
+def _labelled_sample(
+    documents: DataFrame, labels: DataFrame, sample_rows: int, sample_chunks: int, seed: int
+) -> DataFrame:
+    texts, draw = id_and_text(documents), F.xxhash64("doc_id", F.lit(seed))
+    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).dropna()
+    present = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    chosen = present.join(texts, "doc_id", "semi").orderBy(draw).limit(sample_rows)
+
+    @F.arrow_udf("ARRAY<SHORT>")
+    def excerpts(column: pa.Array) -> pa.Array:
+        whole = Texts.of(column)
+        counts = chunk_counts(whole)
+        taken = np.minimum(counts, sample_chunks)
+        rows, ranks = owners_of(taken), spread(np.zeros_like(taken), taken)
+        chunks = chunks_of(whole, rows, (2 * ranks + 1) * counts[rows] // (2 * taken[rows]))
+        return pa.ListArray.from_arrays(offsets_of(taken) * CHUNK_BYTES, chunks.ravel())
+
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    examples = labelled.select(draw.alias("draw"), "label", excerpts("text").alias("chunks"))
+    return examples.orderBy("draw", "chunks").limit(sample_rows)
+
+
+def _as_arrays(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lists = sample["chunks"].combine_chunks()
+    chunks = lists.flatten().to_numpy().reshape(-1, CHUNK_BYTES)
+    counts = lists.value_lengths().to_numpy() // CHUNK_BYTES
+    return chunks, counts, sample["label"].to_numpy()
+
+
 def _score(network: ByteNetwork) -> Column:
     @F.arrow_udf("DOUBLE")
     def probability(texts: pa.Array) -> pa.Array:

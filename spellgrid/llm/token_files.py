@@ -23,7 +23,7 @@ from spellgrid import files
 from spellgrid.llm.bit_packing import PackedReader, PackedWriter
 from spellgrid.llm.frames import settle
 from spellgrid.llm.texts import id_and_text, text_blocks
-from spellgrid.llm.tokenizing import BlockEncoder, largest_id
+from spellgrid.llm.tokenizing import BlockEncoder
 from spellgrid.llm.vectors import portions
 from spellgrid.operators.running import running_totals
 from spellgrid.scratch import staging_scope
@@ -52,7 +52,6 @@ def write_token_files(
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     definition = files.read_bytes(spark, tokenizer_file).decode()
-    bits = max(largest_id(definition), end_id, 1).bit_length()
     # A worker keeps a broadcast value between its tasks, and with it the pieces it has encoded.
     per_worker = spark.sparkContext.broadcast({"definition": definition})
 
@@ -60,6 +59,7 @@ def write_token_files(
         if "encoder" not in per_worker.value:
             per_worker.value["encoder"] = BlockEncoder(per_worker.value["definition"])
         task, encoder = TaskContext.get().partitionId(), per_worker.value["encoder"]
+        bits = max(encoder.largest_id, end_id, 1).bit_length()
         filesystem, root = files.locate_in_task(folder)
         blocks = text_blocks(batches, min(_BLOCK_BYTES, file_bytes))
         for number, first_block in enumerate(blocks):

@@ -37,6 +37,7 @@ class BlockEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.largest_id = max(self._tokenizer.get_vocab().values())
         settings = json.loads(definition)
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
         splitter = settings["pre_tokenizer"] or {}
@@ -116,10 +117,6 @@ class BlockEncoder:
         self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
 
-def largest_id(definition: str) -> int:
-    return max(Tokenizer.from_str(definition).get_vocab().values())
-
-
 def _spells_every_byte(model: dict) -> bool:
     """Whether a text's tokens, written end to end, have one character for each of its bytes."""
     marked = any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
