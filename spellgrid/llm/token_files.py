@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from spellgrid import files
 from spellgrid.llm.bit_packing import PackedReader, PackedWriter
 from spellgrid.llm.frames import settle
+from spellgrid.llm.id_ranges import by_id_ranges
 from spellgrid.llm.texts import id_and_text, text_blocks
 from spellgrid.llm.tokenizing import BlockEncoder
 from spellgrid.llm.vectors import portions
@@ -87,7 +88,7 @@ def write_token_files(
                 }
             )
 
-    ranges = id_and_text(documents).repartitionByRange("doc_id")
+    ranges = by_id_ranges(id_and_text(documents), "doc_id")
     with staging_scope(spark):
         written = settle(ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write, _WRITTEN))
         subtotal = F.floor(F.col("task") / _TASKS_PER_SUBTOTAL)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spellgrid.llm.texts import Texts
-from spellgrid.llm.vectors import offsets_of, portions, spread
+from spellgrid.llm.vectors import offsets_of, portions
 
 _REMEMBERED_BYTES = 20 << 20
 _BYTES_PER_CALL = 1 << 12
@@ -59,10 +59,11 @@ class BlockEncoder:
         texts = Texts.of(column)
         cuts = self._cuts(column, texts)
         pieces = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        entries = self._entries(pieces.dictionary)[pieces.indices.to_numpy()]
-        lengths = self._lengths[entries]
-        ids = self._ids[spread(offsets_of(self._lengths)[entries], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, texts.offsets)]
+        entries, width = self._entries(pieces.dictionary), self._ids.itemsize
+        # A piece's ids are copied as one string, from a table small enough to stay in the cache.
+        remembered = Texts(self._ids.view(np.uint8), offsets_of(self._lengths) * width).to_arrow()
+        ids = Texts.of(remembered.take(entries).take(pieces.indices))
+        return ids.data.view(np.uint32), ids.offsets[np.searchsorted(cuts, texts.offsets)] // width
 
     def _cuts(self, column: pa.Array, texts: Texts) -> np.ndarray:
         cut = np.zeros(len(texts.data) + 1, bool)
