@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spellgrid.llm.byte_network import ByteNetwork
 from spellgrid.llm.decontamination import benchmark_overlap
 from spellgrid.llm.embedding_dedup import embedding_duplicates
+from spellgrid.llm.frames import settle
 from spellgrid.llm.language_model import score_documents
 from spellgrid.llm.line_dedup import remove_repeated_lines
 from spellgrid.llm.mixing import draw_mixture, keyword_topic, rake, token_count
@@ -135,16 +136,24 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its chance of entering a balanced sample, and say whether it does."""
-    drawn = balanced_sample(read_table(spark, data_dir, "documents"))
+    sorted_out = _with_topic(read_table(spark, data_dir, "documents"))
     tokens = token_count("text").alias("n_tokens")
-    return drawn.select("doc_id", "source", "lang", "topic", tokens, "probability", "sampled")
+    # Raking and drawing both need only these columns, so the texts are read once.
+    described = settle(sorted_out.select("doc_id", "source", "lang", "topic", tokens))
+    return _balanced(described, "n_tokens")
 
 
 def balanced_sample(documents: DataFrame) -> DataFrame:
     """Add ``topic``, and draw half of the tokens with flatter shares than the corpus has."""
-    sorted_out = documents.withColumn("topic", keyword_topic("text", TOPIC_KEYWORDS, "general"))
-    cells = rake(sorted_out, MIXTURE_TARGETS, token_count("text"), MIXTURE_FRACTION)
-    return draw_mixture(sorted_out, cells)
+    return _balanced(_with_topic(documents), token_count("text"))
+
+
+def _with_topic(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("topic", keyword_topic("text", TOPIC_KEYWORDS, "general"))
+
+
+def _balanced(documents: DataFrame, tokens: Column | str) -> DataFrame:
+    return draw_mixture(documents, rake(documents, MIXTURE_TARGETS, tokens, MIXTURE_FRACTION))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spellgrid.llm import queries
 from spellgrid.llm.mixing import draw_mixture, keyword_topic, rake, token_count
-from tests.llm.support import documents, odd_rows, plan_of
+from tests.llm.support import documents, in_order, odd_rows, plan_of, prose
 from tests.support import frame_of, tuples
 
 SCHEMA = "doc_id LONG, source STRING, lang STRING, weight STRING, tokens LONG"
@@ -65,3 +65,14 @@ def test_every_row_gets_a_draw_without_python(spark, rows):
     drawn = queries.balanced_sample(corpus)
     assert tuples(drawn, "probability") == [(0.5,)] * len(rows)
     assert not any(node in plan_of(drawn) for node in ("Python", "Arrow", "Pandas"))
+
+
+def test_the_report_describes_the_sample_that_is_drawn_from_the_texts(spark, tmp_path):
+    rows = [*odd_rows(), *[(n, prose(n, n) + " a@b" * (n % 2)) for n in range(60)]]
+    source = F.when(F.col("doc_id") % 3 == 0, "web")
+    corpus = documents(spark, rows).withColumns({"source": source, "lang": F.lit("en")})
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.source_mixture(spark, str(tmp_path)).drop("probability")
+    drawn = queries.balanced_sample(corpus).withColumn("n_tokens", token_count("text"))
+    assert in_order(report.collect()) == in_order(drawn.select(*report.columns).collect())
+    assert not any("documents.parquet" in path for path in report.inputFiles())
