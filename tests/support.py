@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import struct
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -153,3 +155,32 @@ def _ordered(table: pa.Table) -> pa.Table:
     positions = pa.table({**keys, "position in table": np.arange(table.num_rows)})
     ordered = positions.sort_by([(name, "ascending") for name in keys])
     return table.take(ordered["position in table"])
+
+
+def blosc_frame(content, codec="lz4_raw", regrouped="bytes", split=True, block_bytes=1024):
+    """A Blosc frame of four-byte elements, written byte by byte from the format's description."""
+
+    def regroup(block):
+        if regrouped == "bytes":
+            return b"".join(block[place::4] for place in range(4))
+        if regrouped is None or len(block) % 32:
+            return block
+        numbers = struct.unpack(f"<{len(block) // 4}I", block)
+        planes = (sum((n >> bit & 1) << i for i, n in enumerate(numbers)) for bit in range(32))
+        return b"".join(plane.to_bytes(len(numbers) // 8, "little") for plane in planes)
+
+    def stream(part):
+        packed = zlib.compress(part) if codec == "zlib" else pa.compress(part, codec, asbytes=True)
+        stored = min(part, packed, key=len)
+        return struct.pack("<I", len(stored)) + stored
+
+    firsts, starts, body = range(0, len(content), block_bytes), b"", b""
+    for first in firsts:
+        block = regroup(content[first : first + block_bytes])
+        step = len(block) // (4 if split and len(block) == block_bytes >= 512 else 1)
+        starts += struct.pack("<I", 16 + 4 * len(firsts) + len(body))
+        body += b"".join(stream(block[at : at + step]) for at in range(0, len(block), step))
+    flags = {"lz4_raw": 0x20, "snappy": 0x40, "zlib": 0x60, "zstd": 0x80}[codec]
+    flags |= {None: 0, "bytes": 1, "bits": 4}[regrouped] | (0 if split else 16)
+    sizes = len(content), block_bytes, 16 + len(starts + body)
+    return struct.pack("<4B3I", 2, 1, flags, 4, *sizes) + starts + body
