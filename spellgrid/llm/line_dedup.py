@@ -5,7 +5,7 @@ a fingerprint. The window is sized so that two equal runs of ``min_run`` lines a
 the same fingerprint at the same place. Positions are joined on their fingerprints, and the shared
 ones are extended in both directions to every run of ``min_run`` lines around them. Each extended
 run is compared with its earliest occurrence only, never with all the others, and overlapping runs
-join up to the whole match.
+join up to the whole match. Winnowing skips lines, so to find single ones, each is a fingerprint.
 
 See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003.
 """
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from spellgrid.llm.frames import Lookup, settle, spare_name, tidy, with_first
 
 
-def remove_repeated_lines(documents: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_run: int = 3, gram_lines: int = 2, single_lines: bool = False
+) -> DataFrame:
     """Delete each line inside a run of ``min_run`` lines that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same document; runs
     are sought in the input. Lines end at line feeds and are compared by 64-bit hashes, without
     leading or trailing blanks. Blank lines do not count, and go only from the inside of a run.
+    With ``single_lines``, every other line that also stands earlier is deleted too.
 
     Rewrites ``text`` and adds ``n_lines`` and ``removed_lines`` (numbered from 0), replacing any
     columns of those names. A null text stays null and has no lines. Rows without an id are the
@@ -35,8 +38,8 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3, gram_lines: in
     if not 1 <= gram_lines <= min_run:
         raise ValueError("gram_lines must be from 1 to min_run")
     name = spare_name(documents, "repeats")
-    repeats = Lookup(_repeated_lines(documents, min_run, gram_lines), ["doc_id", "version"])
-    marked = repeats.attach(documents, _identity(), name)
+    repeats = _repeated_lines(documents, min_run, gram_lines, single_lines)
+    marked = Lookup(repeats, ["doc_id", "version"]).attach(documents, _identity(), name)
     removed, lines = F.col(name)["lines"], F.split("text", "\n")
 
     def remaining(all_lines: Column) -> Column:
@@ -52,7 +55,24 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3, gram_lines: in
 
 
 @tidy
-def _repeated_lines(documents: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
+def _repeated_lines(
+    documents: DataFrame, min_run: int, gram_lines: int, single_lines: bool
+) -> DataFrame:
+    lines = _lines_of_later_runs(documents, min_run, gram_lines)
+    if single_lines:
+        lines = settle(lines).unionByName(_later_lines(documents))
+    per_text = lines.groupBy("doc_id", "version")
+    return per_text.agg(F.sort_array(F.collect_set("line")).alias("lines"))
+
+
+def _later_lines(documents: DataFrame) -> DataFrame:
+    place = F.struct("doc_id", "version", F.col("number").alias("line"))
+    lines = documents.select(*_identity(), F.inline(_hashed_lines()))
+    lines = settle(lines.select("hash", place.alias("at")))
+    return with_first(lines, ["hash"], "at").where("at > first").select("at.*")
+
+
+def _lines_of_later_runs(documents: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     window = min_run - gram_lines + 1
     chosen = _given(_hashed_lines(), lambda lines: _winnow(lines, gram_lines, window))
     place = F.struct("doc_id", "version", F.col("around")[window - 1]["number"].alias("line"))
@@ -76,9 +96,7 @@ def _repeated_lines(documents: DataFrame, min_run: int, gram_lines: int) -> Data
 
     later = with_first(runs, ["fingerprint", "content"], "at").where("at > first")
     covered = F.explode(F.sequence("at.line", "bottom")).alias("line")
-    lines = later.select("at.doc_id", "at.version", covered)
-    per_text = lines.groupBy("doc_id", "version")
-    return per_text.agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    return later.select("at.doc_id", "at.version", covered)
 
 
 def _identity() -> list[Column]:

@@ -157,8 +157,9 @@ def _balanced(documents: DataFrame, tokens: Column | str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete later copies of all runs of three or more lines, and return the remaining texts."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Delete later copies of all lines and runs of lines, and return the remaining texts."""
+    documents = read_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_lines(documents, min_run=2, gram_lines=1, single_lines=True)
     removed = F.size("removed_lines").alias("n_removed")
     return cleaned.select("doc_id", "n_lines", removed, "removed_lines", "text")
 

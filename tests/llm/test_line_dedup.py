@@ -3,6 +3,7 @@ import random
 import pytest
 
 from spellgrid.llm.line_dedup import remove_repeated_lines
+from spellgrid.llm.queries import repeated_lines
 from tests.llm.support import documents, in_order, odd_rows, plan_of
 from tests.support import tuples
 
@@ -35,6 +36,23 @@ def test_winnowing_misses_no_repeated_run(spark, min_run, gram_lines):
     assert_like_brute_force(spark, [*rows, (None, "a\nb\nc\nd")], min_run, gram_lines)
 
 
+def test_the_query_deletes_repeats_of_every_length(spark, tmp_path):
+    cases = [
+        (None, "top", "top"),
+        (1, "a\nb\nc\nd", "a\nb\nc\nd"),
+        (2, "b", ""),
+        (3, "e\n c\r\n\nf\ne\ntop", "e\n\nf"),
+        (4, "g\na\n\nb\nh", "g\nh"),
+        (5, "a\n\nb\n\nc\n\nd", ""),
+        (6, "i\n\nj", "i\n\nj"),
+        (7, None, None),
+    ]
+    corpus = documents(spark, [case[:2] for case in cases])
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = repeated_lines(spark, str(tmp_path))
+    assert tuples(cleaned, "doc_id", "text") == [(doc_id, kept) for doc_id, _, kept in cases]
+
+
 def test_a_text_of_very_many_lines(spark):
     text = "\n".join(f"line {n % 30_000}" for n in range(50_000))
     assert_like_brute_force(spark, [(1, text), (2, "line 7\nline 8\nline 9\nnew")], 3, 2)
