@@ -32,13 +32,17 @@ class OrderMinHash:
 
     A shingle is ``shingle_words`` words and is labelled with the number of its occurrence, so
     repeats count. Texts whose shingles have the Jaccard similarity ``J`` and keep their order agree
-    in a sketch with a chance of about ``J ** picks``. With the defaults, a pair is missed less than
-    once in a billion at ``J = 0.8``, and once in 70 at ``J = 0.5``.
+    in a sketch with a chance of about ``J ** picks``.
+
+    The defaults are sized for a word edit similarity of 0.8. An edit spoils up to ``shingle_words``
+    shingles, so changing every fifth word leaves no five-word shingle, but word pairs keep ``J`` at
+    3/7 or more. Even such a pair is missed less than once in 1,000, unless its texts repeat
+    themselves so much that edits renumber many occurrences.
     """
 
-    shingle_words: int = 5
+    shingle_words: int = 2
     picks: int = 3
-    sketches: int = 32
+    sketches: int = 96
     seed: int = 0
 
     def sketch(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -46,16 +50,18 @@ class OrderMinHash:
         offsets = offsets_of(counts)
         parts = [
             self._sketch(*self._shingles(words[offsets[p.start] : offsets[p.stop]], counts[p]))
-            for p in portions(counts + self.shingle_words, _WORDS_AT_ONCE)
+            for p in portions(counts + 2 * self.shingle_words, _WORDS_AT_ONCE)
         ]
         return np.vstack(parts).view(np.int64)
 
     def _shingles(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Labelled shingles and their number per text; short texts are padded to ``picks``."""
-        lengths = np.maximum(counts, self.shingle_words + self.picks - 1)
+        # Shingles overhang both ends, or one edit could leave a short text too few to pick.
+        margin = self.shingle_words - 1
+        lengths = np.maximum(counts + 2 * margin, margin + self.picks)
         starts, sizes = offsets_of(lengths), lengths - self.shingle_words + 1
         padded = np.zeros(starts[-1], np.uint64)
-        padded[spread(starts[:-1], counts)] = words
+        padded[spread(starts[:-1] + margin, counts)] = words
         sums = np.zeros(len(padded) - self.shingle_words + 1, np.uint64)
         for place, factor in enumerate(seeded_keys(self.seed + 1, self.shingle_words)):
             sums += padded[place : place + len(sums)] * factor

@@ -32,6 +32,14 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
+def with_a_fifth_changed(rng, text, evenly):
+    words = text.split()
+    places = range(len(words))
+    for at in places[2::5] if evenly else rng.sample(places, len(words) // 5):
+        words[at] = f"x{rng.random()}"
+    return " ".join(words)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(SEQUENCES, SEQUENCES, st.integers(-1, 1)), min_size=1, max_size=5))
 def test_banded_alignment_decides_like_the_full_table(cases):
@@ -55,6 +63,24 @@ def test_sketches_notice_order_and_repeats():
     assert (sketches(texts[3:4], OrderMinHash(sketches=400)) == found[3]).all()
 
 
+@pytest.mark.parametrize("evenly", [False, True])
+@pytest.mark.parametrize("length", [5, 10, 200])
+def test_copies_at_the_edit_threshold_share_a_sketch(length, evenly):
+    # The texts and their corrupted copies are made up for the test.
+    rng, texts = random.Random(2), [prose(n, length) for n in range(1000)]
+    copies = [with_a_fifth_changed(rng, text, evenly) for text in texts]
+    agree = sketches(texts, OrderMinHash()) == sketches(copies, OrderMinHash())
+    assert agree.any(axis=1).mean() >= 0.995
+
+
+def test_copies_at_the_edit_threshold_are_grouped(spark):
+    # The texts and their corrupted copies are made up for the test.
+    rng, texts = random.Random(3), [prose(n, 5 * n) for n in range(1, 21)]
+    texts += [with_a_fifth_changed(rng, text, even) for even in (False, True) for text in texts]
+    result = near_duplicate_classes(documents(spark, list(enumerate(texts))))
+    assert tuples(result) == [(n, n % 20, n < 20) for n in range(60)]
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("count", [1, 3])
 def test_classes_equal_aligning_all_pairs_of_all_buckets(spark, count):
