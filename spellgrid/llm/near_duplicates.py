@@ -38,6 +38,7 @@ _WORDS_AT_ONCE = 1 << 20
 # What a document weighs in a tile besides its words, which bounds the number of pairs.
 _ROW_WORDS = 1000
 _TILE = ("bucket", "down", "across")
+_VERSION = ("doc_id", "digest")
 
 
 @tidy
@@ -59,20 +60,19 @@ def near_duplicate_classes(
         raise ValueError("the similarity must be above 0 and at most 1")
     texts = id_and_text(documents).where(F.col("doc_id").isNotNull())
     sketched = settle(_sketch(texts, sketcher))
-    marked = with_first(sketched, ["digest"], "doc_id")
-    is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
-    # A copy gets no buckets, only one entry that points to its original.
-    buckets = F.explode_outer(F.when(~is_copy, F.col("buckets"))).alias("bucket")
-    entries = settle(marked.select("doc_id", "n_words", "first", buckets))
-    links = entries.where("bucket IS NULL").selectExpr("first AS a", "doc_id AS b")
-
-    entries = with_first(entries.where("bucket IS NOT NULL").drop("first"), ["bucket"], "doc_id")
-    members = Measured(entries.where("first IS NOT NULL")).table
-    wanted = Lookup(members.select("doc_id").distinct(), ["doc_id"])
-    candidates, sketches = (
-        wanted.matching(rows, ["doc_id"], "wanted").drop("wanted").distinct()
-        for rows in (texts, sketched.drop("digest"))
-    )
+    digests = with_first(sketched.select(*_VERSION), ["digest"], "doc_id")
+    copies = Lookup(digests.where("first < doc_id").distinct(), _VERSION)
+    links = copies.table.selectExpr("first AS a", "doc_id AS b")
+    originals = copies.attach(sketched, _VERSION, "copy").where("copy IS NULL")
+    originals = originals.select("doc_id", "n_words", "buckets")
+    # The originals are read twice, which is worth storing them only if finding them shuffles.
+    originals = originals if copies.small else settle(originals)
+
+    entries = originals.selectExpr("doc_id", "n_words", "explode(buckets) AS bucket")
+    members = Measured(with_first(entries, ["bucket"], "doc_id").where("first IS NOT NULL")).table
+    candidates, profiles = _of_ids(members, texts, sketched.select("doc_id", "n_words", "profile"))
+    if not sketched.groupBy("doc_id").count().where("count > 1").isEmpty():
+        candidates, profiles = candidates.distinct(), profiles.distinct()
     candidates = Lookup(candidates, ["doc_id"], may_broadcast=False)
 
     followers = members.where(F.col("first") < F.col("doc_id"))
@@ -80,7 +80,7 @@ def near_duplicate_classes(
     links = Measured(links.union(_aligned(to_firsts, candidates, similarity))).table
     classes = components(links)
     followers = relabel(followers.withColumn("class", F.col("doc_id")), "class", classes, "bucket")
-    tiles = _mixed_tiles(settle(followers), sketches, tile_words)
+    tiles = _mixed_tiles(settle(followers), profiles, tile_words)
     bridges = Measured(_bridges(tiles, candidates, similarity))
     if bridges.count:
         classes = components(classes.table.toDF("a", "b").union(bridges.table))
@@ -135,6 +135,12 @@ def _sketch(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
     return texts.mapInArrow(sketch, schema)
 
 
+def _of_ids(wanted: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows whose ``doc_id`` occurs in ``wanted``."""
+    ids = Lookup(wanted.select("doc_id").distinct(), ["doc_id"])
+    return [ids.matching(rows, ["doc_id"], "wanted").drop("wanted") for rows in tables]
+
+
 def _aligned(pairs: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose texts are similar enough."""
     pairs = Measured(pairs.distinct()).table
@@ -156,10 +162,11 @@ def _aligned(pairs: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
     return rows.mapInArrow(align, "a LONG, b LONG")
 
 
-def _mixed_tiles(members: DataFrame, sketches: DataFrame, tile_words: int) -> DataFrame:
+def _mixed_tiles(members: DataFrame, profiles: DataFrame, tile_words: int) -> DataFrame:
     """In buckets of several classes, let each document ``outside`` the largest meet all others.
 
     A tile holds one part of the outsiders, each marked by ``asks``, and one part of the bucket.
+    A row lists its document's ``earlier`` buckets of this kind, so that each pair meets only once.
     """
     weight, words = F.col("weight"), F.sum(F.col("n_words") + _ROW_WORDS)
     sizes = members.groupBy("bucket", "class").agg(words.alias("weight"))
@@ -170,12 +177,21 @@ def _mixed_tiles(members: DataFrame, sketches: DataFrame, tile_words: int) -> Da
     )
     mixed = Lookup(shapes.where("down > 0"), ["bucket"])
     entries = mixed.matching(members, ["bucket"], "shape", "doc_id")
-    entries = entries.join(sketches, ["doc_id", "n_words"])
-    entries = entries.withColumn("outside", F.col("class") != F.col("shape.largest"))
+    seats = F.sort_array(F.collect_set(F.struct("bucket", "shape"))).alias("seats")
+    seated = entries.groupBy("doc_id", "n_words", "class").agg(seats)
+    entries = (
+        seated.join(profiles, ["doc_id", "n_words"])
+        .selectExpr("*", "posexplode(seats) AS (place, seat)")
+        .selectExpr(
+            *("class", "seat.*", *profiles.columns),
+            "class != seat.shape.largest AS outside",
+            "slice(seats.bucket, 1, place) AS earlier",
+        )
+    )
 
     def copies(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.select(
-            *("bucket", "class", "outside", *sketches.columns),
+            *("bucket", "class", "outside", "earlier", *profiles.columns),
             F.lit(own == "down").alias("asks"),
             F.pmod(F.xxhash64("doc_id"), F.col("shape")[own]).alias(own),
             F.explode(F.sequence(F.lit(0), F.col("shape")[every] - 1)).alias(every),
@@ -207,8 +223,8 @@ def _bridges(tiles: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
         return links.filter(classes[leaders] < classes)
 
     hopeful = Measured(map_tiles(tiles, _TILE, screen, tiles.schema.toDDL())).table
-    fetched = texts.attach(hopeful, ["doc_id"], "found").select(*tiles.columns, "found.text")
-    return map_tiles(fetched, _TILE, unite, "a LONG, b LONG")
+    (needed,) = _of_ids(hopeful, texts.table)
+    return map_tiles(hopeful.join(needed.hint("merge"), "doc_id"), _TILE, unite, "a LONG, b LONG")
 
 
 def _open_pairs(tile: pa.RecordBatch, similarity: float) -> np.ndarray:
@@ -218,12 +234,9 @@ def _open_pairs(tile: pa.RecordBatch, similarity: float) -> np.ndarray:
         for name in ("class", "outside", "asks", "n_words")
     )
     profiles = Texts.of(tile["profile"]).data.reshape(len(tile), -1)
-    buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
     left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
     meet = ~outside[right] | (classes[left, None] < classes[right])
-    for earlier in buckets.T[: (buckets == tile["bucket"][0].as_py()).any(axis=0).argmax()]:
-        meet &= earlier[left, None] != earlier[right]
-    ours, theirs = meet.nonzero()
+    ours, theirs = (meet & ~_met_before(tile["earlier"], asks)).nonzero()
     pairs = np.column_stack([left[ours], right[theirs]])
     shorter, longer = np.where(np.less(*n_words[pairs.T]), pairs.T, pairs.T[::-1])
 
@@ -236,5 +249,17 @@ def _open_pairs(tile: pa.RecordBatch, similarity: float) -> np.ndarray:
     return pairs[edits <= _allowed_edits(n_words[longer], similarity)]
 
 
+def _met_before(earlier: pa.ListArray, asks: np.ndarray) -> np.ndarray:
+    """For each asking row and each other row, whether their lists have a bucket in common."""
+    buckets, owners = earlier.flatten().to_numpy(), owners_of(earlier.value_lengths().to_numpy())
+    common = np.intersect1d(buckets[asks[owners]], buckets[~asks[owners]])
+    holds = np.zeros((len(asks), len(common)), np.float32)
+    if len(common):
+        columns = np.searchsorted(common, buckets).clip(max=len(common) - 1)
+        found = common[columns] == buckets
+        holds[owners[found], columns[found]] = 1
+    return holds[asks] @ holds[~asks].T > 0
+
+
 def _allowed_edits(longer: np.ndarray, similarity: float) -> np.ndarray:
     return np.floor((1 - similarity) * longer + 1e-6).astype(np.int64)

@@ -15,6 +15,7 @@ from spellgrid.operators.runs import (
     event_metrics,
     label_runs,
     number_event_days,
+    pack_event_days,
     summarise_runs,
 )
 from spellgrid.operators.series import DailySeries
@@ -30,6 +31,7 @@ def detect(
 
     With ``below``, the days at or below it count instead, as for cold spells.
     """
+    series = replace(series, copies=threshold.copies(below))
     return Detection.of(threshold.attach(series), min_duration, below)
 
 
@@ -47,6 +49,7 @@ class Detection:
     min_duration: int
     below: bool = False
     is_staged: bool = False
+    pieces: DataFrame | None = None
 
     @classmethod
     def of(
@@ -66,6 +69,12 @@ class Detection:
             return self
         return replace(self, run_days=stage(self.run_days.drop(SHARD)), is_staged=True)
 
+    def packed(self) -> Detection:
+        """Run the detection now, for :meth:`numbered_event_days` and :meth:`totals` only."""
+        if self.pieces is not None:
+            return self
+        return replace(self, pieces=stage(pack_event_days(self.run_days, self.min_duration)))
+
     def thresholds(self) -> DataFrame:
         """The ``quant`` of each series that reaches it, as any series does its own percentile."""
         return self.run_days.where("day_no = 1").select(*self._per_series_columns()).drop(SHARD)
@@ -89,14 +98,18 @@ class Detection:
             f"avg(value) {series} AS intensity",
         )
 
-    def numbered_event_days(self, restart_per_member: bool = False) -> DataFrame:
+    def numbered_event_days(
+        self, restart_per_member: bool = False, levels_together: bool = False
+    ) -> DataFrame:
         """:meth:`event_days` with ``group_id`` and ``row_num``; the detection runs at once.
 
         The numbers start afresh for each variable and threshold level, and if asked for each
-        member.
+        member. ``levels_together`` suits a table whose partitions hold several threshold levels.
         """
         scope = self.series.keys_without(*(CELL if restart_per_member else SERIES))
-        return number_event_days(self.staged().run_days, self.series.keys, scope, self.min_duration)
+        levels = ("probability", "quant") if levels_together else ()
+        stored_by = [key for key in scope if key not in levels]
+        return number_event_days(self.packed().pieces, self.series.keys, scope, stored_by)
 
     def metrics(self, keep_eventless: bool = False) -> DataFrame:
         """Event metrics per series; ``keep_eventless`` keeps series with only short runs."""
@@ -106,8 +119,9 @@ class Detection:
 
     def totals(self) -> dict[str, int]:
         """Count all ``events`` and ``event_days``."""
-        totals = self.run_days.agg(*event_metrics(self.min_duration))
-        return totals.select("events", "event_days").first().asDict()
+        parts = self.metrics() if self.pieces is None else self.pieces
+        sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("events", "event_days")]
+        return parts.selectExpr(*sums).first().asDict()
 
     def tally(self, by: Sequence[str | Column], weight: Column | None = None) -> DataFrame:
         """Event metrics beside ``observed_days`` for any grouping, groups without events included.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellgrid.functions.dates import Step
 from spellgrid.functions.values import nan_to_null
 from spellgrid.keys import PRECIPITATION, SERIES, TEMPERATURE
+from spellgrid.operators.observations import by_week, weekdays
 from spellgrid.operators.series import DailySeries
 
 
@@ -21,18 +24,26 @@ def quality_report(observations: DataFrame) -> DataFrame:
         f"missing_{PRECIPITATION}": F.count_if(precipitation.isNull()),
         f"negative_{PRECIPITATION}": F.count_if(precipitation < 0),
     }
-    per_day = observations.groupBy(*SERIES, F.to_date("time").alias("day")).agg(
+
+    def days_where(holds: Callable[[Column], Column]) -> Column:
+        return sum(F.when(holds(on_day), 1).otherwise(0) for on_day in weekdays())
+
+    def conflicts(on_day: Column) -> Column:
+        return _varies(F.when(on_day, temperature)) | _varies(F.when(on_day, precipitation))
+
+    per_week = by_week(observations, SERIES).agg(
         *[count.alias(name) for name, count in counts.items()],
-        (_varies(temperature) | _varies(precipitation)).alias("conflicting"),
+        days_where(lambda on_day: F.count_if(on_day) > 0).alias("days"),
+        F.min(F.to_date("time")).alias("first_day"),
+        F.max(F.to_date("time")).alias("last_day"),
+        days_where(lambda on_day: F.count_if(on_day) > 1).alias("repeated_days"),
+        days_where(conflicts).alias("conflicting_days"),
     )
-    dated = F.col("day").isNotNull()
-    return per_day.groupBy(*SERIES).agg(
-        *[F.sum(name).alias(name) for name in counts],
-        F.count("day").alias("days"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.count_if(dated & (F.col("row_count") > 1)).alias("repeated_days"),
-        F.count_if(dated & F.col("conflicting")).alias("conflicting_days"),
+    return per_week.groupBy(*SERIES).agg(
+        *[F.sum(name).alias(name) for name in (*counts, "days")],
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        *[F.sum(name).alias(name) for name in ("repeated_days", "conflicting_days")],
     )
 
 

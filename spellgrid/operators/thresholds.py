@@ -21,7 +21,7 @@ from spellgrid.operators.quantiles import (
     quantiles_of_ranked,
 )
 from spellgrid.operators.series import DailySeries
-from spellgrid.operators.shards import SHARD
+from spellgrid.operators.shards import SHARD, join_in_place
 from spellgrid.scratch import stage
 
 SKETCH_ACCURACY = 2000
@@ -32,6 +32,10 @@ class Threshold(ABC):
     def attach(self, series: DailySeries) -> DailySeries:
         """Return the series that have a threshold, each with its ``quant``."""
 
+    def copies(self, below: bool = False) -> float:
+        """About how many of the levels a day may reach, and at least 1. It only sizes tasks."""
+        return 1
+
 
 class Percentile(Threshold):
     """Each series' own exact quantiles, told apart by the key ``probability``."""
@@ -51,13 +55,16 @@ class Percentile(Threshold):
     def attach(self, series: DailySeries) -> DailySeries:
         if pool := self._unbounded_pool(series):
             series = series.staged(together=pool)
-            weeks = series.weeks.join(stage(self.table(series)), pool)
+            weeks = join_in_place(series.weeks, stage(self.table(series)), pool)
         else:
             series = series.gathered()
             per_series = quantiles_of_ranked(series.ranked(), self.probabilities)
             weeks = per_series.selectExpr("* EXCEPT (weeks)", "inline(weeks)")
         return series.with_weeks(weeks, "probability")
 
+    def copies(self, below: bool = False) -> float:
+        return max(sum(p if below else 1 - p for p in self.probabilities), 1)
+
     def _unbounded_pool(self, series: DailySeries) -> list[str] | None:
         """The keys of the values that share a quantile, unless the calendar limits their number."""
         return None if series.is_bounded else list(series.keys)
@@ -105,6 +112,9 @@ class Absolute(Threshold):
         levels = F.explode(F.lit(self.levels))
         return series.with_weeks(series.weeks.withColumn("quant", levels), "quant")
 
+    def copies(self, below: bool = False) -> float:
+        return len(self.levels)
+
 
 class Given(Threshold):
     """A caller's table of ``keys`` and ``quant``. A series without a match has no events."""
@@ -126,6 +136,7 @@ class Baseline(Threshold):
 
     def __init__(self, baseline: DataFrame, *probabilities: float) -> None:
         wanted = [percentile_of(probability) / 100 for probability in probabilities]
+        self.level_count = len(set(wanted))
         stored = baseline.where(F.col("percentile").isin(wanted))
         self.thresholds = highest_thresholds(
             stored.withColumnRenamed("percentile", "probability"),
@@ -135,9 +146,12 @@ class Baseline(Threshold):
     def attach(self, series: DailySeries) -> DailySeries:
         return series.with_weeks(self.join(series.weeks), "probability")
 
+    def copies(self, below: bool = False) -> float:
+        return max(self.level_count, 1)
+
     def join(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``quant`` to rows of ``event_kind`` and a series."""
-        return rows.join(self.thresholds, ["event_kind", *SERIES])
+        return join_in_place(rows, self.thresholds, ["event_kind", *SERIES])
 
 
 def highest_thresholds(table: DataFrame, keys: Sequence[str]) -> DataFrame:

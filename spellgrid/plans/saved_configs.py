@@ -116,7 +116,7 @@ class _Batch:
         """Run them, and return each configuration's numbers of events and event days."""
         spark = self.warehouse.spark
         with staging_scope(spark), ThreadPoolExecutor(concurrency) as pool:
-            runs = share_scans(self.runs, self.read)
+            runs = share_scans(self.runs, self.read, self.warehouse)
             futures = [
                 pool.submit(inheritable_thread_target(spark)(self._fill), target, runs)
                 for target in self.tables

@@ -71,13 +71,13 @@ class Run:
         return cls(config, series, _threshold(config, read), layout)
 
     def write_to(self, table: Table, overwrite: bool = False) -> list[Detection]:
-        """Run the detections, store their event days, and return them staged."""
+        """Run the detections, store their event days, and return them packed."""
         config, detections, parts = self.config, [], []
         for series, pooled in self._analyses():
             threshold = self.threshold
             if pooled and not config.sweep.levels:
                 threshold = PooledPercentile(*config.sweep.probabilities)
-            detections.append(detect(series, threshold, config.min_duration, config.below).staged())
+            detections.append(detect(series, threshold, config.min_duration, config.below).packed())
             parts.append(self._result_rows(detections[-1], pooled))
         rows = reduce(DataFrame.unionByName, parts)
         if overwrite:
@@ -98,8 +98,11 @@ class Run:
 
     def _result_rows(self, detection: Detection, pooled: bool) -> DataFrame:
         together = pooled or self.layout is results.ALL_MEMBERS
-        numbered = detection.numbered_event_days(restart_per_member=not together)
         fixed = self.config.sweep.levels
+        numbered = detection.numbered_event_days(
+            restart_per_member=not together,
+            levels_together=bool(fixed) or self.layout is results.AGAINST_BASELINE,
+        )
         probability = F.lit(None).cast("double") if fixed else F.col("probability")
         labels = {"percentile": percentile_label(probability)}
         if self.layout is results.AGAINST_BASELINE:
@@ -134,7 +137,7 @@ class Run:
         return self.config.period_label or self.config.period.label
 
 
-def share_scans(runs: Sequence[Run], read: TableReader) -> list[Run]:
+def share_scans(runs: Sequence[Run], read: TableReader, warehouse: Warehouse) -> list[Run]:
     """Let runs that read the same source draw on one staged copy of its daily series."""
     by_source = defaultdict(list)
     for each in runs:
@@ -142,7 +145,9 @@ def share_scans(runs: Sequence[Run], read: TableReader) -> list[Run]:
     shared_runs = []
     for group in by_source.values():
         if len(group) > 1:
-            shared = _series(_covering([each.config for each in group]), read).staged()
+            series = _series(_covering([each.config for each in group]), read)
+            copies = max(each.threshold.copies(each.config.below) for each in group)
+            shared = series.shared(warehouse.database, copies)
             group = [replace(each, series=_narrowed(shared, each.config)) for each in group]
         shared_runs += group
     return shared_runs

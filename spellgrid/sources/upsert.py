@@ -6,16 +6,21 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellgrid.operators.versions import latest
 from spellgrid.scratch import stage, staging_scope
+from spellgrid.sizing import tasks_for
 from spellgrid.sources.layout import BATCH, Layout
 from spellgrid.sources.warehouse import Table, Warehouse
 
 _REMOVED = "is_removed"
 
+# The 64-bit words of the filter of updated keys: in all, and for one partition of the base.
+_FILTER_WORDS = 1 << 20
+_WORDS_PER_PARTITION = 1 << 16
+
 
 class KeyedTable:
     """A table with one row per ``key``, whose updates write only the keys that they touch.
@@ -97,11 +102,39 @@ class KeyedTable:
     def _base_matching(self, wanted: DataFrame) -> DataFrame:
         dated = self.base.layout.date_column in wanted.columns
         stored = self.base.read(self.base.partitions_of(wanted) if dated else None)
-        return join_on(stored, wanted, wanted.columns, "semi")
+        suspects, _ = self._screened(stored, wanted)
+        return join_on(suspects, wanted, wanted.columns, "semi")
 
     def _merged(self, base: DataFrame, revisions: DataFrame) -> DataFrame:
         changed = latest(revisions, self.key, BATCH).where(~F.col(_REMOVED)).select(*self.columns)
-        return join_on(base, revisions, self.key, "anti").unionByName(changed)
+        suspects, untouched = self._screened(base, revisions.select(*self.key))
+        kept = join_on(suspects, revisions, self.key, "anti").unionByName(untouched)
+        return kept.unionByName(changed)
+
+    def _screened(self, base: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split stored rows into those that may have one of the ``keys`` and those that cannot.
+
+        Only the former need a shuffle. The keys are broadcast as a Bloom filter of bounded size.
+        Each partition has its own stretch of it, so a year of new days does not blur the others.
+        """
+        if tasks_for(base) <= 1:
+            return base, base.limit(0)
+        layout = self.base.layout
+        dated = layout.partition_by if layout.date_column in keys.columns else ()
+
+        def hashed(seed: int, names: Sequence[str]) -> Column:
+            return F.xxhash64(F.lit(seed), *[F.expr(layout.source_of(name)) for name in names])
+
+        start = F.pmod(hashed(0, dated), _FILTER_WORDS)
+        word = (start + F.pmod(hashed(1, keys.columns), _WORDS_PER_PARTITION)) % _FILTER_WORDS
+        place = {"filter_word": word, "filter_hash": hashed(2, keys.columns)}
+        bits = " | ".join(f"shiftleft(1L, int(filter_hash >> {at} & 63))" for at in (0, 6, 12))
+        words = keys.withColumns(place).groupBy("filter_word")
+        words = F.broadcast(words.agg(F.expr(f"bit_or({bits}) AS filter_bits")))
+        marked = base.withColumns(place).join(words, "filter_word", "left")
+        suspect = F.expr(f"(({bits}) & ~coalesce(filter_bits, 0L)) = 0")
+        suspects, others = (marked.where(side).select(base.columns) for side in (suspect, ~suspect))
+        return suspects, others
 
     def _revisions(self) -> DataFrame:
         _, count = self._state()
