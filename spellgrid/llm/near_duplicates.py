@@ -4,8 +4,8 @@ Documents that agree in a sketch share a *bucket*. The classes are exactly those
 pairs of all buckets would give, but those pairs are never listed:
 
 1. Documents with the same words are reduced to one.
-2. Each document is aligned with the smallest id of each of its buckets. That settles a group of
-   copies of any size in linear time.
+2. Each document is aligned with the smallest id of each of its buckets, unless their word counts
+   rule a link out. That settles a group of copies of any size in linear time.
 3. Where a bucket still holds several classes, its documents outside the largest class are set
    against all the others, in tiles. Word counts rule out most documents before any text is
    fetched. The rest are aligned inside the task, which returns only links that unite classes.
@@ -73,14 +73,14 @@ def near_duplicate_classes(
     candidates, profiles = _of_ids(members, texts, sketched.select("doc_id", "n_words", "profile"))
     if not sketched.groupBy("doc_id").count().where("count > 1").isEmpty():
         candidates, profiles = candidates.distinct(), profiles.distinct()
-    candidates = Lookup(candidates, ["doc_id"], may_broadcast=False)
+    candidates, profiles = settle(candidates), Lookup(profiles, ["doc_id"], may_broadcast=False)
 
     followers = members.where(F.col("first") < F.col("doc_id"))
-    to_firsts = followers.selectExpr("first AS a", "doc_id AS b")
+    to_firsts = _screened(followers.selectExpr("first AS a", "doc_id AS b"), profiles, similarity)
     links = Measured(links.union(_aligned(to_firsts, candidates, similarity))).table
     classes = components(links)
     followers = relabel(followers.withColumn("class", F.col("doc_id")), "class", classes, "bucket")
-    tiles = _mixed_tiles(settle(followers), profiles, tile_words)
+    tiles = _mixed_tiles(settle(followers), profiles.table, tile_words)
     bridges = Measured(_bridges(tiles, candidates, similarity))
     if bridges.count:
         classes = components(classes.table.toDF("a", "b").union(bridges.table))
@@ -141,9 +141,33 @@ def _of_ids(wanted: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     return [ids.matching(rows, ["doc_id"], "wanted").drop("wanted") for rows in tables]
 
 
-def _aligned(pairs: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
-    """The distinct pairs ``(a, b)`` whose texts are similar enough."""
+def _screened(pairs: DataFrame, profiles: Lookup, similarity: float) -> DataFrame:
+    """A stored table of the distinct pairs ``(a, b)`` whose word counts allow a link.
+
+    Chance meetings grow faster than the corpus, so they must not cost a shuffle of their texts.
+    """
     pairs = Measured(pairs.distinct()).table
+    both = profiles.attach(profiles.attach(pairs, ["b"], "theirs"), ["a"], "ours", "b")
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_words = batch["n_words"].flatten().to_numpy()
+            counts = Texts.of(batch["profiles"]).data.reshape(-1, _PROFILE_BINS)
+            rows = np.arange(len(n_words)).reshape(-1, 2)
+            yield batch.select(["a", "b"]).filter(_may_link(rows, n_words, counts, similarity))
+
+    sides = both.select(
+        *("a", "b"),
+        F.array("ours.n_words", "theirs.n_words").alias("n_words"),
+        F.concat("ours.profile", "theirs.profile").alias("profiles"),
+    )
+    return Measured(sides.mapInArrow(screen, "a LONG, b LONG").distinct()).table
+
+
+def _aligned(pairs: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts are similar enough."""
+    (needed,) = _of_ids(pairs.selectExpr("explode(array(a, b)) AS doc_id"), candidates)
+    texts = Lookup(needed, ["doc_id"], may_broadcast=False)
     # A document follows at most one first per sketch, but a first may have any number of followers.
     both = texts.attach(texts.attach(pairs, ["b"], "theirs"), ["a"], "ours", "b")
     joined = F.concat("ours.text", "theirs.text").alias("text")
@@ -201,7 +225,7 @@ def _mixed_tiles(members: DataFrame, profiles: DataFrame, tile_words: int) -> Da
     return asking.unionByName(copies(entries, "across", "down"))
 
 
-def _bridges(tiles: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
+def _bridges(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` between the classes that the pairs of each tile unite."""
 
     def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
@@ -223,7 +247,7 @@ def _bridges(tiles: DataFrame, texts: Lookup, similarity: float) -> DataFrame:
         return links.filter(classes[leaders] < classes)
 
     hopeful = Measured(map_tiles(tiles, _TILE, screen, tiles.schema.toDDL())).table
-    (needed,) = _of_ids(hopeful, texts.table)
+    (needed,) = _of_ids(hopeful, texts)
     return map_tiles(hopeful.join(needed.hint("merge"), "doc_id"), _TILE, unite, "a LONG, b LONG")
 
 
@@ -238,6 +262,13 @@ def _open_pairs(tile: pa.RecordBatch, similarity: float) -> np.ndarray:
     meet = ~outside[right] | (classes[left, None] < classes[right])
     ours, theirs = (meet & ~_met_before(tile["earlier"], asks)).nonzero()
     pairs = np.column_stack([left[ours], right[theirs]])
+    return pairs[_may_link(pairs, n_words, profiles, similarity)]
+
+
+def _may_link(
+    pairs: np.ndarray, n_words: np.ndarray, profiles: np.ndarray, similarity: float
+) -> np.ndarray:
+    """Whether a lower bound of each pair's edit distance leaves it similar enough."""
     shorter, longer = np.where(np.less(*n_words[pairs.T]), pairs.T, pairs.T[::-1])
 
     # The shorter text must at least lose each surplus word, and then grow to size.
@@ -246,7 +277,7 @@ def _open_pairs(tile: pa.RecordBatch, similarity: float) -> np.ndarray:
         part = slice(start, start + _PAIRS_AT_ONCE)
         counts = profiles[shorter[part]]
         edits[part] += (counts - np.minimum(counts, profiles[longer[part]])).sum(1, dtype=np.uint16)
-    return pairs[edits <= _allowed_edits(n_words[longer], similarity)]
+    return edits <= _allowed_edits(n_words[longer], similarity)
 
 
 def _met_before(earlier: pa.ListArray, asks: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spellgrid.llm import near_duplicates
 from spellgrid.llm.alignment import within_edits
 from spellgrid.llm.components import components
 from spellgrid.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -115,6 +116,22 @@ def test_one_of_each_group_stays_and_other_documents_are_left_alone(spark):
     assert [n for n, in tuples(kept, "doc_id")] == [None, -7, *range(20), 200, 900, 903, 904, 905]
 
 
+def test_texts_that_meet_by_chance_are_not_fetched_for_alignment(spark, monkeypatch):
+    # The texts are made up for the test: all share a passage, and only the last is a near copy.
+    texts = [f"{prose(0, 40)} {prose(n, 40)}" for n in range(1, 21)]
+    texts.append(f"{texts[0]} more")
+    fetched, aligned = [], near_duplicates._aligned
+
+    def recording(pairs, *arguments):
+        fetched.extend(tuples(pairs))
+        return aligned(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_aligned", recording)
+    result = near_duplicate_classes(documents(spark, list(enumerate(texts))))
+    assert tuples(result) == [(n, n % 20, n < 20) for n in range(21)]
+    assert fetched == [(0, 20)]
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
