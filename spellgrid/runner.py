@@ -27,6 +27,7 @@ from spellgrid.operators.thresholds import (
     Threshold,
 )
 from spellgrid.scratch import staging_scope
+from spellgrid.sizing import small_tasks
 from spellgrid.sources import results
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.warehouse import Table, Warehouse
@@ -47,7 +48,7 @@ def run(
     """
     prepared = Run.prepare(config, read)
     table = warehouse.table(config.target, prepared.layout)
-    with staging_scope(warehouse.spark):
+    with staging_scope(warehouse.spark), small_tasks(prepared.series.weeks):
         prepared.write_to(table, overwrite)
     return table
 
