@@ -148,7 +148,8 @@ def share_scans(runs: Sequence[Run], read: TableReader, warehouse: Warehouse) ->
         if len(group) > 1:
             series = _series(_covering([each.config for each in group]), read)
             copies = max(each.threshold.copies(each.config.below) for each in group)
-            shared = series.shared(warehouse.database, copies)
+            with small_tasks(series.weeks):
+                shared = series.shared(warehouse.database, copies)
             group = [replace(each, series=_narrowed(shared, each.config)) for each in group]
         shared_runs += group
     return shared_runs

@@ -7,8 +7,10 @@ from contextlib import ExitStack
 import pyarrow.parquet as pq
 import pytest
 
-from spellgrid import sizing
+from spellgrid import detect, sizing
+from spellgrid.config import RunConfig, Sweep
 from spellgrid.plans import sweeps
+from spellgrid.runner import Run, share_scans
 from spellgrid.session import temporary_setting
 from tests.support import tuples
 
@@ -91,3 +93,18 @@ def split_stages(spark, folder, monkeypatch):
 
 def test_a_baseline_sweep_splits_its_scan_weeks_and_runs(split_stages):
     assert split_stages(sweeps.baseline_sweep) >= 3
+
+
+def test_configurations_share_series_that_need_no_further_shuffle(split_stages, warehouse, capsys):
+    def metrics(spark, folder):
+        def read(name):
+            return spark.read.parquet(f"{folder}/{name}.parquet")
+
+        configs = [RunConfig(Sweep.of("trefhtmx", level), "events") for level in (0.8, 0.9)]
+        run, _ = share_scans([Run.prepare(config, read) for config in configs], read, warehouse)
+        found = detect(run.series, run.threshold).metrics()
+        found.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        return found
+
+    assert split_stages(metrics) >= 4
