@@ -12,6 +12,8 @@ from spellgrid.operators.runs import label_runs, summarise_runs
 from spellgrid.operators.series import DailySeries
 from spellgrid.operators.shards import SHARD
 from spellgrid.plans.common import STANDARD_PROBABILITY, heat_waves
+from spellgrid.scratch import stage
+from spellgrid.sizing import small_tasks
 from spellgrid.sources.inputs import read_table
 
 WET_DAY_MM = 1.0
@@ -49,7 +51,8 @@ def dry_spells(spark: SparkSession, data_dir: str, min_duration: int = 10) -> Da
     run_days = label_runs(dry_days, series.grouping, series.step)
     runs = summarise_runs(run_days, series.grouping, total_mm="sum(value)")
     spells = runs.where(F.col("duration") >= min_duration)
-    return spells.select(*SERIES, "start_day", "end_day", "duration", "total_mm")
+    with small_tasks(series.weeks):
+        return stage(spells.select(*SERIES, "start_day", "end_day", "duration", "total_mm"))
 
 
 def heat_wave_season(

@@ -9,7 +9,7 @@ import pytest
 
 from spellgrid import detect, sizing
 from spellgrid.config import RunConfig, Sweep
-from spellgrid.plans import sweeps
+from spellgrid.plans import indices, sweeps
 from spellgrid.runner import Run, share_scans
 from spellgrid.session import temporary_setting
 from tests.support import tuples
@@ -108,3 +108,7 @@ def test_configurations_share_series_that_need_no_further_shuffle(split_stages,
         return found
 
     assert split_stages(metrics) >= 4
+
+
+def test_dry_spells_split_their_scan_weeks_and_runs(split_stages):
+    assert split_stages(indices.dry_spells) >= 3
