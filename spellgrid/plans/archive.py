@@ -16,6 +16,7 @@ from spellgrid.operators.thresholds import Baseline, Percentile
 from spellgrid.operators.versions import DAY_KEY, archive_versions, feed_versions, settle_days
 from spellgrid.plans.common import STANDARD_PROBABILITY, temperature_series
 from spellgrid.refresh import EventTable
+from spellgrid.sizing import small_tasks
 from spellgrid.sources.inputs import read_table
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import (
@@ -82,7 +83,8 @@ def observations_upsert(
     layout = DAILY_ARCHIVE.partitioned_by_date("day", grain)
     table = KeyedTable(warehouse, "daily_archive", layout, DAY_KEY)
     table.base.load_once(lambda: archive_versions(read_table(spark, data_dir, "observations")))
-    table.upsert(feed_versions(read_table(spark, data_dir, "observation_feed")), settle_days)
+    with small_tasks(table.base.read()):
+        table.upsert(feed_versions(read_table(spark, data_dir, "observation_feed")), settle_days)
     return table.read()
 
 

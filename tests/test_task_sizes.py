@@ -9,7 +9,7 @@ import pytest
 
 from spellgrid import detect, sizing
 from spellgrid.config import RunConfig, Sweep
-from spellgrid.plans import indices, sweeps
+from spellgrid.plans import archive, indices, sweeps
 from spellgrid.runner import Run, share_scans
 from spellgrid.session import temporary_setting
 from tests.support import tuples
@@ -112,3 +112,13 @@ def test_configurations_share_series_that_need_no_further_shuffle(split_stages,
 
 def test_dry_spells_split_their_scan_weeks_and_runs(split_stages):
     assert split_stages(indices.dry_spells) >= 3
+
+
+def test_an_upsert_splits_its_load_and_screens_the_stored_rows(split_stages, capsys):
+    def merged(spark, folder):
+        rows = archive.observations_upsert(spark, folder)
+        rows.explain()
+        return rows
+
+    assert split_stages(merged) >= 3
+    assert "filter_bits" in capsys.readouterr().out
