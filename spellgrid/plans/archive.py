@@ -16,6 +16,7 @@ from spellgrid.operators.thresholds import Baseline, Percentile
 from spellgrid.operators.versions import DAY_KEY, archive_versions, feed_versions, settle_days
 from spellgrid.plans.common import STANDARD_PROBABILITY, temperature_series
 from spellgrid.refresh import EventTable
+from spellgrid.scratch import stage
 from spellgrid.sizing import small_tasks
 from spellgrid.sources.inputs import read_table
 from spellgrid.sources.layout import Layout
@@ -56,7 +57,8 @@ def series_gaps(
 ) -> DataFrame:
     """List the holes in each temperature series, and which may have cut a heat wave in two."""
     measured = Percentile(probability).attach(temperature_series(spark, data_dir))
-    return gaps(measured).drop("event_kind", "probability")
+    with small_tasks(measured.weeks):
+        return stage(gaps(measured).drop("event_kind", "probability"))
 
 
 def daily_observation_table(

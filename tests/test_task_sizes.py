@@ -122,3 +122,7 @@ def test_an_upsert_splits_its_load_and_screens_the_stored_rows(split_stages, cap
 
     assert split_stages(merged) >= 3
     assert "filter_bits" in capsys.readouterr().out
+
+
+def test_gaps_split_their_scan_weeks_and_days(split_stages):
+    assert split_stages(archive.series_gaps) >= 3
