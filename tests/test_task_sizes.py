@@ -9,7 +9,7 @@ import pytest
 
 from spellgrid import detect, sizing
 from spellgrid.config import RunConfig, Sweep
-from spellgrid.plans import archive, indices, sweeps
+from spellgrid.plans import archive, indices, statistics, sweeps
 from spellgrid.runner import Run, share_scans
 from spellgrid.session import temporary_setting
 from tests.support import tuples
@@ -126,3 +126,11 @@ def test_an_upsert_splits_its_load_and_screens_the_stored_rows(split_stages, cap
 
 def test_gaps_split_their_scan_weeks_and_days(split_stages):
     assert split_stages(archive.series_gaps) >= 3
+
+
+def test_a_forecast_splits_its_scan_weeks_and_days(split_stages):
+    def runs(spark, folder):
+        forecast = statistics.event_persistence_forecast(spark, folder)
+        return forecast.selectExpr("* EXCEPT (probability)", "round(probability, 4)")
+
+    assert split_stages(runs) >= 3
