@@ -20,7 +20,8 @@ from spellgrid.operators.thresholds import (
     flag_against_quantiles,
 )
 from spellgrid.plans.common import STANDARD_PROBABILITY, temperature_series
-from spellgrid.scratch import keeps_only_result
+from spellgrid.scratch import keeps_only_result, stage
+from spellgrid.sizing import small_tasks
 from spellgrid.sources.inputs import read_table
 from spellgrid.sources.layout import Layout
 from spellgrid.sources.results import CELL_COLUMNS
@@ -101,4 +102,6 @@ def approx_period_thresholds(
 @keeps_only_result
 def calibrate_threshold(spark: SparkSession, data_dir: str, one_day_in: int = 50) -> DataFrame:
     """Find each cell's highest warning level at which heat waves still cover one day in fifty."""
-    return calibrate(temperature_series(spark, data_dir), one_day_in).drop("event_kind")
+    series = temperature_series(spark, data_dir)
+    with small_tasks(series.weeks):
+        return stage(calibrate(series, one_day_in).drop("event_kind"))

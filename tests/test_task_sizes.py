@@ -9,7 +9,7 @@ import pytest
 
 from spellgrid import detect, sizing
 from spellgrid.config import RunConfig, Sweep
-from spellgrid.plans import archive, indices, statistics, sweeps
+from spellgrid.plans import archive, indices, statistics, sweeps, thresholds
 from spellgrid.runner import Run, share_scans
 from spellgrid.session import temporary_setting
 from tests.support import tuples
@@ -134,3 +134,7 @@ def test_a_forecast_splits_its_scan_weeks_and_days(split_stages):
         return forecast.selectExpr("* EXCEPT (probability)", "round(probability, 4)")
 
     assert split_stages(runs) >= 3
+
+
+def test_a_calibration_splits_its_scan_weeks_and_days(split_stages):
+    assert split_stages(thresholds.calibrate_threshold) >= 3
