@@ -138,3 +138,10 @@ def test_a_forecast_splits_its_scan_weeks_and_days(split_stages):
 
 def test_a_calibration_splits_its_scan_weeks_and_days(split_stages):
     assert split_stages(thresholds.calibrate_threshold) >= 3
+
+
+def test_a_sweep_splits_the_scan_of_each_variable_table(split_stages):
+    def summary(spark, folder):
+        return sweeps.sweep_per_variable_tables(spark, folder, probabilities=0.8)
+
+    assert split_stages(summary) >= 4
