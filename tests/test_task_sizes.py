@@ -9,7 +9,7 @@ import pytest
 
 from spellgrid import detect, sizing
 from spellgrid.config import RunConfig, Sweep
-from spellgrid.plans import archive, indices, statistics, sweeps, thresholds
+from spellgrid.plans import archive, arrays, indices, statistics, sweeps, thresholds
 from spellgrid.runner import Run, share_scans
 from spellgrid.session import temporary_setting
 from tests.support import tuples
@@ -145,3 +145,16 @@ def test_a_sweep_splits_the_scan_of_each_variable_table(split_stages):
         return sweeps.sweep_per_variable_tables(spark, folder, probabilities=0.8)
 
     assert split_stages(summary) >= 4
+
+
+def test_an_urban_comparison_splits_its_scan_weeks_and_runs(split_stages, monkeypatch):
+    class Decoded:
+        def __init__(self, spark, folder, *_):
+            self.rows = spark.read.parquet(f"{folder}/observations.parquet")
+
+        def elements(self):
+            both = "stack(2, 'TREFHTMX', trefhtmx, 'TREFMXAV_U', trefhtmx + 2) AS (var_name, value)"
+            return self.rows.selectExpr("member_id", "lat", "lon", "time", both)
+
+    monkeypatch.setattr(arrays, "_decode", Decoded)
+    assert split_stages(arrays.urban_heat_waves) >= 3
