@@ -49,7 +49,9 @@ DAILY_ARCHIVE = Layout(
 
 def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each series for missing, repeated and conflicting rows before a long run."""
-    return quality_report(read_table(spark, data_dir, "observations"))
+    observations = read_table(spark, data_dir, "observations")
+    with small_tasks(observations):
+        return stage(quality_report(observations))
 
 
 def series_gaps(

@@ -158,3 +158,7 @@ def test_an_urban_comparison_splits_its_scan_weeks_and_runs(split_stages, monkey
 
     monkeypatch.setattr(arrays, "_decode", Decoded)
     assert split_stages(arrays.urban_heat_waves) >= 3
+
+
+def test_a_quality_report_splits_its_scan_and_weeks(split_stages):
+    assert split_stages(archive.observation_quality_report) >= 2
