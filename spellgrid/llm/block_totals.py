@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spellgrid.llm.frames import settle
 from spellgrid.llm.texts import release_memory, text_blocks
-from spellgrid.llm.vectors import offsets_of, opens_run
+from spellgrid.llm.vectors import offsets_of, opens_run, sorted_with_order
 
 # From a block's number and rows to its keys, 64-bit hashes in ascending order, and their values.
 Tally = Callable[[int, pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]]
@@ -142,11 +142,11 @@ class _Combined:
         self._addresses = asked.select(["sender", "key_range"])
         self._bounds = offsets_of([packet.shape[1] for packet in packets])
         keys = np.concatenate([packet[0].view(np.uint64).cumsum() for packet in packets])
-        order = np.argsort(keys)
-        opens = opens_run(keys[order])
+        keys, order = sorted_with_order(keys)
+        opens = opens_run(keys)
         starts, self._entry = np.flatnonzero(opens), np.empty(len(keys), np.int32)
         self._entry[order] = np.cumsum(opens, dtype=np.int32) - 1
-        self.keys = keys[order[starts]]
+        self.keys = keys[starts]
         self.totals = np.empty((len(combiners), len(starts)), np.int64)
         for column, combine in enumerate(combiners):
             values = np.concatenate([packet[1 + column] for packet in packets])
@@ -154,7 +154,7 @@ class _Combined:
 
     def answers(self, totals: np.ndarray, counted: int) -> pa.Table:
         """Give each sender the ``totals`` of its keys. The first answer carries the count."""
-        packets = [_pack(totals[:, self._entry[a:b]]) for a, b in pairwise(self._bounds)]
+        packets = [_pack(totals.take(self._entry[a:b], axis=1)) for a, b in pairwise(self._bounds)]
         counts = np.pad([int(counted)], (0, len(packets) - 1))
         return self._addresses.append_column("packet", [packets]).append_column("counted", [counts])
 
@@ -169,7 +169,7 @@ def _pack(columns: Sequence[np.ndarray]) -> bytes:
     planes = [np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T for column in columns]
     compressor = zstandard.ZstdCompressor(1).compressobj(sum(plane.size for plane in planes))
     parts = [
-        compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        compressor.compress(plane.copy()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         for plane in planes
     ]
     return b"".join(parts) + compressor.flush()

@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from spellgrid.llm.block_totals import freeze_blocks, total_by_key, with_totals
 from spellgrid.llm.frames import tidy
 from spellgrid.llm.texts import WHITE_SPACE, Words, id_and_text
-from spellgrid.llm.vectors import chain, offsets_of
+from spellgrid.llm.vectors import chain, offsets_of, opens_run, sorted_with_order
 
 _ROOT = 0
 _END_HASH = np.uint64(1)
 _NGRAM_MASK = ~np.uint64(0xFF)
 # The number of distinct words grows about as this power of the number of words (Heaps' law).
 _NOVELTY_POWER = 0.75
-_LANE_TOKENS = 128
+# Short lanes make wide steps, whose searches lie close together.
+_LANE_TOKENS = 16
 _SCORES = (
     "doc_id LONG, trained BOOLEAN, n_tokens LONG, n_known LONG, train_tokens LONG, "
     "base_score DOUBLE, score DOUBLE"
@@ -64,8 +65,8 @@ def score_documents(
 
     def tally(_: int, block: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
         ngrams = Ngrams.of(block, order)
-        by_hash = ngrams.hash_order()
-        return ngrams.hashes[by_hash], [ngrams.counts[by_hash]]
+        hashes, by_hash = sorted_with_order(ngrams.hashes)
+        return hashes, [ngrams.counts[by_hash]]
 
     def is_trained_word(hashes: np.ndarray, totals: np.ndarray) -> np.ndarray:
         return (hashes & 1 == 1) & (totals[0] > 0)
@@ -75,7 +76,8 @@ def score_documents(
 
     def score(_: int, block: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
         ngrams = Ngrams.of(block, order)
-        ngrams.counts[ngrams.hash_order()] = totals[0]
+        _, by_hash = sorted_with_order(ngrams.hashes)
+        ngrams.counts[by_hash] = totals[0]
         automaton = BackoffAutomaton.of(ngrams, distinct_words, smoothing)
         tokens, starts = ngrams.tokens, offsets_of(ngrams.lengths)[:-1]
         return pa.table(
@@ -127,36 +129,36 @@ class Ngrams:
         for length in range(2, order + 1):
             parents = np.roll(ending_here if length == 2 else ending_here * (tokens != end), 1)
             at = np.flatnonzero(parents)
-            seen = parents[at].astype(np.int64) * labels + tokens[at]
-            level, node = np.unique(seen, return_inverse=True)
-            suffix = np.empty(len(level), np.int32)
-            suffix[node] = ending_here[at]
+            seen, by_edge = sorted_with_order((parents.astype(np.int64) * labels + tokens)[at])
+            at, opens = at[by_edge], opens_run(seen)
+            firsts, node = np.flatnonzero(opens), np.cumsum(opens, dtype=np.int32) - 1
+            level = seen[firsts]
             parent, label = np.divmod(level, labels)
             hashes.append(chain(hashes[-1][parent - level_start], word_hashes[label]) & _NGRAM_MASK)
             counts.append(np.bincount(node[trained[at]], minlength=len(level)))
             level_start += len(edges[-1])
             edges.append(level)
-            suffixes.append(suffix)
-            ending_here = np.zeros(len(tokens), np.int32)
-            ending_here[at] = level_start + node
+            suffixes.append(ending_here[at[firsts]])
+            if length < order:
+                ending_here = np.zeros(len(tokens), np.int32)
+                ending_here[at] = level_start + node
         levels = offsets_of([len(level) for level in edges])
         tables = map(np.concatenate, (edges, suffixes, hashes, counts))
         return cls(tokens, words.counts + 1, labels, levels, *tables)
 
-    def hash_order(self) -> np.ndarray:
-        return np.argsort(self.hashes)
-
 
 @dataclass(frozen=True)
 class BackoffAutomaton:
     """Arcs sorted by ``state * labels + token``, and a failure arc for each state.
 
     Weights are log10 probabilities. The root has an arc for every token, so each step ends.
+    ``first_arcs`` says where each state's arcs start, and where those of the last state end.
     """
 
     labels: int
     memory: int
     arcs: np.ndarray
+    first_arcs: np.ndarray
     arc_weights: np.ndarray
     arc_targets: np.ndarray
     failure_weights: np.ndarray
@@ -176,25 +178,39 @@ class BackoffAutomaton:
 
         is_arc = counts > 0
         is_arc[_ROOT], is_arc[1 : 1 + labels] = False, True
-        nodes = np.flatnonzero(is_arc).astype(np.int32)
+        nodes = np.flatnonzero(is_arc)
         arcs = ngrams.edges[nodes]
-        targets = np.where(nodes < states, nodes, ngrams.suffixes[nodes])
+        sources = arcs // labels
+        first_arcs = offsets_of(np.bincount(sources, minlength=states)).astype(np.int32)
+        targets = np.where(nodes < states, nodes.astype(np.int32), ngrams.suffixes[nodes])
         text_start = targets[labels - 1]
-        targets[arcs % labels == labels - 1] = text_start
+        targets[arcs - sources * labels == labels - 1] = text_start
         weights, failures = np.log10(chance[nodes]), np.log10(prior / mass)
-        return cls(labels, len(levels) - 3, arcs, weights, targets, failures, ngrams.suffixes)
+        memory = len(levels) - 3
+        return cls(labels, memory, arcs, first_arcs, weights, targets, failures, ngrams.suffixes)
+
+    def find(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each state's arc for its token, and whether it has one.
+
+        The root's arcs are in the order of the tokens, and most other states have a single arc,
+        so only the remaining ones need a search.
+        """
+        wanted = states * self.labels + tokens
+        arc = np.where(states == _ROOT, tokens, self.first_arcs[states])
+        left, label = self.first_arcs[states + 1] - arc, self.arcs.take(arc, mode="clip")
+        further = np.flatnonzero((left > 1) & (label < wanted))
+        # Searching in ascending order keeps the arcs in the processor's cache.
+        ascending, order = sorted_with_order(wanted[further])
+        further, places = further[order], np.searchsorted(self.arcs, ascending)
+        arc[further], label[further] = places, self.arcs.take(places, mode="clip")
+        return arc, label == wanted
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each state; return the next states and the weights gathered."""
         states, weights = states.astype(np.int64), np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):
-            wanted = states[waiting] * self.labels + tokens[waiting]
-            # Searching in ascending order keeps the arcs in the processor's cache.
-            ascending = np.argsort(wanted)
-            waiting, wanted = waiting[ascending], wanted[ascending]
-            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
-            found = self.arcs[arc] == wanted
+            arc, found = self.find(states[waiting], tokens[waiting])
             moved, arc, waiting = waiting[found], arc[found], waiting[~found]
             weights[moved] += self.arc_weights[arc]
             states[moved] = self.arc_targets[arc]

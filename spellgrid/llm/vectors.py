@@ -55,6 +55,38 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in ascending order, and the position that each came from.
+
+    Sorting values is several times faster than ``argsort``, so each key carries its position in
+    its low bits. Keys too wide for that are ordered by their high bits, which leaves the few that
+    agree in those to a merge sort. Equal keys keep their order.
+    """
+    if not len(keys):
+        return keys, np.empty(0, np.int64)
+    least, bits = keys.min(), len(keys).bit_length()
+    lost = max(int(keys.max() - least).bit_length() + bits - 64, 0)
+    tagged = (keys - least).view(np.uint64)
+    tagged >>= lost
+    tagged <<= bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & ((1 << bits) - 1)).view(np.int64)
+    if not lost:
+        tagged >>= bits
+        tagged += int(least)
+        return tagged.view(keys.dtype), order
+    ascending = keys.take(order)
+    if len(falls := np.flatnonzero(ascending[1:] < ascending[:-1])):
+        tagged >>= bits
+        tied = np.unique(tagged[falls])
+        starts = np.searchsorted(tagged, tied)
+        places = spread(starts, np.searchsorted(tagged, tied, side="right") - starts)
+        mended = places[np.argsort(ascending[places], kind="stable")]
+        ascending[places], order[places] = ascending[mended], order[mended]
+    return ascending, order
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices that weigh at most ``limit`` or hold a single element."""
     offsets, start = offsets_of(weights), 0

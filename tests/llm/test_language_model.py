@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,21 @@ def test_every_state_spreads_the_whole_probability():
         assert (10**weights).sum() + unknown == pytest.approx(1)
 
 
+def test_scoring_sorts_no_indices_and_searches_for_few_arcs(monkeypatch):
+    # The texts are made up for the test.
+    block = pa.record_batch({"text": [prose(n, 500) for n in range(8)], "trained": [True] * 8})
+    ngrams = Ngrams.of(block, 3)
+    automaton = BackoffAutomaton.of(ngrams, ngrams.labels, smoothing=8.0)
+    search, argsort = Mock(wraps=np.searchsorted), Mock(wraps=np.argsort)
+    monkeypatch.setattr(np, "searchsorted", search)
+    monkeypatch.setattr(np, "argsort", argsort)
+    total = automaton.traverse(ngrams.tokens).sum()
+    expected = brute_force_scores(list(enumerate(block["text"].to_pylist())), lambda _: True, 3)
+    assert total == pytest.approx(sum(score for *_, score in expected))
+    assert sum(len(call.args[1]) for call in search.call_args_list) < len(ngrams.tokens) / 3
+    assert not argsort.called
+
+
 def test_no_rows_and_no_training_rows(spark):
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
     untrained = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
