@@ -19,6 +19,8 @@ from spellgrid.plans.common import (
     run_in_folder,
 )
 from spellgrid.resume import ResumableSweep
+from spellgrid.scratch import stage
+from spellgrid.sizing import small_tasks
 from spellgrid.sources.inputs import read_table
 from spellgrid.sources.warehouse import Warehouse
 
@@ -111,14 +113,19 @@ def sweep_resume(
 
 
 def _summarise_combinations(stored: DataFrame) -> DataFrame:
-    """Count the cells, events and days in each partition of a result table."""
+    """Count the cells, events and days in each partition of a result table.
+
+    A task keeps a group for each event that it reads, so this runs at once, in small tasks.
+    """
     combination = ("event_kind", "percentile", "member_id")
     events = stored.groupBy(*combination, *CELL, "group_id").agg(
         F.count("*").alias("days"), F.sum("climate_index").alias("total")
     )
-    return events.groupBy(*combination).agg(
+    summary = events.groupBy(*combination).agg(
         F.count_distinct(*CELL).alias("cells"),
         F.count("*").alias("events"),
         F.sum("days").alias("event_days"),
         (F.sum("total") / F.sum("days")).alias("mean_climate_index"),
     )
+    with small_tasks(stored):
+        return stage(summary)

@@ -147,6 +147,18 @@ def test_a_sweep_splits_the_scan_of_each_variable_table(split_stages):
     assert split_stages(summary) >= 4
 
 
+def test_the_summary_of_a_sweep_splits_its_scan_and_events(split_stages, monkeypatch):
+    def stored(_, spark, folder, *__):
+        return spark.read.parquet(f"{folder}/observations.parquet").selectExpr(
+            *("'trefhtmx' AS event_kind", "90 AS percentile", "member_id", "lat", "lon"),
+            "double(unix_date(date(time)) div 3) AS group_id",
+            "trefhtmx AS climate_index",
+        )
+
+    monkeypatch.setattr(sweeps, "run_in_folder", stored)
+    assert split_stages(sweeps.sweep_per_variable_tables) >= 2
+
+
 def test_an_urban_comparison_splits_its_scan_weeks_and_runs(split_stages, monkeypatch):
     class Decoded:
         def __init__(self, spark, folder, *_):
