@@ -8,12 +8,14 @@ pairs of all buckets would give, but those pairs are never listed:
    rule a link out. That settles a group of copies of any size in linear time.
 3. Where a bucket still holds several classes, its documents outside the largest class are set
    against all the others, in tiles. Word counts rule out most documents before any text is
-   fetched. The rest are aligned inside the task, which returns only links that unite classes.
+   fetched; they are small, so one task screens a whole *panel* of tiles from one copy of them.
+   The rest are aligned tile by tile, and only links that unite classes leave the task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ _WORDS_AT_ONCE = 1 << 20
 # What a document weighs in a tile besides its words, which bounds the number of pairs.
 _ROW_WORDS = 1000
 _TILE = ("bucket", "down", "across")
+_PANEL = ("bucket", "panel_down", "panel_across")
+# A panel is this many tiles high and wide, which is a few megabytes of word counts.
+_PANEL_SIDE = 8
 _VERSION = ("doc_id", "digest")
 
 
@@ -80,8 +85,8 @@ def near_duplicate_classes(
     links = Measured(links.union(_aligned(to_firsts, candidates, similarity))).table
     classes = components(links)
     followers = relabel(followers.withColumn("class", F.col("doc_id")), "class", classes, "bucket")
-    tiles = _mixed_tiles(settle(followers), profiles.table, tile_words)
-    bridges = Measured(_bridges(tiles, candidates, similarity))
+    panels = _mixed_panels(settle(followers), profiles.table, tile_words)
+    bridges = Measured(_bridges(panels, candidates, similarity))
     if bridges.count:
         classes = components(classes.table.toDF("a", "b").union(bridges.table))
 
@@ -186,10 +191,11 @@ def _aligned(pairs: DataFrame, candidates: DataFrame, similarity: float) -> Data
     return rows.mapInArrow(align, "a LONG, b LONG")
 
 
-def _mixed_tiles(members: DataFrame, profiles: DataFrame, tile_words: int) -> DataFrame:
+def _mixed_panels(members: DataFrame, profiles: DataFrame, tile_words: int) -> DataFrame:
     """In buckets of several classes, let each document ``outside`` the largest meet all others.
 
-    A tile holds one part of the outsiders, each marked by ``asks``, and one part of the bucket.
+    A tile sets one part of the outsiders against one part of the bucket. A document has one row in
+    each panel that needs it, with its parts there as ``down`` and ``across``, or -1 for none.
     A row lists its document's ``earlier`` buckets of this kind, so that each pair meets only once.
     """
     weight, words = F.col("weight"), F.sum(F.col("n_words") + _ROW_WORDS)
@@ -210,26 +216,46 @@ def _mixed_tiles(members: DataFrame, profiles: DataFrame, tile_words: int) -> Da
             *("class", "seat.*", *profiles.columns),
             "class != seat.shape.largest AS outside",
             "slice(seats.bucket, 1, place) AS earlier",
+            "pmod(xxhash64(doc_id), seat.shape.down) AS down",
+            "pmod(xxhash64(doc_id), seat.shape.across) AS across",
         )
     )
 
-    def copies(rows: DataFrame, own: str, every: str) -> DataFrame:
-        return rows.select(
-            *("bucket", "class", "outside", "earlier", *profiles.columns),
-            F.lit(own == "down").alias("asks"),
-            F.pmod(F.xxhash64("doc_id"), F.col("shape")[own]).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col("shape")[every] - 1)).alias(every),
-        )
+    def along(every: str) -> str:
+        at = {side: f"{side} div {_PANEL_SIDE}" for side in ("down", "across")} | {every: "n"}
+        panel = f"struct({at['down']} AS panel_down, {at['across']} AS panel_across)"
+        return f"transform(sequence(0L, (shape.{every} - 1) div {_PANEL_SIDE}), n -> {panel})"
+
+    panels = f"array_union({along('down')}, if(outside, {along('across')}, array()))"
+    return entries.selectExpr("*", f"inline({panels})").selectExpr(
+        *(*_PANEL, "class", "outside", "earlier", *profiles.columns),
+        f"if(outside AND down div {_PANEL_SIDE} = panel_down, down, -1) AS down",
+        f"if(across div {_PANEL_SIDE} = panel_across, across, -1) AS across",
+    )
+
+
+def _tiles_of(panel: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each tile's rows: the ``columns``, its ``down`` and ``across``, and which row ``asks``."""
+
+    def parts(side: str) -> list[tuple[int, np.ndarray]]:
+        numbers = panel[side].to_numpy()
+        return [(part, np.flatnonzero(numbers == part)) for part in np.unique(numbers) if part >= 0]
 
-    asking = copies(entries.where("outside"), "down", "across")
-    return asking.unionByName(copies(entries, "across", "down"))
+    for (down, asking), (across, asked) in product(parts("down"), parts("across")):
+        tile = panel.select(columns).take(np.concatenate([asking, asked]))
+        tile = tile.append_column("down", pa.array(np.full(len(tile), down)))
+        tile = tile.append_column("across", pa.array(np.full(len(tile), across)))
+        yield tile.append_column("asks", pa.array(np.arange(len(tile)) < len(asking)))
 
 
-def _bridges(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _bridges(panels: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` between the classes that the pairs of each tile unite."""
+    carried = panels.drop("panel_down", "panel_across", "down", "across").schema
 
-    def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
-        return tile.take(np.unique(_open_pairs(tile, similarity)))
+    def screen(panel: pa.RecordBatch) -> pa.RecordBatch | None:
+        tiles = _tiles_of(panel, carried.names)
+        passed = [tile.take(np.unique(_open_pairs(tile, similarity))) for tile in tiles]
+        return pa.concat_batches(passed) if passed else None
 
     def unite(tile: pa.RecordBatch) -> pa.RecordBatch:
         words, pairs = Words.of(tile["text"], WHITE_SPACE), _open_pairs(tile, similarity)
@@ -246,7 +272,8 @@ def _bridges(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
         links = pa.record_batch({"a": classes[leaders], "b": classes})
         return links.filter(classes[leaders] < classes)
 
-    hopeful = Measured(map_tiles(tiles, _TILE, screen, tiles.schema.toDDL())).table
+    schema = f"{carried.toDDL()}, down LONG, across LONG, asks BOOLEAN"
+    hopeful = Measured(map_tiles(panels, _PANEL, screen, schema)).table
     (needed,) = _of_ids(hopeful, texts)
     return map_tiles(hopeful.join(needed.hint("merge"), "doc_id"), _TILE, unite, "a LONG, b LONG")
 

@@ -14,7 +14,7 @@ from spellgrid.llm.near_duplicates import drop_near_duplicates, near_duplicate_c
 from spellgrid.llm.order_minhash import OrderMinHash
 from spellgrid.llm.texts import WHITE_SPACE, Words
 from spellgrid.llm.vectors import offsets_of
-from tests.llm.support import documents, edit_distance, odd_rows, prose, smallest_connected
+from tests.llm.support import documents, edit_distance, odd_rows, plan_of, prose, smallest_connected
 from tests.support import frame_of, tuples
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=40)
@@ -132,6 +132,29 @@ def test_texts_that_meet_by_chance_are_not_fetched_for_alignment(spark, monkeypa
     assert fetched == [(0, 20)]
 
 
+@pytest.mark.parametrize("tile_words, most_copies", [(8000, 1), (3000, 5)])
+def test_a_crowded_bucket_is_not_copied_for_every_tile(spark, monkeypatch, tile_words, most_copies):
+    class OneBucket(OrderMinHash):
+        def sketch(self, words, counts):
+            return np.zeros((len(counts), self.sketches), np.int64)
+
+    # The texts are made up for the test: 30 unrelated ones, each with one near copy.
+    texts = [f"{prose(n % 30, 20)} x{n}" for n in range(60)]
+    dealt, map_tiles = [], near_duplicates.map_tiles
+
+    def recording(rows, *arguments):
+        dealt.append((rows.count(), plan_of(rows).count("posexplode")))
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_tiles", recording)
+    corpus = documents(spark, list(enumerate(texts)))
+    result = near_duplicate_classes(corpus, sketcher=OneBucket(sketches=1), tile_words=tile_words)
+    assert tuples(result) == [(n, n % 30, n < 30) for n in range(60)]
+    rows, passes = dealt[0]
+    assert rows <= most_copies * len(texts)
+    assert passes == 1
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
